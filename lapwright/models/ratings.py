@@ -1,0 +1,124 @@
+"""Separating the driver from the car.
+
+There is a parameter per driver or team, and their number grows with the data, so the parameters
+are rows that are joined to the observations and never a vector on one machine. Both objectives
+have a diagonally dominant Hessian. No parameter is then further from the optimum than the largest
+gradient over that margin, which turns `accuracy` into a guarantee.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from lapwright.analysis.drivers import GARAGE, SEAT, head_to_head, team_cars
+from lapwright.operators.components import connected_components
+from lapwright.operators.joins import lookup
+from lapwright.operators.minimise import minimise
+from lapwright.operators.rows import all_present
+from lapwright.schemas import CAR
+from lapwright.session import materialize
+from lapwright.sources.folder import DataFolder
+from lapwright.timing import race_pace, roster, with_roster
+
+
+def comparable_groups(drivers: DataFrame) -> DataFrame:
+    """Each driver's group of everyone reachable through teammates, named after its least member."""
+    seats = materialize(roster(drivers).where(all_present([*CAR, "driver_name"])).select(*GARAGE, "driver_name"))
+    # Tying each member of a team to one of them connects the team without listing its pairs.
+    captains = seats.groupBy(*GARAGE).agg(F.min("driver_name").alias("captain"))
+    labels = connected_components(lookup(seats, captains, GARAGE, "inner").select("driver_name", "captain"))
+    sizes = labels.groupBy("component").agg(F.count("*").alias("size"))
+    linked = lookup(labels, sizes, ["component"], "inner").withColumnRenamed("node", "driver_name")
+    return (
+        seats.select("driver_name")
+        .distinct()
+        .join(linked, "driver_name", "left")
+        .select(
+            "driver_name",
+            F.coalesce("component", "driver_name").alias("component"),
+            F.coalesce("size", F.lit(1)).alias("component_size"),
+        )
+    )
+
+
+def rate_drivers(cars: DataFrame, accuracy: float = 0.003) -> DataFrame:
+    """Bradley-Terry strengths from the decided duels among `team_cars`, within `accuracy` relatively.
+
+    The log strengths maximise the likelihood of the results less the sum of their squares. That
+    penalty keeps an unbeaten driver finite and centres every group of drivers on strength 1.
+    """
+    duels = F.col("wins_a") + F.col("wins_b")
+    both_views = F.array(
+        F.struct(F.col("driver_a").alias("id"), F.col("driver_b").alias("rival"), F.col("wins_a").alias("wins")),
+        F.struct(F.col("driver_b").alias("id"), F.col("driver_a").alias("rival"), F.col("wins_b").alias("wins")),
+    )
+    scores = materialize(head_to_head(cars).where(duels > 0).select(F.inline(both_views), duels.alias("duels")))
+    records = scores.groupBy("id").agg(F.sum("duels").alias("duels"), F.sum("wins").alias("wins"))
+
+    def slopes(ratings: DataFrame) -> DataFrame:
+        rated = lookup(lookup(scores, ratings, ["id"]), ratings.toDF("rival", "rival_x"), ["rival"])
+        expected_wins = F.col("duels") / (1 + F.exp(F.col("rival_x") - F.col("x")))
+        return rated.groupBy("id").agg(
+            (F.sum(expected_wins - F.col("wins")) + 2 * F.max("x")).alias("gradient"),
+            (F.sum("duels") / 4 + 2).alias("curvature"),
+        )
+
+    ratings = minimise(records, slopes, tolerance=2 * accuracy)
+    return records.join(ratings, "id").select(
+        F.col("id").alias("driver_name"), "duels", "wins", F.exp("x").alias("strength")
+    )
+
+
+def split_pace(observations: DataFrame, penalty: float = 5.0, accuracy: float = 0.005) -> DataFrame:
+    """Ridge regression of `percent_slower` on driver and team, as indices around 100.
+
+    Given the team effects, each driver's best effect is a shrunken mean, so only the teams are
+    searched for.
+    """
+    count, total = F.col("count"), F.col("total")
+    seats = materialize(observations.groupBy(*SEAT).agg(F.count("*").alias("count"), F.sum("percent_slower").alias("total")))
+
+    def with_teams(effects: DataFrame) -> DataFrame:
+        return lookup(seats, effects.toDF("team_name", "team"), ["team_name"])
+
+    def driver_effects(seats_with_teams: DataFrame) -> DataFrame:
+        effect = F.sum(total - count * F.col("team")) / (F.sum(count) + penalty)
+        return seats_with_teams.groupBy("driver_name").agg(F.sum(count).alias("observations"), effect.alias("effect"))
+
+    def slopes(effects: DataFrame) -> DataFrame:
+        known = with_teams(effects)
+        error = count * (F.col("team") + F.col("effect")) - total
+        return (
+            lookup(known, driver_effects(known), ["driver_name"])
+            .groupBy(F.col("team_name").alias("id"))
+            .agg((F.sum(error) + penalty * F.max("team")).alias("gradient"), (F.sum(count) + penalty).alias("curvature"))
+        )
+
+    def indexed(kind: str, name: str, effects: DataFrame) -> DataFrame:
+        index = (100 + F.col("effect")).alias("pace_index")
+        return effects.select(F.lit(kind).alias("entity_kind"), F.col(name).alias("entity_name"), "observations", index)
+
+    teams = seats.groupBy(F.col("team_name").alias("id")).agg(F.sum(count).alias("observations"))
+    best = minimise(teams, slopes, tolerance=penalty * accuracy)
+    return indexed("driver", "driver_name", driver_effects(with_teams(best))).unionByName(
+        indexed("team", "id", teams.join(best.toDF("id", "effect"), "id"))
+    )
+
+
+def teammate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The groups of drivers who can be compared with each other through chains of teammates."""
+    return comparable_groups(DataFolder(spark, data_dir).drivers)
+
+
+def driver_strength_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drivers rated by their duels with teammates, where beating a strong one counts for more."""
+    data = DataFolder(spark, data_dir)
+    return rate_drivers(team_cars(data.laps, data.sessions, data.drivers))
+
+
+def driver_team_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Race pace split into the share owed to each driver and to each team. Below 100 is fast."""
+    data = DataFolder(spark, data_dir)
+    cars = with_roster(race_pace(data.laps, data.sessions), data.drivers, *SEAT).where(all_present(SEAT))
+    return split_pace(cars.withColumn("percent_slower", 100 * (F.col("ratio") - 1)))
