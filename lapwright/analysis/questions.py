@@ -11,7 +11,7 @@ Without a year a question is answered for every season, and a name alone gives a
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lapwright.functions.text import composed
@@ -65,6 +65,7 @@ SYNONYMS = {
     "highest": ["most", "worst", "slowest", "longest", "hottest", "warmest", "windiest", "least consistent"],
 }
 
+_YEARS = range(1900, 2100)
 _ANSWER = ["subject", "name", "detail", "year", "topic", "value"]
 
 
@@ -92,7 +93,7 @@ def facts_of(namespace: Namespace) -> DataFrame:
 
 def answer_questions(questions: DataFrame, facts: DataFrame) -> DataFrame:
     """The facts that answer each `question` of a unique `question_id`; nulls if there are none."""
-    readings = materialize(_interpret(questions, facts))
+    readings = materialize(_interpret(_matches(questions, facts)))
     in_season = F.col("season").isNull() | (F.col("season") == F.col("year"))
 
     named = readings.where(all_present(["name"])).withColumnRenamed("topic", "asked")
@@ -111,7 +112,7 @@ def _words(text: Column) -> Column:
 
 
 def _glossary(spark: SparkSession) -> DataFrame:
-    roles = {"subject": SUBJECTS, "topic": TOPICS, "end": ("lowest", "highest")}
+    roles = {"subject": SUBJECTS, "topic": TOPICS, "end": ("lowest", "highest"), "season": map(str, _YEARS)}
     entries = [
         (text, role, meaning)
         for role, meanings in roles.items()
@@ -121,34 +122,47 @@ def _glossary(spark: SparkSession) -> DataFrame:
     return small_frame(spark, entries, columns(text=STRING, role=STRING, meaning=STRING))
 
 
-def _interpret(questions: DataFrame, facts: DataFrame) -> DataFrame:
-    """Each question's subject, topic, season and end of the ranking, once per name that it mentions."""
+def _matches(questions: DataFrame, facts: DataFrame) -> DataFrame:
+    """The phrases of each question that mean something, with their `role` and `meaning`.
+
+    A name's meaning is its subject. Words that are part of a name mean nothing by themselves.
+    """
     names = facts.select(F.col("name").alias("text"), F.lit("name").alias("role"), F.col("subject").alias("meaning"))
-    vocabulary, size = materialize_measured(
+    vocabulary, measured = materialize_measured(
         names.distinct().unionByName(_glossary(facts.sparkSession)).withColumn("words", _words(F.col("text"))),
-        longest=F.max(F.array_size("words")),
+        most_words=F.max(F.array_size("words")),
     )
+    first, last, role = F.col("first"), F.col("last"), F.col("role")
+    furthest = F.least(first + measured["most_words"], F.array_size("words")) - 1
     phrases = (
         questions.select("question_id", _words(F.col("question")).alias("words"))
-        .select("*", F.posexplode("words").alias("at", "word"))
-        .withColumn("span", F.explode(F.sequence(F.lit(1), F.least(F.lit(size["longest"]), F.array_size("words") - F.col("at")))))
-        .select("question_id", F.array_join(F.slice("words", F.col("at") + 1, F.col("span")), " ").alias("phrase"))
+        .select("*", F.posexplode("words").alias("first", "word"))
+        .withColumn("last", F.explode(F.sequence(first, furthest)))
+        .withColumn("phrase", F.array_join(F.slice("words", first + 1, last - first + 1), " "))
+        .select("question_id", first, last, "phrase")
     )
-    known = vocabulary.select(F.array_join("words", " ").alias("phrase"), "text", "role", "meaning")
-    matches = materialize(lookup(phrases, known, ["phrase"], "inner"))
+    known = vocabulary.select(F.array_join("words", " ").alias("phrase"), "text", role, "meaning")
+    name_spans = F.collect_set(F.when(role == "name", F.struct(first, last))).over(Window.partitionBy("question_id"))
+
+    def encloses(span: Column) -> Column:
+        is_itself = (role == "name") & (span["first"] == first) & (span["last"] == last)
+        return (span["first"] <= first) & (last <= span["last"]) & ~is_itself
+
+    matches = lookup(phrases, known, ["phrase"], "inner").withColumn("name_spans", name_spans)
+    return matches.where(~F.exists("name_spans", encloses)).select("question_id", *known.columns)
+
+
+def _interpret(matches: DataFrame) -> DataFrame:
+    """Each question's subject, topic, season and end of the ranking, once per name that it mentions."""
 
     def longest(role: str) -> Column:
-        """The meaning of the longest matching phrase: "most consistent" outranks "most"."""
+        """The meaning of the longest phrase in a role: "most consistent" outranks "most"."""
         return F.max(F.when(F.col("role") == role, F.struct(F.length("phrase"), "meaning")))["meaning"].alias(role)
 
-    wishes = matches.groupBy("question_id").agg(*map(longest, ("subject", "topic", "end")))
+    wishes = matches.groupBy("question_id").agg(*map(longest, ("subject", "topic", "season", "end")))
     mentions = matches.where(F.col("role") == "name").select("question_id", "meaning", F.col("text").alias("name"))
-    year = F.regexp_extract("question", r"\b(19|20)\d\d\b", 0).try_cast("bigint")
-    return (
-        questions.select("question_id", year.alias("season"))
-        .join(wishes, "question_id")
-        .join(mentions.distinct(), "question_id", "left")
-        .select("question_id", F.coalesce("meaning", "subject").alias("subject"), "name", "topic", "season", "end")
+    return wishes.join(mentions.distinct(), "question_id", "left").select(
+        "question_id", F.coalesce("meaning", "subject").alias("subject"), "name", "topic", F.col("season").cast("bigint"), "end"
     )
 
 

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-import pyarrow as pa
-import pyarrow.compute as pc
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,9 +15,9 @@ def quoted(name: str) -> str:
 def composed(text: Column) -> Column:
     """Text in Unicode normal form C, which Spark has no built-in function for."""
 
-    @F.arrow_udf("string")
-    def compose(values: pa.Array) -> pa.Array:
-        return pc.utf8_normalize(values, "NFC")
+    @F.pandas_udf("string")
+    def compose(values: pd.Series) -> pd.Series:
+        return values.str.normalize("NFC")
 
     return compose(text)
 

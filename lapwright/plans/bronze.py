@@ -95,8 +95,10 @@ def load_bronze(namespace: Namespace, answers: DataFrame, endpoints: Sequence[st
         return TableLoad(table, requests, failed_requests, records, len(names), outcome)
 
     loads = run_together(namespace.spark, [partial(load, endpoint) for endpoint in endpoints])
+    if failed or namespace.has(FAILURES_TABLE):
+        report_failures(namespace, answers)
     if failed:
-        raise IngestionFailed(f"{report_failures(namespace, answers)} requests failed; see {FAILURES_TABLE}", loads)
+        raise IngestionFailed(f"Some requests failed; see {namespace.name}.{FAILURES_TABLE}", loads)
     return loads
 
 

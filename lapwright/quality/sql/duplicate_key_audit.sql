@@ -9,14 +9,17 @@ WITH entries (table_name, parts, content) AS (
     UNION ALL SELECT 'raw_weather', [session_key, epoch_us(measured_at)], to_json(t) FROM raw_weather t
 )
 SELECT table_name,
-    count(*) AS distinct_keys,
+    count(parts) AS distinct_keys,
     count(*) FILTER (copies > 1) AS repeated_keys,
-    sum(copies - 1)::BIGINT AS surplus_rows,
+    coalesce(sum(copies - 1), 0)::BIGINT AS surplus_rows,
     count(*) FILTER (versions > 1) AS conflicting_keys
 FROM (
+    SELECT unnest(['raw_meetings', 'raw_sessions', 'raw_drivers', 'raw_laps', 'raw_pit_stops', 'raw_weather']) AS table_name
+)
+LEFT JOIN (
     SELECT table_name, parts, count(*) AS copies, count(DISTINCT content) AS versions
     FROM entries
     WHERE list_count(parts) = len(parts)
     GROUP BY ALL
-)
+) USING (table_name)
 GROUP BY table_name

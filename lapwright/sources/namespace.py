@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 from logging import getLogger
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -42,7 +43,7 @@ class Namespace:
         self._identifier = ".".join(quoted(part) for part in name.split("."))
         place = f"LOCATION {_text_literal(location)}" if location else ""
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {self._identifier} {place}")
-        self.location = spark.catalog.getDatabase(self._identifier).locationUri.rstrip("/")
+        self.location = unquote(spark.catalog.getDatabase(self._identifier).locationUri).rstrip("/")
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Namespace:
