@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lapwright.functions.numbers import mean_from, round_half_up, thousandths
 from lapwright.operators.joins import lookup
 from lapwright.operators.quantiles import exact_percentiles
-from lapwright.operators.rows import all_present, least_first
+from lapwright.operators.rows import all_present, least_first, named
 from lapwright.operators.running import min_before, with_running
 from lapwright.plans.totals import lap_totals, merge_totals
 from lapwright.schemas import CAR, SESSION
@@ -26,19 +26,8 @@ def lap_records(laps: DataFrame, sessions: DataFrame) -> DataFrame:
     """The race laps that beat every earlier race lap at their circuit, in the order they were set."""
     time, started = F.col("millis"), F.col("started_at")
     dated = timed(laps).where(started.isNotNull()).select(*CAR, started, lap_millis().alias("millis"))
-
-    # Most laps cannot be records, as a race that was over by then already had a faster one.
-    # Finding that bar per race first leaves only a few laps to put in order.
-    spans = dated.groupBy(*SESSION).agg(F.min(time).alias("best"), F.min(started).alias("first"), F.max(started).alias("last"))
-    ends = F.array(
-        F.struct(F.col("first").alias("at"), F.lit(None).cast("double").alias("set")),
-        F.struct(F.col("last").alias("at"), F.col("best").alias("set")),
-    )
-    events = in_races(spans, sessions, "circuit").where(all_present(["circuit"])).select(*SESSION, "circuit", F.inline(ends))
-    bars = with_running(events, ["circuit"], ["at", F.asc_nulls_first("set"), *SESSION], bar=min_before(F.col("set")))
-    openings = bars.where(F.col("set").isNull()).select(*SESSION, "circuit", "bar")
-    contenders = lookup(dated, openings, SESSION, "inner").where(F.col("bar").isNull() | (time < F.col("bar")))
-
+    bars = _times_to_beat(dated, sessions)
+    contenders = lookup(dated, bars, SESSION, "inner").where(F.col("bar").isNull() | (time < F.col("bar")))
     order = least_first(["started_at", "millis", *CAR])
     compared = with_running(contenders.drop("bar").distinct(), ["circuit"], order, standing=min_before(time))
     records = compared.where(F.col("standing").isNull() | (time < F.col("standing")))
@@ -54,6 +43,21 @@ def lap_records(laps: DataFrame, sessions: DataFrame) -> DataFrame:
     )
 
 
+def _times_to_beat(dated: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Each race's circuit, and as `bar` the best lap of the races that were over there when it began.
+
+    No slower lap can be a record, which leaves only a few laps to be put in order.
+    """
+    # A race is two events. Its opening sets no time; by its close, its best lap has been set.
+    opening = F.struct(F.min("started_at").alias("at"), F.lit(None).cast("double").alias("best"))
+    close = F.struct(F.max("started_at").alias("at"), F.min("millis").alias("best"))
+    events = dated.groupBy(*SESSION).agg(F.inline(F.array(opening, close)))
+    placed = in_races(events, sessions, "circuit").where(all_present(["circuit"]))
+    order = ["at", F.asc_nulls_first("best"), *SESSION]
+    bars = with_running(placed, ["circuit"], order, bar=min_before(F.col("best")))
+    return bars.where(F.col("best").isNull()).select(*SESSION, "circuit", "bar")
+
+
 def pace_by_season(laps: DataFrame, sessions: DataFrame) -> DataFrame:
     """Each circuit's median race lap per season, and its change from the season just before."""
     season = ["circuit", "year"]
@@ -69,9 +73,8 @@ def pace_by_season(laps: DataFrame, sessions: DataFrame) -> DataFrame:
         held.join(medians, season)
         .withColumn("median_lap_sec", round_half_up(F.col("median") / 1e3, 4))
         .withColumn("change", median - last_season)
-        .select(
-            *season, "races", F.col("counted").alias("laps"), median, round_half_up(F.col("change"), 4).alias("change_sec")
-        )
+        .withColumn("change_sec", round_half_up(F.col("change"), 4))
+        .select(*season, "races", F.col("counted").alias("laps"), median, "change_sec")
     )
 
 
@@ -90,9 +93,7 @@ def pace_with_subtotals(laps: DataFrame, sessions: DataFrame, drivers: DataFrame
         "avg_lap_sec": mean_from(F.sum("time_sum"), F.sum("laps")),
         "best_lap_sec": F.min("best_time"),
     }
-    cube = entries.cube(*dimensions).agg(
-        F.grouping_id().cast("int").alias("rolled_up"), *(measure.alias(name) for name, measure in measures.items())
-    )
+    cube = entries.cube(*dimensions).agg(F.grouping_id().cast("int").alias("rolled_up"), *named(measures))
     return cube.select("rolled_up", *dimensions, *measures)
 
 

@@ -9,15 +9,20 @@ from lapwright.functions.numbers import nearest_whole
 from lapwright.operators.joins import lookup
 from lapwright.operators.pairs import pair_up
 from lapwright.operators.rows import all_present, least_first
-from lapwright.operators.running import following, leading, position, previous, sum_before, with_running, with_shared_rank
-from lapwright.schemas import CAR, SESSION
+from lapwright.operators.running import (
+    following,
+    leading,
+    position,
+    previous,
+    sum_before,
+    with_running,
+    with_shared_rank,
+)
+from lapwright.schemas import CAR, GARAGE, SEAT, SESSION
 from lapwright.session import materialize
 from lapwright.sources.folder import DataFolder
 from lapwright.timing import calendar, car_medians, in_races, race_pace, roster, with_roster
 
-SEAT = ["driver_name", "team_name"]
-GARAGE = [*SESSION, "team_name"]
-
 
 def team_spells(drivers: DataFrame, sessions: DataFrame) -> DataFrame:
     """Each unbroken run of a driver's appearances for one team, valid until the next one begins."""
@@ -100,7 +105,9 @@ def podium_table(podiums: DataFrame, sessions: DataFrame, drivers: DataFrame) ->
     season, on_podium = ["driver_name", "year"], F.col("podium") == 1
     # The podiums of one streak have the same number of misses before them.
     numbered = with_running(starts, season, least_first(["start", *CAR]), streak=sum_before((~on_podium).cast("int")))
-    streaks = numbered.groupBy(*season, "streak").agg(F.count("*").alias("starts"), F.count_if(on_podium).alias("length"))
+    streaks = numbered.groupBy(*season, "streak").agg(
+        F.count("*").alias("starts"), F.count_if(on_podium).alias("length")
+    )
     table = streaks.groupBy(*season).agg(
         F.sum("starts").alias("starts"), F.sum("length").alias("podiums"), F.max("length").alias("longest_streak")
     )

@@ -14,6 +14,7 @@ from lapwright.operators.joins import lookup
 from lapwright.operators.quantiles import exact_percentiles, value_counts
 from lapwright.operators.rows import all_present
 from lapwright.schemas import CAR, FIELD_LAP, LAP, SESSION
+from lapwright.session import materialize
 from lapwright.sources.folder import DataFolder
 from lapwright.timing import SECTORS, current_laps, in_races, lap_millis, lap_time, stop_laps, timed, with_roster
 
@@ -50,7 +51,7 @@ def laps_at_racing_speed(
     laps: DataFrame, sessions: DataFrame, pit_stops: DataFrame, max_percent: int = 107
 ) -> DataFrame:
     """Race laps within `max_percent` of the race's median, without first, in- and out-laps."""
-    kept = timed(current_laps(laps)).select(*LAP, "is_pit_out_lap", lap_millis().alias("millis"))
+    kept = materialize(timed(current_laps(laps)).select(*LAP, "is_pit_out_lap", lap_millis().alias("millis")))
     medians = in_races(exact_percentiles(kept, SESSION, F.col("millis"), median=0.5), sessions)
     flying = kept.where((F.col("lap_number") > 1) & ~F.col("is_pit_out_lap").eqNullSafe(True))
     stayed_out = flying.join(stop_laps(pit_stops), LAP, "left_anti")
@@ -105,13 +106,14 @@ def moving_pace(laps: DataFrame, span: int = 5) -> DataFrame:
     by_lap = Window.partitionBy(*CAR).orderBy(number)
     recent = by_lap.rangeBetween(1 - span, 0)
     follows = F.lag(number).over(by_lap) == number - 1
-    return timed(current_laps(laps)).select(
+    traced = timed(current_laps(laps)).select(
         *LAP,
         time,
         F.count("*").over(recent).alias("window_laps"),
         F.avg(time).over(recent).alias("rolling_avg_sec"),
         F.when(follows, time - F.lag(time).over(by_lap)).alias("change_sec"),
-    ).withColumn("change_sec", round_half_up(F.col("change_sec"), 3))
+    )
+    return traced.withColumn("change_sec", round_half_up(F.col("change_sec"), 3))
 
 
 def stints(laps: DataFrame, min_laps_for_slope: int = 3) -> DataFrame:

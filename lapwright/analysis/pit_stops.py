@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lapwright.functions.numbers import round_half_up, thousandths
@@ -20,9 +20,9 @@ def undercuts(laps: DataFrame, pit_stops: DataFrame, sessions: DataFrame, within
 
     The outcome is read two laps after the rival's stop, when both have finished their out-laps.
     """
-    number = F.col("lap_number")
+    car, number = F.col("driver_number"), F.col("lap_number")
     starts = laps.where(all_present([*LAP, "started_at"])).groupBy(*LAP).agg(F.min("started_at").alias("start"))
-    on_track = with_running(starts, FIELD_LAP, ["start", "driver_number"], rival_number=previous(F.col("driver_number")))
+    on_track = with_running(starts, FIELD_LAP, ["start", car], rival_number=previous(car))
     stops = in_races(stop_laps(pit_stops), sessions)
 
     rival_stops = stops.toDF(*SESSION, "rival_number", "rival_stop_lap")
@@ -50,7 +50,7 @@ def rank_crews(pit_stops: DataFrame, sessions: DataFrame, drivers: DataFrame) ->
     Comparing within a race takes the length of the pit lane out of the ranking.
     """
     duration = F.col("duration")
-    stops = pit_stops.where(F.col("pit_duration") > 0).select(*CAR, thousandths(F.col("pit_duration")).alias("duration"))
+    stops = pit_stops.where(F.col("pit_duration") > 0).withColumn("duration", thousandths(F.col("pit_duration")))
     typical = in_races(exact_percentiles(stops, SESSION, duration, race_median=0.5), sessions, "year")
     crewed = with_roster(stops, drivers, "team_name").where(F.col("team_name").isNotNull())
     crew = ["team_name", "year"]
@@ -60,7 +60,7 @@ def rank_crews(pit_stops: DataFrame, sessions: DataFrame, drivers: DataFrame) ->
         .unpivot(crew, ["duration", "excess"], "measure", "millis")
     )
 
-    def seconds(measure: str, percentile: str):
+    def seconds(measure: str, percentile: str) -> Column:
         return round_half_up(F.max(F.when(F.col("measure") == measure, F.col(percentile))) / 1e3, 5)
 
     crews = (

@@ -161,9 +161,9 @@ def _interpret(matches: DataFrame) -> DataFrame:
 
     wishes = matches.groupBy("question_id").agg(*map(longest, ("subject", "topic", "season", "end")))
     mentions = matches.where(F.col("role") == "name").select("question_id", "meaning", F.col("text").alias("name"))
-    return wishes.join(mentions.distinct(), "question_id", "left").select(
-        "question_id", F.coalesce("meaning", "subject").alias("subject"), "name", "topic", F.col("season").cast("bigint"), "end"
-    )
+    subject, season = F.coalesce("meaning", "subject").alias("subject"), F.col("season").cast("bigint")
+    readings = wishes.join(mentions.distinct(), "question_id", "left")
+    return readings.select("question_id", subject, "name", "topic", season, "end")
 
 
 def _leaders(facts: DataFrame) -> DataFrame:

@@ -25,8 +25,10 @@ def lap_ends(laps: DataFrame) -> DataFrame:
 
 def finishing_order(laps: DataFrame, sessions: DataFrame) -> DataFrame:
     """The cars of each race by laps completed, then by when they crossed the line. No penalties."""
-    cars = lap_ends(laps).groupBy(*CAR).agg(
-        F.max("lap_number").alias("last_lap"), F.max_by("end_ms", "lap_number").alias("end_ms")
+    cars = (
+        lap_ends(laps)
+        .groupBy(*CAR)
+        .agg(F.max("lap_number").alias("last_lap"), F.max_by("end_ms", "lap_number").alias("end_ms"))
     )
     last_lap, end = F.col("last_lap"), F.col("end_ms")
     ranked = with_running(

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapwright.functions.numbers import exact_mean, exact_sum, mean_from
+from lapwright.functions.numbers import exact_mean, mean_from
 from lapwright.operators.joins import asof_lookup
 from lapwright.operators.rows import all_present, first_per_key, least_first, small_frame, union_all
 from lapwright.operators.running import sum_before, with_running
+from lapwright.plans.totals import lap_totals
 from lapwright.schemas import LAP, SESSION, STRING, columns
 from lapwright.sources.folder import DataFolder
 from lapwright.timing import in_races, is_raining, session_medians, timed
@@ -53,9 +54,7 @@ def wet_spells(weather: DataFrame) -> DataFrame:
 
 def pace_by_rain(laps: DataFrame, sessions: DataFrame, weather: DataFrame) -> DataFrame:
     """Each circuit's mean lap in races with and without rain. Races without readings are left out."""
-    pace = timed(laps).groupBy(*SESSION).agg(
-        exact_sum(F.col("lap_time_seconds")).alias("time_sum"), F.count("*").alias("laps")
-    )
+    pace = lap_totals(timed(laps), SESSION)
     rain = weather.groupBy(*SESSION).agg(F.bool_or(is_raining()).alias("wet"))
     wet = F.col("wet")
 

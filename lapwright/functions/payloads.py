@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
-from lapwright.schemas import BIGINT, BOOLEAN, DOUBLE
+from lapwright.schemas import BIGINT, BOOLEAN, DOUBLE, STRING
 
 # Verdicts of answers that a load accepts. Only "ok" comes with records.
 SOUND_VERDICTS = ["ok", "empty", "missing"]
@@ -55,9 +57,9 @@ def verdict(status: Column, body: Column, records: Column) -> Column:
     )
 
 
-def text_records(body: Column) -> Column:
-    """The records of a body as maps from field name to text. Nested values stay JSON."""
-    return F.from_json(body, "array<map<string,string>>", _STRICT_JSON)
+def text_records(body: Column, fields: Iterable[str]) -> Column:
+    """The records of a body as structs of the named fields' text. Nested values stay JSON."""
+    return F.from_json(body, ArrayType(StructType([StructField(name, STRING) for name in fields])), _STRICT_JSON)
 
 
 def variant_records(body: Column) -> Column:

@@ -7,7 +7,7 @@ from functools import partial
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapwright.functions.numbers import exact_sum, mean_from, thousandths
@@ -51,19 +51,17 @@ def with_clusters(rows: DataFrame, key: str, traits: Sequence[str], clusters: in
 
     Each run goes on until no row changes cluster. Clusters are numbered by their first trait.
     """
-    points, stats = materialize_measured(
-        rows.repartition(_PARTITIONS, key).sortWithinPartitions(key),
-        rows=F.count("*"),
-        **{trait: F.array(F.avg(trait), F.stddev_pop(trait)) for trait in traits},
-    )
+    moments = {trait: F.array(F.avg(trait), F.stddev_pop(trait)) for trait in traits}
+    points, stats = materialize_measured(rows, rows=F.count("*"), **moments)
     if not stats["rows"]:
         return points.withColumn("cluster_id", F.lit(0))
 
-    def standardised(trait: str):
+    def standardised(trait: str) -> Column:
         mean, deviation = stats[trait]
         return F.round((F.col(trait) - mean) / deviation, 9) if deviation else F.lit(0.0)
 
-    vectors = points.withColumn("features", array_to_vector(F.array(*map(standardised, traits))))
+    laid_out = points.repartition(_PARTITIONS, key).sortWithinPartitions(key)
+    vectors = laid_out.withColumn("features", array_to_vector(F.array(*map(standardised, traits))))
     runs = [partial(KMeans(k=clusters, seed=seed, initSteps=5, tol=0.0, maxIter=500).fit, vectors) for seed in _SEEDS]
     best = min(run_together(rows.sparkSession, runs), key=lambda model: round(model.summary.trainingCost, 6))
     centres = [tuple(centre) for centre in best.clusterCenters()]

@@ -14,7 +14,7 @@ from lapwright.sources.folder import DataFolder
 from lapwright.sources.namespace import Namespace
 from lapwright.timing import in_races, roster, timed
 
-FEATURE_TABLE_COLUMNS = [*CAR, "driver_starts", "driver_podiums", "team_starts", "team_podiums", "driver_pace", "podium"]
+_STORED_FEATURES = [*CAR, "driver_starts", "driver_podiums", "team_starts", "team_podiums", "driver_pace", "podium"]
 
 
 def form_before_races(sessions: DataFrame, drivers: DataFrame, laps: DataFrame, podiums: DataFrame) -> DataFrame:
@@ -68,5 +68,5 @@ def podium_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the feature table for podium prediction: driver and team form before each dated race."""
     data = DataFolder(spark, data_dir)
     form = form_before_races(data.sessions, data.drivers, data.laps, data.podiums)
-    features = form.where(all_present(["start"])).select(*FEATURE_TABLE_COLUMNS)
+    features = form.where(all_present(["start"])).select(*_STORED_FEATURES)
     return Namespace.scratch(spark).store("podium_features", features)

@@ -15,6 +15,7 @@ from lapwright.functions.numbers import round_half_up
 from lapwright.operators.quantiles import exact_percentiles
 from lapwright.operators.rows import first_per_key
 from lapwright.schemas import CAR, LAP
+from lapwright.session import materialize
 from lapwright.sources.folder import DataFolder
 from lapwright.sources.namespace import Namespace
 from lapwright.timing import current_laps, in_races, stop_laps, timed
@@ -95,7 +96,6 @@ def forecast(model: DataFrame, examples: DataFrame) -> DataFrame:
 def next_lap_prediction(spark: SparkSession, data_dir: str, season: int = 2025) -> DataFrame:
     """Forecast every race lap of a season with a stored model of the seasons before it."""
     data = DataFolder(spark, data_dir)
-    laps = in_races(data.laps, data.sessions, "year")
-    past, upcoming = laps.where(F.col("year") < season), laps.where(F.col("year") == season)
-    model = Namespace.scratch(spark).store("next_lap_model", fit(lap_examples(past, data.pit_stops)))
-    return forecast(model, lap_examples(upcoming, data.pit_stops))
+    examples = materialize(in_races(lap_examples(data.laps, data.pit_stops), data.sessions, "year"))
+    model = Namespace.scratch(spark).store("next_lap_model", fit(examples.where(F.col("year") < season)))
+    return forecast(model, examples.where(F.col("year") == season))

@@ -72,16 +72,15 @@ def model_inputs(sessions: DataFrame, drivers: DataFrame, laps: DataFrame, podiu
     fields = form.groupBy(*SESSION).agg(
         F.count("*").alias("cars"), *(F.avg(name).alias(f"field_{name}") for name in ("driver", "team", "pace"))
     )
-    features = [
-        F.col("driver") - F.col("field_driver"),
-        F.col("team") - F.col("field_team"),
-        100 * (F.col("field_pace") - F.col("pace")) * F.col("trust"),
-        F.log(_USUAL_FIELD / F.col("cars")),
-    ]
+    features = {
+        "driver_edge": F.col("driver") - F.col("field_driver"),
+        "team_edge": F.col("team") - F.col("field_team"),
+        "pace_edge": 100 * (F.col("field_pace") - F.col("pace")) * F.col("trust"),
+        "field_odds": F.log(_USUAL_FIELD / F.col("cars")),
+    }
     # Rounding removes the noise of summation order, which scaling could blow up in a constant feature.
-    rostered = lookup(form, fields, SESSION).select(
-        *CAR, F.lit(True).alias("on_roster"), *(round_half_up(value, 6).alias(name) for name, value in zip(FEATURES, features))
-    )
+    rounded = [round_half_up(features[name], 6).alias(name) for name in FEATURES]
+    rostered = lookup(form, fields, SESSION).select(*CAR, F.lit(True).alias("on_roster"), *rounded)
     return materialize(in_races(rostered.join(podiums, CAR, "full"), sessions, "year"))
 
 

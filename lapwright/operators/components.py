@@ -27,7 +27,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         if not state["unsettled"]:
             return nodes.drop("unsettled")
         # Large star: each edge's lower end is replaced by the least node next to that end.
-        lifted = lookup(links, nodes.select(high.alias("low"), least), ["low"], "inner").select(high, least.alias("low"))
+        lower_ends = nodes.select(high.alias("low"), least)
+        lifted = lookup(links, lower_ends, ["low"], "inner").select(high, least.alias("low"))
         # Small star: a node and its lower neighbours are all tied to the least of them.
         lowest = lifted.groupBy("node").agg(F.min(low).alias("component"))
         neighbours = lookup(lifted, lowest, ["node"], "inner").select(low.alias("node"), least)

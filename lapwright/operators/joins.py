@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -36,6 +36,18 @@ def lookup(
     return rows.join(table.withColumnsRenamed(aliases), terms, how).drop(*aliases.values())
 
 
+def weighted_lookup(
+    totals: DataFrame, table: DataFrame, keys: Sequence[str], how: str, sums: Iterable[str]
+) -> DataFrame:
+    """A `lookup` for rows that are about to be added up: repeats in `table` multiply the `sums`.
+
+    Adding up gives what the plain join would, but the repeats never become rows.
+    """
+    joined = lookup(totals, table.groupBy(*table.columns).agg(F.count("*").alias("_copies")), keys, how)
+    copies = F.coalesce("_copies", F.lit(1))
+    return joined.withColumns({name: F.col(name) * copies for name in sums}).drop("_copies")
+
+
 def asof_lookup(
     events: DataFrame,
     readings: DataFrame,

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from operator import and_
 
@@ -17,6 +17,11 @@ def all_present(names: Iterable[str]) -> Column:
     return reduce(and_, (F.col(name).isNotNull() for name in names))
 
 
+def named(expressions: Mapping[str, Column]) -> list[Column]:
+    """The expressions, each under its key as column name."""
+    return [expression.alias(name) for name, expression in expressions.items()]
+
+
 def least_first(names: Iterable[str]) -> list[Column]:
     """Ascending order by each column in turn, with nulls last."""
     return [F.asc_nulls_last(name) for name in names]

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lapwright.operators.joins import lookup
-from lapwright.session import materialize
+from lapwright.session import materialize, materialize_measured
 
 _SLICE, _ORDINAL = "_slice", "_ordinal"
 
@@ -98,29 +98,27 @@ def with_running(
     Rows that tie on keys and order share a slice, so collapse repeats first. The slices are
     checkpointed because their bounds come from a sample and must be the same for every reader.
     """
-    sliced = materialize(
+    sliced, measured = materialize_measured(
         rows.repartitionByRange(*keys, *order)
         .sortWithinPartitions(*keys, *order)
-        .withColumns({_SLICE: F.spark_partition_id(), _ORDINAL: F.monotonically_increasing_id()})
+        .withColumns({_SLICE: F.spark_partition_id(), _ORDINAL: F.monotonically_increasing_id()}),
+        was_cut=F.max(_SLICE) > F.min(_SLICE),
     )
     in_slice = Window.partitionBy(*keys, _SLICE).orderBy(_ORDINAL)
-    inside = sliced.withColumns({name: column.over(column.value, in_slice) for name, column in columns.items()})
+    inside = sliced.withColumns({name: spec.over(spec.value, in_slice) for name, spec in columns.items()})
     # At most two rows per slice, since only its first and last group can reach into another.
-    carried = F.broadcast(_from_other_slices(sliced, keys, columns))
-    joined = lookup(inside, carried, [*keys, _SLICE], nulls_match=True)
-    combined = [column.combine(F.col(name), F.col(f"_other_{name}")).alias(name) for name, column in columns.items()]
-    return joined.select(*rows.columns, *combined)
+    carried = F.broadcast(_from_other_slices(sliced if measured["was_cut"] else sliced.limit(0), keys, columns))
+    combined = [spec.combine(F.col(name), F.col(f"_other_{name}")).alias(name) for name, spec in columns.items()]
+    return lookup(inside, carried, [*keys, _SLICE], nulls_match=True).select(*rows.columns, *combined)
 
 
 def _from_other_slices(sliced: DataFrame, keys: Sequence[str], columns: dict[str, Running]) -> DataFrame:
     """For each slice of a group that has several, what the group's other slices contribute."""
     summaries = sliced.groupBy(*keys, _SLICE).agg(
-        *(column.summary(column.value).alias(name) for name, column in columns.items())
+        *(spec.summary(spec.value).alias(name) for name, spec in columns.items())
     )
     group = Window.partitionBy(*keys)
-    others = [
-        column.over(F.col(name), group.orderBy(_SLICE)).alias(f"_other_{name}") for name, column in columns.items()
-    ]
+    others = [spec.over(F.col(name), group.orderBy(_SLICE)).alias(f"_other_{name}") for name, spec in columns.items()]
     return (
         summaries.select(*keys, _SLICE, F.count("*").over(group).alias("_slices"), *others)
         .where(F.col("_slices") > 1)

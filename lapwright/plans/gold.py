@@ -11,12 +11,12 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapwright.functions.numbers import exact_mean, exact_square_sum, exact_sum, round_half_up, stddev_from
-from lapwright.operators.joins import lookup
-from lapwright.operators.rows import small_frame
+from lapwright.functions.numbers import exact_mean, exact_square_sum, exact_sum, mean_from, round_half_up, stddev_from
+from lapwright.operators.joins import lookup, weighted_lookup
+from lapwright.operators.rows import named, small_frame
 from lapwright.plans.inputs import RawInputs
 from lapwright.plans.silver import clean_laps, clean_sessions, refresh_silver, session_labels
-from lapwright.plans.totals import lap_totals, mean_sector, mean_time, merge_totals, time_stddev
+from lapwright.plans.totals import SUMS, lap_totals, mean_sector, mean_time, merge_totals, time_stddev
 from lapwright.schemas import BIGINT, CAR, SESSION, STRING, columns
 from lapwright.session import materialize, run_together
 from lapwright.sources.folder import DataFolder
@@ -50,18 +50,13 @@ def totals_of_silver(silver_laps: DataFrame) -> DataFrame:
 
 def totals_of_raw(laps: DataFrame, silver_sessions: DataFrame, *more: Column) -> DataFrame:
     """The same totals less the driver labels, from raw laps that are summed before they are joined."""
-    race_labels = session_labels(silver_sessions).where(is_race())
-    return lookup(lap_totals(timed(laps), CAR, *more), race_labels, SESSION, "inner")
+    race_labels = session_labels(silver_sessions).where(is_race()).select(*SESSION, *RACE_LABELS)
+    return weighted_lookup(lap_totals(timed(laps), CAR, *more), race_labels, SESSION, "inner", SUMS)
 
 
 def driver_stats(totals: DataFrame, **more: Column) -> DataFrame:
     """Season pace and consistency. A driver who changes team has a row for each."""
-    seasons = merge_totals(
-        totals,
-        DRIVER_SEASON,
-        F.count_distinct("session_key").alias("races"),
-        *(aggregate.alias(name) for name, aggregate in more.items()),
-    )
+    seasons = merge_totals(totals, DRIVER_SEASON, F.count_distinct("session_key").alias("races"), *named(more))
     return seasons.select(
         *DRIVER_SEASON,
         "races",
@@ -100,16 +95,27 @@ def label_pit_stops(pit_stops: DataFrame, drivers: DataFrame, silver_sessions: D
     return lookup(with_roster(pit_stops, drivers, "team_name"), silver_sessions.select(*SESSION, "year"), SESSION)
 
 
-def pit_stats(labelled_stops: DataFrame) -> DataFrame:
+def pit_stats(pit_stops: DataFrame, drivers: DataFrame, silver_sessions: DataFrame) -> DataFrame:
     """Number, speed and consistency of each team's stops in a season. Untimed stops count too."""
     duration = F.col("pit_duration")
-    deviation = stddev_from(exact_sum(duration), exact_square_sum(duration), F.count(duration))
-    return labelled_stops.groupBy(*TEAM_SEASON).agg(
-        F.count("*").alias("total_pit_stops"),
-        _seconds(exact_mean(duration), "avg_pit_duration_sec"),
-        _seconds(F.min(duration), "fastest_pit_stop_sec"),
-        _seconds(deviation, "pit_stop_consistency"),
-        F.count_distinct("driver_number").alias("drivers_fielded"),
+    sums = {
+        "stops": F.count("*"),
+        "timed": F.count(duration),
+        "total": exact_sum(duration),
+        "squares": exact_square_sum(duration),
+    }
+    cars = pit_stops.groupBy(*CAR).agg(F.min(duration).alias("best"), *named(sums))
+    seasons = silver_sessions.select(*SESSION, "year")
+    return (
+        weighted_lookup(with_roster(cars, drivers, "team_name"), seasons, SESSION, "left", sums)
+        .groupBy(*TEAM_SEASON)
+        .agg(
+            F.sum("stops").alias("total_pit_stops"),
+            _seconds(mean_from(F.sum("total"), F.sum("timed")), "avg_pit_duration_sec"),
+            _seconds(F.min("best"), "fastest_pit_stop_sec"),
+            _seconds(stddev_from(F.sum("total"), F.sum("squares"), F.sum("timed")), "pit_stop_consistency"),
+            F.count_distinct("driver_number").alias("drivers_fielded"),
+        )
     )
 
 
@@ -123,9 +129,9 @@ def team_pace(totals: DataFrame) -> DataFrame:
     )
 
 
-def constructor_performance(totals: DataFrame, labelled_stops: DataFrame) -> DataFrame:
-    """Pit figures beside race pace. A team that never stopped has no row."""
-    return pit_stats(labelled_stops).join(team_pace(totals), TEAM_SEASON, "left")
+def constructor_performance(totals: DataFrame, stops: DataFrame) -> DataFrame:
+    """The `pit_stats` of each team beside its race pace. A team that never stopped has no row."""
+    return stops.join(team_pace(totals), TEAM_SEASON, "left")
 
 
 def refresh_gold(namespace: Namespace, raw: RawInputs | None = None) -> dict[str, int]:
@@ -136,7 +142,7 @@ def refresh_gold(namespace: Namespace, raw: RawInputs | None = None) -> dict[str
     """
     raw = raw or RawInputs.from_bronze(namespace)
     totals = materialize(totals_of_silver(namespace.table("silver_laps")))
-    stops = label_pit_stops(raw.pit_stops, raw.drivers, namespace.table("silver_sessions"))
+    stops = pit_stats(raw.pit_stops, raw.drivers, namespace.table("silver_sessions"))
     race_lap_count, *written = run_together(
         namespace.spark,
         [
@@ -153,8 +159,8 @@ def _race_totals(data: DataFolder) -> DataFrame:
     return totals_of_raw(data.laps, clean_sessions(data.sessions, data.meetings))
 
 
-def _stops(data: DataFolder) -> DataFrame:
-    return label_pit_stops(data.pit_stops, data.drivers, clean_sessions(data.sessions, data.meetings))
+def _pit_stats(data: DataFolder) -> DataFrame:
+    return pit_stats(data.pit_stops, data.drivers, clean_sessions(data.sessions, data.meetings))
 
 
 def driver_stats_of(data: DataFolder) -> DataFrame:
@@ -169,7 +175,7 @@ def circuit_stats_of(data: DataFolder) -> DataFrame:
 
 def constructor_performance_of(data: DataFolder) -> DataFrame:
     """The team statistics of a data folder, unstored."""
-    return constructor_performance(with_roster(_race_totals(data), data.drivers, "team_name"), _stops(data))
+    return constructor_performance(with_roster(_race_totals(data), data.drivers, "team_name"), _pit_stats(data))
 
 
 def gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -208,12 +214,13 @@ def session_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pit_stops_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pit stop with the team that made it and its season."""
-    return _stops(DataFolder(spark, data_dir))
+    data = DataFolder(spark, data_dir)
+    return label_pit_stops(data.pit_stops, data.drivers, clean_sessions(data.sessions, data.meetings))
 
 
 def team_pit_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pit stop count, speed and consistency per team and season."""
-    return pit_stats(_stops(DataFolder(spark, data_dir)))
+    return _pit_stats(DataFolder(spark, data_dir))
 
 
 def team_lap_stats(spark: SparkSession, data_dir: str) -> DataFrame:

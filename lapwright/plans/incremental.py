@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import datetime, timezone
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from lapwright.operators.joins import lookup
@@ -13,8 +13,8 @@ from lapwright.operators.rows import all_present, first_per_key, small_frame
 from lapwright.plans.bronze import report_failures
 from lapwright.plans.gold import DRIVER_LABELS, DRIVER_SEASON, driver_stats, totals_of_raw
 from lapwright.plans.silver import clean_sessions
-from lapwright.plans.totals import merge_totals
-from lapwright.schemas import BIGINT, BOOLEAN, BRONZE_LAPS, BRONZE_WEATHER, LAP, SESSION, STRING, columns
+from lapwright.plans.totals import TOTALS, merge_totals
+from lapwright.schemas import BIGINT, BOOLEAN, BRONZE_LAPS, BRONZE_WEATHER, LAP, SESSION, STRING, TIMESTAMP, columns
 from lapwright.session import materialize, run_together
 from lapwright.sources.api import judged, latest_attempts, records_of
 from lapwright.sources.folder import DataFolder, spread
@@ -22,8 +22,11 @@ from lapwright.sources.namespace import Namespace
 from lapwright.sources.updates import BucketedTable
 from lapwright.timing import current_laps, with_roster
 
-_PROGRESS_TABLE = "gold_driver_stats_progress"
+_STATS_TABLE = "merged_driver_stats"
+_PROGRESS_TABLE = "merged_driver_stats_progress"
 _PROGRESS = columns(read_through_micros=BIGINT)
+_DRIVER_RACE = columns(driver_name=STRING, driver_code=STRING, team_name=STRING, year=BIGINT, session_key=BIGINT)
+_RACE_TOTALS = columns(*_DRIVER_RACE, *TOTALS, last_received_at=TIMESTAMP)
 _LAP_CONTENT = [name for name in BRONZE_LAPS.names if name not in LAP]
 
 
@@ -34,40 +37,37 @@ def update_driver_stats(
     silver_sessions: DataFrame,
     until: datetime | None = None,
 ) -> DataFrame:
-    """Add the laps received since the last update to `gold_driver_stats`, and return that table.
+    """Add the laps received since the last update to `merged_driver_stats`, and return that table.
 
-    The result equals a full rebuild, plus each row's `last_received_at`. Pass as `until` a time
-    before which the loader has landed everything; later laps wait for the next update.
+    It equals a rebuilt `gold_driver_stats`, plus each row's `last_received_at`. Pass as `until` a
+    time before which the loader has landed everything; later laps wait for the next update.
 
-    Totals per driver and race are the state. They hold how far the laps have been read, so no lap
-    is added twice. The statistics follow them, and catch up if a run stops between the two.
+    Totals per driver and race are the state. They hold the receipt time of their newest lap, so no
+    lap is added twice. The statistics follow them, and catch up if a run stops between the two.
     """
-    grain = [*DRIVER_SEASON, *SESSION]
     newest = F.max("last_received_at").alias("last_received_at")
-
-    def totals_of(rows: DataFrame) -> DataFrame:
-        cars = totals_of_raw(rows, silver_sessions, F.max("received_at").alias("last_received_at"))
-        return merge_totals(with_roster(cars, drivers, *DRIVER_LABELS), grain, newest)
-
-    shape = totals_of(laps)
-    totals = BucketedTable(namespace, "driver_race_totals", shape.schema, DRIVER_SEASON)
-    stats_schema = driver_stats(shape, last_received_at=newest).schema
-    stats = BucketedTable(namespace, "gold_driver_stats", stats_schema, DRIVER_SEASON, totals.buckets)
-
-    unread = _after(laps, "received_at", _latest(totals.read()))
-    batch = materialize(totals_of(unread if until is None else unread.where(F.col("received_at") < until)))
-    totals.merge(totals.buckets_of(batch), lambda stored: merge_totals(stored.unionByName(batch), grain, newest))
-
+    totals = BucketedTable(namespace, "merged_driver_race_totals", _RACE_TOTALS, DRIVER_SEASON)
     published = namespace.table(_PROGRESS_TABLE).first()[0] if namespace.is_complete(_PROGRESS_TABLE) else None
-    unpublished = _after(totals.read(), "last_received_at", published)
-    if stale := totals.buckets_of(unpublished):
-        stats.overwrite(driver_stats(totals.read(stale), last_received_at=newest))
-        namespace.replace(_PROGRESS_TABLE, small_frame(namespace.spark, [[_latest(unpublished)]], _PROGRESS))
-    return stats.read()
-
 
-def _latest(totals: DataFrame) -> int | None:
-    return totals.agg(F.unix_micros(F.max("last_received_at"))).first()[0]
+    def unpublished() -> Row:
+        """The buckets whose totals are ahead of the statistics, and how far the totals reach."""
+        reach = F.coalesce(F.unix_micros(F.max("last_received_at")), F.lit(published))
+        ahead = _after(totals.read(), "last_received_at", published)
+        return ahead.agg(F.collect_set(totals.bucket).alias("buckets"), reach.alias("reach")).first()
+
+    unread = _after(laps, "received_at", unpublished().reach)
+    due = unread if until is None else unread.where(F.col("received_at") < until)
+    cars = totals_of_raw(due, silver_sessions, F.max("received_at").alias("last_received_at"))
+    batch, buckets = totals.prepare(with_roster(cars, drivers, *DRIVER_LABELS).select(*_RACE_TOTALS.names))
+    totals.merge(buckets, lambda stored: merge_totals(stored.unionByName(batch), _DRIVER_RACE.names, newest))
+
+    stale, reach = unpublished()
+    fresh = driver_stats(totals.read(stale), last_received_at=newest)
+    stats = BucketedTable(namespace, _STATS_TABLE, fresh.schema, DRIVER_SEASON, totals.buckets)
+    if stale:
+        stats.overwrite(fresh)
+        namespace.replace(_PROGRESS_TABLE, small_frame(namespace.spark, [[reach]], _PROGRESS))
+    return stats.read()
 
 
 def _after(rows: DataFrame, time: str, micros: int | None) -> DataFrame:
@@ -107,12 +107,12 @@ def upsert_laps(namespace: Namespace, responses: DataFrame) -> DataFrame:
     A fetched lap replaces the stored one whole, and nothing is deleted. `merge_action` tells how a
     lap last changed: `inserted`, `updated`, or `unchanged` since it was first stored.
     """
-    answers = judged(spread(responses.where(F.col("endpoint") == "laps")))
+    table = _lap_table(namespace)
+    answers = judged(responses.where(F.col("endpoint") == "laps"))
     arrival = ["fetched_at", "response_id", "record_index"]
-    records = materialize(records_of(answers, BRONZE_LAPS, *arrival))
+    records, buckets = table.prepare(records_of(answers, BRONZE_LAPS, *arrival))
     namespace.replace("quarantined_fetched_laps", records.where(~all_present(LAP)))
-    keyed = records.where(all_present(LAP))
-    fetched = first_per_key(keyed, LAP, [F.desc(name) for name in arrival])
+    fetched = first_per_key(records.where(all_present(LAP)), LAP, [F.desc(name) for name in arrival])
 
     def merged(stored: DataFrame) -> DataFrame:
         old, new = F.col("old"), F.col("new")
@@ -123,8 +123,7 @@ def upsert_laps(namespace: Namespace, responses: DataFrame) -> DataFrame:
         content = [F.coalesce(new, old)[name].alias(name) for name in _LAP_CONTENT]
         return versions.select(*LAP, *content, action.alias("merge_action"))
 
-    table = _lap_table(namespace)
-    table.merge(table.buckets_of(keyed), merged)
+    table.merge(buckets, merged)
     return table.read()
 
 
@@ -132,7 +131,7 @@ def laps_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the raw laps, then merge in every lap that the recorded API answers hold."""
     namespace, data = Namespace.scratch(spark), DataFolder(spark, data_dir)
     store_laps(namespace, data.laps)
-    return upsert_laps(namespace, data.responses)
+    return upsert_laps(namespace, spread(data.responses, ["response_id"]))
 
 
 def _weather_table(namespace: Namespace) -> BucketedTable:
@@ -151,14 +150,14 @@ def reload_weather(namespace: Namespace, responses: DataFrame) -> DataFrame:
     """
     answers = materialize(judged(latest_attempts(responses.where(F.col("endpoint") == "weather"))))
     report_failures(namespace, answers)
-    readings = materialize(records_of(answers, BRONZE_WEATHER).where(all_present(SESSION)))
+    table = _weather_table(namespace)
+    readings, buckets = table.prepare(records_of(answers, BRONZE_WEATHER).where(all_present(SESSION)))
 
     def reloaded(stored: DataFrame) -> DataFrame:
         untouched = lookup(stored, readings.select(*SESSION).distinct(), SESSION, "left_anti")
         return untouched.unionByName(readings.withColumn("reloaded", F.lit(True)))
 
-    table = _weather_table(namespace)
-    table.merge(table.buckets_of(readings), reloaded)
+    table.merge(buckets, reloaded)
     return table.read()
 
 

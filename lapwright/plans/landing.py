@@ -13,6 +13,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lapwright.operators.rows import first_per_key
 from lapwright.schemas import API_RESPONSES, BIGINT, REQUEST, STRING, columns
 from lapwright.sources.api import ApiSource, is_sound, judged, latest_attempts, records_of
 from lapwright.sources.namespace import Namespace
@@ -69,7 +70,7 @@ def collect_answers(
     """
     per_race = [endpoint for endpoint in RACE_ENDPOINTS if endpoint in endpoints]
     per_season = [e for e in SEASON_ENDPOINTS if e in endpoints or (per_race and e == "sessions")]
-    run = _Run(namespace, source, resume and namespace.has(LANDING_TABLE))
+    run = _Run(namespace, source, resume and namespace.is_complete(LANDING_TABLE))
 
     requests = season_requests(source.services(namespace.spark), seasons, per_season)
     run.land(requests, per_season)
@@ -102,8 +103,9 @@ class _Run:
         self._appending = resuming
 
     def land(self, requests: DataFrame, endpoints: Sequence[str]) -> None:
+        """Fetch and store the requests that have no sound answer yet."""
         if self._resuming:
-            requests = requests.join(self._reusable(), REQUEST, "left_anti")
+            requests = requests.join(self._namespace.table(LANDING_TABLE).where(is_sound()), REQUEST, "left_anti")
         rows = _landing_rows(judged(self._source.fetch(requests, endpoints)), self._id)
         write = self._namespace.append if self._appending else self._namespace.replace
         write(LANDING_TABLE, rows, ["endpoint"])
@@ -111,11 +113,10 @@ class _Run:
 
     def answers(self, requests: DataFrame) -> DataFrame:
         """The answers to `requests`, which must be all that this run has been given so far."""
-        landed = self._namespace.table(LANDING_TABLE)
-        fresh = landed.where(F.col("run_id") == self._id).select(*_ANSWER, *_DEMAND, F.lit(False).alias("reused"))
+        landed = self._namespace.table(LANDING_TABLE).withColumn("reused", F.col("run_id") != self._id).drop("run_id")
         if not self._resuming:
-            return fresh
-        return fresh.unionByName(requests.join(self._reusable(), REQUEST).withColumn("reused", F.lit(True)))
-
-    def _reusable(self) -> DataFrame:
-        return self._namespace.table(LANDING_TABLE).where((F.col("run_id") != self._id) & is_sound()).select(*_ANSWER)
+            return landed
+        # Files that a stopped write left behind can surface later, so a request may have landed twice.
+        usable = landed.where(is_sound() | ~F.col("reused")).drop(*_DEMAND)
+        chosen = first_per_key(usable, REQUEST, [F.col("reused"), F.desc("fetched_at"), F.desc("response_id")])
+        return requests.join(chosen.hint("shuffle_merge"), REQUEST)

@@ -7,6 +7,7 @@ session or meeting repeats the rows that refer to it. Unknown columns pass throu
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import partial
 from logging import getLogger
 from typing import NamedTuple
 
@@ -18,8 +19,9 @@ from lapwright.functions.times import iso_instant
 from lapwright.operators.joins import lookup
 from lapwright.operators.rows import small_frame
 from lapwright.plans.inputs import RawInputs
-from lapwright.schemas import BIGINT, BOOLEAN, CAR, DOUBLE, INT, SESSION, STRING, columns
-from lapwright.sources.folder import DataFolder
+from lapwright.schemas import BIGINT, BOOLEAN, CAR, DOUBLE, INT, LAP, SESSION, STRING, columns
+from lapwright.session import run_together
+from lapwright.sources.folder import DataFolder, spread
 from lapwright.sources.namespace import Namespace
 from lapwright.timing import ROSTER_FIELDS, SECTORS, lap_time, roster
 
@@ -90,12 +92,15 @@ def refresh_silver(namespace: Namespace, raw: RawInputs | None = None, *, strict
     """Replace both silver tables, from the namespace's bronze tables unless others are given."""
     raw = raw or RawInputs.from_bronze(namespace)
     sessions = namespace.replace("silver_sessions", clean_sessions(raw.sessions, raw.meetings, strict=strict))
-    labelled = label_laps(raw.laps, roster(raw.drivers), namespace.table("silver_sessions"), strict=strict)
+    labelled = label_laps(spread(raw.laps, LAP), roster(raw.drivers), namespace.table("silver_sessions"), strict=strict)
     joined = Observation()
-    laps = namespace.replace("silver_laps", valid_laps(labelled.observe(joined, F.count("*").alias("rows"))))
+    kept = valid_laps(labelled.observe(joined, F.count("*").alias("rows")))
+    laps, sessions_read, laps_read = run_together(
+        namespace.spark, [partial(namespace.replace, "silver_laps", kept), raw.sessions.count, raw.laps.count]
+    )
     flows = [
-        TableFlow(sessions.table, raw.sessions.count(), sessions.rows, sessions.rows),
-        TableFlow(laps.table, raw.laps.count(), joined.get["rows"], laps.rows),
+        TableFlow(sessions.table, sessions_read, sessions.rows, sessions.rows),
+        TableFlow(laps.table, laps_read, joined.get["rows"], laps.rows),
     ]
     for flow in flows:
         log.info("%s: %d rows read, %d after the lookups, %d kept", *flow)

@@ -1,7 +1,7 @@
 """Mergeable lap totals, from which means and deviations can be had at any coarser grain.
 
 Laps are by far the largest table. Reducing them to a row per car first lets every later join and
-shuffle move a fiftieth of the rows, and lets new laps be added without reading the old ones.
+shuffle move a small fraction of the rows, and lets new laps be added without reading the old ones.
 """
 
 from __future__ import annotations
@@ -12,31 +12,42 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapwright.functions.numbers import exact_square_sum, exact_sum, mean_from, stddev_from
+from lapwright.schemas import BIGINT, DOUBLE, columns
 from lapwright.timing import SECTORS, plausible_lap_number
 
-
-def _sums() -> dict[str, Column]:
-    time = F.col("lap_time_seconds")
-    return {
-        "laps": F.count("*"),
-        "numbered_laps": F.count(plausible_lap_number()),
-        "pit_laps": F.sum(F.col("is_pit_out_lap").try_cast("boolean").cast("int")),
-        "time_sum": exact_sum(time),
-        "time_squares": exact_square_sum(time),
-        **{f"{sector}_sum": exact_sum(F.col(sector)) for sector in SECTORS},
-        **{f"{sector}_count": F.count(sector) for sector in SECTORS},
-    }
+# Times are summed in thousandths of a second.
+TOTALS = columns(
+    laps=BIGINT,
+    numbered_laps=BIGINT,
+    pit_laps=BIGINT,
+    time_sum=DOUBLE,
+    time_squares=DOUBLE,
+    **{f"{sector}_sum": DOUBLE for sector in SECTORS},
+    **{f"{sector}_count": BIGINT for sector in SECTORS},
+    best_time=DOUBLE,
+)
+SUMS = [name for name in TOTALS.names if name != "best_time"]
 
 
 def lap_totals(timed_laps: DataFrame, keys: Sequence[str], *more: Column) -> DataFrame:
-    """The counts, exact sums and best time of each group of laps, and any `more` aggregates."""
-    sums = [total.alias(name) for name, total in _sums().items()]
-    return timed_laps.groupBy(*keys).agg(*sums, F.min("lap_time_seconds").alias("best_time"), *more)
+    """The `TOTALS` of each group of laps, and any `more` aggregates."""
+    time = F.col("lap_time_seconds")
+    return timed_laps.groupBy(*keys).agg(
+        F.count("*").alias("laps"),
+        F.count(plausible_lap_number()).alias("numbered_laps"),
+        F.sum(F.col("is_pit_out_lap").try_cast("boolean").cast("int")).alias("pit_laps"),
+        exact_sum(time).alias("time_sum"),
+        exact_square_sum(time).alias("time_squares"),
+        *(exact_sum(F.col(sector)).alias(f"{sector}_sum") for sector in SECTORS),
+        *(F.count(sector).alias(f"{sector}_count") for sector in SECTORS),
+        F.min(time).alias("best_time"),
+        *more,
+    )
 
 
 def merge_totals(totals: DataFrame, keys: Sequence[str], *more: Column) -> DataFrame:
     """Combine the totals that share `keys`, and add any `more` aggregates."""
-    sums = [F.sum(name).alias(name) for name in _sums()]
+    sums = [F.sum(name).alias(name) for name in SUMS]
     return totals.groupBy(*keys).agg(*sums, F.min("best_time").alias("best_time"), *more)
 
 

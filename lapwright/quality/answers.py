@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapwright.functions.payloads import text_records
+from lapwright.functions.payloads import variant_records
 from lapwright.operators.joins import lookup
 from lapwright.operators.running import previous, with_running
 from lapwright.session import materialize
@@ -17,7 +17,7 @@ from lapwright.sources.namespace import Namespace
 def validate_responses(namespace: Namespace, responses: DataFrame) -> DataFrame:
     """Judge every attempt, keep the failed ones in `quarantined_responses`, and mark the latest."""
     # Only failures keep their body, so each body is parsed once and no sound one is shuffled.
-    verdicts = materialize(judged(spread(responses)).withColumn("body", F.when(~is_sound(), F.col("body"))))
+    verdicts = materialize(judged(responses).withColumn("body", F.when(~is_sound(), F.col("body"))))
     namespace.replace("quarantined_responses", failures(verdicts))
     latest = latest_attempts(verdicts).select("response_id", F.lit(True).alias("is_last"))
     flagged = lookup(verdicts, latest, ["response_id"])
@@ -27,8 +27,8 @@ def validate_responses(namespace: Namespace, responses: DataFrame) -> DataFrame:
 def field_changes(responses: DataFrame) -> DataFrame:
     """The fields that an answer adds or drops, against the one before it from that endpoint."""
     feed = ["base_url", "endpoint"]
-    names = F.array_distinct(F.flatten(F.transform(text_records(F.col("body")), F.map_keys)))
-    answers = with_records(judged(spread(responses)))
+    names = F.array_distinct(F.flatten(F.transform(variant_records(F.col("body")), F.map_keys)))
+    answers = with_records(judged(responses))
     shapes = materialize(answers.select(*feed, "fetched_at", "response_id", names.alias("fields")))
     compared = with_running(
         shapes,
@@ -44,16 +44,20 @@ def field_changes(responses: DataFrame) -> DataFrame:
     )
 
 
+def _responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(DataFolder(spark, data_dir).responses, ["response_id"])
+
+
 def response_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict on every recorded answer. Those that must not be loaded are quarantined."""
-    return validate_responses(Namespace.scratch(spark), DataFolder(spark, data_dir).responses)
+    return validate_responses(Namespace.scratch(spark), _responses(spark, data_dir))
 
 
 def payload_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each endpoint's fields and their types, inferred from all recorded answers."""
-    return field_profile(judged(spread(DataFolder(spark, data_dir).responses)))
+    return field_profile(judged(_responses(spark, data_dir)))
 
 
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields that a service adds or drops from one answer to the next."""
-    return field_changes(DataFolder(spark, data_dir).responses)
+    return field_changes(_responses(spark, data_dir))

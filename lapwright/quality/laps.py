@@ -70,12 +70,13 @@ def arrival_delays(laps: DataFrame, late_after_seconds: float = 600) -> DataFram
     def rows_where(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("rows")).otherwise(0))
 
-    return ordered.groupBy(utc_day(received).alias("received_day")).agg(
+    days = ordered.groupBy(utc_day(received).alias("received_day")).agg(
         F.sum("rows").alias("lap_rows"),
         rows_where(delay > late_after_seconds).alias("late_rows"),
         F.max(delay).alias("max_delay_sec"),
         rows_where(all_present(CAR) & (F.col("latest_start") > started)).alias("out_of_order_rows"),
-    ).withColumn("received_day", F.col("received_day").cast("string"))
+    )
+    return days.withColumn("received_day", F.col("received_day").cast("string"))
 
 
 def lap_cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,6 +23,9 @@ CAR = ["session_key", "driver_number"]
 LAP = ["session_key", "driver_number", "lap_number"]
 # One lap number of a session, across all its cars.
 FIELD_LAP = ["session_key", "lap_number"]
+# The cars that one team runs in a session.
+GARAGE = ["session_key", "team_name"]
+SEAT = ["driver_name", "team_name"]
 REQUEST = ["base_url", "endpoint", "params"]
 
 

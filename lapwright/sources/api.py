@@ -8,11 +8,11 @@ from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from lapwright.functions import payloads
 from lapwright.operators.rows import first_per_key
-from lapwright.schemas import REQUEST
+from lapwright.schemas import REQUEST, STRING, columns
 
 
 class ApiSource(Protocol):
@@ -37,8 +37,9 @@ class RecordedApi:
     def fetch(self, requests: DataFrame, endpoints: Sequence[str]) -> DataFrame:
         recorded = latest_attempts(self.responses.where(F.col("endpoint").isin(*endpoints)))
         status = F.when(F.col("response_id").isNull(), 404).otherwise(F.col("status"))
-        # Both sides hold a request once, so nothing can be skewed and the bodies stay where they are.
-        return requests.join(recorded, REQUEST, "left").withColumn("status", status)
+        # Bodies are far larger than their files suggest, so they must not be broadcast. Both sides
+        # hold a request once, so nothing is skewed and the bodies stay where they were sorted.
+        return requests.join(recorded.hint("shuffle_merge"), REQUEST, "left").withColumn("status", status)
 
 
 def latest_attempts(responses: DataFrame) -> DataFrame:
@@ -76,12 +77,16 @@ def records_of(answers: DataFrame, schema: StructType, *keep: str) -> DataFrame:
     `keep` may name `record_index`, the record's place in its answer. A column holds the field of
     its name, unless its metadata names another as `field`.
     """
-    each = F.posexplode(payloads.text_records(F.col("body"))).alias("record_index", "_record")
-    fields = [
-        payloads.typed(F.col("_record")[column.metadata.get("field", column.name)], column.dataType).alias(column.name)
-        for column in schema
+    fields = [column.metadata.get("field", column.name) for column in schema]
+    # The cast renames by position, since field names may differ in nothing but case.
+    slots = columns(**{f"_{at}": STRING for at in range(len(fields))})
+    records = payloads.text_records(F.col("body"), fields).cast(ArrayType(slots))
+    values = [
+        payloads.typed(F.col(f"_record.{slot}"), column.dataType).alias(column.name)
+        for slot, column in zip(slots.names, schema)
     ]
-    return with_records(answers).select("*", each).select(*keep, *fields)
+    each = F.posexplode(records).alias("record_index", "_record")
+    return with_records(answers).select("*", each).select(*keep, *values)
 
 
 def field_profile(answers: DataFrame) -> DataFrame:

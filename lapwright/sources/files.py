@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import SparkSession
 
 
@@ -23,9 +25,8 @@ def touch(spark: SparkSession, path: str) -> None:
 
 
 def suffix_of(spark: SparkSession, folder: str, prefix: str) -> str | None:
-    """The rest of the name of the file in `folder` that starts with `prefix`, if there is one."""
-    file_system, location = _resolve(spark, folder)
-    if not file_system.exists(location):
-        return None
-    names = (status.getPath().getName() for status in file_system.listStatus(location))
-    return next((name.removeprefix(prefix) for name in names if name.startswith(prefix)), None)
+    """The rest of the name of a file in `folder` that starts with `prefix`, if there is one."""
+    literal = re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", f"{folder}/{prefix}")
+    file_system, pattern = _resolve(spark, f"{literal}*")
+    found = file_system.globStatus(pattern)
+    return found[0].getPath().getName().removeprefix(prefix) if found else None

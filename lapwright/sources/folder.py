@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
 from lapwright.functions.times import iso_instant
 from lapwright.schemas import FOLDER_TABLES, STRING, TIMESTAMP
@@ -68,13 +69,13 @@ class DataFolder:
         return self.read("api_responses")
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Deal a scan out to all cores if it has fewer splits than that; a large one is left alone.
+def spread(scan: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Deal a scan out by `keys` if it has too few splits for the cores; a large one is left alone.
 
-    JSON compresses so well that a single split can hold minutes of parsing.
+    This pays where a compact file means much work, as in parsing JSON or writing wide rows.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+    return scan.repartition(cores, *keys) if scan.rdd.getNumPartitions() <= cores // 2 else scan
 
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
@@ -83,7 +84,7 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     ISO 8601 text becomes instants. Absent columns and values that do not fit become null.
     """
 
-    def column(name, kind):
+    def column(name: str, kind: DataType) -> Column:
         if name not in rows.columns:
             return F.lit(None).cast(kind)
         if kind == TIMESTAMP and rows.schema[name].dataType == STRING:

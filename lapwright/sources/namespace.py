@@ -99,6 +99,8 @@ class Namespace:
 
     def declare(self, table: str, schema: StructType, partition: str) -> None:
         """Make sure that a table exists with these columns and a bigint partition column."""
+        if files.suffix_of(self.spark, self.path(table), "part-") is not None:
+            raise ValueError(f"{self.name}.{table} exists and is not partitioned by {partition}")
         name = self.qualified(table)
         if self.spark.catalog.tableExists(name):
             return
@@ -130,6 +132,8 @@ class Namespace:
             path=self.path(table),
             partitionOverwriteMode="static",
         )
+        # Not every cluster has its committer leave this marker.
+        files.touch(self.spark, f"{self.path(table)}/_SUCCESS")
         self.spark.catalog.refreshTable(self.qualified(table))
         written = Written(table, seen.get["rows"], len(rows.columns))
         log.info("%s.%s: wrote %d rows of %d columns", self.name, table, written.rows, written.columns)

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lapwright.session import materialize_measured
 from lapwright.sources import files
 from lapwright.sources.namespace import Namespace
 
@@ -52,7 +53,7 @@ class BucketedTable:
         self.buckets = int(known or buckets or self._spark.sparkContext.defaultParallelism)
         files.touch(self._spark, f"{self._journal}/buckets-{self.buckets}")
         keys = [F.col(key).cast(schema[key].dataType) for key in bucket_by]
-        self._bucket: Column = F.pmod(F.xxhash64(*keys), F.lit(self.buckets))
+        self.bucket: Column = F.pmod(F.xxhash64(*keys), F.lit(self.buckets))
         self._publish_staged()
 
     def read(self, buckets: Sequence[int] | None = None) -> DataFrame:
@@ -62,7 +63,12 @@ class BucketedTable:
 
     def buckets_of(self, rows: DataFrame) -> list[int]:
         """The buckets that rows fall in: at most as many numbers as the table has buckets."""
-        return [row[0] for row in rows.select(self._bucket).distinct().collect()]
+        return [row[0] for row in rows.select(self.bucket).distinct().collect()]
+
+    def prepare(self, changes: DataFrame) -> tuple[DataFrame, list[int]]:
+        """Materialize changes that are costly to compute, and find their buckets in the same pass."""
+        stored, measured = materialize_measured(changes, buckets=F.collect_set(self.bucket))
+        return stored, measured["buckets"]
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the buckets that `rows` fall in. After a stop, do the same again."""
@@ -98,7 +104,7 @@ class BucketedTable:
 
     def _clustered(self, rows: DataFrame) -> DataFrame:
         """Bring each bucket's rows together for few files. Rebalancing splits a hot bucket."""
-        return rows.withColumn("bucket", self._bucket).hint("rebalance", "bucket").drop("bucket")
+        return rows.withColumn("bucket", self.bucket).hint("rebalance", "bucket").drop("bucket")
 
     def _write(self, rows: DataFrame) -> None:
-        self._namespace.replace_partitions(self._name, rows.withColumn("bucket", self._bucket))
+        self._namespace.replace_partitions(self._name, rows.withColumn("bucket", self.bucket))

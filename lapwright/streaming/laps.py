@@ -24,7 +24,7 @@ def start_lap_records(namespace: Namespace, responses: DataFrame, every: str | N
     quarantine = BatchTable(namespace, "quarantined_lap_answers", failures(judged(responses)).schema)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        answers = judged(spread(batch))
+        answers = judged(spread(batch, ["response_id"]))
         records.append(records_of(answers, BRONZE_LAPS, "response_id", "record_index"), batch_id)
         quarantine.append(failures(answers), batch_id)
 
@@ -38,7 +38,7 @@ def start_silver_laps(
 
     def cleaned(batch: DataFrame) -> DataFrame:
         entries = roster(for_sessions_in(batch, drivers))
-        return valid_laps(label_laps(batch, entries, for_sessions_in(batch, silver_sessions)))
+        return valid_laps(label_laps(spread(batch, LAP), entries, for_sessions_in(batch, silver_sessions)))
 
     silver = BatchTable(namespace, "live_silver_laps", cleaned(no_rows(laps)).schema)
 

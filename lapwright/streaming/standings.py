@@ -6,18 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lapwright.operators.rows import all_present
+from lapwright.operators.rows import all_present, union_all
 from lapwright.operators.running import position, with_running
-from lapwright.plans.totals import lap_totals, mean_time, merge_totals, time_stddev
-from lapwright.schemas import BIGINT, CAR, DOUBLE, SESSION, TIMESTAMP, columns
+from lapwright.plans.totals import TOTALS, lap_totals, mean_time, merge_totals, time_stddev
+from lapwright.schemas import BIGINT, CAR, DOUBLE, SESSION, STRING, TIMESTAMP, columns
 from lapwright.session import materialize
 from lapwright.sources.folder import DataFolder
 from lapwright.sources.namespace import Namespace
 from lapwright.sources.updates import BucketedTable
-from lapwright.streaming.runner import for_sessions_in, no_rows, start
+from lapwright.streaming.runner import for_sessions_in, start
 from lapwright.timing import in_races, lap_time, plausible_lap_number, timed, with_roster
 
 _SEASON = ["driver_name", "team_name", "year"]
+_DRIVER_RACE = columns(driver_name=STRING, team_name=STRING, year=BIGINT, session_key=BIGINT)
 _BOARD = columns(
     session_key=BIGINT,
     driver_number=BIGINT,
@@ -35,20 +36,14 @@ def start_driver_pace(
 
     Totals are kept per driver and race, so a race whose laps span many batches counts once.
     """
-    grain = [*_SEASON, *SESSION]
-
-    def race_totals(batch: DataFrame) -> DataFrame:
-        cars = in_races(lap_totals(timed(batch), CAR), for_sessions_in(batch, sessions), "year")
-        return merge_totals(with_roster(cars, for_sessions_in(batch, drivers), "driver_name", "team_name"), grain)
-
-    shape = race_totals(no_rows(laps))
-    totals = BucketedTable(namespace, "live_driver_race_totals", shape.schema, _SEASON)
-    pace = BucketedTable(namespace, "live_driver_pace", _season_pace(shape).schema, _SEASON, totals.buckets)
+    totals = BucketedTable(namespace, "live_driver_race_totals", columns(*_DRIVER_RACE, *TOTALS), _SEASON)
+    pace = BucketedTable(namespace, "live_driver_pace", _season_pace(totals.read()).schema, _SEASON, totals.buckets)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        added = materialize(race_totals(batch))
-        buckets = totals.buckets_of(added)
-        totals.merge(buckets, lambda stored: merge_totals(stored.unionByName(added), grain), batch_id)
+        cars = materialize(lap_totals(timed(batch), CAR))
+        racing = in_races(cars, for_sessions_in(cars, sessions), "year")
+        added, buckets = totals.prepare(with_roster(racing, for_sessions_in(cars, drivers), "driver_name", "team_name"))
+        totals.merge(buckets, lambda stored: merge_totals(union_all([stored, added]), _DRIVER_RACE.names), batch_id)
         pace.overwrite(_season_pace(totals.read(buckets)))
 
     return start(namespace, "live_driver_pace", laps, apply, every)
@@ -76,7 +71,7 @@ def start_leaderboard(namespace: Namespace, laps: DataFrame, every: str | None =
     )
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        board.merge(board.buckets_of(batch), lambda stored: _ranked(stored.drop("position").unionByName(batch)), batch_id)
+        board.merge(board.buckets_of(batch), lambda stored: _ranked(union_all([stored, batch])), batch_id)
 
     return start(namespace, "live_leaderboard", sightings, apply, every)
 

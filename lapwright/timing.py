@@ -67,7 +67,9 @@ def timed(laps: DataFrame) -> DataFrame:
 def current_laps(laps: DataFrame) -> DataFrame:
     """The last received version of every lap with a full key. Ties go to the least row."""
     content = [name for name in RAW_LAPS.names if name not in (*LAP, "received_at")]
-    return first_per_key(laps.where(all_present(LAP)), LAP, [F.desc("received_at"), *least_first(content)])
+    # Spark sorts fastest on the first key, and a mass race would tie on its session throughout.
+    keys = ["driver_number", "session_key", "lap_number"]
+    return first_per_key(laps.where(all_present(LAP)), keys, [F.desc("received_at"), *least_first(content)])
 
 
 def stop_laps(pit_stops: DataFrame) -> DataFrame:

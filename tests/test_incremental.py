@@ -14,10 +14,11 @@ from tests.compare import assert_same_table, defined, tuples
 from tests.faults import Stopped, stopping_at
 
 
-@pytest.mark.parametrize("stopped_in", ["driver_race_totals", "gold_driver_stats"])
+@pytest.mark.parametrize("stopped_in", ["merged_driver_race_totals", "merged_driver_stats"])
 def test_driver_stats_equal_a_rebuild_after_stops_and_repeats(spark, namespace, unruly_dir, stopped_in):
     data = DataFolder(spark, unruly_dir)
-    update = partial(update_driver_stats, namespace, data.laps, data.drivers, clean_sessions(data.sessions, data.meetings))
+    sessions = clean_sessions(data.sessions, data.meetings)
+    update = partial(update_driver_stats, namespace, data.laps, data.drivers, sessions)
     update(until=at(1800))
     with stopping_at(stopped_in, "midway"), pytest.raises(Stopped):
         update(until=at(50_000))
@@ -28,13 +29,14 @@ def test_driver_stats_equal_a_rebuild_after_stops_and_repeats(spark, namespace,
 def test_an_upsert_replaces_whole_laps_and_survives_a_stop(spark, namespace):
     stored = [lap(1, 1, 1, 90), lap(1, 1, 2, 91), lap(1, 1, 3, 92), lap(2, 1, 1, 93), lap(1, None, 1, 94)]
     store_laps(namespace, table(spark, "raw_laps", stored))
-    car = {"session_key": 1, "driver_number": 1}
-    fetched = [{**car, "lap_number": n, "lap_duration": t} for n, t in [(1, 90), (2, 80), (2, None), (4, 95), (None, 96)]]
+    times = [(1, 90), (2, 80), (2, None), (4, 95), (None, 96)]
+    fetched = [{"session_key": 1, "driver_number": 1, "lap_number": n, "lap_duration": time} for n, time in times]
     responses = table(spark, "api_responses", attempts(("laps", "session_key=1", 200, fetched)))
     with stopping_at("merged_laps", "midway"), pytest.raises(Stopped):
         upsert_laps(namespace, responses)
     for _ in range(2):
-        assert tuples(upsert_laps(namespace, responses), "session_key", "lap_number", "lap_duration", "merge_action") == [
+        merged = upsert_laps(namespace, responses)
+        assert tuples(merged, "session_key", "lap_number", "lap_duration", "merge_action") == [
             (1, 1, 90, "unchanged"),
             (1, 2, None, "updated"),
             (1, 3, 92, "unchanged"),
@@ -46,7 +48,8 @@ def test_an_upsert_replaces_whole_laps_and_survives_a_stop(spark, namespace):
 
 
 def test_a_reload_replaces_only_sessions_that_came_back_with_readings(spark, namespace):
-    store_weather(namespace, table(spark, "raw_weather", [{"session_key": key, "humidity": 1} for key in (1, 1, 2, 3, None)]))
+    stored = [{"session_key": key, "humidity": 1} for key in (1, 1, 2, 3, None)]
+    store_weather(namespace, table(spark, "raw_weather", stored))
     calls = attempts(
         ("weather", "session_key=1", 200, [{"session_key": 1, "humidity": 2}, {"humidity": 2}]),
         ("weather", "session_key=2", 200, [{"session_key": 2, "humidity": 2}]),

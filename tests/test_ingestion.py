@@ -96,7 +96,11 @@ def test_a_failure_touches_no_table_and_resuming_asks_only_for_the_rest(namespac
     refresh_bronze(namespace, api())
     renamed = ("meetings", "year=2024", 200, [{"meeting_key": 5, "meeting_name": "New name"}])
     # Broken answers made up for the test.
-    broken = [("laps", "session_key=1", 200, '[{"lap'), ("pit", "session_key=2", None, None), ("sessions", "year=2025", 429, "[]")]
+    broken = [
+        ("laps", "session_key=1", 200, '[{"lap'),
+        ("pit", "session_key=2", None, None),
+        ("sessions", "year=2025", 429, "[]"),
+    ]
     with pytest.raises(IngestionFailed) as failure:
         refresh_bronze(namespace, api(renamed, *broken))
     assert {load.outcome for load in failure.value.loads} == {"failed"}
@@ -113,7 +117,8 @@ def test_a_failure_touches_no_table_and_resuming_asks_only_for_the_rest(namespac
 
 @pytest.mark.parametrize("job", [bronze_laps, bronze_refresh, full_refresh])
 def test_jobs_report_a_failed_run(spark, tmp_path, job):
-    folder = write_folder(tmp_path, api_responses=attempts(*CALLS, ("laps", "session_key=2", 200, '{"detail": "later"}')))
+    not_ready = ("laps", "session_key=2", 200, '{"detail": "later"}')
+    folder = write_folder(tmp_path, api_responses=attempts(*CALLS, not_ready))
     assert_same_table(job(spark, folder).toArrow(), defined(job.__name__, folder))
 
 

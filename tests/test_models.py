@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from lapwright.models import next_lap, podium
 from lapwright.models.clusters import TRAITS, circuit_clusters, with_clusters
-from lapwright.models.ratings import driver_strength_ratings, driver_team_effects
+from lapwright.models.effects import driver_team_effects
+from lapwright.models.strengths import driver_strength_ratings
 from lapwright.operators.rows import small_frame
 from lapwright.schemas import CAR, DOUBLE, LAP, STRING, columns
 from lapwright.sources.folder import DataFolder
@@ -92,7 +93,8 @@ def test_a_prediction_ignores_its_own_and_later_races(spark, namespace, sample_d
         inputs = podium.model_inputs(data.sessions, data.drivers, laps, podiums)
         return podium.train_and_predict(into, inputs, 2025).toPandas().set_index(CAR).sort_index()
 
-    true, other = chances(namespace, data.laps, data.podiums), chances(Namespace.scratch(spark), other_laps, other_podiums)
+    true = chances(namespace, data.laps, data.podiums)
+    other = chances(Namespace.scratch(spark), other_laps, other_podiums)
     assert true.loc[race_and_later[0]].equals(other.loc[race_and_later[0]])
     assert not true.equals(other)
 
@@ -102,14 +104,15 @@ def test_a_prediction_ignores_its_own_and_later_races(spark, namespace, sample_d
 
 
 def test_unknown_cars_get_a_chance_even_without_any_training(spark, tmp_path):
-    drivers = [entry(1, 7, None, None), entry(1, 8, "New", "Team"), entry(1, 8, "New", None), entry(1, None, "No", "Car")]
+    drivers = [entry(1, 7, None, None), entry(1, 8, "A", "Red"), entry(1, 8, "A", None), entry(1, None, "B", "Red")]
     folder = write_folder(tmp_path, raw_sessions=[race(1, year=2025, date_start="TBC")], raw_drivers=drivers)
     assert tuples(podium.podium_prediction(spark, folder)) == [(1, 7, 0.1875), (1, 8, 0.1875)]
 
 
 def test_lap_forecasts_beat_repeating_the_last_lap(spark, sample_dir):
     found = next_lap.next_lap_prediction(spark, sample_dir).toPandas().sort_values(LAP)
-    kept = frame("kept_laps", sample_dir).merge(frame("races", sample_dir).query("year == 2025"))[[*LAP, "lap_time_seconds"]]
+    newest = frame("races", sample_dir).query("year == 2025")
+    kept = frame("kept_laps", sample_dir).merge(newest)[[*LAP, "lap_time_seconds"]]
     expected = kept.merge(kept.assign(lap_number=kept.lap_number + 1), on=LAP).sort_values(LAP)
     np.testing.assert_array_equal(found.drop(columns="predicted_sec"), expected)
 
@@ -149,7 +152,10 @@ def test_circuit_clusters_are_a_tight_repeatable_fixed_point(spark, sample_dir):
     assert found.equals(again)
 
 
-@pytest.mark.parametrize(("values", "expected"), [([1, 1, 1], [0, 0, 0]), ([1, 1.001, 1.002, 500, 500], [0, 1, 2, 3, 3])])
+@pytest.mark.parametrize(
+    ("values", "expected"), [([1, 1, 1], [0, 0, 0]), ([1, 1.001, 1.002, 500, 500], [0, 1, 2, 3, 3])]
+)
 def test_every_distinct_point_gets_a_cluster_while_there_are_enough(spark, values, expected):
-    rows = small_frame(spark, [(str(n), v, 0.1) for n, v in enumerate(values)], columns(name=STRING, x=DOUBLE, flat=DOUBLE))
+    points = [(str(number), value, 0.1) for number, value in enumerate(values)]
+    rows = small_frame(spark, points, columns(name=STRING, x=DOUBLE, flat=DOUBLE))
     assert [row[-1] for row in tuples(with_clusters(rows, "name", ["x", "flat"], 4))] == expected

@@ -53,7 +53,8 @@ def test_running_columns_equal_window_functions(skewed, keys):
 
 def test_shared_rank_equals_rank(skewed):
     ranked = running.with_shared_rank(skewed, ["key"], F.col("value"), "rank")
-    assert tuples(ranked) == tuples(skewed.withColumn("rank", F.rank().over(Window.partitionBy("key").orderBy("value"))))
+    plain = skewed.withColumn("rank", F.rank().over(Window.partitionBy("key").orderBy("value")))
+    assert tuples(ranked) == tuples(plain)
 
 
 def test_percentiles_interpolate_exactly(skewed):
@@ -89,7 +90,8 @@ def test_asof_lookup_includes_both_ends_of_the_allowed_age(spark):
 def test_tiling_a_large_group_loses_and_repeats_no_pair(spark):
     rows = [(1, number) for number in range(40)] + [(2, 1), (2, 2), (3, 1)]
     pairs = pair_up(small_frame(spark, rows, columns(key=BIGINT, number=BIGINT)), ["key"], "number", tile_size=6)
-    assert tuples(pairs, "key", "a.number", "b.number") == [(1, *pair) for pair in combinations(range(40), 2)] + [(2, 1, 2)]
+    expected = [(1, *pair) for pair in combinations(range(40), 2)] + [(2, 1, 2)]
+    assert tuples(pairs, "key", "a.number", "b.number") == expected
 
 
 def test_components_of_a_long_chain_a_star_and_a_ring(spark):

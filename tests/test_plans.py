@@ -45,8 +45,8 @@ def hot_rows(spark):
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
     }
     with configured(spark, small_cluster):
-        number = F.col("id")
-        yield spark.range(90_000, numPartitions=16).withColumn("key", F.when(number % 3 == 0, 0).otherwise(number % 5000))
+        key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 5000)
+        yield spark.range(90_000, numPartitions=16).withColumn("key", key)
 
 
 def largest_share(rows) -> float:
@@ -97,8 +97,9 @@ def test_repeats_and_runners_up_are_dropped_before_the_shuffle(spark, small_dir)
     assert "3, Partial" in plan_of(all_jobs()["session_fastest_laps"](spark, small_dir))
 
 
-@pytest.mark.parametrize("name", ["lap_anomalies", "representative_laps"])
-def test_laps_that_are_used_twice_are_read_and_shuffled_once(spark, small_dir, name):
-    result = all_jobs()[name](spark, small_dir)
-    result.collect()
-    assert re.search(r"ReusedExchange .*\nOutput.*received_at", plan_of(result))
+def test_laps_that_are_used_twice_are_read_and_deduplicated_once(spark, small_dir):
+    anomalies = all_jobs()["lap_anomalies"](spark, small_dir)
+    anomalies.collect()
+    assert re.search(r"ReusedExchange .*\nOutput.*received_at", plan_of(anomalies))
+    # Here the two uses filter differently and cannot share a shuffle, so both read one checkpoint.
+    assert "raw_laps" not in plan_of(all_jobs()["representative_laps"](spark, small_dir))

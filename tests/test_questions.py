@@ -18,7 +18,7 @@ from tests.compare import tuples
 EXPECTED = {
     "What was the best lap of Zoë ALDER in 2024?": [("Zoë ALDER", 2024, "best lap", 88)],
     "zoe\u0308 alder's fastest lap": [("Zoë ALDER", 2023, "best lap", 95), ("Zoë ALDER", 2024, "best lap", 88)],
-    "Compare the pace of Bo BEX and Zoë Alder in 2024": [("Bo BEX", 2024, "pace", 91.5), ("Zoë ALDER", 2024, "pace", 90)],
+    "The pace of Bo BEX and Zoë Alder in 2024": [("Bo BEX", 2024, "pace", 91.5), ("Zoë ALDER", 2024, "pace", 90)],
     "How many pit stops did Rain & Daughters make in 2024?": [("Rain & Daughters", 2024, "pit stops", 2)],
     "What was the pace of Rain & Daughters in 2023?": [(None, None, None, None)],
     "Laps of Team 2000 in 2024": [("Team 2000", 2024, "laps", 2)],
@@ -37,23 +37,26 @@ EXPECTED = {
 
 @pytest.fixture(scope="module")
 def answers(spark, tmp_path_factory):
+    drivers = [entry(session, 1, "Zoë ALDER", "Rain & Daughters") for session in (1, 2)]
+    stops = [(1, 19), (1, 30), (2, 21)]
     folder = write_folder(
         tmp_path_factory.mktemp("season"),
         raw_sessions=[race(1, year=2023), race(2)],
-        raw_drivers=[*(entry(s, 1, "Zoë ALDER", "Rain & Daughters") for s in (1, 2)), entry(2, 2, "Bo BEX", "Team 2000")],
+        raw_drivers=[*drivers, entry(2, 2, "Bo BEX", "Team 2000")],
         raw_laps=[lap(1, 1, 1, 95), lap(2, 1, 1, 88), lap(2, 1, 2, 92), lap(2, 2, 1, 91), lap(2, 2, 2, 92)],
-        raw_pit_stops=[
-            {"session_key": 2, "driver_number": car, "pit_duration": seconds} for car, seconds in [(1, 19), (1, 30), (2, 21)]
+        raw_pit_stops=[{"session_key": 2, "driver_number": car, "pit_duration": seconds} for car, seconds in stops],
+        raw_weather=[
+            {"session_key": 1, "air_temperature": 12, "rainfall": 1},
+            {"session_key": 2, "air_temperature": 30},
         ],
-        raw_weather=[{"session_key": 1, "air_temperature": 12, "rainfall": 1}, {"session_key": 2, "air_temperature": 30}],
     )
     namespace, raw = Namespace.scratch(spark), RawInputs.from_folder(DataFolder(spark, folder))
     refresh_silver(namespace, raw)
     refresh_gold(namespace, raw)
     texts = [*EXPECTED, "Tell me about Rain & Daughters"]
     questions = small_frame(spark, enumerate(texts), columns(question_id=BIGINT, question=STRING))
-    found = {}
-    for question, *answer in tuples(answer_questions(questions, facts_of(namespace)), "question", "name", "year", "topic", "value"):
+    answered, found = answer_questions(questions, facts_of(namespace)), {}
+    for question, *answer in tuples(answered, "question", "name", "year", "topic", "value"):
         found.setdefault(question, []).append(tuple(answer))
     return found
 

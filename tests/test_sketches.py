@@ -42,8 +42,10 @@ def test_small_driver_counts_are_exact(request, spark, folder):
 def test_sketches_stay_close_once_they_are_full(spark):
     size, sessions = 200_000, table(spark, "raw_sessions", [race(1)])
     many = spark.range(size, numPartitions=7).withColumn("session_key", F.lit(1))
-    laps = table(spark, "raw_laps", []).unionByName(many.withColumn("lap_duration", F.col("id") * 7919 % size + 1.0), True)
-    assert list(estimate_percentiles(laps, sessions).first()[3:]) == pytest.approx([size * p for p in FRACTIONS], abs=200)
+    shuffled_times = many.withColumn("lap_duration", F.col("id") * 7919 % size + 1.0)
+    laps = table(spark, "raw_laps", []).unionByName(shuffled_times, allowMissingColumns=True)
+    _, _, _, *estimates = estimate_percentiles(laps, sessions).first()
+    assert estimates == pytest.approx([size * fraction for fraction in FRACTIONS], abs=200)
 
     drivers = many.withColumn("full_name", F.col("id").cast("string"))
     once, twice = (estimate_drivers(rows, sessions) for rows in (drivers, drivers.union(drivers).repartition(3)))

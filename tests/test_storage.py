@@ -90,6 +90,12 @@ def test_a_merge_rewrites_only_the_buckets_it_touches(spark, namespace):
     assert tuples(table.read()) == [*((key, 1) for key in range(60)), (None, 2)]
 
 
+def test_a_table_that_is_replaced_whole_cannot_be_merged_into(spark, namespace):
+    namespace.replace("counts", small_frame(spark, [(1, 2)], COUNTS))
+    with pytest.raises(ValueError, match="not partitioned"):
+        BucketedTable(namespace, "counts", COUNTS, ["key"])
+
+
 def test_the_number_of_buckets_is_kept_for_life(namespace):
     BucketedTable(namespace, "counts", COUNTS, ["key"], buckets=3)
     assert BucketedTable(reopened(namespace), "counts", COUNTS, ["key"], buckets=50).buckets == 3
@@ -108,6 +114,7 @@ def test_a_stopped_merge_is_applied_exactly_once(spark, namespace, moment):
 
 
 def test_ingested_rows_can_be_given_the_raw_schema(spark):
-    ingested = small_frame(spark, [("7", "2024-08-14T12:00:30", "x")], columns(lap_number=STRING, started_at=STRING, tyre=STRING))
+    as_text = columns(lap_number=STRING, started_at=STRING, tyre=STRING)
+    ingested = small_frame(spark, [("7", "2024-08-14T12:00:30", "soft")], as_text)
     (row,) = conform(ingested, RAW_LAPS).toArrow().to_pylist()
     assert row == {**dict.fromkeys(RAW_LAPS.names), "lap_number": 7, "started_at": at(30)}

@@ -75,7 +75,8 @@ def test_order_batching_and_stops_do_not_matter(spark, namespace, unruly_dir, tm
         catch_up_with(1)
     catch_up_with(2)
     expected = defined(name, unruly_dir)
-    assert_same_table(namespace.table(stream.table).where(stream.shown).select(expected.column_names).toArrow(), expected)
+    stored = namespace.table(stream.table).where(stream.shown).select(expected.column_names)
+    assert_same_table(stored.toArrow(), expected)
 
 
 def test_late_readings_split_and_remove_an_outage(spark, namespace, tmp_path):
@@ -91,13 +92,14 @@ def test_late_readings_split_and_remove_an_outage(spark, namespace, tmp_path):
 
 
 def test_unusable_rows_are_quarantined(spark, namespace, tmp_path):
-    calls = attempts(("laps", "a", 404, ""), ("laps", "b", 503, "busy"), ("pit", "c", 503, "busy"), ("laps", "d", 200, "{}"))
+    calls = attempts(("laps", "a", 404, ""), ("laps", "b", 503, ""), ("pit", "c", 503, ""), ("laps", "d", 200, "{}"))
     deliver(tmp_path, "api_responses", arrow_table("api_responses", calls))
     deliver(tmp_path, "raw_laps", arrow_table("raw_laps", [lap(1, 1, 1, 90), lap(1, 1, None, 91)]))
     inbox = DataFolder(spark, str(tmp_path))
     start_lap_records(namespace, inbox.stream("api_responses")).awaitTermination()
     start_current_laps(namespace, inbox.stream("raw_laps")).awaitTermination()
-    assert tuples(namespace.table("quarantined_lap_answers"), "params", "verdict") == [("b", "http_error"), ("d", "not_records")]
+    verdicts = tuples(namespace.table("quarantined_lap_answers"), "params", "verdict")
+    assert verdicts == [("b", "http_error"), ("d", "not_records")]
     assert tuples(namespace.table("quarantined_laps"), "lap_duration") == [(91,)]
 
 

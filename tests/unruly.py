@@ -13,7 +13,7 @@ from random import Random
 
 from tests.builders import at
 
-NAMES = ["Zoë AL", "Zoe\u0308 AL", "zoë  al ", "Bo BEX", "BO BEX", "Cy COL", "Di DUN", "\U0001f3c1 Ed", "\uff25d", "", " "]
+NAMES = ["Zoë AL", "Zoe\u0308 AL", "zoë  al ", "Bo BEX", "BO BEX", "Cy", "Di", "\U0001f3c1 Ed", "\uff25d", "", " "]
 TEAMS = ["Red", "Red ", "Blue", "Green", "Ünder"]
 DATES = [
     "{year}-03-{day:02}T10:00:00+02:00",
@@ -99,10 +99,12 @@ def unruly_tables(seed: int) -> dict[str, list[dict]]:
             "country_code": pick(["XA", "XB"]),
         }
 
-    meetings = [{"meeting_key": between(1, 5), "meeting_name": pick(["GP", 'A "B", C']), "year": 2020} for _ in range(6)]
+    def meeting_row() -> dict:
+        return {"meeting_key": between(1, 5), "meeting_name": pick(["GP", 'A "B", C']), "year": 2020}
+
     cars = sorted({tuple(car().values()) for _ in range(200)})
     tables = {
-        "raw_meetings": soiled(meetings),
+        "raw_meetings": soiled([meeting_row() for _ in range(6)]),
         "raw_sessions": [session_row(1), *soiled([session_row(key) for key in [*range(2, 13), 2, 3, 14]])],
         "raw_drivers": soiled([driver_row() for _ in range(200)]),
         "raw_laps": soiled([lap_row() for _ in range(3000)]),
@@ -120,8 +122,8 @@ def _responses(random: Random, tables: dict[str, list[dict]]) -> list[dict]:
         fields = {name: value for name, value in row.items() if name != "received_at" and random.random() > 0.03}
         if isinstance(fields.get("lap_duration"), float):
             fields["lap_duration"] = random.choice([fields["lap_duration"], str(fields["lap_duration"]), "n/a", 91])
-        extras = [{}, {}, {}, {"tyre": {"age": 1}}, {"splits": [1, 2]}, {"gust": random.choice([1, 1.5])}, {"note": None}]
-        return fields | random.choice(extras)
+        extras = [{"tyre": {"age": 1}}, {"splits": [1, 2]}, {"gust": random.choice([1, 1.5])}, {"note": None}]
+        return fields | random.choice([{}, {}, {}, *extras])
 
     def usable(rows: list[dict]) -> tuple:
         sample = random.sample(rows, min(len(rows), random.choice([0, 3, 12, 12])))
