@@ -12,7 +12,7 @@ from lapwright.schemas import CAR, SESSION
 from lapwright.session import materialize
 from lapwright.sources.folder import DataFolder
 from lapwright.sources.namespace import Namespace
-from lapwright.timing import in_races, roster, timed
+from lapwright.timing import races, roster, timed
 
 _STORED_FEATURES = [*CAR, "driver_starts", "driver_podiums", "team_starts", "team_podiums", "driver_pace", "podium"]
 
@@ -28,7 +28,7 @@ def form_before_races(sessions: DataFrame, drivers: DataFrame, laps: DataFrame,
     race_bests = best_laps.groupBy(*SESSION).agg(F.min("car_best").alias("race_best"))
     cars = roster(drivers).where(all_present(CAR)).join(best_laps, CAR, "left").join(podiums, CAR, "left")
     entries = materialize(
-        lookup(in_races(cars, sessions, "year", "start"), race_bests, SESSION).select(
+        lookup(cars, races(sessions).join(race_bests, SESSION, "left"), SESSION, "inner").select(
             *CAR,
             "year",
             "start",

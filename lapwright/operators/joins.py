@@ -23,17 +23,19 @@ def lookup(
     """Join `table` to `rows` on same-named keys and an optional further condition.
 
     Nothing is hinted: Spark broadcasts `table` while its size allows and shuffles beyond that.
-    It splits a skewed partition only if both sides come straight from a shuffle, which a table
-    just grouped by the same keys does not. Null-safe equality hashes differently from grouping,
-    so it gives both sides a shuffle of their own and keeps the join splittable.
+    It splits a skewed partition only if both sides come straight from a shuffle, and it skips the
+    shuffle of a side that was just grouped or joined by the same keys. The join is therefore made on
+    computed copies of the keys, by which nothing can be partitioned already.
     """
-    if not nulls_match:
-        table = table.where(all_present(keys))
-    aliases = {key: f"_lookup_{key}" for key in keys}
-    terms = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
+
+    def copies(side: str) -> dict[str, Column]:
+        return {f"_{side}_{key}": F.greatest(key, key) for key in keys}
+
+    left, right = copies("left"), copies("right")
+    terms = [F.expr(f"{ours} {'<=>' if nulls_match else '='} {theirs}") for ours, theirs in zip(left, right)]
     if condition is not None:
         terms.append(condition)
-    return rows.join(table.withColumnsRenamed(aliases), terms, how).drop(*aliases.values())
+    return rows.withColumns(left).join(table.withColumns(right).drop(*keys), terms, how).drop(*left, *right)
 
 
 def weighted_lookup(

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 def all_present(names: Iterable[str]) -> Column:
     """True where none of the named columns is null."""
-    return reduce(and_, (F.col(name).isNotNull() for name in names))
+    return reduce(and_, map(F.isnotnull, names))
 
 
 def named(expressions: Mapping[str, Column]) -> list[Column]:

@@ -20,6 +20,9 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Recording the call site of every column expression costs more than planning the query.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
@@ -40,9 +43,8 @@ def shared_folder(spark: SparkSession) -> str:
     if folder is None:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="lapwright-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="lapwright-"))
+        folder = context.getCheckpointDir()
     return folder.rstrip("/")
 
 

@@ -60,6 +60,13 @@ def test_a_lookup_splits_a_hot_key_where_a_plain_join_cannot(hot_rows):
     assert largest_share(lookup(hot_rows, sizes, ["key"])) < 0.1
 
 
+def test_chained_lookups_on_one_key_stay_splittable(hot_rows):
+    sizes = hot_rows.groupBy("key").count()
+    labelled_sizes = lookup(sizes, sizes.withColumnRenamed("count", "label"), ["key"])
+    labelled_rows = lookup(hot_rows, sizes.select("key"), ["key"], "inner")
+    assert largest_share(lookup(labelled_rows, labelled_sizes, ["key"], "inner")) < 0.1
+
+
 def test_ranking_spreads_a_hot_group_over_many_tasks(hot_rows):
     assert largest_share(with_running(hot_rows, ["key"], ["id"], place=position())) < 0.15
 
