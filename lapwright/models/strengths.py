@@ -35,9 +35,13 @@ def rate_drivers(cars: DataFrame, accuracy: float = 0.003) -> DataFrame:
     penalty keeps an unbeaten driver finite. It also makes the Hessian diagonally dominant by 2, so
     no log strength is further from the optimum than half the largest gradient.
     """
-    placed = materialize(_placed_in_team(cars))
-    records = materialize(_duel_records(placed))
-    ratings = minimise(records, _slopes(_pools(placed), records), tolerance=2 * accuracy)
+    pools = materialize(_pools(_placed_in_team(cars)))
+    records = (
+        pools.groupBy("id")
+        .agg((F.sum("wins") + F.sum("losses")).alias("duels"), F.sum("wins").alias("wins"))
+        .where(F.col("duels") > 0)
+    )
+    ratings = minimise(records, _slopes(pools), tolerance=2 * accuracy)
     return records.join(ratings, "id").select(
         F.col("id").alias("driver_name"), "duels", "wins", F.exp("x").alias("strength")
     )
@@ -55,46 +59,49 @@ def _placed_in_team(cars: DataFrame) -> DataFrame:
     return lookup(entries, places, [*GARAGE, "pace"]).where(F.col("faster") + F.col("slower") > 0)
 
 
-def _duel_records(placed: DataFrame) -> DataFrame:
-    """Each driver's duels and wins, less any meetings of two cars that bear the same name."""
+def _pools(placed: DataFrame) -> DataFrame:
+    """Whom a driver's `cars` duel with: all of the team (`sign` 1), less those they drew with (-1).
+
+    The team's row has the driver's `wins` and `losses`, less meetings of two cars of that one name.
+    """
     cars = F.col("cars")
-    own_wins = F.shiftright(F.sum(cars) * F.sum(cars) - F.sum(cars * cars), 1)
-    races = placed.groupBy(*GARAGE, "id").agg(
-        (F.sum(cars * F.col("slower")) - own_wins).alias("wins"),
-        (F.sum(cars * F.col("faster")) - own_wins).alias("losses"),
+    own_meetings = F.shiftright(F.sum(cars) * F.sum(cars) - F.sum(cars * cars), 1)
+    teams = placed.groupBy(*GARAGE, "id").agg(
+        F.sum(cars).alias("cars"),
+        F.lit(1).alias("sign"),
+        (F.sum(cars * F.col("slower")) - own_meetings).alias("wins"),
+        (F.sum(cars * F.col("faster")) - own_meetings).alias("losses"),
     )
-    records = races.groupBy("id").agg((F.sum("wins") + F.sum("losses")).alias("duels"), F.sum("wins").alias("wins"))
-    return records.where(F.col("duels") > 0)
+    draws = placed.where(F.col("level") > cars).select(*_POOL, "id", cars, F.lit(-1).alias("sign"))
+    return union_all([teams, draws]).fillna(0, ["wins", "losses"])
 
 
-def _pools(placed: DataFrame) -> DataFrame:
-    """Whom a car duels with: all of its team (sign 1), less those that it drew with (sign -1)."""
-    teams = placed.withColumns({"pace": F.lit(None).cast("double"), "sign": F.lit(1)})
-    draws = placed.where(F.col("level") > F.col("cars")).withColumn("sign", F.lit(-1))
-    return teams.unionByName(draws).select(*_POOL, "id", "cars", "sign")
-
-
-def _slopes(pools: DataFrame, records: DataFrame) -> Callable[[DataFrame], DataFrame]:
-    """The objective's gradient: half of a driver's expected lead less the actual one, plus the penalty's.
+def _slopes(pools: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """The objective's derivatives, from the gap between a driver's expected and actual lead.
 
     A lead is wins less losses. Against oneself it is 0, so a car need not be taken out of its pool.
     """
-    cars, rating = F.col("cars"), F.col("x")
+    cars, rating, rivals = F.col("cars"), F.col("x"), F.col("rivals")
     count, total = F.sum(cars), F.sum(cars * rating)
     scatter = F.sum(cars * rating * rating) - total * total / count
-    rating_bin = F.floor(rating / _RATING_BIN).alias("bin")
+    rating_bin = F.floor(rating / _RATING_BIN)
     summary = named({"rivals": count, "centre": total / count, "scatter": scatter})
+
     # The expected lead over a bin's rivals, expanded to second order about their centre.
     edge = F.tanh((rating - F.col("centre")) / 2)
-    lead = F.col("sign") * cars * edge * (F.col("rivals") - F.col("scatter") * (1 - edge * edge) / 4)
-    actual = records.select("id", "duels", (F.col("duels") - 2 * F.col("wins")).alias("lead"))
-    derivatives = named({"gradient": F.sum("lead") / 2 + 2 * F.max(rating), "curvature": F.max("duels") / 4 + 2})
+    variance, weight = (1 - edge * edge) / 4, F.col("sign") * cars
+    expected = weight * edge * (rivals - F.col("scatter") * variance)
+    # What must count once per pool is counted at the driver's own bin.
+    at_home = (rating_bin == F.col("bin")).cast("int")
+    actual = at_home * (F.col("wins") - F.col("losses"))
+    gradient = F.sum(expected - actual) / 2 + 2 * F.max(rating)
+    curvature = F.sum(weight * (rivals - at_home * cars) * variance) + 2
 
     def slopes(ratings: DataFrame) -> DataFrame:
         rated = lookup(pools, ratings, ["id"], "inner")
-        rivals = rated.groupBy(*_POOL, rating_bin).agg(*summary)
-        expected = lookup(rated, rivals, _POOL, "inner", nulls_match=True).select("id", rating, lead.alias("lead"))
-        return union_all([expected, actual]).groupBy("id").agg(*derivatives)
+        bins = rated.groupBy(*_POOL, rating_bin.alias("bin")).agg(*summary)
+        meetings = lookup(rated, bins, _POOL, "inner", nulls_match=True)
+        return meetings.groupBy("id").agg(gradient.alias("gradient"), curvature.alias("curvature"))
 
     return slopes
 

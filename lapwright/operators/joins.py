@@ -27,15 +27,15 @@ def lookup(
     shuffle of a side that was just grouped or joined by the same keys. The join is therefore made on
     computed copies of the keys, by which nothing can be partitioned already.
     """
+    ours, theirs = [f"_our_{key}" for key in keys], [f"_their_{key}" for key in keys]
 
-    def copies(side: str) -> dict[str, Column]:
-        return {f"_{side}_{key}": F.greatest(key, key) for key in keys}
+    def with_copies(side: DataFrame, names: Sequence[str]) -> DataFrame:
+        return side.selectExpr("*", *(f"greatest({key}, {key}) AS {name}" for key, name in zip(keys, names)))
 
-    left, right = copies("left"), copies("right")
-    terms = [F.expr(f"{ours} {'<=>' if nulls_match else '='} {theirs}") for ours, theirs in zip(left, right)]
-    if condition is not None:
-        terms.append(condition)
-    return rows.withColumns(left).join(table.withColumns(right).drop(*keys), terms, how).drop(*left, *right)
+    equals = "<=>" if nulls_match else "="
+    same_key = F.expr(" AND ".join(f"{our} {equals} {their}" for our, their in zip(ours, theirs)))
+    matches = same_key if condition is None else same_key & condition
+    return with_copies(rows, ours).join(with_copies(table, theirs).drop(*keys), matches, how).drop(*ours, *theirs)
 
 
 def weighted_lookup(

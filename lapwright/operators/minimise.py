@@ -1,8 +1,8 @@
-"""Minimising a convex function with one variable per row, for models too wide for one machine.
+"""Minimising a strictly convex function with one variable per row.
 
-Each pass takes a diagonally scaled gradient step and mixes it with the last few, as in Walker and
-Ni, "Anderson Acceleration for Fixed-Point Iterations" (2011). The variables and their history
-stay in a DataFrame. Only a handful of inner products leave the executors.
+This is L-BFGS in the vector-free form of Chen, Wang and Zhou, "Large-scale L-BFGS using MapReduce"
+(2014). The variables and their recent moves and gradients stay in a DataFrame, so there may be more
+of them than one machine holds. Only the inner products among those columns leave the executors.
 """
 
 from __future__ import annotations
@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from lapwright.session import materialize_measured
 
-_MEMORY = 6
+# Moves that are remembered, newest first, each with the gradients at both its ends.
+_MEMORY = 5
 
 
 class NotConverged(RuntimeError):
@@ -27,47 +28,56 @@ def minimise(
 ) -> DataFrame:
     """The `id` and `x` of a point where no partial derivative exceeds `tolerance`, starting from 0.
 
-    `slopes` turns a point into one row per `id` with the `gradient` there and a `curvature`, an
-    upper bound on that variable's second derivative that outweighs its ties to all the others.
+    `slopes` turns a point into one row per `id` with the first and second derivative by that
+    variable, as `gradient` and `curvature`.
     """
     zeros = F.array_repeat(F.lit(0.0), _MEMORY)
-    point = ids.select("id", F.lit(0.0).alias("x"), zeros.alias("proposals"), zeros.alias("residuals"))
-    x, gradient, curvature, residuals = F.col("x"), F.col("gradient"), F.col("curvature"), F.col("residuals")
-    newest_first = {
-        "proposals": F.slice(F.array_prepend("proposals", x - gradient / curvature), 1, _MEMORY),
-        "residuals": F.slice(F.array_prepend(residuals, gradient / F.sqrt(curvature)), 1, _MEMORY),
-    }
-    measures = {
-        "steepest": F.coalesce(F.max(F.abs(gradient)), F.lit(0.0)),
-        "products": F.array(*(F.sum(residuals[0] * residuals[age]) for age in range(_MEMORY))),
-    }
-    gram = np.zeros((0, 0))
-    for _ in range(max_passes):
-        stepped = point.join(slopes(point.select("id", "x")), "id").withColumns(newest_first)
-        state, measured = materialize_measured(stepped, **measures)
+    point = ids.select("id", F.lit(0.0).alias("x"), zeros.alias("moves"), zeros.alias("gradients"))
+    gradients = F.slice(F.array_prepend("gradients", F.col("gradient")), 1, _MEMORY + 1)
+    steepest = F.coalesce(F.max(F.abs("gradient")), F.lit(0.0))
+    for passes in range(max_passes):
+        sloped = point.join(slopes(point.select("id", "x")), "id").withColumn("gradients", gradients)
+        state, measured = materialize_measured(sloped, steepest=steepest)
         if measured["steepest"] <= tolerance:
             return state.select("id", "x")
-        gram = _extended(gram, measured["products"])
-        weighted = F.zip_with("proposals", F.lit(_mixing_weights(gram)), lambda value, weight: value * weight)
-        mixed = F.aggregate(weighted, F.lit(0.0), lambda total, term: total + term)
-        point = state.select("id", mixed.alias("x"), "proposals", residuals)
+        point = _moved(state, *_next_move(*_inner_products(state), passes))
     raise NotConverged(f"No point with a gradient within {tolerance} was found in {max_passes} passes")
 
 
-def _extended(gram: np.ndarray, products: list[float]) -> np.ndarray:
-    """The residuals' inner products with the newest put first. If it is the worst, start afresh."""
-    if len(gram) and products[0] > gram.diagonal().max():
-        return np.array([[products[0]]])
-    size = min(len(gram) + 1, _MEMORY)
-    extended = np.empty((size, size))
-    extended[1:, 1:] = gram[: size - 1, : size - 1]
-    extended[0, :] = extended[:, 0] = products[:size]
-    return extended
+def _next_move(along: np.ndarray, scaled: np.ndarray, moves_made: int) -> tuple[np.ndarray, np.ndarray]:
+    """The two-loop recursion, on the weights of the past moves and of the gradients over curvature."""
+    unit = np.eye(_MEMORY + 1)
+    changes = unit[:-1] - unit[1:]
+    bends = (along * changes).sum(axis=1)
+    ages = [age for age in range(min(moves_made, _MEMORY)) if bends[age] > 0]
 
+    of_gradients, of_moves, shares = -unit[0], np.zeros(_MEMORY), {}
+    for age in ages:
+        shares[age] = along[age] @ of_gradients / bends[age]
+        of_gradients -= shares[age] * changes[age]
+    if ages:
+        of_gradients *= bends[ages[0]] / (changes[ages[0]] @ scaled @ changes[ages[0]])
+    for age in reversed(ages):
+        of_moves[age] = shares[age] - (of_gradients @ scaled + of_moves @ along) @ changes[age] / bends[age]
+    return of_moves, of_gradients
 
-def _mixing_weights(gram: np.ndarray) -> list[float]:
-    """Weights that sum to 1 and make the same mix of the residuals as short as possible."""
-    lengths = np.sqrt(gram.diagonal())
-    cosines = gram / np.outer(lengths, lengths) + 1e-10 * np.eye(len(gram))
-    weights = np.linalg.solve(cosines, 1 / lengths) / lengths
-    return np.pad(weights / weights.sum(), (0, _MEMORY - len(gram))).tolist()
+
+def _inner_products(state: DataFrame) -> list[np.ndarray]:
+    """The products of the moves with the gradients, and of the gradients over curvature with the gradients."""
+    left = "concat(moves, transform(gradients, gradient -> gradient / curvature))"
+    terms = state.selectExpr(f"posexplode({left}) AS (row, value)", "gradients")
+    sums = terms.groupBy("row").agg(*(F.expr(f"sum(value * gradients[{age}])") for age in range(_MEMORY + 1)))
+    return np.split(np.array(sorted(sums.collect()))[:, 1:], [_MEMORY])
+
+
+def _moved(state: DataFrame, of_moves: np.ndarray, of_gradients: np.ndarray) -> DataFrame:
+    """The point after the move that has these weights, with that move remembered."""
+
+    def weighted_sum(values: str, weights: np.ndarray) -> str:
+        literals = ", ".join(f"{weight:.17e}" for weight in weights)
+        return f"aggregate(zip_with({values}, array({literals}), (a, b) -> a * b), 0e0, (a, b) -> a + b)"
+
+    move = f"{weighted_sum('moves', of_moves)} + {weighted_sum('gradients', of_gradients)} / curvature"
+    return state.selectExpr("*", f"{move} AS move").selectExpr(
+        "id", "x + move AS x", f"slice(array_prepend(moves, move), 1, {_MEMORY}) AS moves", "gradients"
+    )

@@ -29,7 +29,20 @@ def frame(name: str, folder: str) -> pd.DataFrame:
     return defined(name, folder).to_pandas()
 
 
-@pytest.mark.parametrize("folder", FOLDERS)
+@pytest.fixture(scope="module")
+def one_big_team_dir(tmp_path_factory):
+    """A race of 150 teammates, with many draws and a third of the cars under one name."""
+    random = np.random.default_rng(2)
+    names = [f"Driver {0 if car % 3 == 0 else random.integers(40)}" for car in range(150)]
+    return write_folder(
+        tmp_path_factory.mktemp("one_big_team"),
+        raw_sessions=[race(1)],
+        raw_drivers=[entry(1, car, name, "Red") for car, name in enumerate(names)],
+        raw_laps=[lap(1, car, 1, 90.0 + random.integers(30)) for car in range(150)],
+    )
+
+
+@pytest.mark.parametrize("folder", [*FOLDERS, "one_big_team_dir"])
 def test_strengths_equal_newtons_solution(request, spark, folder):
     folder = request.getfixturevalue(folder)
     duels = frame("teammate_duels", folder).query("gap != 0")
