@@ -7,4 +7,5 @@ WITH placed AS (
 )
 SELECT a.*, b.position - a.position AS places_gained
 FROM placed a
-LEFT JOIN placed b ON a.session_key = b.session_key AND a.driver_number = b.driver_number AND a.lap_number - 1 = b.lap_number
+LEFT JOIN placed b ON a.session_key = b.session_key AND a.driver_number = b.driver_number
+    AND a.lap_number - 1 = b.lap_number

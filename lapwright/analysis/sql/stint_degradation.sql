@@ -1,7 +1,8 @@
 -- Each car's stints, with mean time and slope.
 WITH numbered AS (
     SELECT *,
-        1 + count(*) FILTER (is_pit_out_lap) OVER (PARTITION BY session_key, driver_number ORDER BY lap_number) AS stint,
+        1 + count(*) FILTER (is_pit_out_lap) OVER (PARTITION BY session_key, driver_number
+            ORDER BY lap_number) AS stint,
         coalesce(lap_duration, duration_sector_1 + duration_sector_2 + duration_sector_3) AS seconds,
         seconds > 0 AND is_pit_out_lap IS NOT TRUE AS counts
     FROM current_laps

@@ -5,7 +5,8 @@ WITH starts AS (
     WHERE driver_number IS NOT NULL AND lap_number IS NOT NULL AND started_at IS NOT NULL
     GROUP BY ALL
 ), rivals AS (
-    SELECT *, lag(driver_number) OVER (PARTITION BY session_key, lap_number ORDER BY began, driver_number) AS rival_number
+    SELECT *, lag(driver_number) OVER (PARTITION BY session_key, lap_number ORDER BY began,
+        driver_number) AS rival_number
     FROM starts
 ), attempts AS (
     SELECT session_key, driver_number, lap_number AS stop_lap, rival_number, (
@@ -19,5 +20,6 @@ FROM attempts a
 LEFT JOIN starts own
     ON own.session_key = a.session_key AND own.driver_number = a.driver_number AND own.lap_number = rival_stop_lap + 2
 LEFT JOIN starts rival
-    ON rival.session_key = a.session_key AND rival.driver_number = rival_number AND rival.lap_number = rival_stop_lap + 2
+    ON rival.session_key = a.session_key AND rival.driver_number = rival_number
+        AND rival.lap_number = rival_stop_lap + 2
 WHERE rival_stop_lap - stop_lap BETWEEN 1 AND 3

@@ -26,7 +26,9 @@ from lapwright.timing import in_races
 
 # Every feature is 0 for an average car in a usual field, which is also the value for "unknown".
 FEATURES = ["driver_edge", "team_edge", "pace_edge", "field_odds"]
-SETTINGS = {"regParam": 0.001, "maxIter": 100, "tol": 1e-6}
+SETTINGS = {"maxIter": 100, "tol": 1e-6}
+# The ridge penalty weighs as much as this many examples, so it matters only while they are few.
+PENALTY = 3.0
 
 # A record starts with this many imagined races at the usual podium rate, so one result says little.
 _PRIOR_RACES = 2.0
@@ -89,7 +91,8 @@ def fit(examples: DataFrame) -> LogisticRegressionModel:
     share = _PODIUM_PLACES / _USUAL_FIELD
     prior = small_frame(examples.sparkSession, [(1, share), (0, 1 - share)], columns(podium=INT, weight=DOUBLE))
     rows = union_all([examples.withColumn("weight", F.lit(1.0)), prior])
-    regression = LogisticRegression(labelCol="podium", weightCol="weight", family="binomial", **SETTINGS)
+    shrinkage = PENALTY / (examples.count() + 1)
+    regression = LogisticRegression(labelCol="podium", weightCol="weight", regParam=shrinkage, **SETTINGS)
     return regression.fit(rows.withColumn("features", array_to_vector(F.array(*_values()))))
 
 
@@ -155,7 +158,7 @@ def _values() -> list[Column]:
 
 
 def _settings_json() -> str:
-    return json.dumps({"model": "logistic regression", "features": FEATURES, **SETTINGS})
+    return json.dumps({"model": "logistic regression", "features": FEATURES, "penalty": PENALTY, **SETTINGS})
 
 
 def _inputs_of(data: DataFolder) -> DataFrame:

@@ -17,5 +17,6 @@ JOIN races USING (session_key)
 LEFT JOIN podium_labels USING (session_key, driver_number)
 LEFT JOIN bests USING (session_key, driver_number)
 WHERE driver_number IS NOT NULL AND start IS NOT NULL
-WINDOW by_driver AS (PARTITION BY driver_name ORDER BY epoch_us(start) RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
+WINDOW by_driver AS (PARTITION BY driver_name ORDER BY epoch_us(start) RANGE BETWEEN UNBOUNDED PRECEDING
+    AND 1 PRECEDING),
     by_team AS (PARTITION BY team_name ORDER BY epoch_us(start) RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)

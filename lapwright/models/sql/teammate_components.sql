@@ -2,7 +2,8 @@
 WITH RECURSIVE seats AS (
     SELECT * FROM session_roster WHERE session_key IS NOT NULL AND driver_number IS NOT NULL AND driver_name IS NOT NULL
 ), links AS (
-    SELECT DISTINCT a.driver_name AS reached, b.driver_name AS teammate FROM seats a JOIN seats b USING (session_key, team_name)
+    SELECT DISTINCT a.driver_name AS reached, b.driver_name AS teammate FROM seats a
+        JOIN seats b USING (session_key, team_name)
 ), reach AS (
     SELECT DISTINCT driver_name, driver_name AS reached FROM seats
     UNION

@@ -106,8 +106,10 @@ def with_running(
     )
     in_slice = Window.partitionBy(*keys, _SLICE).orderBy(_ORDINAL)
     inside = sliced.withColumns({name: spec.over(spec.value, in_slice) for name, spec in columns.items()})
+    # A single slice has nothing to carry, and saying so lets Spark drop the join.
+    crossing = sliced.where(F.lit(bool(measured["was_cut"])))
     # At most two rows per slice, since only its first and last group can reach into another.
-    carried = F.broadcast(_from_other_slices(sliced if measured["was_cut"] else sliced.limit(0), keys, columns))
+    carried = F.broadcast(_from_other_slices(crossing, keys, columns))
     combined = [spec.combine(F.col(name), F.col(f"_other_{name}")).alias(name) for name, spec in columns.items()]
     return lookup(inside, carried, [*keys, _SLICE], nulls_match=True).select(*rows.columns, *combined)
 

@@ -115,12 +115,11 @@ def bronze_rows(answers: DataFrame, endpoint: str, field_types: Mapping[str, str
     return (rows.withColumn("year", F.col("_season")) if endpoint == "meetings" else rows).drop("_season")
 
 
-def report_failures(namespace: Namespace, answers: DataFrame) -> int:
-    """Store the answers that could not be used, and say how many there are."""
+def report_failures(namespace: Namespace, answers: DataFrame) -> None:
+    """Store the answers that could not be used, and log how many there are."""
     count = namespace.replace(FAILURES_TABLE, failures(answers)).rows
     if count:
         log.error("%d requests failed; see %s.%s", count, namespace.name, FAILURES_TABLE)
-    return count
 
 
 def _tally(answers: DataFrame) -> dict[str, tuple[int, int, int]]:

@@ -19,7 +19,7 @@ from lapwright.functions.times import iso_instant
 from lapwright.operators.joins import lookup
 from lapwright.operators.rows import small_frame
 from lapwright.plans.inputs import RawInputs
-from lapwright.schemas import BIGINT, BOOLEAN, CAR, DOUBLE, INT, LAP, SESSION, STRING, columns
+from lapwright.schemas import BIGINT, BOOLEAN, CAR, DOUBLE, INT, SESSION, STRING, columns
 from lapwright.session import run_together
 from lapwright.sources.folder import DataFolder, spread
 from lapwright.sources.namespace import Namespace
@@ -69,7 +69,9 @@ def label_laps(laps: DataFrame, entries: DataFrame, sessions: DataFrame, *, stri
     A value that does not fit its type becomes null, or fails the job if `strict`.
     """
     laps = _making_room(laps, [*ROSTER_FIELDS.values(), *SESSION_LABELS.values(), "lap_time_seconds", "is_pit_lap"])
-    labelled = lookup(lookup(laps, entries, CAR), session_labels(sessions), SESSION)
+    # Labelling the cars first means that the laps are shuffled at most once, and never by session.
+    cars = lookup(lookup(laps.select(*CAR).distinct(), entries, CAR), session_labels(sessions), SESSION)
+    labelled = lookup(laps, cars, CAR, nulls_match=True)
     types = {**dict.fromkeys([*SECTORS, "lap_duration"], DOUBLE), "lap_number": INT}
     typed = labelled.withColumns(
         {name: _converted(name, F.col(name).try_cast(kind), strict) for name, kind in types.items()}
@@ -92,7 +94,7 @@ def refresh_silver(namespace: Namespace, raw: RawInputs | None = None, *, strict
     """Replace both silver tables, from the namespace's bronze tables unless others are given."""
     raw = raw or RawInputs.from_bronze(namespace)
     sessions = namespace.replace("silver_sessions", clean_sessions(raw.sessions, raw.meetings, strict=strict))
-    labelled = label_laps(spread(raw.laps, LAP), roster(raw.drivers), namespace.table("silver_sessions"), strict=strict)
+    labelled = label_laps(spread(raw.laps, CAR), roster(raw.drivers), namespace.table("silver_sessions"), strict=strict)
     joined = Observation()
     kept = valid_laps(labelled.observe(joined, F.count("*").alias("rows")))
     laps, sessions_read, laps_read = run_together(

@@ -15,10 +15,12 @@ WITH sessions AS (
     UNION ALL SELECT 'silver_laps', count(*) FROM laps
     UNION ALL SELECT 'gold_driver_stats', count(DISTINCT (full_name, name_acronym, team_name, year))
         FROM laps WHERE session_type = 'Race'
-    UNION ALL SELECT 'gold_circuit_stats', count(DISTINCT (session_key, circuit_short_name, meeting_name, country_name, year))
+    UNION ALL SELECT 'gold_circuit_stats',
+        count(DISTINCT (session_key, circuit_short_name, meeting_name, country_name, year))
         FROM laps WHERE session_type = 'Race'
     UNION ALL SELECT 'gold_constructor_performance', count(DISTINCT (team_name, year))
-        FROM bronze_pit_stops LEFT JOIN entries USING (session_key, driver_number) LEFT JOIN sessions USING (session_key)
+        FROM bronze_pit_stops LEFT JOIN entries USING (session_key, driver_number)
+            LEFT JOIN sessions USING (session_key)
 )
 SELECT table_name, CASE WHEN (SELECT sum(failed_requests) FROM bronze_refresh) = 0 THEN row_count END AS row_count
 FROM sizes

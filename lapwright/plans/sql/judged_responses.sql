@@ -10,7 +10,9 @@ SELECT *,
         WHEN list_distinct(json_type(document, '$[*]')) <> ['OBJECT'] THEN 'not_records'
         ELSE 'ok'
     END AS verdict,
-    CASE WHEN verdict = 'ok' THEN json_extract(document, '$[*]') WHEN verdict IN ('empty', 'missing') THEN [] END AS items,
+    CASE WHEN verdict = 'ok' THEN json_extract(document, '$[*]')
+        WHEN verdict IN ('empty', 'missing') THEN [] END AS items,
     len(items) AS records,
-    row_number() OVER (PARTITION BY base_url, endpoint, params ORDER BY fetched_at DESC, response_id DESC) = 1 AS is_last
+    row_number() OVER (PARTITION BY base_url, endpoint, params ORDER BY fetched_at DESC,
+        response_id DESC) = 1 AS is_last
 FROM (SELECT *, CASE WHEN json_valid(body) THEN body END AS document FROM api_responses)

@@ -5,7 +5,8 @@ WITH fetched AS (
     FROM lap_records
     WHERE session_key IS NOT NULL AND driver_number IS NOT NULL AND lap_number IS NOT NULL
     QUALIFY row_number() OVER (
-        PARTITION BY session_key, driver_number, lap_number ORDER BY fetched_at DESC, response_id DESC, record_index DESC
+        PARTITION BY session_key, driver_number, lap_number ORDER BY fetched_at DESC, response_id DESC,
+            record_index DESC
     ) = 1
 ), stored AS (
     SELECT * EXCLUDE (started_at, trap_speed, received_at) FROM current_laps

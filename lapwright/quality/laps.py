@@ -9,7 +9,7 @@ from lapwright.functions.numbers import round_half_up
 from lapwright.functions.times import seconds_between, utc_day
 from lapwright.operators.rows import all_present
 from lapwright.operators.running import max_before, with_running
-from lapwright.schemas import CAR, LAP, SESSION
+from lapwright.schemas import CAR, SESSION
 from lapwright.sources.folder import DataFolder
 from lapwright.timing import lap_time, sector_sum
 
@@ -31,17 +31,30 @@ def count_cleaning_outcomes(laps: DataFrame) -> DataFrame:
 def missing_laps(laps: DataFrame) -> DataFrame:
     """The stretches of numbers that are absent between lap 1 and each car's highest lap.
 
-    They are read off neighbouring numbers, so a stray huge number costs nothing.
+    Each 64 lap numbers of a car are shuffled as one bit mask. The gaps are then read off neighbouring
+    numbers, so a stray huge number costs nothing.
     """
     number = F.col("lap_number")
-    seen = laps.where(all_present(CAR) & (number >= 1)).select(*LAP).distinct()
-    before = F.lag(number, 1, 0).over(Window.partitionBy(*CAR).orderBy(number))
-    return seen.select(
-        *CAR,
-        (before + 1).alias("first_missing"),
-        (number - 1).alias("last_missing"),
-        (number - before - 1).alias("missing_laps"),
-    ).where(F.col("missing_laps") > 0)
+    masks = (
+        laps.where(all_present(CAR) & (number >= 1))
+        .groupBy(*CAR, (number - number % 64).alias("base"))
+        .agg(F.expr("bit_or(shiftleft(1L, int(lap_number % 64)))").alias("mask"))
+    )
+    seen = F.expr("transform(filter(sequence(0, 63), bit -> getbit(mask, bit) = 1), bit -> base + bit)")
+    highest_before = F.lag(F.array_max("seen"), 1, 0).over(Window.partitionBy(*CAR).orderBy("base"))
+    before = F.coalesce(F.get("seen", F.col("place") - 1), "highest_before")
+    return (
+        masks.withColumn("seen", seen)
+        .withColumn("highest_before", highest_before)
+        .select("*", F.posexplode("seen").alias("place", "lap_number"))
+        .where(number - 1 > before)
+        .select(
+            *CAR,
+            (before + 1).alias("first_missing"),
+            (number - 1).alias("last_missing"),
+            (number - before - 1).alias("missing_laps"),
+        )
+    )
 
 
 def unpaired_stops(pit_stops: DataFrame, laps: DataFrame) -> DataFrame:

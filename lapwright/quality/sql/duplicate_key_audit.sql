@@ -14,7 +14,8 @@ SELECT table_name,
     coalesce(sum(copies - 1), 0)::BIGINT AS surplus_rows,
     count(*) FILTER (versions > 1) AS conflicting_keys
 FROM (
-    SELECT unnest(['raw_meetings', 'raw_sessions', 'raw_drivers', 'raw_laps', 'raw_pit_stops', 'raw_weather']) AS table_name
+    SELECT unnest(['raw_meetings', 'raw_sessions', 'raw_drivers', 'raw_laps', 'raw_pit_stops', 'raw_weather'])
+        AS table_name
 )
 LEFT JOIN (
     SELECT table_name, parts, count(*) AS copies, count(DISTINCT content) AS versions

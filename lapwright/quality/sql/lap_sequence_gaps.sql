@@ -9,5 +9,6 @@ SELECT a.session_key, a.driver_number,
     a.lap_number - 1 AS last_missing,
     last_missing - first_missing + 1 AS missing_laps
 FROM seen a
-ASOF LEFT JOIN seen b ON a.session_key = b.session_key AND a.driver_number = b.driver_number AND a.lap_number > b.lap_number
+ASOF LEFT JOIN seen b ON a.session_key = b.session_key AND a.driver_number = b.driver_number
+    AND a.lap_number > b.lap_number
 WHERE missing_laps > 0

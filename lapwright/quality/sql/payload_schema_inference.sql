@@ -1,6 +1,7 @@
 -- Each endpoint's fields with their type and fill counts.
 WITH fields AS (
-    SELECT endpoint, field_name, replace(nullif(json_type(record, '$."' || field_name || '"'), 'NULL'), 'UBIG', 'BIG') AS kind
+    SELECT endpoint, field_name, replace(nullif(json_type(record, '$."' || field_name || '"'), 'NULL'), 'UBIG',
+        'BIG') AS kind
     FROM (SELECT endpoint, record, unnest(json_keys(record)) AS field_name FROM response_records)
 )
 SELECT endpoint, field_name,

@@ -34,12 +34,19 @@ class Namespace:
 
     `name` may be qualified with a catalog. Each table is a folder under `location`, by default
     the database's place in the warehouse, so a session without a metastore finds them again.
+    New tables that take merges are cut into so many `buckets`, by default one per core.
     """
 
     def __init__(
-        self, spark: SparkSession, name: str, location: str | None = None, table_format: str = "parquet"
+        self,
+        spark: SparkSession,
+        name: str,
+        location: str | None = None,
+        table_format: str = "parquet",
+        buckets: int | None = None,
     ) -> None:
         self.spark, self.name, self.table_format = spark, name, table_format
+        self.buckets = buckets or spark.sparkContext.defaultParallelism
         self._identifier = ".".join(quoted(part) for part in name.split("."))
         place = f"LOCATION {_text_literal(location)}" if location else ""
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {self._identifier} {place}")
@@ -131,6 +138,7 @@ class Namespace:
             partitionBy=list(partition_by) or None,
             path=self.path(table),
             partitionOverwriteMode="static",
+            overwriteSchema=True,
         )
         # Not every cluster has its committer leave this marker.
         files.touch(self.spark, f"{self.path(table)}/_SUCCESS")

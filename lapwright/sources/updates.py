@@ -33,7 +33,7 @@ class BatchTable:
 class BucketedTable:
     """A table partitioned by a hash of some columns, so that a change rewrites only its buckets.
 
-    The number of buckets is fixed when the table is first opened, by default at one per core.
+    The number of buckets is fixed when the table is first opened, by default at the namespace's.
     A table takes one writer at a time.
     """
 
@@ -50,7 +50,7 @@ class BucketedTable:
         self._journal = namespace.path(f"_merges/{name}")
         namespace.declare(name, schema, "bucket")
         known = files.suffix_of(self._spark, self._journal, "buckets-")
-        self.buckets = int(known or buckets or self._spark.sparkContext.defaultParallelism)
+        self.buckets = int(known or buckets or namespace.buckets)
         files.touch(self._spark, f"{self._journal}/buckets-{self.buckets}")
         keys = [F.col(key).cast(schema[key].dataType) for key in bucket_by]
         self.bucket: Column = F.pmod(F.xxhash64(*keys), F.lit(self.buckets))

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lapwright.operators.rows import all_present
 from lapwright.plans.silver import clean_sessions, label_laps, valid_laps
-from lapwright.schemas import BIGINT, BRONZE_LAPS, INT, LAP, RAW_LAPS, SESSION, columns
+from lapwright.schemas import BIGINT, BRONZE_LAPS, CAR, FIELD_LAP, INT, LAP, RAW_LAPS, columns
+from lapwright.session import run_together
 from lapwright.sources.api import failures, judged, records_of
 from lapwright.sources.folder import DataFolder, spread
 from lapwright.sources.namespace import Namespace
@@ -19,14 +22,14 @@ from lapwright.timing import current_laps, roster
 
 def start_lap_records(namespace: Namespace, responses: DataFrame, every: str | None = None) -> StreamingQuery:
     """Append the records of each lap answer to `live_lap_records`, and quarantine failed answers."""
-    schema = columns(*columns(response_id=BIGINT, record_index=INT), *BRONZE_LAPS)
-    records = BatchTable(namespace, "live_lap_records", schema)
+    place = columns(response_id=BIGINT, record_index=INT)
+    records = BatchTable(namespace, "live_lap_records", columns(*place, *BRONZE_LAPS))
     quarantine = BatchTable(namespace, "quarantined_lap_answers", failures(judged(responses)).schema)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         answers = judged(spread(batch, ["response_id"]))
-        records.append(records_of(answers, BRONZE_LAPS, "response_id", "record_index"), batch_id)
-        quarantine.append(failures(answers), batch_id)
+        outputs = {records: records_of(answers, BRONZE_LAPS, *place.names), quarantine: failures(answers)}
+        run_together(batch.sparkSession, [partial(table.append, rows, batch_id) for table, rows in outputs.items()])
 
     return start(namespace, "live_lap_records", responses.where(F.col("endpoint") == "laps"), apply, every)
 
@@ -38,7 +41,7 @@ def start_silver_laps(
 
     def cleaned(batch: DataFrame) -> DataFrame:
         entries = roster(for_sessions_in(batch, drivers))
-        return valid_laps(label_laps(spread(batch, LAP), entries, for_sessions_in(batch, silver_sessions)))
+        return valid_laps(label_laps(spread(batch, CAR), entries, for_sessions_in(batch, silver_sessions)))
 
     silver = BatchTable(namespace, "live_silver_laps", cleaned(no_rows(laps)).schema)
 
@@ -50,7 +53,8 @@ def start_silver_laps(
 
 def start_current_laps(namespace: Namespace, laps: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep the last received version of each lap in `live_current_laps`; quarantine keyless rows."""
-    current = BucketedTable(namespace, "live_current_laps", RAW_LAPS, SESSION)
+    # A live batch holds a lap or two of each race, so it leaves the rest of a mass race alone.
+    current = BucketedTable(namespace, "live_current_laps", RAW_LAPS, FIELD_LAP)
     quarantine = BatchTable(namespace, "quarantined_laps", RAW_LAPS)
 
     def apply(batch: DataFrame, batch_id: int) -> None:

@@ -1,5 +1,6 @@
 -- Each stop with the out-laps that began within a minute of it.
-SELECT DISTINCT p.session_key, p.driver_number, entered_at, l.lap_number AS out_lap_number, started_at AS out_lap_started_at
+SELECT DISTINCT p.session_key, p.driver_number, entered_at, l.lap_number AS out_lap_number,
+    started_at AS out_lap_started_at
 FROM raw_pit_stops p
 LEFT JOIN (SELECT * FROM raw_laps WHERE is_pit_out_lap AND lap_number IS NOT NULL) l
     ON l.session_key = p.session_key AND l.driver_number = p.driver_number

@@ -35,7 +35,9 @@ def start_weather_windows(
         thousandths(F.col("track_temperature")).alias("track_temp_sum"),
         F.col("track_temperature").isNotNull().cast("int").alias("track_temp_count"),
     )
-    windows = BucketedTable(namespace, "live_weather_windows", _merged_windows(no_rows(summaries)).schema, SESSION)
+    schema = _merged_windows(no_rows(summaries)).schema
+    # All live sessions are in the same few windows, so bucketing by time keeps a batch's writes small.
+    windows = BucketedTable(namespace, "live_weather_windows", schema, ["window_start"])
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         windows.merge(windows.buckets_of(batch), lambda stored: _merged_windows(union_all([stored, batch])), batch_id)
