@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from lapwright.functions.times import MICROS_PER_SECOND, time_cell
 from lapwright.operators.rows import all_present
+from lapwright.session import materialize
+
+_READINGS_PER_PART = 32
 
 
 def lookup(
@@ -61,19 +64,30 @@ def asof_lookup(
     """Give each event its key's latest reading that is not later and at most so old, or nulls.
 
     `readings` must have one row per key and time. Each becomes the interval in which it is in
-    force, filed under the time cells that the interval touches. An event meets only the few
-    intervals of its own cell, and since they do not overlap it is never multiplied.
+    force, filed under the time cells that the interval touches. A crowded cell is cut into parts,
+    so an event meets only a few intervals, and since they do not overlap it is never multiplied.
     """
-    since, at = F.unix_micros(reading_time), F.unix_micros(event_time)
     max_age = max_age_seconds * MICROS_PER_SECOND
+    since, until, at = F.unix_micros(reading_time), F.col("_until"), F.unix_micros(event_time)
+    cell, cell_start = [*keys, "_cell"], F.col("_cell") * max_age
+
+    def part(micros: Column) -> Column:
+        offset = F.least(F.greatest(micros - cell_start, F.lit(0)), F.lit(max_age - 1))
+        return F.floor(offset * F.coalesce("_parts", F.lit(1)) / max_age)
+
+    dated = readings.where(all_present([*keys, reading_time]))
     own_cell = time_cell(F.col(reading_time), max_age_seconds)
-    superseded = F.lead(since).over(Window.partitionBy(*keys, "_cell").orderBy(reading_time))
+    sizes = dated.groupBy(*keys, own_cell.alias("_cell")).agg(F.ceil(F.count("*") / _READINGS_PER_PART).alias("_parts"))
+    # Usually empty. Stored, it has a known size, and the events need no shuffle to meet it.
+    crowded = materialize(sizes.where(F.col("_parts") > 1))
+
+    superseded = F.lead(since).over(Window.partitionBy(*cell).orderBy(reading_time))
     intervals = (
-        readings.where(all_present([*keys, reading_time]))
-        .withColumn("_cell", F.explode(F.array(own_cell, own_cell + 1)))
+        dated.withColumn("_cell", F.explode(F.array(own_cell, own_cell + 1)))
         .withColumn("_until", F.least(superseded - 1, since + max_age))
-        .where(F.col("_until") >= F.col("_cell") * max_age)
+        .where(until >= cell_start)
     )
-    filed = events.withColumn("_cell", time_cell(F.col(event_time), max_age_seconds))
-    in_force = at.between(since, F.col("_until"))
-    return lookup(filed, intervals, [*keys, "_cell"], condition=in_force).drop("_cell", "_until")
+    filed = lookup(intervals, crowded, cell).withColumn("_part", F.explode(F.sequence(part(since), part(until))))
+    placed = lookup(events.withColumn("_cell", time_cell(F.col(event_time), max_age_seconds)), crowded, cell)
+    joined = lookup(placed.withColumn("_part", part(at)), filed, [*cell, "_part"], condition=at.between(since, until))
+    return joined.drop("_cell", "_parts", "_part", "_until")

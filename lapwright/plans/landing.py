@@ -10,12 +10,14 @@ import uuid
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapwright.operators.rows import first_per_key
 from lapwright.schemas import API_RESPONSES, BIGINT, REQUEST, STRING, columns
-from lapwright.sources.api import ApiSource, is_sound, judged, latest_attempts, records_of
+from lapwright.session import materialize
+from lapwright.sources.api import ApiSource, RecordedApi, is_sound, judged, latest_attempts, records_of
+from lapwright.sources.folder import DataFolder
 from lapwright.sources.namespace import Namespace
 from lapwright.timing import is_race
 
@@ -82,6 +84,13 @@ def collect_answers(
     return run.answers(requests)
 
 
+def planned_requests(spark: SparkSession, source: ApiSource, seasons: Sequence[int] = SEASONS) -> DataFrame:
+    """The requests that a refresh would make. Only the session lists are fetched to find them."""
+    sweep = season_requests(source.services(spark), seasons, SEASON_ENDPOINTS)
+    session_lists = materialize(judged(source.fetch(sweep.where(F.col("endpoint") == "sessions"), ["sessions"])))
+    return sweep.unionByName(race_requests(session_lists, RACE_ENDPOINTS)).select(*REQUEST, "listings")
+
+
 def restore_landing(namespace: Namespace, attempts: DataFrame, started: datetime, stopped: datetime) -> None:
     """Rebuild what a stopped run had landed from the log of its attempts, ready for resuming."""
     during = attempts.where((F.col("fetched_at") >= started) & (F.col("fetched_at") < stopped))
@@ -120,3 +129,8 @@ class _Run:
         usable = landed.where(is_sound() | ~F.col("reused")).drop(*_DEMAND)
         chosen = first_per_key(usable, REQUEST, [F.col("reused"), F.desc("fetched_at"), F.desc("response_id")])
         return requests.join(chosen.hint("shuffle_merge"), REQUEST)
+
+
+def ingest_request_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run: every request that a refresh needs, and how often its answer would be loaded."""
+    return planned_requests(spark, RecordedApi(DataFolder(spark, data_dir).responses))

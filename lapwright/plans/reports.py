@@ -98,6 +98,11 @@ def driver_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     return list_drivers(DataFolder(spark, data_dir).drivers)
 
 
+def bronze_preview(spark: SparkSession, data_dir: str, table: str = "raw_laps", rows: int = 5) -> DataFrame:
+    """A few rows of a raw table, as they came."""
+    return first_rows(DataFolder(spark, data_dir).read(table), rows)
+
+
 def session_preview(spark: SparkSession, data_dir: str, rows: int = 5) -> DataFrame:
     """A few silver sessions."""
     data = DataFolder(spark, data_dir)

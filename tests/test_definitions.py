@@ -23,7 +23,7 @@ def results(request, spark):
         return JOBS[name](spark, folder).toArrow()
 
     cases = [item.callspec.params for item in request.session.items if "results" in item.fixturenames]
-    pool = ThreadPoolExecutor(4)
+    pool = ThreadPoolExecutor(spark.sparkContext.defaultParallelism)
     yield {
         (case["name"], case["folder"]): pool.submit(run, case["name"], request.getfixturevalue(case["folder"]))
         for case in cases

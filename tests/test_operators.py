@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from lapwright.operators import running
 from lapwright.operators.components import connected_components
-from lapwright.operators.joins import asof_lookup, lookup
+from lapwright.operators.joins import asof_lookup, lookup, weighted_lookup
 from lapwright.operators.minimise import NotConverged, minimise
 from lapwright.operators.pairs import pair_up
 from lapwright.operators.quantiles import exact_percentiles
@@ -87,6 +87,28 @@ def test_asof_lookup_includes_both_ends_of_the_allowed_age(spark):
     assert found == [None, "first", "first", "first", "first", None, None, "second", "second", None]
 
 
+def test_asof_lookup_stays_exact_where_readings_crowd(spark):
+    random = Random(9)
+    taken = sorted({random.randrange(250_000, 700_000) for _ in range(3_000)})
+    asked = [*random.sample(taken, 200), *(random.randrange(200_000, 1_100_000) for _ in range(2_000))]
+    readings = small_frame(
+        spark, [(1, at(ms / 1000), ms) for ms in taken], columns(key=BIGINT, taken=TIMESTAMP, taken_ms=BIGINT)
+    )
+    events = small_frame(spark, [(1, at(ms / 1000), ms) for ms in asked], columns(key=BIGINT, at=TIMESTAMP, ms=BIGINT))
+    assert tuples(asof_lookup(events, readings, ["key"], "at", "taken", 300), "ms", "taken_ms") == [
+        (ms, max((reading for reading in taken if 0 <= ms - reading <= 300_000), default=None)) for ms in sorted(asked)
+    ]
+
+
+def test_weighted_lookup_sums_like_the_plain_join(skewed):
+    totals = skewed.groupBy("key").agg(F.sum("value").alias("total"))
+    labels = skewed.where("key < 30").select("key", (F.col("number") % 2).alias("label"))
+    weighted = weighted_lookup(totals, labels, ["key"], "left", ["total"])
+    plain = totals.join(labels, "key", "left")
+    assert tuples(weighted.groupBy("label").sum("total")) == tuples(plain.groupBy("label").sum("total"))
+    assert weighted.count() <= 2 * totals.count()
+
+
 def test_tiling_a_large_group_loses_and_repeats_no_pair(spark):
     rows = [(1, number) for number in range(40)] + [(2, 1), (2, 2), (3, 1)]
     pairs = pair_up(small_frame(spark, rows, columns(key=BIGINT, number=BIGINT)), ["key"], "number", tile_size=6)
