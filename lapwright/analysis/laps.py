@@ -1,22 +1,29 @@
-"""Single laps and stints: which are typical, which are odd, and how pace develops.
-
-The windows here hold one car's laps in one session after repeats are removed, so their size is
-the race distance. Anything that spans the field goes through the skew-safe operators.
-"""
+"""Single laps and stints: which are typical, which are odd, and how pace develops."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lapwright.functions.numbers import round_half_up
 from lapwright.operators.joins import lookup
 from lapwright.operators.quantiles import exact_percentiles, value_counts
 from lapwright.operators.rows import all_present
+from lapwright.operators.running import sum_before, with_look_back, with_running
 from lapwright.schemas import CAR, FIELD_LAP, LAP, SESSION
 from lapwright.session import materialize
 from lapwright.sources.folder import DataFolder
-from lapwright.timing import SECTORS, current_laps, in_races, lap_millis, lap_time, stop_laps, timed, with_roster
+from lapwright.timing import (
+    SECTORS,
+    current_laps,
+    in_races,
+    lap_millis,
+    lap_time,
+    on_lap_before,
+    stop_laps,
+    timed,
+    with_roster,
+)
 
 
 def anomalous_laps(laps: DataFrame, min_field: int = 5, max_deviations: float = 6) -> DataFrame:
@@ -102,17 +109,17 @@ def best_sectors(laps: DataFrame) -> DataFrame:
 
 def moving_pace(laps: DataFrame, span: int = 5) -> DataFrame:
     """Each lap's mean over the last `span` lap numbers, and its change from the lap before."""
-    time, number = F.col("lap_time_seconds"), F.col("lap_number")
-    by_lap = Window.partitionBy(*CAR).orderBy(number)
-    recent = by_lap.rangeBetween(1 - span, 0)
-    follows = F.lag(number).over(by_lap) == number - 1
-    traced = timed(current_laps(laps)).select(
-        *LAP,
-        time,
-        F.count("*").over(recent).alias("window_laps"),
-        F.avg(time).over(recent).alias("rolling_avg_sec"),
-        F.when(follows, time - F.lag(time).over(by_lap)).alias("change_sec"),
-    )
+    time = F.col("lap_time_seconds")
+
+    def trace(by_lap: WindowSpec) -> dict[str, Column]:
+        recent = by_lap.rangeBetween(1 - span, 0)
+        return {
+            "window_laps": F.count("*").over(recent),
+            "rolling_avg_sec": F.avg(time).over(recent),
+            "change_sec": time - on_lap_before(time, by_lap),
+        }
+
+    traced = with_look_back(timed(current_laps(laps)).select(*LAP, time), CAR, "lap_number", span, trace)
     return traced.withColumn("change_sec", round_half_up(F.col("change_sec"), 3))
 
 
@@ -122,12 +129,11 @@ def stints(laps: DataFrame, min_laps_for_slope: int = 3) -> DataFrame:
     The out-lap opens a stint but is left out of its pace.
     """
     leaves_pit = F.col("is_pit_out_lap").eqNullSafe(True)
-    so_far = Window.partitionBy(*CAR).orderBy("lap_number").rowsBetween(Window.unboundedPreceding, 0)
-    numbered = current_laps(laps).select(
-        *LAP,
-        F.when(~leaves_pit & (lap_time() > 0), lap_time()).alias("time"),
-        (F.count_if(leaves_pit).over(so_far) + 1).alias("stint"),
+    kept = current_laps(laps).select(
+        *LAP, F.when(~leaves_pit & (lap_time() > 0), lap_time()).alias("time"), leaves_pit.cast("int").alias("exits")
     )
+    counted = with_running(kept, CAR, ["lap_number"], earlier_exits=sum_before(F.col("exits")))
+    numbered = counted.withColumn("stint", 1 + F.col("earlier_exits") + F.col("exits"))
     return numbered.groupBy(*CAR, "stint").agg(
         F.min("lap_number").alias("first_lap"),
         F.max("lap_number").alias("last_lap"),

@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapwright.functions.numbers import round_half_up, thousandths
+from lapwright.functions.numbers import exact_sum, round_half_up, thousandths
 from lapwright.operators.joins import lookup
 from lapwright.operators.quantiles import exact_percentiles
 from lapwright.operators.rows import all_present
 from lapwright.operators.running import previous, with_running, with_shared_rank
 from lapwright.schemas import CAR, FIELD_LAP, LAP, SESSION
 from lapwright.sources.folder import DataFolder
-from lapwright.timing import current_laps, in_races, stop_laps, timed, with_roster
+from lapwright.timing import car_medians, current_laps, in_races, stop_laps, timed, with_roster
 
 
 def undercuts(laps: DataFrame, pit_stops: DataFrame, sessions: DataFrame, within_laps: int = 3) -> DataFrame:
@@ -78,16 +78,19 @@ def rank_crews(pit_stops: DataFrame, sessions: DataFrame, drivers: DataFrame) ->
 
 def time_lost_by_circuit(pit_stops: DataFrame, laps: DataFrame, sessions: DataFrame) -> DataFrame:
     """Each circuit's median cost of a stop: in-lap plus out-lap, less two of the car's usual laps."""
-    number, time = F.col("lap_number"), F.col("millis")
-    by_lap = Window.partitionBy(*CAR).orderBy(number)
-    usual = F.median(time).over(Window.partitionBy(*CAR))
-    next_time = F.when(F.lead(number).over(by_lap) - 1 == number, F.lead(time).over(by_lap))
-    kept = timed(current_laps(laps)).select(*LAP, thousandths(F.col("lap_time_seconds")).alias("millis"))
-    losses = (
-        kept.join(stop_laps(pit_stops).withColumn("stopped", F.lit(True)), LAP, "left")
-        .withColumn("loss", time + next_time - 2 * usual)
-        .where("stopped")
+    current, number = current_laps(laps), F.col("lap_number")
+    both_laps = stop_laps(pit_stops).select(
+        *CAR, number.alias("stop_lap"), F.explode(F.array(number, number + 1)).alias("lap_number")
     )
+    visits = (
+        timed(current)
+        .join(both_laps, LAP)
+        .groupBy(*CAR, "stop_lap")
+        .agg(exact_sum(F.col("lap_time_seconds")).alias("taken"), F.count("*").alias("laps"))
+        .where(F.col("laps") == 2)
+    )
+    loss = F.col("taken") - 2 * F.col("car_median")
+    losses = lookup(visits, car_medians(current), CAR).withColumn("loss", loss)
     return exact_percentiles(in_races(losses, sessions, "circuit"), ["circuit"], F.col("loss"), median=0.5).select(
         "circuit", F.col("counted").alias("stops"), round_half_up(F.col("median") / 1e3, 4).alias("median_loss_sec")
     )

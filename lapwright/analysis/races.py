@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapwright.functions.numbers import nearest_whole
 from lapwright.operators.joins import lookup
 from lapwright.operators.quantiles import exact_percentiles
 from lapwright.operators.rows import all_present
-from lapwright.operators.running import leading, position, previous, with_running
+from lapwright.operators.running import leading, position, previous, with_look_back, with_running
 from lapwright.schemas import CAR, FIELD_LAP, LAP, SESSION
 from lapwright.sources.folder import DataFolder
-from lapwright.timing import current_laps, in_races, lap_millis, plausible_lap_number, timed
+from lapwright.timing import current_laps, in_races, lap_millis, on_lap_before, plausible_lap_number, timed
 
 
 def lap_ends(laps: DataFrame) -> DataFrame:
@@ -51,7 +51,7 @@ def finishing_order(laps: DataFrame, sessions: DataFrame) -> DataFrame:
 
 def lap_chart(laps: DataFrame, sessions: DataFrame) -> DataFrame:
     """Each car's place and gaps at the end of every race lap, and the places gained on that lap."""
-    end, number, place = F.col("end_ms"), F.col("lap_number"), F.col("position")
+    end, place = F.col("end_ms"), F.col("position")
     ranked = with_running(
         in_races(lap_ends(laps), sessions),
         FIELD_LAP,
@@ -60,13 +60,14 @@ def lap_chart(laps: DataFrame, sessions: DataFrame) -> DataFrame:
         leader_end=leading(end),
         end_ahead=previous(end),
     )
-    by_lap = Window.partitionBy(*CAR).orderBy(number)
-    return ranked.select(
+    chart = ranked.select(
         *LAP,
         place,
         (end - F.col("leader_end")).alias("gap_to_leader_ms"),
         (end - F.col("end_ahead")).alias("gap_ahead_ms"),
-        F.when(F.lag(number).over(by_lap) == number - 1, F.lag(place).over(by_lap) - place).alias("places_gained"),
+    )
+    return with_look_back(
+        chart, CAR, "lap_number", 1, lambda by_lap: {"places_gained": on_lap_before(place, by_lap) - place}
     )
 
 
@@ -77,11 +78,10 @@ def slow_periods(laps: DataFrame, sessions: DataFrame, min_field: int = 3, slow_
     by_race = in_races(exact_percentiles(counted, SESSION, lap_millis(), race_median=0.5).drop("counted"), sessions)
     lap_median, race_median, number = F.col("lap_median"), F.col("race_median"), F.col("lap_number")
     slow = lookup(by_lap, by_race, SESSION, "inner").where(lap_median * 100 > race_median * slow_percent)
-    # One row per lap number is left. Within a run, numbers and places rise in step.
-    run = number - F.row_number().over(Window.partitionBy(*SESSION).orderBy(number))
+    # Within a run, lap numbers and places among the slow laps rise in step.
     return (
-        slow.withColumn("run", run)
-        .groupBy(*SESSION, "run")
+        with_running(slow, SESSION, [number], place=position())
+        .groupBy(*SESSION, (number - F.col("place")).alias("run"))
         .agg(
             F.min(number).alias("first_lap"),
             F.max(number).alias("last_lap"),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import inspect
+import logging
 import sys
 from argparse import ArgumentParser
 from argparse import Namespace as Arguments
@@ -31,6 +32,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     args = _parser().parse_args(argv)
     if args.command is _jobs:
         return _jobs()
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("lapwright").setLevel(logging.INFO)
     try:
         return args.command(spark or build_session(), args) or 0
     except IngestionFailed as failure:

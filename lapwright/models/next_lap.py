@@ -8,17 +8,18 @@ half-hour red-flag laps, and the fit is a single exact aggregation.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
 from lapwright.functions.numbers import round_half_up
 from lapwright.operators.quantiles import exact_percentiles
 from lapwright.operators.rows import first_per_key
+from lapwright.operators.running import with_look_back
 from lapwright.schemas import CAR, LAP
 from lapwright.session import materialize
 from lapwright.sources.folder import DataFolder
 from lapwright.sources.namespace import Namespace
-from lapwright.timing import current_laps, in_races, stop_laps, timed
+from lapwright.timing import current_laps, in_races, on_lap_before, stop_laps, timed
 
 # Three flags, a run of 0 to 3 slow laps and a shift of -1 to 1: at most 96 situations.
 SITUATION = ["was_first", "came_in", "went_out", "slow_run", "shift"]
@@ -40,24 +41,21 @@ def lap_examples(laps: DataFrame, pit_stops: DataFrame) -> DataFrame:
     """Each kept lap that follows a kept lap, described only by the laps and stops before it."""
     number, time, stopped = F.col("lap_number"), F.col("lap_time_seconds"), F.col("stopped").isNotNull()
     out_lap = F.col("is_pit_out_lap").eqNullSafe(True)
-    by_lap = Window.partitionBy(*CAR).orderBy(number)
+    flying = F.when((number > 1) & ~stopped & ~out_lap, time)
 
-    def earlier(value: Column, laps_back: int = 1) -> Column:
-        return F.lag(value, laps_back).over(by_lap)
+    def history(by_lap: WindowSpec) -> dict[str, Column]:
+        recent = (F.lag(flying, back + 1).over(by_lap) for back in range(_LOOK_BACK_LAPS))
+        return {
+            "previous_lap_sec": on_lap_before(time, by_lap),
+            "second_last": F.lag(time, 2).over(by_lap),
+            "third_last": F.lag(time, 3).over(by_lap),
+            "came_in": F.lag(stopped).over(by_lap),
+            "went_out": F.lag(out_lap).over(by_lap),
+            "recent": F.array_compact(F.array(*recent)),
+        }
 
-    flying = F.when((number > 1) & ~stopped & ~out_lap, time)
     kept = timed(current_laps(laps)).join(stop_laps(pit_stops).withColumn("stopped", F.lit(True)), LAP, "left")
-    seen = kept.select(
-        *LAP,
-        time,
-        earlier(number).alias("previous_number"),
-        earlier(time).alias("previous_lap_sec"),
-        earlier(time, 2).alias("second_last"),
-        earlier(time, 3).alias("third_last"),
-        earlier(stopped).alias("came_in"),
-        earlier(out_lap).alias("went_out"),
-        F.array_compact(F.array(*(earlier(flying, back + 1) for back in range(_LOOK_BACK_LAPS)))).alias("recent"),
-    ).where(F.col("previous_number") == number - 1)
+    seen = with_look_back(kept, CAR, "lap_number", _LOOK_BACK_LAPS, history).where("previous_lap_sec IS NOT NULL")
 
     last, pace = F.col("previous_lap_sec"), F.col("racing_pace")
     racing = F.slice(F.filter("recent", lambda lap: lap <= _SLOW * F.col("quick")), 1, 3)
@@ -66,7 +64,7 @@ def lap_examples(laps: DataFrame, pit_stops: DataFrame) -> DataFrame:
     )
     slow = [F.col(name) > _SLOW * pace for name in ("previous_lap_sec", "second_last", "third_last")]
     situation = {
-        "was_first": F.col("previous_number") == 1,
+        "was_first": number == 2,
         "slow_run": F.when(slow[0] & slow[1] & slow[2], 3).when(slow[0] & slow[1], 2).when(slow[0], 1).otherwise(0),
         "shift": F.when(F.abs(last / pace - 1) > _SHIFT, F.signum(last - pace).cast("int")).otherwise(0),
     }

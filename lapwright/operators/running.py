@@ -17,6 +17,7 @@ from lapwright.operators.joins import lookup
 from lapwright.session import materialize, materialize_measured
 
 _SLICE, _ORDINAL = "_slice", "_ordinal"
+_BLOCK_BITS = 10
 
 
 @dataclass(frozen=True)
@@ -96,7 +97,7 @@ def with_running(
     """Add running columns over the groups of `keys`, each taken in `order`.
 
     Rows that tie on keys and order share a slice, so collapse repeats first. The slices are
-    checkpointed because their bounds come from a sample and must be the same for every reader.
+    materialized because their bounds come from a sample and must be the same for every reader.
     """
     sliced, measured = materialize_measured(
         rows.repartitionByRange(*keys, *order)
@@ -128,6 +129,20 @@ def _from_other_slices(sliced: DataFrame, keys: Sequence[str], columns: dict[str
     )
 
 
+def with_look_back(
+    rows: DataFrame, keys: Sequence[str], index: str, reach: int, columns: Callable[[WindowSpec], dict[str, Column]]
+) -> DataFrame:
+    """Add window columns that need only the rows up to `reach` below in an integer `index`.
+
+    The index must be unique within a key. Each block of it is a window partition of its own, with
+    copies of the last few rows of the block before, so this takes one shuffle and no summaries.
+    """
+    own_block = f"shiftright({index}, {_BLOCK_BITS})"
+    blocks = F.expr(f"explode(sequence({own_block}, shiftright({index} + {reach}, {_BLOCK_BITS})))")
+    window = Window.partitionBy(*keys, "_block").orderBy(index)
+    return rows.withColumn("_block", blocks).withColumns(columns(window)).where(f"_block = {own_block}").drop("_block")
+
+
 def with_shared_rank(rows: DataFrame, keys: Sequence[str], score: Column, name: str) -> DataFrame:
     """Add one plus the number of rows of the same group with a lower score, so that ties share it.
 

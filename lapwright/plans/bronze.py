@@ -1,4 +1,7 @@
-"""The bronze layer: the API's records as six tables, with nothing repaired or dropped."""
+"""The bronze layer: the API's records as six tables, with nothing repaired or dropped.
+
+Each load is reported as a `TableLoad`, and `Namespace.preview` shows five rows of what it stored.
+"""
 
 from __future__ import annotations
 

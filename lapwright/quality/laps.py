@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapwright.functions.numbers import round_half_up
@@ -41,11 +41,11 @@ def missing_laps(laps: DataFrame) -> DataFrame:
         .agg(F.expr("bit_or(shiftleft(1L, int(lap_number % 64)))").alias("mask"))
     )
     seen = F.expr("transform(filter(sequence(0, 63), bit -> getbit(mask, bit) = 1), bit -> base + bit)")
-    highest_before = F.lag(F.array_max("seen"), 1, 0).over(Window.partitionBy(*CAR).orderBy("base"))
-    before = F.coalesce(F.get("seen", F.col("place") - 1), "highest_before")
+    blocks = masks.withColumn("highest", F.array_max(seen))
+    before = F.coalesce(F.get("seen", F.col("place") - 1), "highest_before", F.lit(0))
     return (
-        masks.withColumn("seen", seen)
-        .withColumn("highest_before", highest_before)
+        with_running(blocks, CAR, ["base"], highest_before=max_before(F.col("highest")))
+        .withColumn("seen", seen)
         .select("*", F.posexplode("seen").alias("place", "lap_number"))
         .where(number - 1 > before)
         .select(

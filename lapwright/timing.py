@@ -6,7 +6,7 @@ entry, a lap's time and a lap's current version are, so that all jobs agree on t
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from lapwright.functions.numbers import nearest_whole, thousandths
@@ -59,6 +59,11 @@ def plausible_lap_number() -> Column:
     return F.col("lap_number").try_cast("int")
 
 
+def on_lap_before(value: Column, by_lap: WindowSpec) -> Column:
+    """The value on the lap numbered one lower, in a window of a car's laps; null if it is missing."""
+    return F.when(F.lag("lap_number").over(by_lap) == F.col("lap_number") - 1, F.lag(value).over(by_lap))
+
+
 def timed(laps: DataFrame) -> DataFrame:
     """The laps with a positive time, which is added as `lap_time_seconds`."""
     return laps.withColumn("lap_time_seconds", lap_time()).where(F.col("lap_time_seconds") > 0)

@@ -51,6 +51,15 @@ def test_running_columns_equal_window_functions(skewed, keys):
     assert tuples(sliced) == tuples(skewed.withColumns({name: case[1] for name, case in cases.items()}))
 
 
+def test_look_back_equals_a_plain_window_across_blocks(skewed):
+    def recent(window):
+        return {"recent": F.sum("value").over(window.rangeBetween(-9, 0))}
+
+    rows = skewed.withColumn("number", F.col("number") - 700)
+    plain = rows.withColumns(recent(Window.partitionBy("key").orderBy("number")))
+    assert tuples(running.with_look_back(rows, ["key"], "number", 9, recent)) == tuples(plain)
+
+
 def test_shared_rank_equals_rank(skewed):
     ranked = running.with_shared_rank(skewed, ["key"], F.col("value"), "rank")
     plain = skewed.withColumn("rank", F.rank().over(Window.partitionBy("key").orderBy("value")))

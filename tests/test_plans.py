@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lapwright.jobs import all_jobs
 from lapwright.operators.joins import lookup
-from lapwright.operators.running import position, with_running
+from lapwright.operators.running import position, with_look_back, with_running
 from lapwright.plans.gold import driver_stats_of
 from lapwright.sources.folder import DataFolder
 from lapwright.timing import current_laps, roster
@@ -67,6 +67,11 @@ def test_chained_lookups_on_one_key_stay_splittable(hot_rows):
     assert largest_share(lookup(labelled_rows, labelled_sizes, ["key"], "inner")) < 0.1
 
 
+def test_looking_back_spreads_a_hot_group_over_many_tasks(hot_rows):
+    traced = with_look_back(hot_rows, ["key"], "id", 3, lambda window: {"before": F.lag("id").over(window)})
+    assert largest_share(traced) < 0.15
+
+
 def test_ranking_spreads_a_hot_group_over_many_tasks(hot_rows):
     assert largest_share(with_running(hot_rows, ["key"], ["id"], place=position())) < 0.15
 
@@ -108,5 +113,5 @@ def test_laps_that_are_used_twice_are_read_and_deduplicated_once(spark, small_di
     anomalies = all_jobs()["lap_anomalies"](spark, small_dir)
     anomalies.collect()
     assert re.search(r"ReusedExchange .*\nOutput.*received_at", plan_of(anomalies))
-    # Here the two uses filter differently and cannot share a shuffle, so both read one checkpoint.
+    # Here the two uses filter differently and cannot share a shuffle, so both read one stored copy.
     assert "raw_laps" not in plan_of(all_jobs()["representative_laps"](spark, small_dir))
