@@ -33,6 +33,8 @@ PENALTY = 3.0
 # A record starts with this many imagined races at the usual podium rate, so one result says little.
 _PRIOR_RACES = 2.0
 _PODIUM_PLACES, _USUAL_FIELD = 3, 16
+# The weight of field size is learned on ordinary grids, and is not extrapolated to mass races.
+_LARGEST_FIELD = 40
 # A best lap further off the race's best than this comes from an early retirement, not from pace.
 _WORST_TELLING_PACE = 1.07
 
@@ -78,7 +80,7 @@ def model_inputs(sessions: DataFrame, drivers: DataFrame, laps: DataFrame, podiu
         "driver_edge": F.col("driver") - F.col("field_driver"),
         "team_edge": F.col("team") - F.col("field_team"),
         "pace_edge": 100 * (F.col("field_pace") - F.col("pace")) * F.col("trust"),
-        "field_odds": F.log(_USUAL_FIELD / F.col("cars")),
+        "field_odds": F.log(_USUAL_FIELD / F.least("cars", F.lit(_LARGEST_FIELD))),
     }
     # Rounding removes the noise of summation order, which scaling could blow up in a constant feature.
     rounded = [round_half_up(features[name], 6).alias(name) for name in FEATURES]

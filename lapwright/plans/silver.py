@@ -23,7 +23,7 @@ from lapwright.schemas import BIGINT, BOOLEAN, CAR, DOUBLE, INT, SESSION, STRING
 from lapwright.session import run_together
 from lapwright.sources.folder import DataFolder, spread
 from lapwright.sources.namespace import Namespace
-from lapwright.timing import ROSTER_FIELDS, SECTORS, lap_time, roster
+from lapwright.timing import ROSTER_FIELDS, SECTORS, lap_time, plausible_lap_number, roster
 
 log = getLogger(__name__)
 
@@ -47,15 +47,11 @@ class TableFlow(NamedTuple):
     rows_written: int
 
 
-def clean_sessions(sessions: DataFrame, meetings: DataFrame, *, strict: bool = False) -> DataFrame:
-    """Sessions with their weekend's name and with instants for dates.
-
-    An unreadable date becomes null, or fails the job if `strict`.
-    """
+def clean_sessions(sessions: DataFrame, meetings: DataFrame) -> DataFrame:
+    """Sessions with their weekend's name and with instants for dates. An unreadable date becomes null."""
     sessions = _making_room(sessions, ["meeting_name"])
     named = lookup(sessions, meetings.select("meeting_key", "meeting_name"), ["meeting_key"])
-    dates = {name: _converted(name, iso_instant(F.col(name)), strict) for name in ("date_start", "date_end")}
-    return _keys_first(named.withColumns(dates), ["meeting_key"])
+    return _keys_first(named.withColumns(_session_conversions()), ["meeting_key"])
 
 
 def session_labels(sessions: DataFrame) -> DataFrame:
@@ -63,21 +59,17 @@ def session_labels(sessions: DataFrame) -> DataFrame:
     return sessions.select(*SESSION, *(F.col(name).alias(label) for name, label in SESSION_LABELS.items()))
 
 
-def label_laps(laps: DataFrame, entries: DataFrame, sessions: DataFrame, *, strict: bool = False) -> DataFrame:
+def label_laps(laps: DataFrame, entries: DataFrame, sessions: DataFrame) -> DataFrame:
     """All laps, typed and timed, with their roster entry and the labels of their silver session.
 
-    A value that does not fit its type becomes null, or fails the job if `strict`.
+    A value that does not fit its type becomes null.
     """
     laps = _making_room(laps, [*ROSTER_FIELDS.values(), *SESSION_LABELS.values(), "lap_time_seconds", "is_pit_lap"])
     # Labelling the cars first means that the laps are shuffled at most once, and never by session.
     cars = lookup(lookup(laps.select(*CAR).distinct(), entries, CAR), session_labels(sessions), SESSION)
     labelled = lookup(laps, cars, CAR, nulls_match=True)
-    types = {**dict.fromkeys([*SECTORS, "lap_duration"], DOUBLE), "lap_number": INT}
-    typed = labelled.withColumns(
-        {name: _converted(name, F.col(name).try_cast(kind), strict) for name, kind in types.items()}
-    )
     derived = {"lap_time_seconds": lap_time(), "is_pit_lap": F.col("is_pit_out_lap").try_cast(BOOLEAN).cast(INT)}
-    return _keys_first(typed.withColumns(derived), CAR)
+    return _keys_first(labelled.withColumns(_lap_conversions()).withColumns(derived), CAR)
 
 
 def valid_laps(labelled: DataFrame) -> DataFrame:
@@ -91,10 +83,16 @@ def clean_laps(laps: DataFrame, drivers: DataFrame, sessions: DataFrame, meeting
 
 
 def refresh_silver(namespace: Namespace, raw: RawInputs | None = None, *, strict: bool = False) -> list[TableFlow]:
-    """Replace both silver tables, from the namespace's bronze tables unless others are given."""
+    """Replace both silver tables, from the namespace's bronze tables unless others are given.
+
+    With `strict`, a value that would be nulled because it does not convert fails the run first.
+    """
     raw = raw or RawInputs.from_bronze(namespace)
-    sessions = namespace.replace("silver_sessions", clean_sessions(raw.sessions, raw.meetings, strict=strict))
-    labelled = label_laps(spread(raw.laps, CAR), roster(raw.drivers), namespace.table("silver_sessions"), strict=strict)
+    if strict:
+        _require_convertible(raw.sessions, _session_conversions())
+        _require_convertible(raw.laps, _lap_conversions())
+    sessions = namespace.replace("silver_sessions", clean_sessions(raw.sessions, raw.meetings))
+    labelled = label_laps(spread(raw.laps, CAR), roster(raw.drivers), namespace.table("silver_sessions"))
     joined = Observation()
     kept = valid_laps(labelled.observe(joined, F.count("*").alias("rows")))
     laps, sessions_read, laps_read = run_together(
@@ -109,11 +107,22 @@ def refresh_silver(namespace: Namespace, raw: RawInputs | None = None, *, strict
     return flows
 
 
-def _converted(name: str, value: Column, strict: bool) -> Column:
-    if not strict:
-        return value
-    complaint = F.concat(F.lit(f"Cannot convert {name}: "), F.col(name).cast(STRING))
-    return F.when(value.isNull() & F.col(name).isNotNull(), F.raise_error(complaint)).otherwise(value)
+def _session_conversions() -> dict[str, Column]:
+    return {name: iso_instant(F.col(name)) for name in ("date_start", "date_end")}
+
+
+def _lap_conversions() -> dict[str, Column]:
+    durations = {name: F.col(name).try_cast(DOUBLE) for name in [*SECTORS, "lap_duration"]}
+    return {**durations, "lap_number": plausible_lap_number()}
+
+
+def _require_convertible(rows: DataFrame, conversions: dict[str, Column]) -> None:
+    complaints = [
+        F.when(value.isNull(), F.concat(F.lit(f"{name}: "), F.col(name).cast(STRING)))
+        for name, value in conversions.items()
+    ]
+    if found := rows.select(F.coalesce(*complaints).alias("complaint")).dropna().first():
+        raise ValueError(f"Cannot convert {found.complaint}")
 
 
 def _making_room(rows: DataFrame, added: Iterable[str]) -> DataFrame:

@@ -104,6 +104,7 @@ def field_profile(answers: DataFrame) -> DataFrame:
         F.count("*").alias("values"), F.count_if(F.coalesce("place", F.lit(0)) == 0).alias("records")
     )
     sql_type = F.col("sql_type")
+    # A whole number is read as a decimal only if it is too long for a bigint; "1.0" is a short one.
     kind = (
         F.when(sql_type.rlike(r"^(BIGINT|DECIMAL\((19|[23]\d),0\))"), "long")
         .when(sql_type.rlike("^(DECIMAL|DOUBLE)"), "double")

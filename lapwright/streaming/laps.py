@@ -37,7 +37,10 @@ def start_lap_records(namespace: Namespace, responses: DataFrame, every: str | N
 def start_silver_laps(
     namespace: Namespace, laps: DataFrame, drivers: DataFrame, silver_sessions: DataFrame, every: str | None = None
 ) -> StreamingQuery:
-    """Append arriving laps to `live_silver_laps`, cleaned and labelled just as in a refresh."""
+    """Append arriving laps to `live_silver_laps`, cleaned and labelled just as in a refresh.
+
+    The lookups are the files that they had at the start, so restart the query after refreshing them.
+    """
 
     def cleaned(batch: DataFrame) -> DataFrame:
         entries = roster(for_sessions_in(batch, drivers))

@@ -6,7 +6,8 @@ from dataclasses import dataclass, field
 
 import pytest
 
-from lapwright.plans.bronze import IngestionFailed, bronze_laps, bronze_refresh, refresh_bronze
+from lapwright.plans.bronze import IngestionFailed, bronze_laps, bronze_refresh, refresh_bronze, resume_fetching
+from lapwright.plans.landing import LANDING_TABLE, collect_answers
 from lapwright.plans.refresh import TABLES, full_refresh, refresh_all
 from lapwright.sources.api import RecordedApi
 from tests.builders import attempts, table, write_folder
@@ -115,6 +116,14 @@ def test_a_failure_touches_no_table_and_resuming_asks_only_for_the_rest(namespac
     assert namespace.table("failed_requests").isEmpty()
 
 
+def test_an_answer_that_landed_twice_is_resumed_once(namespace, api):
+    landed = tuples(collect_answers(namespace, api()), "endpoint", "params")
+    namespace.append(LANDING_TABLE, namespace.table(LANDING_TABLE), ["endpoint"])
+    source = api()
+    assert tuples(resume_fetching(namespace, source).where("reused"), "endpoint", "params") == landed
+    assert source.asked == []
+
+
 @pytest.mark.parametrize("job", [bronze_laps, bronze_refresh, full_refresh])
 def test_jobs_report_a_failed_run(spark, tmp_path, job):
     not_ready = ("laps", "session_key=2", 200, '{"detail": "later"}')

@@ -75,7 +75,7 @@ def weekend_dir(tmp_path_factory):
 
 
 def test_a_refresh_gives_the_hand_worked_tables(spark, weekend_dir):
-    namespace, flows, counts = built(spark, weekend_dir)
+    namespace, flows, counts = built(spark, weekend_dir, strict=True)
     assert flows == [TableFlow("silver_sessions", 4, 4, 4), TableFlow("silver_laps", 8, 8, 6)]
     assert counts == {"race_laps": 5, **{name: len(rows) for name, rows in EXPECTED.items()}}
     assert {name: tuples(namespace.table(name)) for name in EXPECTED} == EXPECTED
@@ -100,9 +100,11 @@ def test_gold_from_stored_silver_equals_its_definitions(spark, unruly_dir):
         ({"raw_laps": [lap(1, 1, 4294967295, 90)]}, "lap_number: 4294967295"),
     ],
 )
-def test_strict_cleaning_names_the_value_that_does_not_fit(spark, tmp_path, tables, complaint):
-    with pytest.raises(Exception, match=complaint):
-        built(spark, write_folder(tmp_path, **tables), strict=True)
+def test_strict_cleaning_names_a_misfit_before_touching_a_table(spark, namespace, tmp_path, tables, complaint):
+    raw = RawInputs.from_folder(DataFolder(spark, write_folder(tmp_path, **tables)))
+    with pytest.raises(ValueError, match=complaint):
+        refresh_silver(namespace, raw, strict=True)
+    assert not namespace.has("silver_sessions")
 
 
 def test_the_lap_preview_shows_ten_silver_laps(spark, unruly_dir):
