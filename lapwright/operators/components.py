@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapwright.operators.joins import lookup
-from lapwright.session import materialize, materialize_measured
+from lapwright.session import materialize, materialize_measured, release
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -21,11 +21,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ends = edges.columns
     high, low, least = F.col("node"), F.col("low"), F.col("component")
     links = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("low"))
+    last_pass: list[DataFrame] = []
     while True:
         links = materialize(links.where(high != low).distinct())
+        release(*last_pass)
         nodes, state = materialize_measured(_neighbourhoods(links), unsettled=F.count_if("unsettled"))
         if not state["unsettled"]:
+            release(links)
             return nodes.drop("unsettled")
+        last_pass = [links, nodes]
         # Large star: each edge's lower end is replaced by the least node next to that end.
         lower_ends = nodes.select(high.alias("low"), least)
         lifted = lookup(links, lower_ends, ["low"], "inner").select(high, least.alias("low"))

@@ -4,13 +4,18 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any, TypeVar
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from lapwright.sources import files
+
 T = TypeVar("T")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -26,6 +31,10 @@ SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+# The folders that `materialize` has made in this process. No other folder is ever released.
+_work_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_open_scope: ContextVar[list[DataFrame] | None] = ContextVar("open_scope", default=None)
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or fetch a session with adaptive skew handling on. `settings` override the defaults."""
@@ -57,7 +66,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = f"{shared_folder(spark)}/lapwright-work-{spark.sparkContext.applicationId}/{uuid.uuid4().hex}"
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    _work_folders[stored] = path
+    if (scope := _open_scope.get()) is not None:
+        scope.append(stored)
+    return stored
 
 
 def materialize_measured(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -67,8 +80,35 @@ def materialize_measured(rows: DataFrame, /, **measures: Column) -> tuple[DataFr
     return stored, seen.get
 
 
+def release(*stored: DataFrame) -> None:
+    """Remove the files behind results of `materialize` that nothing will read again. Other frames are left alone."""
+    for rows in stored:
+        if path := _work_folders.pop(rows, None):
+            file_system, location = files.resolve(rows.sparkSession, path)
+            file_system.delete(location, True)
+
+
+@contextmanager
+def work_scope() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Release whatever the block materializes. It yields `keep`, which hands a result to the enclosing scope."""
+    made: list[DataFrame] = []
+    outer, token = _open_scope.get(), _open_scope.set(made)
+
+    def keep(stored: DataFrame) -> DataFrame:
+        made.remove(stored)
+        if outer is not None:
+            outer.append(stored)
+        return stored
+
+    try:
+        yield keep
+    finally:
+        _open_scope.reset(token)
+        release(*made)
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side, so that small ones fill idle executors."""
     with ThreadPoolExecutor() as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]

@@ -7,26 +7,27 @@ import re
 from pyspark.sql import SparkSession
 
 
-def _resolve(spark: SparkSession, path: str):
+def resolve(spark: SparkSession, path: str):
+    """The Hadoop file system that holds a path, and the path in its terms."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     return file_system.exists(location)
 
 
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file. Having no content, it cannot be seen half written."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     file_system.createNewFile(location)
 
 
 def suffix_of(spark: SparkSession, folder: str, prefix: str) -> str | None:
     """The rest of the name of a file in `folder` that starts with `prefix`, if there is one."""
     literal = re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", f"{folder}/{prefix}")
-    file_system, pattern = _resolve(spark, f"{literal}*")
+    file_system, pattern = resolve(spark, f"{literal}*")
     found = file_system.globStatus(pattern)
     return found[0].getPath().getName().removeprefix(prefix) if found else None
