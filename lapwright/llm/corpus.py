@@ -37,9 +37,14 @@ def ids_and_texts(docs: DataFrame) -> DataFrame:
     return docs.select(document_id().alias("doc_id"), text_or_empty().alias("text"))
 
 
+def free_name(rows: DataFrame) -> str:
+    """A column name that `rows` does not have."""
+    return "_" * (1 + max(map(len, rows.columns)))
+
+
 def with_fields(rows: DataFrame, fields: Column) -> DataFrame:
     """Add the fields of a struct as columns, computing it once. Columns of the same names are replaced."""
-    holder = "_" * (1 + max(map(len, rows.columns)))
+    holder = free_name(rows)
     held = rows.withColumn(holder, fields)
     return held.withColumns({name: F.col(holder)[name] for name in held.schema[holder].dataType.names}).drop(holder)
 
@@ -75,6 +80,13 @@ def broadcast_if_small(rows: DataFrame, measured_bytes: int) -> DataFrame:
     return F.broadcast(rows) if measured_bytes <= BROADCAST_BYTES else rows
 
 
+def among(docs: DataFrame, ids: DataFrame, count: int, how: str = "semi") -> DataFrame:
+    """The rows whose `doc_id` is one of the `count` in `ids`; with "anti", the others."""
+    name = free_name(docs)
+    listed = broadcast_if_small(ids.select(F.col("doc_id").alias(name)), 32 * count)
+    return docs.join(listed, document_id() == F.col(name), how)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session gives a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

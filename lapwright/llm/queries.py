@@ -7,12 +7,27 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lapwright.llm.bpe import decode_ids, encode_texts, parse_ranks
 from lapwright.llm.corpus import read_documents
 from lapwright.llm.expressions import sorted_by
 from lapwright.llm.fingerprints import as_hex, fingerprints_with_next, likeness, replace_endings
+from lapwright.llm.near_dedup import Similarity, near_duplicate_groups
+from lapwright.llm.packing import pack_pieces, token_pieces
 from lapwright.llm.pii import RECOGNIZERS, find_pii
+from lapwright.llm.pretokens import ByteLevelTokenizer, vocabulary_file
 from lapwright.llm.repetition import judge_quality
 from lapwright.llm.secret_scan import BASE_KINDS, find_secrets
+from lapwright.llm.substring_dedup import remove_repeated_words
+from lapwright.llm.suffix_dedup import remove_repeated_bytes
+from lapwright.llm.token_counts import count_tokens
+
+TOKENIZER_FILE, RANKS_FILE = "byte_bpe_50k.json", "byte_bpe_multi_50k.tiktoken"
+SEQUENCE_LENGTH, END_ID = 1024, 2
+
+
+def minhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, which share 80 percent of their word pairs, and whether it is the first."""
+    return near_duplicate_groups(read_documents(spark, data_dir), Similarity(shingle_words=2))
 
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,6 +46,36 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses when every 100-byte string is kept only where it first occurs."""
+    return remove_repeated_bytes(read_documents(spark, data_dir)).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("removed_spans").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
+def best_fit_packing(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """The `packing_plan` of all documents."""
+    return packing_plan(read_documents(spark, data_dir), tokenizer_dir)
+
+
+def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each piece of each document with its place in a training sequence, and a checksum instead of its ids."""
+    tokenizer = ByteLevelTokenizer(vocabulary_file(TOKENIZER_FILE, tokenizer_dir))
+    pieces = token_pieces(docs, tokenizer, END_ID, SEQUENCE_LENGTH)
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_LENGTH)
+
+
+def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's bytes and tokens, and whether it is longer than a training sequence."""
+    tokenizer = ByteLevelTokenizer(vocabulary_file(TOKENIZER_FILE, tokenizer_dir))
+    counts = count_tokens(read_documents(spark, data_dir), tokenizer)
+    return counts.withColumn("over_limit", F.col("n_tokens") > SEQUENCE_LENGTH)
+
+
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint, and how it tells an edit from another document.
 
@@ -58,6 +103,24 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return _span_report(find_secrets(read_documents(spark, data_dir)), spans, list(BASE_KINDS))
 
 
+def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's number of tokens, with digests of their ids and of the bytes that those decode to."""
+    ranks = parse_ranks(vocabulary_file(RANKS_FILE, tokenizer_dir))
+    return decode_ids(encode_texts(read_documents(spark, data_dir), ranks), ranks).select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.btrim(F.to_json("token_ids"), F.lit("[]")), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses when every run of 20 words is kept only where it first occurs."""
+    single_spaced = F.trim(F.regexp_replace("kept_text", r"[ \t-\r]{2,}+|[\t-\r]", " "))
+    cleaned = remove_repeated_words(read_documents(spark, data_dir))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(single_spaced, 256).alias("kept_sha256"))
+
+
 def pii_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number and places of the addresses, card, phone and account numbers in each document."""
     kinds = [recognizer.kind for recognizer in RECOGNIZERS]
