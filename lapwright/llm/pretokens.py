@@ -16,8 +16,7 @@ from struct import pack
 
 import numpy as np
 import pyarrow as pa
-import regex
-from tokenizers import Tokenizer
+from tokenizers import Regex, Tokenizer, normalizers
 
 from lapwright.llm.arrays import Texts, changes, expand, offsets_of
 
@@ -30,7 +29,7 @@ PORTION_BYTES = 2 << 20
 Encode = Callable[[bytes], list[int]]
 
 _CONTRACTIONS = (b"s", b"t", b"re", b"ve", b"m", b"ll", b"d")
-_KINDS, _SPACE = r"(?s)(\p{White_Space})|(\p{L})|(\p{N})|(.)", 1
+_KINDS = {r"\s": " ", r"\p{L}": "a", r"\p{N}": "0", r"[^\s\p{L}\p{N}]": "!"}
 _MEMO_ENTRIES = 400_000
 
 
@@ -54,7 +53,7 @@ def pre_tokens(texts: Texts, special: Sequence[bytes] = ()) -> PreTokens:
 
     # A run of one kind is a pre-token, but the last white space before it stands alone or, if a blank, joins it.
     opens = np.append(changes(kinds), True)
-    last_spaces = np.append((kinds[:-1] == _SPACE) & (kinds[1:] != _SPACE), False)
+    last_spaces = np.append((kinds[:-1] == ord(" ")) & (kinds[1:] != ord(" ")), False)
     last_spaces[borders - 1] = False
     last_spaces = np.flatnonzero(last_spaces)
     opens[last_spaces] = opens[borders] = True
@@ -85,11 +84,15 @@ def _occurrences(texts: Texts, strings: Sequence[bytes]) -> np.ndarray:
 
 
 def _character_kinds(texts: Texts, at: np.ndarray) -> np.ndarray:
-    """Which group of `_KINDS` each character matches, given the offsets of the characters."""
-    pattern = regex.compile(_KINDS)
+    """The stand-in from `_KINDS` for each character, given the offsets of the characters.
+
+    The tokenizer library's own pattern engine decides, since engines differ on recent additions to Unicode.
+    """
+    to_kinds = normalizers.Sequence([normalizers.Replace(Regex(members), kind) for members, kind in _KINDS.items()])
 
     def kinds_of(characters: Sequence[bytes]) -> np.ndarray:
-        return np.array([pattern.match(each.decode(errors="replace")).lastindex for each in characters], np.uint8)
+        text = "".join(character.decode(errors="replace")[0] for character in characters)
+        return np.frombuffer(to_kinds.normalize_str(text).encode(), np.uint8)
 
     first_bytes = texts.data[at[:-1]]
     kinds = kinds_of([bytes([byte]) for byte in range(256)])[first_bytes]
