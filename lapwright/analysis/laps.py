@@ -9,7 +9,7 @@ from lapwright.functions.numbers import round_half_up
 from lapwright.operators.joins import lookup
 from lapwright.operators.quantiles import exact_percentiles, value_counts
 from lapwright.operators.rows import all_present
-from lapwright.operators.running import sum_before, with_look_back, with_running
+from lapwright.operators.running import sum_before, with_look_back, with_running_in_cells
 from lapwright.schemas import CAR, FIELD_LAP, LAP, SESSION
 from lapwright.session import materialize
 from lapwright.sources.folder import DataFolder
@@ -132,7 +132,8 @@ def stints(laps: DataFrame, min_laps_for_slope: int = 3) -> DataFrame:
     kept = current_laps(laps).select(
         *LAP, F.when(~leaves_pit & (lap_time() > 0), lap_time()).alias("time"), leaves_pit.cast("int").alias("exits")
     )
-    counted = with_running(kept, CAR, ["lap_number"], earlier_exits=sum_before(F.col("exits")))
+    lap_block = F.shiftright("lap_number", 10)
+    counted = with_running_in_cells(kept, CAR, lap_block, ["lap_number"], earlier_exits=sum_before(F.col("exits")))
     numbered = counted.withColumn("stint", 1 + F.col("earlier_exits") + F.col("exits"))
     return numbered.groupBy(*CAR, "stint").agg(
         F.min("lap_number").alias("first_lap"),

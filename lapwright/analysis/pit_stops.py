@@ -9,10 +9,10 @@ from lapwright.functions.numbers import exact_sum, round_half_up, thousandths
 from lapwright.operators.joins import lookup
 from lapwright.operators.quantiles import exact_percentiles
 from lapwright.operators.rows import all_present
-from lapwright.operators.running import previous, with_running, with_shared_rank
+from lapwright.operators.running import previous, with_running_in_cells, with_shared_rank
 from lapwright.schemas import CAR, FIELD_LAP, LAP, SESSION
 from lapwright.sources.folder import DataFolder
-from lapwright.timing import car_medians, current_laps, in_races, stop_laps, timed, with_roster
+from lapwright.timing import car_medians, current_laps, in_races, in_sized_races, stop_laps, timed, with_roster
 
 
 def undercuts(laps: DataFrame, pit_stops: DataFrame, sessions: DataFrame, within_laps: int = 3) -> DataFrame:
@@ -21,9 +21,11 @@ def undercuts(laps: DataFrame, pit_stops: DataFrame, sessions: DataFrame, within
     The outcome is read two laps after the rival's stop, when both have finished their out-laps.
     """
     car, number = F.col("driver_number"), F.col("lap_number")
-    starts = laps.where(all_present([*LAP, "started_at"])).groupBy(*LAP).agg(F.min("started_at").alias("start"))
-    on_track = with_running(starts, FIELD_LAP, ["start", car], rival_number=previous(car))
-    stops = in_races(stop_laps(pit_stops), sessions)
+    dated = in_sized_races(laps, sessions).where(all_present([*LAP, "started_at"]))
+    timed_starts = dated.groupBy(*LAP, "cell_ms").agg(F.min("started_at").alias("start"))
+    cell = F.floor(F.unix_millis("start") / F.col("cell_ms"))
+    on_track = with_running_in_cells(timed_starts, FIELD_LAP, cell, ["start", car], rival_number=previous(car))
+    starts, stops = timed_starts.drop("cell_ms"), stop_laps(pit_stops)
 
     rival_stops = stops.toDF(*SESSION, "rival_number", "rival_stop_lap")
     replies = (

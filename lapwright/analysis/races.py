@@ -9,30 +9,39 @@ from lapwright.functions.numbers import nearest_whole
 from lapwright.operators.joins import lookup
 from lapwright.operators.quantiles import exact_percentiles
 from lapwright.operators.rows import all_present
-from lapwright.operators.running import leading, position, previous, with_look_back, with_running
+from lapwright.operators.running import leading, position, previous, with_look_back, with_running, with_running_in_cells
 from lapwright.schemas import CAR, FIELD_LAP, LAP, SESSION
 from lapwright.sources.folder import DataFolder
-from lapwright.timing import current_laps, in_races, lap_millis, on_lap_before, plausible_lap_number, timed
-
-
-def lap_ends(laps: DataFrame) -> DataFrame:
-    """When each usable lap ended, as `end_ms` since the epoch."""
+from lapwright.timing import (
+    current_laps,
+    in_races,
+    in_sized_races,
+    lap_millis,
+    on_lap_before,
+    plausible_lap_number,
+    timed,
+)
+
+
+def lap_ends(laps: DataFrame, *keep: str) -> DataFrame:
+    """When each usable lap ended, as `end_ms` since the epoch, beside any columns to `keep`."""
     usable = timed(current_laps(laps)).where(F.col("started_at").isNotNull() & plausible_lap_number().isNotNull())
     start_fraction = F.pmod(F.unix_micros("started_at"), F.lit(1000)) / 1e3
     elapsed = nearest_whole(start_fraction + F.col("lap_time_seconds") * 1e3).cast("bigint")
-    return usable.select(*LAP, (F.unix_millis("started_at") + elapsed).alias("end_ms"))
+    return usable.select(*LAP, *keep, (F.unix_millis("started_at") + elapsed).alias("end_ms"))
+
+
+def last_laps(laps: DataFrame) -> DataFrame:
+    """Each car's `last_lap` in a session, and its `end_ms`."""
+    cars = lap_ends(laps).groupBy(*CAR)
+    return cars.agg(F.max("lap_number").alias("last_lap"), F.max_by("end_ms", "lap_number").alias("end_ms"))
 
 
 def finishing_order(laps: DataFrame, sessions: DataFrame) -> DataFrame:
     """The cars of each race by laps completed, then by when they crossed the line. No penalties."""
-    cars = (
-        lap_ends(laps)
-        .groupBy(*CAR)
-        .agg(F.max("lap_number").alias("last_lap"), F.max_by("end_ms", "lap_number").alias("end_ms"))
-    )
     last_lap, end = F.col("last_lap"), F.col("end_ms")
     ranked = with_running(
-        in_races(cars, sessions),
+        in_races(last_laps(laps), sessions),
         SESSION,
         [last_lap.desc(), end, "driver_number"],
         position=position(),
@@ -52,9 +61,10 @@ def finishing_order(laps: DataFrame, sessions: DataFrame) -> DataFrame:
 def lap_chart(laps: DataFrame, sessions: DataFrame) -> DataFrame:
     """Each car's place and gaps at the end of every race lap, and the places gained on that lap."""
     end, place = F.col("end_ms"), F.col("position")
-    ranked = with_running(
-        in_races(lap_ends(laps), sessions),
+    ranked = with_running_in_cells(
+        lap_ends(in_sized_races(laps, sessions), "cell_ms"),
         FIELD_LAP,
+        F.floor(end / F.col("cell_ms")),
         [end, "driver_number"],
         position=position(),
         leader_end=leading(end),

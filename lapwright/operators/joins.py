@@ -27,18 +27,19 @@ def lookup(
 
     Nothing is hinted: Spark broadcasts `table` while its size allows and shuffles beyond that.
     It splits a skewed partition only if both sides come straight from a shuffle, and it skips the
-    shuffle of a side that was just grouped or joined by the same keys. The join is therefore made on
-    computed copies of the keys, by which nothing can be partitioned already.
-    """
-    ours, theirs = [f"_our_{key}" for key in keys], [f"_their_{key}" for key in keys]
-
-    def with_copies(side: DataFrame, names: Sequence[str]) -> DataFrame:
-        return side.selectExpr("*", *(f"greatest({key}, {key}) AS {name}" for key, name in zip(keys, names)))
+    shuffle of a side that was just grouped or joined by the same keys. The join therefore also has a
+    computed copy of the first key, by which nothing can be partitioned already. The keys themselves
+    stay in the condition, so filters on them still reach the scans of both sides.
 
+    Where both sides are unique on the keys, nothing can be skewed and a plain join saves a shuffle.
+    """
+    copy = f"greatest({keys[0]}, {keys[0]})"
+    theirs = {key: f"_their_{key}" for key in [*keys, "_key_copy"]}
+    left, right = (side.selectExpr("*", f"{copy} AS _key_copy") for side in (rows, table))
     equals = "<=>" if nulls_match else "="
-    same_key = F.expr(" AND ".join(f"{our} {equals} {their}" for our, their in zip(ours, theirs)))
+    same_key = F.expr(" AND ".join(f"{our} {equals} {their}" for our, their in theirs.items()))
     matches = same_key if condition is None else same_key & condition
-    return with_copies(rows, ours).join(with_copies(table, theirs).drop(*keys), matches, how).drop(*ours, *theirs)
+    return left.join(right.withColumnsRenamed(theirs), matches, how).drop("_key_copy", *theirs.values())
 
 
 def weighted_lookup(

@@ -2,7 +2,8 @@
 
 A window function sorts a whole group in one task. `with_running` cuts the sorted rows into
 slices of even size instead, runs the window inside each slice, and corrects the few groups that
-cross a cut with one summary row per slice.
+cross a cut with one summary row per slice. `with_running_in_cells` does the same with slices that
+follow from the rows themselves, which needs no sample and no stored copy.
 """
 
 from __future__ import annotations
@@ -111,8 +112,25 @@ def with_running(
     crossing = sliced.where(F.lit(bool(measured["was_cut"])))
     # At most two rows per slice, since only its first and last group can reach into another.
     carried = F.broadcast(_from_other_slices(crossing, keys, columns))
-    combined = [spec.combine(F.col(name), F.col(f"_other_{name}")).alias(name) for name, spec in columns.items()]
-    return lookup(inside, carried, [*keys, _SLICE], nulls_match=True).select(*rows.columns, *combined)
+    return lookup(inside, carried, [*keys, _SLICE], nulls_match=True).select(*rows.columns, *_combined(columns))
+
+
+def with_running_in_cells(
+    rows: DataFrame, keys: Sequence[str], cell: Column, order: Sequence[Column | str], **columns: Running
+) -> DataFrame:
+    """`with_running` in ascending `order`, sliced by a `cell`, such as a lap block, that never falls along it.
+
+    The rows are shuffled once. Those with a null key or cell see only their own slice.
+    """
+    sliced = rows.withColumns({_SLICE: cell, _ORDINAL: F.struct(*order)})
+    in_slice = Window.partitionBy(*keys, _SLICE).orderBy(*order)
+    inside = sliced.withColumns({name: spec.over(spec.value, in_slice) for name, spec in columns.items()})
+    carried = inside.join(_from_other_slices(sliced, keys, columns), [*keys, _SLICE], "left")
+    return carried.select(*rows.columns, *_combined(columns))
+
+
+def _combined(columns: dict[str, Running]) -> list[Column]:
+    return [spec.combine(F.col(name), F.col(f"_other_{name}")).alias(name) for name, spec in columns.items()]
 
 
 def _from_other_slices(sliced: DataFrame, keys: Sequence[str], columns: dict[str, Running]) -> DataFrame:

@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapwright.functions.numbers import round_half_up
-from lapwright.functions.times import seconds_between, utc_day
+from lapwright.functions.times import seconds_between, time_cell, utc_day
 from lapwright.operators.rows import all_present
-from lapwright.operators.running import max_before, with_running
+from lapwright.operators.running import max_before, with_running, with_running_in_cells
 from lapwright.schemas import CAR, SESSION
 from lapwright.sources.folder import DataFolder
 from lapwright.timing import lap_time, sector_sum
@@ -77,7 +77,8 @@ def arrival_delays(laps: DataFrame, late_after_seconds: float = 600) -> DataFram
     started, received = F.col("started_at"), F.col("received_at")
     deliveries = laps.groupBy(*CAR, received, started).agg(F.count("*").alias("rows"))
     # Rows received together are in order of their start, so they cannot overtake one another.
-    ordered = with_running(deliveries, CAR, [received, started], latest_start=max_before(started))
+    hour = time_cell(received, 3600)
+    ordered = with_running_in_cells(deliveries, CAR, hour, [received, started], latest_start=max_before(started))
     delay = seconds_between(started, received)
 
     def rows_where(condition: Column) -> Column:

@@ -111,6 +111,16 @@ def in_races(rows: DataFrame, sessions: DataFrame, *labels: str) -> DataFrame:
     return lookup(rows, races(sessions).select(*SESSION, *labels), SESSION, "inner")
 
 
+def in_sized_races(laps: DataFrame, sessions: DataFrame) -> DataFrame:
+    """The laps of races, with `cell_ms`: a time in which some 20,000 of the race's cars cross the line.
+
+    It assumes 50 laps and a field that is spread over a minute, and only decides how work is divided: an ordinary
+    race fits in one such time, and a mass race is cut ever finer as it grows.
+    """
+    sizes = laps.groupBy(*SESSION).agg(F.ceil(20_000 * 50 * 60_000 / F.count("*")).alias("cell_ms"))
+    return lookup(laps, sizes.join(races(sessions), SESSION, "left_semi"), SESSION, "inner")
+
+
 def with_roster(rows: DataFrame, drivers: DataFrame, *labels: str) -> DataFrame:
     """Add the named roster columns to rows of cars; nulls for a car without an entry."""
     return lookup(rows, roster(drivers).select(*CAR, *labels), CAR)

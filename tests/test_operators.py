@@ -51,6 +51,14 @@ def test_running_columns_equal_window_functions(skewed, keys):
     assert tuples(sliced) == tuples(skewed.withColumns({name: case[1] for name, case in cases.items()}))
 
 
+def test_running_columns_in_cells_equal_those_in_sampled_slices(skewed):
+    rows, value = skewed.dropna(subset="key"), F.col("value")
+    kinds = running.sum_before, running.max_before, running.previous, running.following, running.leading
+    specs = {"position": running.position(), **{kind.__name__: kind(value) for kind in kinds}}
+    in_cells = running.with_running_in_cells(rows, ["key"], F.shiftright("number", 6), ["number"], **specs)
+    assert tuples(in_cells) == tuples(running.with_running(rows, ["key"], ["number"], **specs))
+
+
 def test_look_back_equals_a_plain_window_across_blocks(skewed):
     def recent(window):
         return {"recent": F.sum("value").over(window.rangeBetween(-9, 0))}
