@@ -18,7 +18,7 @@ from lapwright.plans.inputs import RawInputs
 from lapwright.plans.silver import clean_laps, clean_sessions, refresh_silver, session_labels
 from lapwright.plans.totals import SUMS, lap_totals, mean_sector, mean_time, merge_totals, time_stddev
 from lapwright.schemas import BIGINT, CAR, SESSION, STRING, columns
-from lapwright.session import materialize, run_together
+from lapwright.session import materialize, run_together, work_scope
 from lapwright.sources.folder import DataFolder
 from lapwright.sources.namespace import Namespace
 from lapwright.timing import SECTORS, is_race, is_raining, timed, with_roster
@@ -48,10 +48,10 @@ def totals_of_silver(silver_laps: DataFrame) -> DataFrame:
     return lap_totals(silver_laps.where(is_race()), [*CAR, *DRIVER_LABELS, *RACE_LABELS])
 
 
-def totals_of_raw(laps: DataFrame, silver_sessions: DataFrame, *more: Column) -> DataFrame:
-    """The same totals less the driver labels, from raw laps that are summed before they are joined."""
+def with_race_labels(car_totals: DataFrame, silver_sessions: DataFrame) -> DataFrame:
+    """The same less the driver labels, from the totals of raw laps, which are summed before they are joined."""
     race_labels = session_labels(silver_sessions).where(is_race()).select(*SESSION, *RACE_LABELS)
-    return weighted_lookup(lap_totals(timed(laps), CAR, *more), race_labels, SESSION, "inner", SUMS)
+    return weighted_lookup(car_totals, race_labels, SESSION, "inner", SUMS)
 
 
 def driver_stats(totals: DataFrame, **more: Column) -> DataFrame:
@@ -87,7 +87,7 @@ def circuit_stats(totals: DataFrame, weather: DataFrame) -> DataFrame:
         F.col("cars").alias("drivers_count"),
         F.col("laps").alias("total_laps"),
     )
-    return lookup(pace, weather_summary(weather), SESSION).drop(*SESSION)
+    return pace.join(weather_summary(weather), SESSION, "left").drop(*SESSION)
 
 
 def label_pit_stops(pit_stops: DataFrame, drivers: DataFrame, silver_sessions: DataFrame) -> DataFrame:
@@ -134,6 +134,7 @@ def constructor_performance(totals: DataFrame, stops: DataFrame) -> DataFrame:
     return stops.join(team_pace(totals), TEAM_SEASON, "left")
 
 
+@work_scope()
 def refresh_gold(namespace: Namespace, raw: RawInputs | None = None) -> dict[str, int]:
     """Replace the three gold tables from the stored silver ones, and count their rows.
 
@@ -156,7 +157,7 @@ def refresh_gold(namespace: Namespace, raw: RawInputs | None = None) -> dict[str
 
 
 def _race_totals(data: DataFolder) -> DataFrame:
-    return totals_of_raw(data.laps, clean_sessions(data.sessions, data.meetings))
+    return with_race_labels(lap_totals(timed(data.laps), CAR), clean_sessions(data.sessions, data.meetings))
 
 
 def _pit_stats(data: DataFolder) -> DataFrame:

@@ -2,76 +2,57 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 from functools import partial
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapwright.operators.joins import lookup
-from lapwright.operators.rows import all_present, first_per_key, small_frame
+from lapwright.operators.rows import all_present, first_per_key
 from lapwright.plans.bronze import report_failures
-from lapwright.plans.gold import DRIVER_LABELS, DRIVER_SEASON, driver_stats, totals_of_raw
+from lapwright.plans.gold import DRIVER_LABELS, driver_stats, with_race_labels
 from lapwright.plans.silver import clean_sessions
-from lapwright.plans.totals import TOTALS, merge_totals
-from lapwright.schemas import BIGINT, BOOLEAN, BRONZE_LAPS, BRONZE_WEATHER, LAP, SESSION, STRING, TIMESTAMP, columns
-from lapwright.session import materialize, run_together
+from lapwright.plans.totals import TOTALS, lap_totals, merge_totals
+from lapwright.schemas import BOOLEAN, BRONZE_LAPS, BRONZE_WEATHER, CAR, LAP, SESSION, STRING, TIMESTAMP, columns
+from lapwright.session import materialize, run_together, work_scope
 from lapwright.sources.api import judged, latest_attempts, records_of
 from lapwright.sources.folder import DataFolder, spread
 from lapwright.sources.namespace import Namespace
-from lapwright.sources.updates import BucketedTable
-from lapwright.timing import current_laps, with_roster
-
-_STATS_TABLE = "merged_driver_stats"
-_PROGRESS_TABLE = "merged_driver_stats_progress"
-_PROGRESS = columns(read_through_micros=BIGINT)
-_DRIVER_RACE = columns(driver_name=STRING, driver_code=STRING, team_name=STRING, year=BIGINT, session_key=BIGINT)
-_RACE_TOTALS = columns(*_DRIVER_RACE, *TOTALS, last_received_at=TIMESTAMP)
+from lapwright.sources.updates import MergeTable, car_block
+from lapwright.timing import current_laps, timed, with_roster
+
+_EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
+_CAR_TOTALS = columns(*(BRONZE_LAPS[name] for name in CAR), *TOTALS, last_received_at=TIMESTAMP)
 _LAP_CONTENT = [name for name in BRONZE_LAPS.names if name not in LAP]
 
 
+@work_scope()
 def update_driver_stats(
-    namespace: Namespace,
-    laps: DataFrame,
-    drivers: DataFrame,
-    silver_sessions: DataFrame,
-    until: datetime | None = None,
+    namespace: Namespace, laps: DataFrame, drivers: DataFrame, silver_sessions: DataFrame, until: datetime
 ) -> DataFrame:
-    """Add the laps received since the last update to `merged_driver_stats`, and return that table.
+    """Add the laps received from the last update's `until` to before this one's, and return `merged_driver_stats`.
 
-    It equals a rebuilt `gold_driver_stats`, plus each row's `last_received_at`. Pass as `until` a
-    time before which the loader has landed everything; later laps wait for the next update.
+    `until` must be a time before which the loader has landed every lap. The table then equals a `gold_driver_stats`
+    rebuilt from those laps, plus each row's `last_received_at`.
 
-    Totals per driver and race are the state. They hold the receipt time of their newest lap, so no
-    lap is added twice. The statistics follow them, and catch up if a run stops between the two.
+    The state is a row of totals per session and car, merged in one step with the mark of how far it reaches. It is
+    labelled anew each time, so session and roster rows may arrive late or be corrected. Old laps are never read
+    again, and only the parts of the statistics that change are rewritten.
     """
-    newest = F.max("last_received_at").alias("last_received_at")
-    totals = BucketedTable(namespace, "merged_driver_race_totals", _RACE_TOTALS, DRIVER_SEASON)
-    published = namespace.table(_PROGRESS_TABLE).first()[0] if namespace.is_complete(_PROGRESS_TABLE) else None
-
-    def unpublished() -> Row:
-        """The buckets whose totals are ahead of the statistics, and how far the totals reach."""
-        reach = F.coalesce(F.unix_micros(F.max("last_received_at")), F.lit(published))
-        ahead = _after(totals.read(), "last_received_at", published)
-        return ahead.agg(F.collect_set(totals.bucket).alias("buckets"), reach.alias("reach")).first()
-
-    unread = _after(laps, "received_at", unpublished().reach)
-    due = unread if until is None else unread.where(F.col("received_at") < until)
-    cars = totals_of_raw(due, silver_sessions, F.max("received_at").alias("last_received_at"))
-    batch, buckets = totals.prepare(with_roster(cars, drivers, *DRIVER_LABELS).select(*_RACE_TOTALS.names))
-    totals.merge(buckets, lambda stored: merge_totals(stored.unionByName(batch), _DRIVER_RACE.names, newest))
-
-    stale, reach = unpublished()
-    fresh = driver_stats(totals.read(stale), last_received_at=newest)
-    stats = BucketedTable(namespace, _STATS_TABLE, fresh.schema, DRIVER_SEASON, totals.buckets)
-    if stale:
-        stats.overwrite(fresh)
-        namespace.replace(_PROGRESS_TABLE, small_frame(namespace.spark, [[reach]], _PROGRESS))
-    return stats.read()
-
+    received, newest = F.col("received_at"), F.max("last_received_at").alias("last_received_at")
+    totals = MergeTable(namespace, "merged_car_totals", _CAR_TOTALS, car_block())
+    mark, next_mark = totals.last_change_id(), (until.astimezone(timezone.utc) - _EPOCH) // timedelta(microseconds=1)
+    unread = laps if mark is None else laps.where(received >= F.timestamp_micros(F.lit(mark)))
+    due = timed(unread.where(received < F.timestamp_micros(F.lit(next_mark))))
+    batch, parts = totals.prepare(lap_totals(due, CAR, F.max(received).alias("last_received_at")))
+    totals.merge(parts, lambda stored: merge_totals(stored.unionByName(batch), CAR, newest), next_mark)
 
-def _after(rows: DataFrame, time: str, micros: int | None) -> DataFrame:
-    return rows if micros is None else rows.where(F.col(time) > F.timestamp_micros(F.lit(micros)))
+    cars = with_roster(with_race_labels(totals.read(), silver_sessions), drivers, *DRIVER_LABELS)
+    fresh = driver_stats(cars, last_received_at=newest, first_session=F.min("session_key"))
+    stats = MergeTable(namespace, "merged_driver_stats", fresh.schema, key="first_session")
+    stats.synchronize(fresh)
+    return stats.read().drop("first_session")
 
 
 def gold_incremental_refresh(
@@ -81,12 +62,14 @@ def gold_incremental_refresh(
     namespace, data = Namespace.scratch(spark), DataFolder(spark, data_dir)
     sessions = clean_sessions(data.sessions, data.meetings)
     update_driver_stats(namespace, data.laps, data.drivers, sessions, until=first_run)
-    stats = update_driver_stats(namespace, data.laps, data.drivers, sessions)
+    (newest,) = data.laps.agg(F.unix_micros(F.max("received_at"))).first()
+    all_landed = _EPOCH + timedelta(microseconds=(newest or 0) + 1)
+    stats = update_driver_stats(namespace, data.laps, data.drivers, sessions, until=all_landed)
     return stats.withColumn("refreshed", F.col("last_received_at") >= first_run).drop("last_received_at")
 
 
-def _lap_table(namespace: Namespace) -> BucketedTable:
-    return BucketedTable(namespace, "merged_laps", columns(*BRONZE_LAPS, merge_action=STRING), SESSION)
+def _lap_table(namespace: Namespace) -> MergeTable:
+    return MergeTable(namespace, "merged_laps", columns(*BRONZE_LAPS, merge_action=STRING), car_block())
 
 
 def store_laps(namespace: Namespace, laps: DataFrame) -> None:
@@ -101,6 +84,7 @@ def store_laps(namespace: Namespace, laps: DataFrame) -> None:
     )
 
 
+@work_scope()
 def upsert_laps(namespace: Namespace, responses: DataFrame) -> DataFrame:
     """Merge the newest fetched version of each lap into `merged_laps`, and return that table.
 
@@ -110,7 +94,7 @@ def upsert_laps(namespace: Namespace, responses: DataFrame) -> DataFrame:
     table = _lap_table(namespace)
     answers = judged(responses.where(F.col("endpoint") == "laps"))
     arrival = ["fetched_at", "response_id", "record_index"]
-    records, buckets = table.prepare(records_of(answers, BRONZE_LAPS, *arrival))
+    records, parts = table.prepare(records_of(answers, BRONZE_LAPS, *arrival))
     namespace.replace("quarantined_fetched_laps", records.where(~all_present(LAP)))
     fetched = first_per_key(records.where(all_present(LAP)), LAP, [F.desc(name) for name in arrival])
 
@@ -123,7 +107,7 @@ def upsert_laps(namespace: Namespace, responses: DataFrame) -> DataFrame:
         content = [F.coalesce(new, old)[name].alias(name) for name in _LAP_CONTENT]
         return versions.select(*LAP, *content, action.alias("merge_action"))
 
-    table.merge(buckets, merged)
+    table.merge(parts, merged)
     return table.read()
 
 
@@ -134,8 +118,8 @@ def laps_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return upsert_laps(namespace, spread(data.responses, ["response_id"]))
 
 
-def _weather_table(namespace: Namespace) -> BucketedTable:
-    return BucketedTable(namespace, "merged_weather", columns(*BRONZE_WEATHER, reloaded=BOOLEAN), SESSION)
+def _weather_table(namespace: Namespace) -> MergeTable:
+    return MergeTable(namespace, "merged_weather", columns(*BRONZE_WEATHER, reloaded=BOOLEAN))
 
 
 def store_weather(namespace: Namespace, weather: DataFrame) -> None:
@@ -143,6 +127,7 @@ def store_weather(namespace: Namespace, weather: DataFrame) -> None:
     _weather_table(namespace).overwrite(weather.withColumn("reloaded", F.lit(False)))
 
 
+@work_scope()
 def reload_weather(namespace: Namespace, responses: DataFrame) -> DataFrame:
     """Replace the readings of the sessions that were fetched again, and return `merged_weather`.
 
@@ -151,13 +136,13 @@ def reload_weather(namespace: Namespace, responses: DataFrame) -> DataFrame:
     answers = materialize(judged(latest_attempts(responses.where(F.col("endpoint") == "weather"))))
     report_failures(namespace, answers)
     table = _weather_table(namespace)
-    readings, buckets = table.prepare(records_of(answers, BRONZE_WEATHER).where(all_present(SESSION)))
+    readings, parts = table.prepare(records_of(answers, BRONZE_WEATHER).where(all_present(SESSION)))
 
     def reloaded(stored: DataFrame) -> DataFrame:
         untouched = lookup(stored, readings.select(*SESSION).distinct(), SESSION, "left_anti")
         return untouched.unionByName(readings.withColumn("reloaded", F.lit(True)))
 
-    table.merge(buckets, reloaded)
+    table.merge(parts, reloaded)
     return table.read()
 
 

@@ -34,7 +34,7 @@ class Namespace:
 
     `name` may be qualified with a catalog. Each table is a folder under `location`, by default
     the database's place in the warehouse, so a session without a metastore finds them again.
-    New tables that take merges are cut into so many `buckets`, by default one per core.
+    New tables that take merges keep so many consecutive session keys, `sessions_per_part`, together.
     """
 
     def __init__(
@@ -43,10 +43,10 @@ class Namespace:
         name: str,
         location: str | None = None,
         table_format: str = "parquet",
-        buckets: int | None = None,
+        sessions_per_part: int = 256,
     ) -> None:
         self.spark, self.name, self.table_format = spark, name, table_format
-        self.buckets = buckets or spark.sparkContext.defaultParallelism
+        self.sessions_per_part = sessions_per_part
         self._identifier = ".".join(quoted(part) for part in name.split("."))
         place = f"LOCATION {_text_literal(location)}" if location else ""
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {self._identifier} {place}")
@@ -104,8 +104,8 @@ class Namespace:
         self.replace(table, rows, partition_by)
         return self.table(table)
 
-    def declare(self, table: str, schema: StructType, partition: str) -> None:
-        """Make sure that a table exists with these columns and a bigint partition column."""
+    def declare(self, table: str, schema: StructType, partition: str, partition_type: str) -> None:
+        """Make sure that a table exists with these columns and a partition column."""
         if files.suffix_of(self.spark, self.path(table), "part-") is not None:
             raise ValueError(f"{self.name}.{table} exists and is not partitioned by {partition}")
         name = self.qualified(table)
@@ -114,7 +114,7 @@ class Namespace:
         has_files = self.has(table)
         fields = ", ".join(f"{quoted(field.name)} {field.dataType.simpleString()}" for field in schema)
         self.spark.sql(
-            f"CREATE TABLE {name} ({fields}, {partition} BIGINT) USING {self.table_format} "
+            f"CREATE TABLE {name} ({fields}, {partition} {partition_type}) USING {self.table_format} "
             f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({partition}) "
             f"LOCATION {_text_literal(self.path(table))}"
         )
@@ -128,6 +128,13 @@ class Namespace:
         rows.select(*map(quoted, self.spark.table(name).columns)).write.insertInto(name, overwrite=True)
         self.spark.catalog.refreshTable(name)
 
+    def empty_partition(self, table: str, partition: str, value: str) -> None:
+        """Replace one partition of a declared table by no rows."""
+        name = self.qualified(table)
+        nulls = ", ".join("NULL" for column in self.spark.table(name).columns if column != partition)
+        target = f"{name} PARTITION ({partition} = {_text_literal(value)})"
+        self.spark.sql(f"INSERT OVERWRITE {target} SELECT {nulls} WHERE false")
+
     def _save(self, table: str, rows: DataFrame, partition_by: Sequence[str], mode: str) -> Written:
         """Write rows and count them in the same pass."""
         seen = Observation()

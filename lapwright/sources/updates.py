@@ -2,24 +2,27 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lapwright.operators.joins import lookup
 from lapwright.session import materialize_measured
 from lapwright.sources import files
 from lapwright.sources.namespace import Namespace
 
+_CAR_BLOCK_BITS = 8
+
 
 class BatchTable:
     """An append-only table with a partition per batch, so that a repeated batch replaces itself."""
 
     def __init__(self, namespace: Namespace, name: str, schema: StructType) -> None:
         self._namespace, self._name = namespace, name
-        namespace.declare(name, schema, "batch_id")
+        namespace.declare(name, schema, "batch_id", "BIGINT")
 
     def read(self) -> DataFrame:
         """All rows."""
@@ -30,81 +33,120 @@ class BatchTable:
         self._namespace.replace_partitions(self._name, rows.withColumn("batch_id", F.lit(batch_id)))
 
 
-class BucketedTable:
-    """A table partitioned by a hash of some columns, so that a change rewrites only its buckets.
+def car_block() -> Column:
+    """A number that is the same for all cars of an ordinary grid, and cuts a mass race into blocks."""
+    return F.shiftright("driver_number", _CAR_BLOCK_BITS)
+
+
+class _Change(NamedTuple):
+    number: int
+    change_id: int | None
+
 
-    The number of buckets is fixed when the table is first opened, by default at the namespace's.
+class MergeTable:
+    """A table in parts that each hold a range of session keys, so that a change rewrites only its parts.
+
+    Keys are handed out in time order, so new sessions open new parts and history is left alone, however long it
+    grows. `split_by` cuts the ranges further. Their width is the namespace's when the table is first opened.
     A table takes one writer at a time.
     """
 
     def __init__(
-        self,
-        namespace: Namespace,
-        name: str,
-        schema: StructType,
-        bucket_by: Sequence[str],
-        buckets: int | None = None,
+        self, namespace: Namespace, name: str, schema: StructType, *split_by: Column, key: str = "session_key"
     ) -> None:
-        self._namespace, self._name, self._schema = namespace, name, schema
+        self._namespace, self._name, self._schema = namespace, name, schema.toNullable()
         self._spark = namespace.spark
         self._journal = namespace.path(f"_merges/{name}")
-        namespace.declare(name, schema, "bucket")
-        known = files.suffix_of(self._spark, self._journal, "buckets-")
-        self.buckets = int(known or buckets or namespace.buckets)
-        files.touch(self._spark, f"{self._journal}/buckets-{self.buckets}")
-        keys = [F.col(key).cast(schema[key].dataType) for key in bucket_by]
-        self.bucket: Column = F.pmod(F.xxhash64(*keys), F.lit(self.buckets))
+        namespace.declare(name, schema, "part", "STRING")
+        width = int(files.suffix_of(self._spark, self._journal, "width-") or namespace.sessions_per_part)
+        files.touch(self._spark, f"{self._journal}/width-{width}")
+        self._part = F.concat_ws("_", F.lit("range"), F.expr(f"coalesce({key} DIV {width}, 0)"), *split_by)
         self._publish_staged()
 
-    def read(self, buckets: Sequence[int] | None = None) -> DataFrame:
-        """All rows, or those of some buckets."""
+    def read(self, parts: Sequence[str] | None = None) -> DataFrame:
+        """All rows, or those of some parts."""
         rows = self._namespace.table(self._name)
-        return (rows if buckets is None else rows.where(F.col("bucket").isin(*buckets))).drop("bucket")
+        return (rows if parts is None else rows.where(F.col("part").isin(*parts))).drop("part")
+
+    def read_ranges(self, parts: Sequence[str]) -> DataFrame:
+        """The rows of the whole ranges that some parts were split from."""
+        ranges = {part.split("_")[1] for part in parts}
+        return self._namespace.table(self._name).where(F.split("part", "_")[1].isin(*ranges)).drop("part")
+
+    def parts_of(self, rows: DataFrame) -> list[str]:
+        """The names of the parts that rows fall in."""
+        return [row[0] for row in rows.select(self._part).distinct().collect()]
 
-    def buckets_of(self, rows: DataFrame) -> list[int]:
-        """The buckets that rows fall in: at most as many numbers as the table has buckets."""
-        return [row[0] for row in rows.select(self.bucket).distinct().collect()]
+    def prepare(self, changes: DataFrame) -> tuple[DataFrame, list[str]]:
+        """Materialize changes that are costly to compute, and find their parts in the same pass."""
+        stored, measured = materialize_measured(changes, parts=F.collect_set(self._part))
+        return stored, measured["parts"]
 
-    def prepare(self, changes: DataFrame) -> tuple[DataFrame, list[int]]:
-        """Materialize changes that are costly to compute, and find their buckets in the same pass."""
-        stored, measured = materialize_measured(changes, buckets=F.collect_set(self.bucket))
-        return stored, measured["buckets"]
+    def last_change_id(self) -> int | None:
+        """The `change_id` of the latest merge that had rows."""
+        return self._last_change().change_id
 
     def overwrite(self, rows: DataFrame) -> None:
-        """Replace the buckets that `rows` fall in. After a stop, do the same again."""
-        self._write(self._clustered(rows.to(self._schema)))
+        """Replace the parts that `rows` fall in. After a stop, do the same again."""
+        self._write(self._clustered(rows))
+
+    def synchronize(self, rows: DataFrame) -> None:
+        """Make the table hold exactly `rows`, rewriting only the parts that differ. After a stop, do the same again."""
+        wanted, filled = self.prepare(rows.to(self._schema))
+        both = wanted.withColumn("surplus", F.lit(-1)).unionByName(self.read().withColumn("surplus", F.lit(1)))
+        surplus = both.groupBy(*self._schema.names).agg(F.sum("surplus").alias("surplus"))
+        stale = self.parts_of(surplus.where("surplus != 0"))
+        self.overwrite(wanted.where(self._part.isin(*stale)))
+        for part in set(stale) - set(filled):
+            self._namespace.empty_partition(self._name, "part", part)
 
     def merge(
-        self,
-        buckets: Sequence[int],
-        updated: Callable[[DataFrame], DataFrame],
-        change_id: int | str | None = None,
+        self, parts: Sequence[str], updated: Callable[[DataFrame], DataFrame], change_id: int | None = None
     ) -> None:
-        """Replace some buckets by `updated(their stored rows)`, at most once per `change_id`.
+        """Replace some parts by `updated(their stored rows)`, unless a `change_id` as high was merged before.
 
         The result is staged before any stored file is touched. If the job stops while it is being
         moved in, the next use of the table finishes that, so no row is lost or applied twice.
-        A bucket cannot be emptied: one for which `updated` has no row stays as it was.
+        A part cannot be emptied: one for which `updated` has no row stays as it was.
         """
-        self._publish_staged()
-        change_id = uuid.uuid4().hex if change_id is None else change_id
-        if not buckets or files.exists(self._spark, f"{self._journal}/applied/{change_id}"):
+        last = self._publish_staged()
+        if not parts or (None not in (change_id, last.change_id) and change_id <= last.change_id):
             return
-        staged = self._clustered(updated(self.read(buckets)).to(self._schema))
-        staged.write.parquet(f"{self._journal}/staged", mode="overwrite")
-        files.touch(self._spark, f"{self._journal}/staged/_change/id-{change_id}")
+        staging = self._staging(last.number + 1)
+        self._clustered(updated(self.read(parts))).write.parquet(staging, mode="overwrite")
+        files.touch(self._spark, f"{staging}/_change/id-{last.number + 1}_{'' if change_id is None else change_id}")
         self._publish_staged()
 
-    def _publish_staged(self) -> None:
-        change_id = files.suffix_of(self._spark, f"{self._journal}/staged/_change", "id-")
-        applied = f"{self._journal}/applied/{change_id}"
-        if change_id is not None and not files.exists(self._spark, applied):
-            self._write(self._spark.read.schema(self._schema).parquet(f"{self._journal}/staged"))
-            files.touch(self._spark, applied)
+    def upsert(self, rows: DataFrame, keys: Sequence[str], change_id: int | None = None) -> None:
+        """Merge `rows` in, in place of all stored rows with the same keys. A key must stay in its part."""
+        fresh, parts = self.prepare(rows)
+        replaced = fresh.select(*keys).distinct()
+
+        def updated(stored: DataFrame) -> DataFrame:
+            return lookup(stored, replaced, keys, "left_anti", nulls_match=True).unionByName(fresh.to(self._schema))
+
+        self.merge(parts, updated, change_id)
+
+    def _staging(self, number: int) -> str:
+        """Two folders take turns, so the record of the last change survives while the next is staged."""
+        return f"{self._journal}/staged-{number % 2}"
+
+    def _last_change(self) -> _Change:
+        marks = (files.suffix_of(self._spark, f"{self._staging(turn)}/_change", "id-") for turn in (0, 1))
+        fields = [mark.split("_") for mark in marks if mark]
+        return max([_Change(0, None), *(_Change(int(number), int(id_) if id_ else None) for number, id_ in fields)])
+
+    def _publish_staged(self) -> _Change:
+        last = self._last_change()
+        staging = self._staging(last.number)
+        if last.number and not files.exists(self._spark, f"{staging}/_change/applied"):
+            self._write(self._spark.read.schema(self._schema).parquet(staging))
+            files.touch(self._spark, f"{staging}/_change/applied")
+        return last
 
     def _clustered(self, rows: DataFrame) -> DataFrame:
-        """Bring each bucket's rows together for few files. Rebalancing splits a hot bucket."""
-        return rows.withColumn("bucket", self.bucket).hint("rebalance", "bucket").drop("bucket")
+        """Bring each part's rows together for few files. Rebalancing spreads a large part over tasks."""
+        return rows.to(self._schema).withColumn("part", self._part).hint("rebalance", "part").drop("part")
 
     def _write(self, rows: DataFrame) -> None:
-        self._namespace.replace_partitions(self._name, rows.withColumn("bucket", self.bucket))
+        self._namespace.replace_partitions(self._name, rows.withColumn("part", self._part))

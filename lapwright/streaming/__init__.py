@@ -2,6 +2,6 @@
 
 The feeds deliver rows days late and every row must count, so no watermark may drop one. State is
 therefore kept in the tables themselves, where it does not burden executors, and a micro-batch
-reads and rewrites only the buckets that it touches. Each query checkpoints in its namespace and
+reads and rewrites only the parts that it touches. Each query checkpoints in its namespace and
 applies a batch once, even if it is stopped halfway and the batch is delivered again.
 """

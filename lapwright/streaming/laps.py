@@ -10,12 +10,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lapwright.operators.rows import all_present
 from lapwright.plans.silver import clean_sessions, label_laps, valid_laps
-from lapwright.schemas import BIGINT, BRONZE_LAPS, CAR, FIELD_LAP, INT, LAP, RAW_LAPS, columns
+from lapwright.schemas import BIGINT, BRONZE_LAPS, CAR, INT, LAP, RAW_LAPS, columns
 from lapwright.session import run_together
 from lapwright.sources.api import failures, judged, records_of
 from lapwright.sources.folder import DataFolder, spread
 from lapwright.sources.namespace import Namespace
-from lapwright.sources.updates import BatchTable, BucketedTable
+from lapwright.sources.updates import BatchTable, MergeTable, car_block
 from lapwright.streaming.runner import for_sessions_in, no_rows, start
 from lapwright.timing import current_laps, roster
 
@@ -56,14 +56,13 @@ def start_silver_laps(
 
 def start_current_laps(namespace: Namespace, laps: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep the last received version of each lap in `live_current_laps`; quarantine keyless rows."""
-    # A live batch holds a lap or two of each race, so it leaves the rest of a mass race alone.
-    current = BucketedTable(namespace, "live_current_laps", RAW_LAPS, FIELD_LAP)
+    current = MergeTable(namespace, "live_current_laps", RAW_LAPS, car_block())
     quarantine = BatchTable(namespace, "quarantined_laps", RAW_LAPS)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         quarantine.append(batch.where(~all_present(LAP)), batch_id)
         keyed = batch.where(all_present(LAP))
-        current.merge(current.buckets_of(keyed), lambda stored: current_laps(stored.unionByName(keyed)), batch_id)
+        current.merge(current.parts_of(keyed), lambda stored: current_laps(stored.unionByName(keyed)), batch_id)
 
     return start(namespace, "live_current_laps", laps.select(*RAW_LAPS.names), apply, every)
 
@@ -87,4 +86,4 @@ def stream_lap_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the raw laps into a table with one current version of each."""
     namespace = Namespace.scratch(spark)
     start_current_laps(namespace, DataFolder(spark, data_dir).stream("raw_laps")).awaitTermination()
-    return namespace.table("live_current_laps").drop("bucket")
+    return namespace.table("live_current_laps").drop("part")

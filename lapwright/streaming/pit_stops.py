@@ -9,10 +9,10 @@ from pyspark.sql.streaming import StreamingQuery
 from lapwright.functions.times import seconds_between, time_cell
 from lapwright.operators.joins import lookup
 from lapwright.operators.rows import all_present, union_all
-from lapwright.schemas import CAR, LAP, SESSION
+from lapwright.schemas import CAR, LAP
 from lapwright.sources.folder import DataFolder
 from lapwright.sources.namespace import Namespace
-from lapwright.sources.updates import BucketedTable
+from lapwright.sources.updates import MergeTable, car_block
 from lapwright.streaming.runner import start
 
 
@@ -29,13 +29,14 @@ def start_out_lap_pairs(
         *CAR, F.col("lap_number").alias("out_lap_number"), F.col("started_at").alias("out_lap_started_at")
     )
     feed = union_all([entries, exits])
-    events = BucketedTable(namespace, "live_pit_lane_events", feed.schema, SESSION)
-    pairs = BucketedTable(namespace, "live_out_lap_pairs", feed.schema, SESSION, events.buckets)
+    events = MergeTable(namespace, "live_pit_lane_events", feed.schema, car_block())
+    pairs = MergeTable(namespace, "live_out_lap_pairs", feed.schema, car_block())
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        buckets = events.buckets_of(batch)
-        events.merge(buckets, lambda stored: stored.unionByName(batch).distinct(), batch_id)
-        pairs.overwrite(_paired(events.read(buckets), within_seconds))
+        arrived, parts = events.prepare(batch)
+        events.merge(parts, lambda stored: stored.unionByName(arrived).distinct(), batch_id)
+        of_same_cars = lookup(events.read(parts), arrived.select(*CAR).distinct(), CAR, "left_semi")
+        pairs.upsert(_paired(of_same_cars, within_seconds), CAR, batch_id)
 
     return start(namespace, "live_out_lap_pairs", feed, apply, every)
 
@@ -56,4 +57,4 @@ def stream_pit_out_laps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the raw stops and laps into pairs of a stop and the out-lap that follows it."""
     namespace, data = Namespace.scratch(spark), DataFolder(spark, data_dir)
     start_out_lap_pairs(namespace, data.stream("raw_pit_stops"), data.stream("raw_laps")).awaitTermination()
-    return namespace.table("live_out_lap_pairs").drop("bucket")
+    return namespace.table("live_out_lap_pairs").drop("part")

@@ -10,17 +10,30 @@ from pyspark.sql.streaming import StreamingQuery
 from lapwright.operators.joins import lookup
 from lapwright.operators.rows import small_frame
 from lapwright.schemas import SESSION
+from lapwright.session import work_scope
+from lapwright.sources import files
 from lapwright.sources.namespace import Namespace
 
 
 def start(
     namespace: Namespace, name: str, stream: DataFrame, apply: Callable[[DataFrame, int], None], every: str | None
 ) -> StreamingQuery:
-    """Call `apply` on each micro-batch, going on from where the query of this name stopped.
+    """Call `apply` on each micro-batch, going on from where the query that feeds the table `name` stopped.
 
-    With `every`, such as "30 seconds", it runs until stopped; without, until it has caught up.
+    With `every`, such as "30 seconds", it runs until stopped; without, until it has caught up. Batch numbers mean
+    something only within one checkpoint, so a query whose checkpoint was lost fails before it touches the table.
     """
-    writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", namespace.path(f"_streams/{name}"))
+
+    def guarded(batch: DataFrame, batch_id: int) -> None:
+        spark, table = batch.sparkSession, namespace.path(name)
+        query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        if files.suffix_of(spark, table, "_fed-by-") not in (None, query_id):
+            raise RuntimeError(f"{name} was fed from another checkpoint; restore that or use a new namespace")
+        files.touch(spark, f"{table}/_fed-by-{query_id}")
+        with work_scope():
+            apply(batch, batch_id)
+
+    writer = stream.writeStream.foreachBatch(guarded).option("checkpointLocation", namespace.path(f"_streams/{name}"))
     return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
 

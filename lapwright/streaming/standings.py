@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from lapwright.operators.joins import lookup
 from lapwright.operators.rows import all_present, union_all
 from lapwright.operators.running import position, with_running
 from lapwright.plans.totals import TOTALS, lap_totals, mean_time, merge_totals, time_stddev
@@ -13,12 +14,15 @@ from lapwright.schemas import BIGINT, CAR, DOUBLE, SESSION, STRING, TIMESTAMP, c
 from lapwright.session import materialize
 from lapwright.sources.folder import DataFolder
 from lapwright.sources.namespace import Namespace
-from lapwright.sources.updates import BucketedTable
+from lapwright.sources.updates import MergeTable, car_block
 from lapwright.streaming.runner import for_sessions_in, start
 from lapwright.timing import in_races, lap_time, plausible_lap_number, timed, with_roster
 
 _SEASON = ["driver_name", "team_name", "year"]
 _DRIVER_RACE = columns(driver_name=STRING, team_name=STRING, year=BIGINT, session_key=BIGINT)
+_FIGURES = columns(races=BIGINT, laps=BIGINT, avg_lap_sec=DOUBLE, best_lap_sec=DOUBLE, lap_stddev=DOUBLE)
+_PACE = columns(*(_DRIVER_RACE[name] for name in _SEASON), *_FIGURES)
+_PACE_STATE = columns(*_PACE, *(total for total in TOTALS if total.name != "laps"), home_session=BIGINT)
 _BOARD = columns(
     session_key=BIGINT,
     driver_number=BIGINT,
@@ -34,35 +38,39 @@ def start_driver_pace(
 ) -> StreamingQuery:
     """Keep each driver's season pace current in `live_driver_pace`.
 
-    Totals are kept per driver and race, so a race whose laps span many batches counts once.
+    A season's row carries its totals, and stays with the session that opened it, so a batch only adds to the rows
+    of its own drivers. `live_driver_races` lists the races counted, since a race's laps span many batches.
     """
-    totals = BucketedTable(namespace, "live_driver_race_totals", columns(*_DRIVER_RACE, *TOTALS), _SEASON)
-    pace = BucketedTable(namespace, "live_driver_pace", _season_pace(totals.read()).schema, _SEASON, totals.buckets)
+    counted = MergeTable(namespace, "live_driver_races", _DRIVER_RACE)
+    pace = MergeTable(namespace, "live_driver_pace", _PACE_STATE, key="home_session")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         cars = materialize(lap_totals(timed(batch), CAR))
         racing = in_races(cars, for_sessions_in(cars, sessions), "year")
-        added, buckets = totals.prepare(with_roster(racing, for_sessions_in(cars, drivers), "driver_name", "team_name"))
-        totals.merge(buckets, lambda stored: merge_totals(union_all([stored, added]), _DRIVER_RACE.names), batch_id)
-        pace.overwrite(_season_pace(totals.read(buckets)))
+        named = with_roster(racing, for_sessions_in(cars, drivers), "driver_name", "team_name")
+        added, parts = counted.prepare(named)
+        new_races = added.select(*_DRIVER_RACE.names).subtract(counted.read(parts))
+        so_far = lookup(pace.read(), added.select(*_SEASON).distinct(), _SEASON, "left_semi", nulls_match=True)
+        seasons = _season_pace(union_all([so_far, added, new_races.withColumn("races", F.lit(1))]))
+        # The races are listed last: after a stop in between, the pace knows that it has this batch.
+        pace.upsert(seasons, _SEASON, batch_id)
+        counted.upsert(new_races, _DRIVER_RACE.names, batch_id)
 
     return start(namespace, "live_driver_pace", laps, apply, every)
 
 
-def _season_pace(race_totals: DataFrame) -> DataFrame:
-    return merge_totals(race_totals, _SEASON, F.count("*").alias("races")).select(
-        *_SEASON,
-        "races",
-        "laps",
-        mean_time().alias("avg_lap_sec"),
-        F.col("best_time").alias("best_lap_sec"),
-        time_stddev().alias("lap_stddev"),
-    )
+def _season_pace(contributions: DataFrame) -> DataFrame:
+    home = F.coalesce(F.min("home_session"), F.min("session_key")).alias("home_session")
+    figures = {"avg_lap_sec": mean_time(), "best_lap_sec": F.col("best_time"), "lap_stddev": time_stddev()}
+    return merge_totals(contributions, _SEASON, F.sum("races").alias("races"), home).withColumns(figures)
 
 
 def start_leaderboard(namespace: Namespace, laps: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Keep the running order and best lap of every car current in `live_leaderboard`."""
-    board = BucketedTable(namespace, "live_leaderboard", _BOARD, SESSION)
+    """Keep the running order and best lap of every car current in `live_leaderboard`.
+
+    Cars are placed by who began the highest lap first. A batch ranks only the sessions that it has laps of.
+    """
+    board = MergeTable(namespace, "live_leaderboard", _BOARD, car_block())
     sightings = laps.where(all_present([*CAR, "started_at"]) & plausible_lap_number().isNotNull()).select(
         *CAR,
         F.col("lap_number").alias("current_lap"),
@@ -71,31 +79,33 @@ def start_leaderboard(namespace: Namespace, laps: DataFrame, every: str | None =
     )
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        board.merge(board.buckets_of(batch), lambda stored: _ranked(union_all([stored, batch])), batch_id)
+        cars, parts = board.prepare(_furthest(batch))
+        field = _furthest(union_all([for_sessions_in(cars, board.read_ranges(parts)), cars]))
+        order = [F.desc("current_lap"), "lap_started_at", "driver_number"]
+        board.upsert(with_running(field, SESSION, order, position=position()), CAR, batch_id)
 
     return start(namespace, "live_leaderboard", sightings, apply, every)
 
 
-def _ranked(sightings: DataFrame) -> DataFrame:
-    """Each car's furthest sighting, placed by who began the highest lap first."""
+def _furthest(sightings: DataFrame) -> DataFrame:
+    """Each car's highest lap, when it first began that, and its best time."""
     began = F.col("lap_started_at")
-    cars = sightings.groupBy(*CAR).agg(
+    return sightings.groupBy(*CAR).agg(
         F.max("current_lap").alias("current_lap"),
         F.min_by(began, F.struct(-F.col("current_lap"), began)).alias("lap_started_at"),
         F.min("best_lap_sec").alias("best_lap_sec"),
     )
-    return with_running(cars, SESSION, [F.desc("current_lap"), began, "driver_number"], position=position())
 
 
 def stream_driver_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the raw laps into each driver's season pace."""
     namespace, data = Namespace.scratch(spark), DataFolder(spark, data_dir)
     start_driver_pace(namespace, data.stream("raw_laps"), data.sessions, data.drivers).awaitTermination()
-    return namespace.table("live_driver_pace").drop("bucket")
+    return namespace.table("live_driver_pace").select(*_PACE.names)
 
 
 def stream_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the raw laps into a timing board for each session."""
     namespace = Namespace.scratch(spark)
     start_leaderboard(namespace, DataFolder(spark, data_dir).stream("raw_laps")).awaitTermination()
-    return namespace.table("live_leaderboard").drop("bucket")
+    return namespace.table("live_leaderboard").drop("part")

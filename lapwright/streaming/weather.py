@@ -12,7 +12,7 @@ from lapwright.operators.rows import all_present, union_all
 from lapwright.schemas import SESSION
 from lapwright.sources.folder import DataFolder
 from lapwright.sources.namespace import Namespace
-from lapwright.sources.updates import BucketedTable
+from lapwright.sources.updates import MergeTable
 from lapwright.streaming.runner import no_rows, start
 from lapwright.timing import is_raining
 
@@ -36,11 +36,10 @@ def start_weather_windows(
         F.col("track_temperature").isNotNull().cast("int").alias("track_temp_count"),
     )
     schema = _merged_windows(no_rows(summaries)).schema
-    # All live sessions are in the same few windows, so bucketing by time keeps a batch's writes small.
-    windows = BucketedTable(namespace, "live_weather_windows", schema, ["window_start"])
+    windows = MergeTable(namespace, "live_weather_windows", schema)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        windows.merge(windows.buckets_of(batch), lambda stored: _merged_windows(union_all([stored, batch])), batch_id)
+        windows.merge(windows.parts_of(batch), lambda stored: _merged_windows(union_all([stored, batch])), batch_id)
 
     return start(namespace, "live_weather_windows", summaries, apply, every)
 
@@ -71,11 +70,11 @@ def start_weather_outages(
         *SESSION, at.alias("heard_from"), at.alias("silent_from")
     )
     schema = _merged_stretches(no_rows(stretches), max_silence_seconds).schema
-    outages = BucketedTable(namespace, "live_weather_outages", schema, SESSION)
+    outages = MergeTable(namespace, "live_weather_outages", schema)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         outages.merge(
-            outages.buckets_of(batch),
+            outages.parts_of(batch),
             lambda stored: _merged_stretches(union_all([stored, batch]), max_silence_seconds),
             batch_id,
         )
@@ -106,11 +105,11 @@ def stream_weather_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the raw weather into rolling ten-minute track conditions for each session."""
     namespace = Namespace.scratch(spark)
     start_weather_windows(namespace, DataFolder(spark, data_dir).stream("raw_weather")).awaitTermination()
-    return namespace.table("live_weather_windows").drop("track_temp_sum", "track_temp_count", "bucket")
+    return namespace.table("live_weather_windows").drop("track_temp_sum", "track_temp_count", "part")
 
 
 def stream_weather_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the raw weather into a list of its silences of more than five minutes."""
     namespace = Namespace.scratch(spark)
     start_weather_outages(namespace, DataFolder(spark, data_dir).stream("raw_weather")).awaitTermination()
-    return namespace.table("live_weather_outages").where(all_present(["resumed_at"])).drop("heard_from", "bucket")
+    return namespace.table("live_weather_outages").where(all_present(["resumed_at"])).drop("heard_from", "part")

@@ -9,12 +9,12 @@ import pytest
 from lapwright.plans.incremental import reload_weather, store_laps, store_weather, update_driver_stats, upsert_laps
 from lapwright.plans.silver import clean_sessions
 from lapwright.sources.folder import DataFolder
-from tests.builders import at, attempts, lap, table
+from tests.builders import at, attempts, entry, lap, race, table
 from tests.compare import assert_same_table, defined, tuples
 from tests.faults import Stopped, stopping_at
 
 
-@pytest.mark.parametrize("stopped_in", ["merged_driver_race_totals", "merged_driver_stats"])
+@pytest.mark.parametrize("stopped_in", ["merged_car_totals", "merged_driver_stats"])
 def test_driver_stats_equal_a_rebuild_after_stops_and_repeats(spark, namespace, unruly_dir, stopped_in):
     data = DataFolder(spark, unruly_dir)
     sessions = clean_sessions(data.sessions, data.meetings)
@@ -23,7 +23,26 @@ def test_driver_stats_equal_a_rebuild_after_stops_and_repeats(spark, namespace,
     with stopping_at(stopped_in, "midway"), pytest.raises(Stopped):
         update(until=at(50_000))
     for _ in range(2):
-        assert_same_table(update().drop("last_received_at").toArrow(), defined("gold_driver_stats", unruly_dir))
+        stats = update(until=at(1e9)).drop("last_received_at")
+        assert_same_table(stats.toArrow(), defined("gold_driver_stats", unruly_dir))
+
+
+def test_laps_at_the_mark_and_late_lookups_are_picked_up(spark, namespace):
+    def update(laps, sessions, drivers, until):
+        silver = clean_sessions(table(spark, "raw_sessions", sessions), table(spark, "raw_meetings", []))
+        raw = table(spark, "raw_laps", laps), table(spark, "raw_drivers", drivers)
+        stats = update_driver_stats(namespace, *raw, silver, at(until))
+        return tuples(stats, "driver_name", "races", "total_laps", "best_lap_time_sec")
+
+    laps = [lap(1, 7, 1, 90), lap(1, 7, 2, 91, received_at=at(10)), lap(500, 7, 1, 80), lap(900, 7, 1, 70)]
+    sessions, drivers = [race(1), race(900)], [entry(session, 7, "Ada", "Red") for session in (1, 500)]
+    assert update(laps, sessions, drivers, 10) == [("Ada", 1, 1, 90), (None, 1, 1, 70)]
+    laps.append(lap(1, 7, 3, 89, received_at=at(10)))
+    assert update(laps, sessions, drivers, 20) == [("Ada", 1, 3, 89), (None, 1, 1, 70)]
+    sessions.append(race(500))
+    assert update(laps, sessions, drivers, 20) == [("Ada", 2, 4, 80), (None, 1, 1, 70)]
+    drivers.append(entry(900, 7, "Ada", "Red"))
+    assert update(laps, sessions, drivers, 30) == [("Ada", 3, 5, 70)]
 
 
 def test_an_upsert_replaces_whole_laps_and_survives_a_stop(spark, namespace):

@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from lapwright.operators.rows import small_frame
 from lapwright.schemas import BIGINT, RAW_LAPS, STRING, columns
-from lapwright.session import shared_folder
+from lapwright.session import materialize, release, shared_folder, work_scope
 from lapwright.sources.folder import conform
 from lapwright.sources.namespace import Namespace, Written
-from lapwright.sources.updates import BatchTable, BucketedTable
+from lapwright.sources.updates import BatchTable, MergeTable
 from tests.builders import at
 from tests.compare import tuples
 from tests.faults import Stopped, stopping_at
@@ -28,10 +28,15 @@ def reopened(namespace):
     return Namespace(namespace.spark, f"{namespace.name}_again", namespace.location, namespace.table_format)
 
 
+def counts_table(namespace, width=10):
+    namespace.sessions_per_part = width
+    return MergeTable(namespace, "counts", COUNTS, key="key")
+
+
 def add(table, spark, rows, change_id):
     batch = small_frame(spark, rows, COUNTS)
     table.merge(
-        table.buckets_of(batch),
+        table.parts_of(batch),
         lambda stored: stored.unionByName(batch).groupBy("key").agg(F.sum("total").alias("total")),
         change_id,
     )
@@ -79,8 +84,8 @@ def test_a_repeated_batch_replaces_itself(spark, namespace):
     assert tuples(table.read()) == [(0, 1), (1, 1)]
 
 
-def test_a_merge_rewrites_only_the_buckets_it_touches(spark, namespace):
-    table = BucketedTable(namespace, "counts", COUNTS, ["key"], buckets=6)
+def test_a_merge_rewrites_only_the_parts_it_touches(spark, namespace):
+    table = counts_table(namespace)
     add(table, spark, [(key, 1) for key in [None, *range(60)]], 0)
     folder = Path(urlparse(namespace.path("counts")).path)
     before = set(folder.rglob("*.parquet"))
@@ -93,22 +98,46 @@ def test_a_merge_rewrites_only_the_buckets_it_touches(spark, namespace):
 def test_a_table_that_is_replaced_whole_cannot_be_merged_into(spark, namespace):
     namespace.replace("counts", small_frame(spark, [(1, 2)], COUNTS))
     with pytest.raises(ValueError, match="not partitioned"):
-        BucketedTable(namespace, "counts", COUNTS, ["key"])
+        counts_table(namespace)
+
+
+def test_the_width_of_the_ranges_is_kept_for_life(spark, namespace):
+    add(counts_table(namespace, 3), spark, [(7, 1)], 0)
+    table = counts_table(reopened(namespace), 50)
+    add(table, spark, [(7, 1)], 1)
+    assert tuples(table.read()) == [(7, 2)]
+
+
+def test_synchronizing_rewrites_or_empties_only_the_parts_that_differ(spark, namespace):
+    table = counts_table(namespace)
+    table.synchronize(small_frame(spark, [(1, 1), (11, 1), (21, 1)], COUNTS))
+    before = set(table.read().inputFiles())
+    table.synchronize(small_frame(spark, [(1, 1), (11, 2)], COUNTS))
+    assert tuples(table.read()) == [(1, 1), (11, 2)]
+    assert len(before & set(table.read().inputFiles())) == 1
+
 
+def test_only_work_files_are_released_and_only_those_not_kept(spark, namespace):
+    def on_disk(rows):
+        return all(Path(urlparse(name).path).exists() for name in rows.inputFiles())
 
-def test_the_number_of_buckets_is_kept_for_life(namespace):
-    BucketedTable(namespace, "counts", COUNTS, ["key"], buckets=3)
-    assert BucketedTable(reopened(namespace), "counts", COUNTS, ["key"], buckets=50).buckets == 3
+    with work_scope():
+        with work_scope() as keep:
+            passing, result = materialize(spark.range(1)), keep(materialize(spark.range(2)))
+        assert (on_disk(passing), on_disk(result)) == (False, True)
+    table = namespace.store("plain", spark.range(3))
+    release(table)
+    assert (on_disk(result), on_disk(table)) == (False, True)
 
 
 @pytest.mark.parametrize("moment", ["before", "midway", "after"])
 def test_a_stopped_merge_is_applied_exactly_once(spark, namespace, moment):
-    table = BucketedTable(namespace, "counts", COUNTS, ["key"], buckets=4)
+    table = counts_table(namespace, 5)
     rows = [(key, 1) for key in range(20)]
     add(table, spark, rows, 0)
     with stopping_at("counts", moment), pytest.raises(Stopped):
         add(table, spark, rows, 1)
-    table = BucketedTable(reopened(namespace), "counts", COUNTS, ["key"])
+    table = counts_table(reopened(namespace))
     add(table, spark, rows, 1)
     assert tuples(table.read()) == [(key, 2) for key in range(20)]
 

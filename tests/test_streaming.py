@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from pathlib import Path
 from typing import NamedTuple
+from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -12,12 +13,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from lapwright.plans.silver import clean_sessions
+from lapwright.session import shared_folder
 from lapwright.sources.folder import DataFolder
+from lapwright.sources.namespace import Namespace
 from lapwright.streaming.laps import start_current_laps, start_lap_records, start_silver_laps
 from lapwright.streaming.pit_stops import start_out_lap_pairs
 from lapwright.streaming.standings import start_driver_pace, start_leaderboard
 from lapwright.streaming.weather import start_weather_outages, start_weather_windows
-from tests.builders import arrow_table, at, attempts, lap
+from tests.builders import arrow_table, at, attempts, entry, lap, race, table
 from tests.compare import assert_same_table, defined, tuples
 from tests.faults import stopping_at
 
@@ -62,6 +65,7 @@ def deliver(inbox: Path, feed: str, rows) -> None:
 @pytest.mark.parametrize("name", STREAMS)
 def test_order_batching_and_stops_do_not_matter(spark, namespace, unruly_dir, tmp_path, name):
     stream, inbox = STREAMS[name], DataFolder(spark, str(tmp_path))
+    namespace.sessions_per_part = 4
 
     def catch_up_with(part: int) -> None:
         for feed in stream.feeds:
@@ -113,3 +117,61 @@ def test_a_running_board_follows_each_batch(spark, namespace, tmp_path):
             assert tuples(namespace.table("live_leaderboard"), "position", "driver_number") == list(enumerate(order, 1))
     finally:
         query.stop()
+
+
+def feed_laps(start, namespace, inbox: Path, cars, number=1, lookups=()) -> None:
+    inbox.mkdir(exist_ok=True)
+    laps = [lap(session, car, number, 90, started_at=at(number)) for session, car in cars]
+    deliver(inbox, "raw_laps", arrow_table("raw_laps", laps))
+    start(namespace, DataFolder(namespace.spark, str(inbox)).stream("raw_laps"), *lookups).awaitTermination()
+
+
+@pytest.mark.parametrize("name", ["stream_lap_corrections", "stream_leaderboard", "stream_driver_stats"])
+def test_a_batch_rewrites_no_more_rows_with_ten_times_the_history(spark, tmp_path, name):
+    def rows_rewritten(history: int) -> int:
+        stream, namespace, inbox = STREAMS[name], Namespace.scratch(spark), tmp_path / str(history)
+        cars = [(session, car) for session in range(3000 - history, 3000) for car in (1, 2)]
+        sessions = table(spark, "raw_sessions", [race(session) for session, _ in cars])
+        drivers = table(spark, "raw_drivers", [entry(session, car, f"{session // 20}", "Red") for session, car in cars])
+        lookups = [sessions, drivers] if name == "stream_driver_stats" else []
+        folder = Path(urlparse(namespace.path(stream.table)).path)
+        feed_laps(stream.start, namespace, inbox, cars, 1, lookups)
+        before = set(folder.rglob("*.parquet"))
+        feed_laps(stream.start, namespace, inbox, cars[-20:], 2, lookups)
+        return sum(pq.read_metadata(path).num_rows for path in set(folder.rglob("*.parquet")) - before)
+
+    assert 0 < rows_rewritten(300) == rows_rewritten(3000)
+
+
+def test_a_mass_race_is_not_rewritten_for_its_neighbour(spark, namespace, tmp_path):
+    feed_laps(start_leaderboard, namespace, tmp_path, [(1, car) for car in range(2560)])
+    before = set(namespace.table("live_leaderboard").inputFiles())
+    feed_laps(start_leaderboard, namespace, tmp_path, [(2, 7)])
+    assert len(before - set(namespace.table("live_leaderboard").inputFiles())) == len(before) / 10
+    feed_laps(start_leaderboard, namespace, tmp_path, [(1, 2000)], number=2)
+    leaders = namespace.table("live_leaderboard").where("session_key = 1 AND position <= 2")
+    assert tuples(leaders, "position", "driver_number") == [(1, 2000), (2, 0)]
+
+
+def test_batches_leave_no_work_files_behind(spark, namespace, tmp_path):
+    def work_folders():
+        return set(Path(urlparse(shared_folder(spark)).path).glob("lapwright-work-*/*"))
+
+    def journal():
+        return len(list(Path(urlparse(namespace.path("_merges")).path).rglob("_change/*")))
+
+    before, sizes = work_folders(), []
+    for number in range(10):
+        feed_laps(start_leaderboard, namespace, tmp_path, [(1, 7)], number)
+        sizes.append(journal())
+    assert work_folders() == before
+    assert sizes[-1] == sizes[1]
+
+
+def test_a_stream_with_a_fresh_checkpoint_refuses_a_fed_table(namespace, tmp_path):
+    feed_laps(start_leaderboard, namespace, tmp_path / "first", [(1, 7)])
+    path = namespace.path
+    namespace.path = lambda name: path(name.replace("_streams/", "_fresh_streams/"))
+    with pytest.raises(StreamingQueryException, match="another checkpoint"):
+        feed_laps(start_leaderboard, namespace, tmp_path / "second", [(1, 8)])
+    assert tuples(namespace.table("live_leaderboard"), "driver_number") == [(7,)]
