@@ -9,7 +9,7 @@ from lapwright.operators.joins import lookup
 from lapwright.operators.rows import all_present
 from lapwright.operators.running import sum_before, with_running
 from lapwright.schemas import CAR, SESSION
-from lapwright.session import materialize
+from lapwright.session import materialize, work_scope
 from lapwright.sources.folder import DataFolder
 from lapwright.sources.namespace import Namespace
 from lapwright.timing import races, roster, timed
@@ -64,6 +64,7 @@ def form_before_races(sessions: DataFrame, drivers: DataFrame, laps: DataFrame,
     return form.withColumn("driver_pace", F.try_divide("driver_pace_sum", "driver_pace_count"))
 
 
+@work_scope()
 def podium_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the feature table for podium prediction: driver and team form before each dated race."""
     data = DataFolder(spark, data_dir)

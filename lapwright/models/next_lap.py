@@ -25,26 +25,27 @@ from lapwright.timing import current_laps, in_races, on_lap_before, stop_laps, t
 SITUATION = ["was_first", "came_in", "went_out", "slow_run", "shift"]
 ANCHORS = ["previous_lap_sec", "racing_pace"]
 
-_LOOK_BACK_LAPS = 8
+LOOK_BACK = 8
 # A lap this many times the car's pace was not run at racing speed.
 _SLOW = 1.2
 # A change of this share from the car's pace is more than noise, as when rain starts or stops.
 _SHIFT = 0.03
-_MIN_EXAMPLES = 5
+# A situation starts with this many imagined laps that equal their anchor, so a few real ones say little.
+_PRIOR_LAPS = 2
 
 
 def _quantile(times: Column, fraction: float) -> Column:
     return F.get(F.sort_array(times), F.floor((F.array_size(times) - 1) * fraction).cast("int"))
 
 
-def lap_examples(laps: DataFrame, pit_stops: DataFrame) -> DataFrame:
-    """Each kept lap that follows a kept lap, described only by the laps and stops before it."""
+def lap_examples(laps: DataFrame, pit_stops: DataFrame, look_back: int = LOOK_BACK) -> DataFrame:
+    """Each kept lap that follows a kept lap, described only by the `look_back` laps and the stops before it."""
     number, time, stopped = F.col("lap_number"), F.col("lap_time_seconds"), F.col("stopped").isNotNull()
     out_lap = F.col("is_pit_out_lap").eqNullSafe(True)
     flying = F.when((number > 1) & ~stopped & ~out_lap, time)
 
     def history(by_lap: WindowSpec) -> dict[str, Column]:
-        recent = (F.lag(flying, back + 1).over(by_lap) for back in range(_LOOK_BACK_LAPS))
+        recent = (F.lag(flying, back + 1).over(by_lap) for back in range(look_back))
         return {
             "previous_lap_sec": on_lap_before(time, by_lap),
             "second_last": F.lag(time, 2).over(by_lap),
@@ -55,7 +56,7 @@ def lap_examples(laps: DataFrame, pit_stops: DataFrame) -> DataFrame:
         }
 
     kept = timed(current_laps(laps)).join(stop_laps(pit_stops).withColumn("stopped", F.lit(True)), LAP, "left")
-    seen = with_look_back(kept, CAR, "lap_number", _LOOK_BACK_LAPS, history).where("previous_lap_sec IS NOT NULL")
+    seen = with_look_back(kept, CAR, "lap_number", max(look_back, 3), history).where("previous_lap_sec IS NOT NULL")
 
     last, pace = F.col("previous_lap_sec"), F.col("racing_pace")
     racing = F.slice(F.filter("recent", lambda lap: lap <= _SLOW * F.col("quick")), 1, 3)
@@ -72,13 +73,14 @@ def lap_examples(laps: DataFrame, pit_stops: DataFrame) -> DataFrame:
 
 
 def fit(examples: DataFrame) -> DataFrame:
-    """For each situation, the anchor whose ratio to the next lap varies least, and its median ratio."""
+    """For each situation, the anchor whose ratio to the next lap varies least, and its shrunken median ratio."""
     candidates = examples.unpivot([*SITUATION, "lap_time_seconds"], ANCHORS, "anchor", "anchor_sec")
     ratio = round_half_up(F.col("lap_time_seconds") / F.col("anchor_sec"), 4)
     ratios = exact_percentiles(candidates, [*SITUATION, "anchor"], ratio, low=0.25, factor=0.5, high=0.75)
-    usable = ratios.where((F.col("counted") >= _MIN_EXAMPLES) & (F.col("factor") > 0))
     spread = (F.col("high") - F.col("low")) / F.col("factor")
-    return first_per_key(usable, SITUATION, [spread, F.col("anchor")]).select(*SITUATION, "anchor", "factor")
+    best = first_per_key(ratios.where(F.col("factor") > 0), SITUATION, [spread, F.col("anchor")])
+    trust = F.col("counted") / (F.col("counted") + _PRIOR_LAPS)
+    return best.select(*SITUATION, "anchor", F.pow("factor", trust).alias("factor"))
 
 
 def forecast(model: DataFrame, examples: DataFrame) -> DataFrame:
@@ -91,9 +93,12 @@ def forecast(model: DataFrame, examples: DataFrame) -> DataFrame:
     )
 
 
-def next_lap_prediction(spark: SparkSession, data_dir: str, season: int = 2025) -> DataFrame:
+def next_lap_prediction(
+    spark: SparkSession, data_dir: str, season: int = 2025, look_back: int = LOOK_BACK
+) -> DataFrame:
     """Forecast every race lap of a season with a stored model of the seasons before it."""
     data = DataFolder(spark, data_dir)
-    examples = materialize(in_races(lap_examples(data.laps, data.pit_stops), data.sessions, "year"))
-    model = Namespace.scratch(spark).store("next_lap_model", fit(examples.where(F.col("year") < season)))
+    examples = materialize(in_races(lap_examples(data.laps, data.pit_stops, look_back), data.sessions, "year"))
+    fitted = fit(examples.where(F.col("year") < season)).withColumn("look_back", F.lit(look_back))
+    model = Namespace.scratch(spark).store("next_lap_model", fitted)
     return forecast(model, examples.where(F.col("year") == season))

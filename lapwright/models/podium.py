@@ -19,7 +19,7 @@ from lapwright.models.form import form_before_races
 from lapwright.operators.joins import lookup
 from lapwright.operators.rows import small_frame, union_all
 from lapwright.schemas import BIGINT, CAR, DOUBLE, INT, SESSION, STRING, columns
-from lapwright.session import materialize, run_together
+from lapwright.session import materialize, run_together, work_scope
 from lapwright.sources.folder import DataFolder
 from lapwright.sources.namespace import Namespace
 from lapwright.timing import in_races
@@ -33,10 +33,10 @@ PENALTY = 3.0
 # A record starts with this many imagined races at the usual podium rate, so one result says little.
 _PRIOR_RACES = 2.0
 _PODIUM_PLACES, _USUAL_FIELD = 3, 16
-# The weight of field size is learned on ordinary grids, and is not extrapolated to mass races.
-_LARGEST_FIELD = 40
-# A best lap further off the race's best than this comes from an early retirement, not from pace.
-_WORST_TELLING_PACE = 1.07
+# By default, a best lap further off the race's best than this is put down to an early retirement, not to pace.
+WORST_TELLING_PACE = 1.07
+# Bisection steps that find a race's shift within 1e-7, for margins in the range below.
+_SHIFT_STEPS, _MARGIN_RANGE = 30, 64.0
 
 
 class Scores(NamedTuple):
@@ -52,10 +52,13 @@ class Scores(NamedTuple):
 _SCORES = columns(train_rows=BIGINT, test_rows=BIGINT, baseline_brier=DOUBLE, model_brier=DOUBLE, model_auc=DOUBLE)
 
 
-def model_inputs(sessions: DataFrame, drivers: DataFrame, laps: DataFrame, podiums: DataFrame) -> DataFrame:
+def model_inputs(
+    sessions: DataFrame, drivers: DataFrame, laps: DataFrame, podiums: DataFrame, worst_pace: float = WORST_TELLING_PACE
+) -> DataFrame:
     """The features, year and label of every car that is on a race's roster or has a label.
 
     The field is taken from the roster alone, so a race's own labels cannot leak into its features.
+    A driver's pace counts as no worse than `worst_pace`, which is noted on the column and stored with each model.
     """
 
     def log_odds(role: str) -> Column:
@@ -69,7 +72,7 @@ def model_inputs(sessions: DataFrame, drivers: DataFrame, laps: DataFrame, podiu
             *CAR,
             log_odds("driver").alias("driver"),
             log_odds("team").alias("team"),
-            F.when(pace.isNotNull(), F.least(pace, F.lit(_WORST_TELLING_PACE))).alias("pace"),
+            F.when(pace.isNotNull(), F.least(pace, F.lit(worst_pace))).alias("pace"),
             (paced / (paced + _PRIOR_RACES)).alias("trust"),
         )
     )
@@ -80,12 +83,13 @@ def model_inputs(sessions: DataFrame, drivers: DataFrame, laps: DataFrame, podiu
         "driver_edge": F.col("driver") - F.col("field_driver"),
         "team_edge": F.col("team") - F.col("field_team"),
         "pace_edge": 100 * (F.col("field_pace") - F.col("pace")) * F.col("trust"),
-        "field_odds": F.log(_USUAL_FIELD / F.least("cars", F.lit(_LARGEST_FIELD))),
+        "field_odds": F.log(_USUAL_FIELD / F.col("cars")),
     }
     # Rounding removes the noise of summation order, which scaling could blow up in a constant feature.
     rounded = [round_half_up(features[name], 6).alias(name) for name in FEATURES]
     rostered = lookup(form, fields, SESSION).select(*CAR, F.lit(True).alias("on_roster"), *rounded)
-    return materialize(in_races(rostered.join(podiums, CAR, "full"), sessions, "year"))
+    inputs = materialize(in_races(rostered.join(podiums, CAR, "full"), sessions, "year"))
+    return inputs.withMetadata("pace_edge", {"worst_pace": worst_pace})
 
 
 def fit(examples: DataFrame) -> LogisticRegressionModel:
@@ -101,10 +105,34 @@ def fit(examples: DataFrame) -> LogisticRegressionModel:
 def predict(model: LogisticRegressionModel, inputs: DataFrame) -> DataFrame:
     """Each car's `podium_probability` beside its label, rounded so that reruns agree to the digit.
 
-    The model is applied as a column expression, which needs no vectors and stays in generated code.
+    The model is applied as a column expression, which needs no vectors and stays in generated code. Each race's log
+    odds are then shifted together until its roster's chances add up to the podium places, whatever the field's size.
     """
     margin = sum((weight * value for weight, value in zip(model.coefficients.tolist(), _values())), model.intercept)
-    return inputs.select(*CAR, round_half_up(1 / (1 + F.exp(-margin)), 6).alias("podium_probability"), "podium")
+    scored = inputs.withColumn("margin", margin)
+    shifted = F.col("margin") + F.coalesce("shift", F.lit(0.0))
+    chance = round_half_up(1 / (1 + F.exp(-shifted)), 6).alias("podium_probability")
+    return lookup(scored, _race_shifts(scored.where("on_roster")), SESSION).select(*CAR, chance, "podium")
+
+
+def _race_shifts(scored: DataFrame) -> DataFrame:
+    """The `shift` of each race, by bisection over a histogram of its margins.
+
+    A roster with no more cars than podium places is incomplete, and is not shifted.
+    """
+    levels = scored.groupBy(*SESSION, round_half_up(F.col("margin"), 3).alias("level")).count()
+    fields = levels.groupBy(*SESSION).agg(
+        F.sum("count").alias("cars"), F.sort_array(F.collect_list(F.struct("level", "count"))).alias("levels")
+    )
+
+    def closer(shift: Column, step: Column) -> Column:
+        podiums = F.aggregate(
+            "levels", F.lit(0.0), lambda total, each: total + each["count"] / (1 + F.exp(-each["level"] - shift))
+        )
+        return shift + F.signum(_PODIUM_PLACES - podiums) * _MARGIN_RANGE / F.pow(2, step)
+
+    shift = F.aggregate(F.sequence(F.lit(1), F.lit(_SHIFT_STEPS)), F.lit(0.0), closer)
+    return fields.where(F.col("cars") > _PODIUM_PLACES).select(*SESSION, shift.alias("shift"))
 
 
 def score(training: DataFrame, predictions: DataFrame) -> Scores:
@@ -120,6 +148,7 @@ def score(training: DataFrame, predictions: DataFrame) -> Scores:
     return Scores(train_rows, test_rows, baseline, brier, area.evaluate(labelled) if 0 < test_share < 1 else None)
 
 
+@work_scope()
 def train_and_predict(namespace: Namespace, inputs: DataFrame, season: int) -> DataFrame:
     """Fit on the seasons before `season`, store the model, and write that season's predictions.
 
@@ -129,20 +158,22 @@ def train_and_predict(namespace: Namespace, inputs: DataFrame, season: int) -> D
     path = namespace.path(f"_models/podium-{uuid.uuid4().hex}")
     fit(training).save(path)
     upcoming = inputs.where(F.col("on_roster") & (F.col("year") == season))
-    predictions = predict(LogisticRegressionModel.load(path), upcoming)
-    card = [(path, season, _settings_json(), *score(training, predictions))]
+    predictions = materialize(predict(LogisticRegressionModel.load(path), upcoming))
+    card = [(path, season, _settings_json(inputs), *score(training, predictions))]
     schema = columns(*columns(model_path=STRING, test_year=BIGINT, settings=STRING), *_SCORES)
     namespace.replace("podium_model", small_frame(namespace.spark, card, schema))
     return namespace.store("podium_predictions", predictions.drop("podium"))
 
 
+@work_scope()
 def backtest(namespace: Namespace, inputs: DataFrame, seasons: Sequence[int]) -> DataFrame:
     """Score each season with a model of the ones before it, and store predictions and scores."""
 
     def trial(season: int) -> tuple[DataFrame, tuple]:
         training = _examples_before(inputs, season)
-        predictions = predict(fit(training), inputs.where(F.col("podium").isNotNull() & (F.col("year") == season)))
-        result = (season, *score(training, predictions), _settings_json())
+        whole_fields = predict(fit(training), inputs.where(F.col("year") == season))
+        predictions = materialize(whole_fields.where(F.col("podium").isNotNull()))
+        result = (season, *score(training, predictions), _settings_json(inputs))
         return predictions.withColumn("test_year", F.lit(season).cast(BIGINT)), result
 
     predictions, results = zip(*run_together(namespace.spark, [partial(trial, season) for season in seasons]))
@@ -159,8 +190,9 @@ def _values() -> list[Column]:
     return [F.coalesce(name, F.lit(0.0)) for name in FEATURES]
 
 
-def _settings_json() -> str:
-    return json.dumps({"model": "logistic regression", "features": FEATURES, "penalty": PENALTY, **SETTINGS})
+def _settings_json(inputs: DataFrame) -> str:
+    settings = {"model": "logistic regression", "features": FEATURES, "penalty": PENALTY, **SETTINGS}
+    return json.dumps(settings | inputs.schema["pace_edge"].metadata)
 
 
 def _inputs_of(data: DataFolder) -> DataFrame:

@@ -10,10 +10,10 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lapwright.session import materialize_measured
+from lapwright.session import materialize_measured, release
 
 # Moves that are remembered, newest first, each with the gradients at both its ends.
 _MEMORY = 5
@@ -35,12 +35,15 @@ def minimise(
     point = ids.select("id", F.lit(0.0).alias("x"), zeros.alias("moves"), zeros.alias("gradients"))
     gradients = F.slice(F.array_prepend("gradients", F.col("gradient")), 1, _MEMORY + 1)
     steepest = F.coalesce(F.max(F.abs("gradient")), F.lit(0.0))
+    products, states = _inner_products(), []
     for passes in range(max_passes):
         sloped = point.join(slopes(point.select("id", "x")), "id").withColumn("gradients", gradients)
-        state, measured = materialize_measured(sloped, steepest=steepest)
+        state, measured = materialize_measured(sloped, steepest=steepest, products=products)
+        release(*states)
         if measured["steepest"] <= tolerance:
             return state.select("id", "x")
-        point = _moved(state, *_next_move(*_inner_products(state), passes))
+        along, scaled = np.split(np.reshape(measured["products"], (-1, _MEMORY + 1)), [_MEMORY])
+        point, states = _moved(state, *_next_move(along, scaled, passes)), [state]
     raise NotConverged(f"No point with a gradient within {tolerance} was found in {max_passes} passes")
 
 
@@ -62,12 +65,11 @@ def _next_move(along: np.ndarray, scaled: np.ndarray, moves_made: int) -> tuple[
     return of_moves, of_gradients
 
 
-def _inner_products(state: DataFrame) -> list[np.ndarray]:
-    """The products of the moves with the gradients, and of the gradients over curvature with the gradients."""
-    left = "concat(moves, transform(gradients, gradient -> gradient / curvature))"
-    terms = state.selectExpr(f"posexplode({left}) AS (row, value)", "gradients")
-    sums = terms.groupBy("row").agg(*(F.expr(f"sum(value * gradients[{age}])") for age in range(_MEMORY + 1)))
-    return np.split(np.array(sorted(sums.collect()))[:, 1:], [_MEMORY])
+def _inner_products() -> Column:
+    """Aggregate: the products of the moves, and then of the gradients over curvature, with the gradients."""
+    gradients = [f"gradients[{age}]" for age in range(_MEMORY + 1)]
+    rows = [f"moves[{age}]" for age in range(_MEMORY)] + [f"{gradient} / curvature" for gradient in gradients]
+    return F.expr(f"array({', '.join(f'sum({row} * {gradient})' for row in rows for gradient in gradients)})")
 
 
 def _moved(state: DataFrame, of_moves: np.ndarray, of_gradients: np.ndarray) -> DataFrame:

@@ -122,6 +122,17 @@ def test_unknown_cars_get_a_chance_even_without_any_training(spark, tmp_path):
     assert tuples(podium.podium_prediction(spark, folder)) == [(1, 7, 0.1875), (1, 8, 0.1875)]
 
 
+def test_the_chances_of_a_race_add_up_to_its_podium_whatever_its_size(spark, tmp_path):
+    grids = {**dict.fromkeys(range(1, 9), 10), 9: 12, 10: 600}
+    sessions = [race(key, year=2025 if key > 8 else 2024, date_start=f"2024-01-{key:02}") for key in grids]
+    drivers = [entry(key, car, f"Driver {car}", f"Team {car // 2}") for key in grids for car in range(grids[key])]
+    labels = [dict(session_key=key, driver_number=car, podium=int(car < 3)) for key in range(9) for car in range(10)]
+    folder = write_folder(tmp_path, raw_sessions=sessions, raw_drivers=drivers, podium_labels=labels)
+    chances = podium.podium_prediction(spark, folder).toPandas().set_index(CAR).podium_probability
+    assert chances.groupby("session_key").sum().tolist() == pytest.approx([3, 3], abs=0.01)
+    assert chances[10, 0] > chances[10, 599] > chances[10, 9]
+
+
 def test_lap_forecasts_beat_repeating_the_last_lap(spark, sample_dir):
     found = next_lap.next_lap_prediction(spark, sample_dir).toPandas().sort_values(LAP)
     newest = frame("races", sample_dir).query("year == 2025")
