@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Sequence
+from math import inf
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
-from lapwright.schemas import BIGINT, BOOLEAN, DOUBLE, STRING
+from lapwright.functions.json_types import column_names
+from lapwright.schemas import BIGINT, BOOLEAN, DOUBLE, STRING, columns
 
 # Verdicts of answers that a load accepts. Only "ok" comes with records.
 SOUND_VERDICTS = ["ok", "empty", "missing"]
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d{1,2})?\s*$"
+_NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 
 # The JSON reader stops after the first value and ignores what follows. A body is therefore
 # checked inside a list, ahead of a mark that is read second only if the body was a single value.
@@ -57,23 +59,55 @@ def verdict(status: Column, body: Column, records: Column) -> Column:
     )
 
 
-def text_records(body: Column, fields: Iterable[str]) -> Column:
-    """The records of a body as structs of the named fields' text. Nested values stay JSON."""
-    return F.from_json(body, ArrayType(StructType([StructField(name, STRING) for name in fields])), _STRICT_JSON)
+def text_records(body: Column, fields: Sequence[str]) -> Column:
+    """The records of a body as structs of the named fields' text, as `_0`, `_1`, ... Nested values stay JSON."""
+    named = StructType([StructField(name, STRING) for name in fields])
+    # The cast renames by position, since field names may differ in nothing but case.
+    slots = columns(**{f"_{at}": STRING for at in range(len(fields))})
+    return F.from_json(body, ArrayType(named), _STRICT_JSON).cast(ArrayType(slots))
 
 
-def variant_records(body: Column) -> Column:
-    """The records of a body as maps from field name to a value that knows its JSON kind."""
-    return F.from_json(body, "array<map<string,variant>>", _STRICT_JSON)
+def variant_records(spark: SparkSession, body: Column) -> Column:
+    """The records of a body as maps from field name to a value that knows its JSON kind.
+
+    Of a repeated key the last value counts, as it does in a load. Spark has only a session setting for that.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return F.from_json(body, "array<variant>", _STRICT_JSON).cast("array<map<string,variant>>")
+
+
+def field_shapes(spark: SparkSession, body: Column) -> Column:
+    """Each distinct `name` of a field in a body's records, with each `shape` that its values have."""
+
+    def shapes(record: Column) -> Column:
+        return F.map_entries(F.transform_values(record, lambda _, value: F.schema_of_variant(value)))
+
+    distinct = F.array_distinct(F.flatten(F.transform(variant_records(spark, body), shapes)))
+    return distinct.cast("array<struct<name:string,shape:string>>")
 
 
 def typed(text: Column, kind: DataType) -> Column:
-    """A field's text as a value of `kind`, or null if it is not one. Numbers may be quoted."""
+    """A field's text as a value of `kind`, or null if it is not one. Numbers may be quoted, and must be finite.
+
+    Lists and objects are converted member by member, and an element that does not fit keeps its place as null.
+    """
+    if isinstance(kind, ArrayType):
+        items = F.from_json(F.when(F.ltrim(text).startswith("["), text), "array<string>", _STRICT_JSON)
+        return F.transform(items, lambda item: typed(item, kind.elementType))
+    if isinstance(kind, StructType):
+        records = text_records(F.concat(F.lit("["), text, F.lit("]")), kind.names)
+        return F.get(F.transform(records, lambda each: F.when(each.isNotNull(), F.struct(*members(each, kind)))), 0)
     number = F.when(text.rlike(_NUMBER), text.try_cast(DOUBLE))
     if kind == DOUBLE:
-        return number
+        return F.when(F.abs(number) < inf, number)
     if kind == BIGINT:
         return F.coalesce(text.try_cast(BIGINT), F.when(number == F.rint(number), number.try_cast(BIGINT)))
     if kind == BOOLEAN:
         return F.when(text.isin("true", "false"), text == "true")
     return text
+
+
+def members(record: Column, schema: StructType, taken: Sequence[str] = ()) -> list[Column]:
+    """The typed fields of one of the `text_records`, under names that clash with none of those `taken`."""
+    names = column_names(schema.names, taken)
+    return [typed(record[f"_{at}"], field.dataType).alias(names[at]) for at, field in enumerate(schema)]

@@ -12,16 +12,19 @@ from functools import partial
 from logging import getLogger
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
 from lapwright import schemas
+from lapwright.functions.json_types import covering_type, parse_shape
+from lapwright.functions.payloads import typed
+from lapwright.functions.text import quoted
 from lapwright.operators.rows import small_frame
 from lapwright.plans.landing import ENDPOINTS, SEASONS, collect_answers, restore_landing, season_requests
-from lapwright.schemas import BIGINT, BOOLEAN, DOUBLE, REQUEST, STRING, columns
+from lapwright.schemas import BIGINT, REQUEST, STRING, columns
 from lapwright.session import run_together
-from lapwright.sources.api import ApiSource, RecordedApi, failures, field_profile, is_sound, judged, records_of
+from lapwright.sources.api import ApiSource, RecordedApi, failures, is_sound, judged, records_of
 from lapwright.sources.folder import DataFolder
 from lapwright.sources.namespace import Namespace
 
@@ -39,11 +42,6 @@ BRONZE_TABLES = {
 FAILURES_TABLE = "failed_requests"
 ANSWERS_TABLE = "api_answers"
 
-# Column types of inferred fields. Lists and objects are kept as JSON text.
-_INFERRED_TYPES = {"long": BIGINT, "double": DOUBLE, "boolean": BOOLEAN}
-# More field names than this means that a service uses data as keys, and no table can hold them.
-_MAX_FIELDS = 10_000
-
 
 class TableLoad(NamedTuple):
     """What a refresh fetched for one table, and whether it was written, skipped or failed."""
@@ -70,13 +68,13 @@ class IngestionFailed(RuntimeError):
 
 
 def refresh_bronze(
-    namespace: Namespace, source: ApiSource, seasons: Sequence[int] = SEASONS, *, resume: bool = False, waves: int = 1
+    namespace: Namespace, source: ApiSource, seasons: Sequence[int] = SEASONS, *, resume: bool = False
 ) -> list[TableLoad]:
     """Fetch the seasons and their races, then replace the six bronze tables.
 
     Raises `IngestionFailed` if any request fails; `resume` then asks again for those alone.
     """
-    return load_bronze(namespace, collect_answers(namespace, source, seasons, resume=resume, waves=waves))
+    return load_bronze(namespace, collect_answers(namespace, source, seasons, resume=resume))
 
 
 def load_bronze(namespace: Namespace, answers: DataFrame, endpoints: Sequence[str] = ENDPOINTS) -> list[TableLoad]:
@@ -105,16 +103,20 @@ def load_bronze(namespace: Namespace, answers: DataFrame, endpoints: Sequence[st
     return loads
 
 
-def bronze_rows(answers: DataFrame, endpoint: str, field_types: Mapping[str, str] | None = None) -> DataFrame:
+def bronze_rows(answers: DataFrame, endpoint: str, field_types: Mapping[str, DataType] | None = None) -> DataFrame:
     """An endpoint's records: the declared columns, then any other fields in `field_types`.
 
-    A session that is listed twice is loaded twice. Meetings take the year that was asked for.
+    A session that is listed twice is loaded twice. Meetings take the year that was asked for, and laps gain
+    `received_at`, the time of their answer, which tells their versions apart.
     """
-    schema = _with_unknown_fields(BRONZE_TABLES[endpoint][1], field_types or {})
+    declared = BRONZE_TABLES[endpoint][1]
+    unknown = [StructField(*field) for field in sorted((field_types or {}).items()) if field[0] not in declared.names]
     listed = answers.where(F.col("endpoint") == endpoint).withColumn(
         "_listing", F.explode(F.sequence(F.lit(1), "listings"))
     )
-    rows = records_of(listed.withColumnRenamed("season", "_season"), schema, "_season")
+    stamp, origin = ("received_at", "fetched_at") if endpoint == "laps" else ("_season", "season")
+    rows = records_of(listed.withColumnRenamed(origin, stamp), columns(*declared, *unknown), stamp)
+    rows = rows.select(*map(quoted, rows.columns[1:]), stamp)
     return (rows.withColumn("year", F.col("_season")) if endpoint == "meetings" else rows).drop("_season")
 
 
@@ -136,30 +138,17 @@ def _tally(answers: DataFrame) -> dict[str, tuple[int, int, int]]:
     return {endpoint: tuple(counts) for endpoint, *counts in totals.collect()}
 
 
-def _field_types(answers: DataFrame) -> dict[str, dict[str, str]]:
-    """The inferred type of each field of each endpoint."""
-    found = field_profile(answers).select("endpoint", "field_name", "field_type").take(_MAX_FIELDS + 1)
-    if len(found) > _MAX_FIELDS:
-        raise ValueError(f"The answers hold more than {_MAX_FIELDS} different field names")
+def _field_types(answers: DataFrame) -> dict[str, dict[str, DataType]]:
+    """The type of each field of each endpoint, from the distinct shapes that were noted at landing."""
+    # The digits of each number would multiply the shapes of nested values, and play no part.
+    shape = F.regexp_replace("shape", r"DECIMAL\(\d+,\d+\)", "DOUBLE")
+    fields = answers.select("endpoint", F.inline("fields")).groupBy("endpoint", "name").agg(F.collect_set(shape))
     types = defaultdict(dict)
-    for endpoint, name, kind in found:
-        types[endpoint][name] = kind
+    for endpoint, name, shapes in fields.collect():
+        types[endpoint][name] = covering_type(map(parse_shape, shapes))
     return types
 
 
-def _with_unknown_fields(declared: StructType, field_types: Mapping[str, str]) -> StructType:
-    """Append undeclared fields. Spark ignores case in names, so a clashing one gains underscores."""
-    schema = columns(*declared)
-    taken = {"", *declared.names}
-    for field in sorted(field_types.keys() - set(declared.names)):
-        name = field
-        while name.lower() in taken:
-            name += "_"
-        taken.add(name.lower())
-        schema.add(StructField(name, _INFERRED_TYPES.get(field_types[field], STRING), metadata={"field": field}))
-    return schema
-
-
 def bronze_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the recorded API into a new namespace and report on each of the six tables."""
     try:
@@ -169,19 +158,22 @@ def bronze_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_frame(spark, loads, _REPORT)
 
 
-def _load_endpoint(spark: SparkSession, data_dir: str, endpoint: str) -> DataFrame:
-    """Load one table into a new namespace and return its declared columns.
+def _load_all_columns(spark: SparkSession, data_dir: str, endpoint: str) -> DataFrame:
+    """Load one table into a new namespace and return it.
 
     If a failure blocks the write, the records of the other requests are returned unstored.
     """
     namespace = Namespace.scratch(spark)
     answers = collect_answers(namespace, RecordedApi(DataFolder(spark, data_dir).responses), endpoints=[endpoint])
-    table, declared = BRONZE_TABLES[endpoint]
     try:
         load_bronze(namespace, answers, [endpoint])
     except IngestionFailed:
-        return bronze_rows(answers, endpoint)
-    return namespace.table_or_empty(table, declared).select(*declared.names)
+        return bronze_rows(answers, endpoint, _field_types(answers)[endpoint])
+    return namespace.table_or_empty(*BRONZE_TABLES[endpoint])
+
+
+def _load_endpoint(spark: SparkSession, data_dir: str, endpoint: str) -> DataFrame:
+    return _load_all_columns(spark, data_dir, endpoint).select(*BRONZE_TABLES[endpoint][1].names)
 
 
 def bronze_meetings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -214,6 +206,26 @@ def bronze_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     return _load_endpoint(spark, data_dir, "weather")
 
 
+def bronze_nested_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the laps, and read each one's mini-sector codes and tyre compound from the typed list and object columns."""
+    laps = _load_all_columns(spark, data_dir, "laps")
+
+    def column(name: str, kind: DataType) -> Column:
+        """The stored column, converted if the feed's values gave it another type, and null if it has none."""
+        stored = laps.schema[name].dataType if name in laps.columns else None
+        if stored == kind:
+            return F.col(name)
+        if isinstance(stored, (ArrayType, StructType)):
+            return typed(F.to_json(name), kind)
+        return typed(F.col(name), kind) if stored == STRING else F.lit(None).cast(kind)
+
+    return laps.select(
+        *schemas.LAP,
+        column("segments", ArrayType(BIGINT)).alias("segments"),
+        column("tyre", columns(compound=STRING))["compound"].alias("tyre_compound"),
+    )
+
+
 def resume_fetching(namespace: Namespace, source: ApiSource, seasons: Sequence[int] = SEASONS) -> DataFrame:
     """Finish the requests of a stopped run, store one answer for each, and report what still fails."""
     answers = collect_answers(namespace, source, seasons, resume=True)

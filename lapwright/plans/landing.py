@@ -10,12 +10,13 @@ import uuid
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lapwright.functions.payloads import field_shapes
 from lapwright.operators.rows import first_per_key
 from lapwright.schemas import API_RESPONSES, BIGINT, REQUEST, STRING, columns
-from lapwright.session import materialize
+from lapwright.session import materialize, materialize_measured, work_scope
 from lapwright.sources.api import ApiSource, RecordedApi, is_sound, judged, latest_attempts, records_of
 from lapwright.sources.folder import DataFolder
 from lapwright.sources.namespace import Namespace
@@ -62,24 +63,22 @@ def collect_answers(
     endpoints: Sequence[str] = ENDPOINTS,
     *,
     resume: bool = False,
-    waves: int = 1,
 ) -> DataFrame:
     """Fetch what `endpoints` need and return one landed, judged answer per request.
 
     With `resume`, the sound answers that a stopped run landed are kept and marked `reused`, and
-    only the other requests are made. The per-race requests are committed in so many `waves`; a
-    stop loses at most the one in flight.
+    only the other requests are made. The per-race requests are committed in chunks of the source's
+    `chunk_requests` per service, so a stop loses at most the chunk in flight.
     """
     per_race = [endpoint for endpoint in RACE_ENDPOINTS if endpoint in endpoints]
     per_season = [e for e in SEASON_ENDPOINTS if e in endpoints or (per_race and e == "sessions")]
     run = _Run(namespace, source, resume and namespace.is_complete(LANDING_TABLE))
 
     requests = season_requests(source.services(namespace.spark), seasons, per_season)
-    run.land(requests, per_season)
+    run.land(run.unanswered(requests), per_season)
     if per_race:
         details = race_requests(run.answers(requests), per_race)
-        for wave in range(waves):
-            run.land(details.where(F.pmod(F.xxhash64(*REQUEST), F.lit(waves)) == wave), per_race)
+        run.land_in_chunks(run.unanswered(details), per_race)
         requests = requests.unionByName(details)
     return run.answers(requests)
 
@@ -100,7 +99,9 @@ def restore_landing(namespace: Namespace, attempts: DataFrame, started: datetime
 
 
 def _landing_rows(answers: DataFrame, run_id: str) -> DataFrame:
-    return answers.select(*_ANSWER, *_DEMAND, F.lit(run_id).alias("run_id"))
+    """Judged answers with the names and shapes of their `fields`, so that finding a schema reads no body."""
+    fields = F.when(F.col("records") > 0, field_shapes(answers.sparkSession, F.col("body")))
+    return answers.select(*_ANSWER, fields.alias("fields"), *_DEMAND, F.lit(run_id).alias("run_id"))
 
 
 class _Run:
@@ -111,10 +112,25 @@ class _Run:
         self._id = uuid.uuid4().hex
         self._appending = resuming
 
+    def unanswered(self, requests: DataFrame) -> DataFrame:
+        """The requests that have no sound answer yet."""
+        if not self._resuming:
+            return requests
+        return requests.join(self._namespace.table(LANDING_TABLE).where(is_sound()), REQUEST, "left_anti")
+
+    @work_scope()
+    def land_in_chunks(self, requests: DataFrame, endpoints: Sequence[str]) -> None:
+        """Land all requests, a bounded number from each service at a time."""
+        # The window holds only the keys of one service's requests, which a few connections must work through.
+        turn = F.row_number().over(Window.partitionBy("base_url").orderBy("params", "endpoint"))
+        chunked = requests.withColumn("chunk", F.ceil(turn / self._source.chunk_requests))
+        queue, measured = materialize_measured(chunked, chunks=F.max("chunk"))
+        for chunk in range(measured["chunks"] or 0):
+            self.land(queue.where(F.col("chunk") == chunk + 1).drop("chunk"), endpoints)
+
+    @work_scope()
     def land(self, requests: DataFrame, endpoints: Sequence[str]) -> None:
-        """Fetch and store the requests that have no sound answer yet."""
-        if self._resuming:
-            requests = requests.join(self._namespace.table(LANDING_TABLE).where(is_sound()), REQUEST, "left_anti")
+        """Fetch the requests, and store their answers in one write."""
         rows = _landing_rows(judged(self._source.fetch(requests, endpoints)), self._id)
         write = self._namespace.append if self._appending else self._namespace.replace
         write(LANDING_TABLE, rows, ["endpoint"])

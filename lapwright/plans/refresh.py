@@ -26,7 +26,7 @@ TABLES = (
 
 
 def refresh_all(
-    namespace: Namespace, source: ApiSource, seasons: Sequence[int] = SEASONS, *, resume: bool = False, waves: int = 1
+    namespace: Namespace, source: ApiSource, seasons: Sequence[int] = SEASONS, *, resume: bool = False
 ) -> dict[str, int]:
     """Rebuild all eleven tables and return the number of rows in each.
 
@@ -35,7 +35,7 @@ def refresh_all(
     run that was stopped anywhere is repaired by running it again.
     """
     counts = {}
-    for load in refresh_bronze(namespace, source, seasons, resume=resume, waves=waves):
+    for load in refresh_bronze(namespace, source, seasons, resume=resume):
         kept_old_rows = load.outcome == "skipped" and namespace.has(load.table_name)
         counts[load.table_name] = namespace.table(load.table_name).count() if kept_old_rows else load.row_count
     counts |= {flow.table_name: flow.rows_written for flow in refresh_silver(namespace)}

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapwright.functions.payloads import variant_records
-from lapwright.operators.joins import lookup
 from lapwright.operators.running import previous, with_running
 from lapwright.session import materialize
 from lapwright.sources.api import failures, field_profile, is_sound, judged, latest_attempts, with_records
@@ -20,14 +19,15 @@ def validate_responses(namespace: Namespace, responses: DataFrame) -> DataFrame:
     verdicts = materialize(judged(responses).withColumn("body", F.when(~is_sound(), F.col("body"))))
     namespace.replace("quarantined_responses", failures(verdicts))
     latest = latest_attempts(verdicts).select("response_id", F.lit(True).alias("is_last"))
-    flagged = lookup(verdicts, latest, ["response_id"])
+    flagged = verdicts.join(latest, "response_id", "left")
     return flagged.select("response_id", "verdict", "records", F.col("is_last").isNotNull().alias("is_last"))
 
 
 def field_changes(responses: DataFrame) -> DataFrame:
     """The fields that an answer adds or drops, against the one before it from that endpoint."""
     feed = ["base_url", "endpoint"]
-    names = F.array_distinct(F.flatten(F.transform(variant_records(F.col("body")), F.map_keys)))
+    records = variant_records(responses.sparkSession, F.col("body"))
+    names = F.array_distinct(F.flatten(F.transform(records, F.map_keys)))
     answers = with_records(judged(responses))
     shapes = materialize(answers.select(*feed, "fetched_at", "response_id", names.alias("fields")))
     compared = with_running(

@@ -8,16 +8,20 @@ from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import StructType
 
 from lapwright.functions import payloads
 from lapwright.operators.rows import first_per_key
-from lapwright.schemas import REQUEST, STRING, columns
+from lapwright.schemas import REQUEST
 
 
 class ApiSource(Protocol):
     """Something that answers requests: the live service, or a recording of it."""
 
+    @property
+    def chunk_requests(self) -> int:
+        """How many requests to one service are committed together, and so may have to be repeated after a stop."""
+
     def services(self, spark: SparkSession) -> DataFrame:
         """The distinct `base_url`s, one per racing series."""
 
@@ -31,6 +35,11 @@ class RecordedApi:
 
     responses: DataFrame
 
+    @property
+    def chunk_requests(self) -> int:
+        """Many, since a replayed request costs little and each chunk searches the whole log."""
+        return 100_000
+
     def services(self, spark: SparkSession) -> DataFrame:
         return self.responses.select("base_url").distinct()
 
@@ -75,18 +84,10 @@ def records_of(answers: DataFrame, schema: StructType, *keep: str) -> DataFrame:
     """One row per record of the judged answers: the `keep` columns, then those of `schema`.
 
     `keep` may name `record_index`, the record's place in its answer. A column holds the field of
-    its name, unless its metadata names another as `field`.
+    its name, and gains underscores if that name is taken.
     """
-    fields = [column.metadata.get("field", column.name) for column in schema]
-    # The cast renames by position, since field names may differ in nothing but case.
-    slots = columns(**{f"_{at}": STRING for at in range(len(fields))})
-    records = payloads.text_records(F.col("body"), fields).cast(ArrayType(slots))
-    values = [
-        payloads.typed(F.col(f"_record.{slot}"), column.dataType).alias(column.name)
-        for slot, column in zip(slots.names, schema)
-    ]
-    each = F.posexplode(records).alias("record_index", "_record")
-    return with_records(answers).select("*", each).select(*keep, *values)
+    each = F.posexplode(payloads.text_records(F.col("body"), schema.names)).alias("record_index", "_record")
+    return with_records(answers).select("*", each).select(*keep, *payloads.members(F.col("_record"), schema, keep))
 
 
 def field_profile(answers: DataFrame) -> DataFrame:
@@ -96,7 +97,7 @@ def field_profile(answers: DataFrame) -> DataFrame:
     numbers counting as doubles too. Anything else, and a field that is always null, is `string`.
     """
     records = with_records(answers).select(
-        "endpoint", F.explode(payloads.variant_records(F.col("body"))).alias("record")
+        "endpoint", F.explode(payloads.variant_records(answers.sparkSession, F.col("body"))).alias("record")
     )
     fields = records.select("endpoint", F.posexplode_outer("record").alias("place", "field_name", "value"))
     # A record is counted at its first field, or at the null row that stands for an empty one.

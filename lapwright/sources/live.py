@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from lapwright.operators.rows import small_frame
 from lapwright.schemas import INT, REQUEST, STRING, TIMESTAMP, columns
+from lapwright.session import materialize
 
 # Sent with the tasks, so that executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -79,19 +80,27 @@ class HttpClient:
 
 @dataclass(frozen=True)
 class LiveApi:
-    """Fetches from the services at `base_urls` with at most `connections` requests in flight.
+    """Fetches from the services at `base_urls`, with at most `connections` requests in flight to each.
 
-    Every evaluation of `fetch` calls the service again, so land its result before using it.
+    A connection makes about `requests_per_commit` requests before their answers are safe from a stop.
     """
 
     base_urls: Sequence[str]
     connections: int = 8
     client: HttpClient = HttpClient()
+    requests_per_commit: int = 8
+
+    @property
+    def chunk_requests(self) -> int:
+        return self.connections * self.requests_per_commit
 
     def services(self, spark: SparkSession) -> DataFrame:
         return small_frame(spark, [(url,) for url in sorted(set(self.base_urls))], columns(base_url=STRING))
 
     def fetch(self, requests: DataFrame, endpoints: Sequence[str]) -> DataFrame:
+        """The raw answers are stored at once, so that parsing them neither holds a connection nor repeats a call."""
         schema = columns(*requests.schema, fetched_at=TIMESTAMP, status=INT, body=STRING)
-        answers = requests.repartition(self.connections, *REQUEST).mapInArrow(self.client.answer_batches, schema)
-        return answers.withColumn("response_id", F.xxhash64(*REQUEST, "fetched_at"))
+        connection = F.pmod(F.xxhash64(*REQUEST), F.lit(self.connections))
+        tasks = self.connections * max(len(set(self.base_urls)), 1)
+        answers = requests.repartition(tasks, "base_url", connection).mapInArrow(self.client.answer_batches, schema)
+        return materialize(answers).withColumn("response_id", F.xxhash64(*REQUEST, "fetched_at"))

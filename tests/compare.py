@@ -47,11 +47,17 @@ def tuples(rows: DataFrame, *names: str) -> list[tuple]:
 
 
 def _kind(field: pa.Field) -> str:
+    if pa.types.is_list(field.type):
+        return f"list of {_kind(field.type.value_field)}"
     return "timestamp" if pa.types.is_timestamp(field.type) else str(field.type).removeprefix("large_")
 
 
+def _sortable(values: pa.ChunkedArray) -> pa.ChunkedArray | pa.Array:
+    return pa.array(map(str, values.to_pylist()), pa.string()) if pa.types.is_list(values.type) else values
+
+
 def _in_order(table: pa.Table) -> pa.Table:
-    exact = {field.name: table[field.name] for field in table.schema if not pa.types.is_floating(field.type)}
+    exact = {field.name: _sortable(table[field.name]) for field in table.schema if not pa.types.is_floating(field.type)}
     inexact = {name: pc.round(table[name], 6) for name in table.column_names if name not in exact}
     keys = pa.table(exact | inexact)
     return table.take(pc.sort_indices(keys, [(name, "ascending") for name in keys.column_names]))

@@ -133,6 +133,7 @@ def test_bodies_are_judged_as_a_strict_parser_would(spark):
     ("kind", "cases"),
     [
         (DOUBLE, {"1": 1.0, "80.631": 80.631, "-1e2": -100.0, "n/a": None, "NaN": None, "inf": None, "1d": None}),
+        (DOUBLE, {"1e100": 1e100, "1e-100": 1e-100, "9.05e+001": 90.5, "1e999": None, "-1e999": None}),
         (BIGINT, {"7": 7, "7.0": 7, "7.5": None, "9007199254740993": 2**53 + 1, "1e30": None, "true": None}),
         (BOOLEAN, {"true": True, "false": False, "1": None, "yes": None}),
         (STRING, {"001122": "001122", " a ": " a "}),

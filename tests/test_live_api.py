@@ -10,9 +10,11 @@ from dataclasses import dataclass, field
 
 import pytest
 import requests
-from pyspark import cloudpickle
+from pyspark import TaskContext, cloudpickle
+from pyspark.sql import functions as F
 
 from lapwright.plans.bronze import refresh_bronze
+from lapwright.plans.landing import collect_answers, season_requests
 from lapwright.sources.live import HttpClient, LiveApi
 from tests.compare import tuples
 
@@ -81,12 +83,48 @@ def test_a_refresh_calls_each_url_once_from_the_workers(namespace, tmp_path):
             return 200, json.dumps([{"session_key": key, "session_type": "Race"} for key in range(40)]), {}
         return (200, json.dumps([{"session_key": url.rpartition("=")[2]}]), {}) if "/laps?" in url else (404, "", {})
 
-    class ScriptedClient(HttpClient):
-        def connect(self):
-            return session_replying(reply)
-
-    refresh_bronze(namespace, LiveApi(["https://timing.example"] * 2, connections=2, client=ScriptedClient()), [2024])
+    refresh_bronze(namespace, LiveApi(["https://timing.example"] * 2, 2, client_replying(reply)), [2024])
     urls = [url for calls in tmp_path.glob("*.calls") for url in calls.read_text().split()]
     assert len(urls) == len(set(urls)) == 2 + 4 * 40
     assert not (tmp_path / f"{os.getpid()}.calls").exists()
     assert tuples(namespace.table("bronze_laps"), "session_key") == [(key,) for key in range(40)]
+
+
+def client_replying(reply) -> HttpClient:
+    class ScriptedClient(HttpClient):
+        def connect(self):
+            return session_replying(reply)
+
+    return ScriptedClient()
+
+
+def test_by_default_a_stop_repeats_at_most_the_chunk_in_flight(namespace, tmp_path):
+    def service(log, stops_after=None):
+        def reply(url, timeout):
+            if "/sessions?" in url:
+                return 200, json.dumps([{"session_key": key, "session_type": "Race"} for key in range(50)]), {}
+            if stops_after and len(log.read_text().split()) >= stops_after:
+                raise RuntimeError("machine lost")
+            with open(log, "a") as calls:
+                print(url, file=calls)
+            return 200, "[]", {}
+
+        log.touch()
+        return LiveApi(["https://timing.example"], client=client_replying(reply))
+
+    with pytest.raises(Exception, match="machine lost"):
+        collect_answers(namespace, service(tmp_path / "first", stops_after=150), [2024])
+    source = service(tmp_path / "second")
+    assert collect_answers(namespace, source, [2024], resume=True).count() == 2 + 4 * 50
+    first, second = ((tmp_path / name).read_text().split() for name in ("first", "second"))
+    assert len(second) == 4 * 50 - 2 * source.chunk_requests
+    assert len(set(first) & set(second)) < source.chunk_requests
+
+
+@pytest.mark.parametrize("services", [1, 12])
+def test_fetch_tasks_grow_with_the_services_but_not_for_one(spark, services):
+    client = client_replying(lambda url, timeout: (200, str(TaskContext.get().partitionId()), {}))
+    source = LiveApi([f"https://series-{number}.example" for number in range(services)], 2, client)
+    answers = source.fetch(season_requests(source.services(spark), range(2000, 2012), ["meetings"]), ["meetings"])
+    assert answers.select("body").distinct().count() >= services
+    assert answers.groupBy("base_url").agg(F.count_distinct("body").alias("tasks")).where("tasks > 2").isEmpty()
