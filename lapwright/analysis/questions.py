@@ -1,173 +1,151 @@
-"""Answering questions asked in plain words, by joining their phrases to the gold tables.
+"""Answering questions asked in plain words, by joining them to totals of the stored tables.
 
-There is no grammar. A question is cut into phrases, and the phrases are matched against the names
-in the tables and a small glossary. Two forms are understood:
-
-- about a named driver, team or circuit: "What was the best lap of Ada LOVELL in 2024?"
-- about the leader of a season: "Which team had the fastest pit stop in 2023?"
-
-Without a year a question is answered for every season, and a name alone gives all its figures.
+A question asks for one figure, or for a ranking of drivers, teams or circuits by it. It may name any of the three,
+and some seasons: "What was the best lap of Ada LOVELL at Alpha in 2023 and 2024?", "Top three tracks by highest
+average humidity". A question is answered only if every word of it is understood; nothing is guessed.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lapwright.functions.text import composed
+from lapwright.analysis.facts import SUBJECTS, Facts, facts_of
+from lapwright.analysis.wording import FIGURES, figure_detail, interpret
+from lapwright.functions.numbers import mean_from, round_half_up, stddev_from
+from lapwright.functions.text import plain_words
 from lapwright.operators.joins import lookup
-from lapwright.operators.rows import all_present, first_per_key, least_first, small_frame, union_all
-from lapwright.schemas import STRING, columns
-from lapwright.session import materialize, materialize_measured
+from lapwright.plans.gold import refresh_gold
+from lapwright.plans.inputs import RawInputs
+from lapwright.plans.silver import refresh_silver
+from lapwright.session import materialize_measured, work_scope
+from lapwright.sources.folder import DataFolder
 from lapwright.sources.namespace import Namespace
 
-# For each subject: its table, the column that names it, and one that tells its rows apart.
-SUBJECTS = {
-    "driver": ("gold_driver_stats", "driver_name", "team_name"),
-    "circuit": ("gold_circuit_stats", "circuit", "meeting_name"),
-    "team": ("gold_constructor_performance", "team_name", None),
-}
-# For each topic: the column that holds it for each subject.
-TOPICS = {
-    "pace": {"driver": "avg_lap_time_sec", "circuit": "avg_lap_time_sec", "team": "team_avg_lap_time"},
-    "best lap": {"driver": "best_lap_time_sec", "circuit": "fastest_lap_sec"},
-    "consistency": {"driver": "lap_time_stddev", "circuit": "lap_time_spread", "team": "team_lap_consistency"},
-    "laps": {"driver": "total_laps", "circuit": "total_laps", "team": "team_total_laps"},
-    "races": {"driver": "races"},
-    "cars": {"circuit": "drivers_count", "team": "drivers_fielded"},
-    "pit stops": {"driver": "total_pit_laps", "team": "total_pit_stops"},
-    "pit stop time": {"team": "avg_pit_duration_sec"},
-    "best pit stop": {"team": "fastest_pit_stop_sec"},
-    "air temperature": {"circuit": "avg_air_temp"},
-    "track temperature": {"circuit": "avg_track_temp"},
-    "humidity": {"circuit": "avg_humidity"},
-    "wind": {"circuit": "avg_wind_speed"},
-    "rain": {"circuit": "had_rain"},
-}
-# Other words for the subjects, the topics, and the two ends of a ranking.
-SYNONYMS = {
-    "driver": ["drivers", "who"],
-    "circuit": ["circuits", "track", "where"],
-    "team": ["teams", "constructor", "constructors", "crew"],
-    "pace": ["average lap", "mean lap", "lap time", "how fast"],
-    "best lap": ["fastest lap", "quickest lap", "best lap time", "lap record"],
-    "consistency": ["consistent", "spread"],
-    "races": ["starts"],
-    "cars": ["field size", "how many drivers", "most drivers"],
-    "pit stops": ["stops"],
-    "pit stop time": ["pit stop", "pit time", "fastest pit stops", "slowest pit stops"],
-    "best pit stop": ["fastest pit stop", "quickest pit stop", "fastest stop"],
-    "air temperature": ["temperature", "hot", "hottest", "warm", "warmest", "cold", "coldest"],
-    "humidity": ["humid"],
-    "wind": ["windy", "windiest"],
-    "rain": ["rained", "wet"],
-    "lowest": ["least", "fewest", "best", "fastest", "quickest", "shortest", "coldest", "most consistent"],
-    "highest": ["most", "worst", "slowest", "longest", "hottest", "warmest", "windiest", "least consistent"],
-}
-
-_YEARS = range(1900, 2100)
-_ANSWER = ["subject", "name", "detail", "year", "topic", "value"]
-
-
-def facts_of(namespace: Namespace) -> DataFrame:
-    """The stored gold tables as one row per subject, name, season and topic."""
-
-    def facts(subject: str, table: str, name: str, detail: str | None) -> DataFrame:
-        figures = [
-            F.struct(F.lit(topic).alias("topic"), F.col(held[subject]).cast("double").alias("value"))
-            for topic, held in TOPICS.items()
-            if subject in held
-        ]
-        return namespace.table(table).select(
-            F.lit(subject).alias("subject"),
-            F.col(name).alias("name"),
-            (F.col(detail) if detail else F.lit(None).cast(STRING)).alias("detail"),
-            "year",
-            F.inline(F.array(*figures)),
-        )
-
-    return union_all(facts(subject, *source) for subject, source in SUBJECTS.items()).where(
-        all_present(["name", "value"])
-    )
-
-
-def answer_questions(questions: DataFrame, facts: DataFrame) -> DataFrame:
-    """The facts that answer each `question` of a unique `question_id`; nulls if there are none."""
-    readings = materialize(_interpret(_matches(questions, facts)))
-    in_season = F.col("season").isNull() | (F.col("season") == F.col("year"))
-
-    named = readings.where(all_present(["name"])).withColumnRenamed("topic", "asked")
-    on_topic = F.col("asked").isNull() | (F.col("asked") == F.col("topic"))
-    about = lookup(named, facts, ["subject", "name"], "inner", condition=in_season & on_topic)
-
-    ranked = readings.where(F.col("name").isNull()).drop("name").fillna("pace", ["topic"])
-    leaders = lookup(ranked, _leaders(facts), ["subject", "topic", "end"], "inner", condition=in_season)
-
-    answers = union_all(found.select("question_id", *_ANSWER) for found in (about, leaders))
-    return questions.select("question_id", "question").join(answers, "question_id", "left")
-
-
-def _words(text: Column) -> Column:
-    return F.regexp_extract_all(F.lower(composed(text)), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
-
+# Words that may introduce a name, as in "for team Red".
+_TITLES = {"driver": "driver", "team": "team|constructor", "circuit": "circuit|track"}
+# What decides an answer. Equal requests are worked out once, however often and in whatever words they are made.
+_REQUEST = [*SUBJECTS, "ranked", "figure", "period", "descending"]
 
-def _glossary(spark: SparkSession) -> DataFrame:
-    roles = {"subject": SUBJECTS, "topic": TOPICS, "end": ("lowest", "highest"), "season": map(str, _YEARS)}
-    entries = [
-        (text, role, meaning)
-        for role, meanings in roles.items()
-        for meaning in meanings
-        for text in (meaning, *SYNONYMS.get(meaning, ()))
-    ]
-    return small_frame(spark, entries, columns(text=STRING, role=STRING, meaning=STRING))
 
+def answer_questions(questions: DataFrame, facts: Facts) -> DataFrame:
+    """Answer each `question` of a unique `question_id`, with a row per period, figure and place in a ranking.
 
-def _matches(questions: DataFrame, facts: DataFrame) -> DataFrame:
-    """The phrases of each question that mean something, with their `role` and `meaning`.
-
-    A name's meaning is its subject. Words that are part of a name mean nothing by themselves.
+    `status` is `answered`, `no_data`, or `not_understood` with any `unknown_words`. `figure`, `seasons` and the three
+    names say what `value` is. A ranking has a `position`, and its ties go to the least name.
     """
-    names = facts.select(F.col("name").alias("text"), F.lit("name").alias("role"), F.col("subject").alias("meaning"))
-    vocabulary, measured = materialize_measured(
-        names.distinct().unionByName(_glossary(facts.sparkSession)).withColumn("words", _words(F.col("text"))),
-        most_words=F.max(F.array_size("words")),
-    )
-    first, last, role = F.col("first"), F.col("last"), F.col("role")
-    furthest = F.least(first + measured["most_words"], F.array_size("words")) - 1
-    phrases = (
-        questions.select("question_id", _words(F.col("question")).alias("words"))
-        .select("*", F.posexplode("words").alias("first", "word"))
-        .withColumn("last", F.explode(F.sequence(first, furthest)))
-        .withColumn("phrase", F.array_join(F.slice("words", first + 1, last - first + 1), " "))
-        .select("question_id", first, last, "phrase")
+    names, measured = materialize_measured(facts.names, most_words=F.max(F.size(F.split("key", " "))))
+    read = interpret(_without_names(questions, names, measured["most_words"] or 1))
+    requests, measured = materialize_measured(_requests(read), most_places=F.max("places"))
+    results = _results(requests.where("understood").select(*_REQUEST).distinct(), facts.totals, measured["most_places"])
+
+    in_reach = F.col("understood") & (F.col("position") <= F.col("places"))
+    answers = lookup(requests, results, _REQUEST, nulls_match=True, condition=in_reach)
+    for subject, label in SUBJECTS.items():
+        key = F.when(F.col("ranked") == subject, F.col("contender")).otherwise(F.col(subject))
+        spellings = names.where(F.col("subject") == subject).drop("subject")
+        spelled = lookup(answers.withColumn("key", key), spellings, ["key"])
+        answers = spelled.withColumn(label, F.col("spelling")).drop("key", "spelling")
+
+    understood = F.col("understood")
+    status = F.when(~understood, "not_understood").when(F.isnull("value"), "no_data").otherwise("answered")
+    seasons = F.when(F.size("period") == 0, "all").otherwise(F.array_join("period", ", "))
+    return answers.select(
+        "question_id",
+        "question",
+        status.alias("status"),
+        F.nullif("unknown_words", F.lit("")).alias("unknown_words"),
+        F.when(understood, F.col("figure")).alias("figure"),
+        F.when(understood, seasons).alias("seasons"),
+        F.when(F.isnotnull("ranked"), F.col("position")).alias("position"),
+        *SUBJECTS.values(),
+        "value",
     )
-    known = vocabulary.select(F.array_join("words", " ").alias("phrase"), "text", role, "meaning")
-    name_spans = F.collect_set(F.when(role == "name", F.struct(first, last))).over(Window.partitionBy("question_id"))
-
-    def encloses(span: Column) -> Column:
-        is_itself = (role == "name") & (span["first"] == first) & (span["last"] == last)
-        return (span["first"] <= first) & (last <= span["last"]) & ~is_itself
-
-    matches = lookup(phrases, known, ["phrase"], "inner").withColumn("name_spans", name_spans)
-    return matches.where(~F.exists("name_spans", encloses)).select("question_id", *known.columns)
-
 
-def _interpret(matches: DataFrame) -> DataFrame:
-    """Each question's subject, topic, season and end of the ranking, once per name that it mentions."""
 
-    def longest(role: str) -> Column:
-        """The meaning of the longest phrase in a role: "most consistent" outranks "most"."""
-        return F.max(F.when(F.col("role") == role, F.struct(F.length("phrase"), "meaning")))["meaning"].alias(role)
-
-    wishes = matches.groupBy("question_id").agg(*map(longest, ("subject", "topic", "season", "end")))
-    mentions = matches.where(F.col("role") == "name").select("question_id", "meaning", F.col("text").alias("name"))
-    subject, season = F.coalesce("meaning", "subject").alias("subject"), F.col("season").cast("bigint")
-    readings = wishes.join(mentions.distinct(), "question_id", "left")
-    return readings.select("question_id", subject, "name", "topic", season, "end")
-
-
-def _leaders(facts: DataFrame) -> DataFrame:
-    """The fact at each end of every season's ranking. A tie goes to the least name."""
-    ends = facts.withColumn("end", F.explode(F.lit(["lowest", "highest"])))
-    merit = F.when(F.col("end") == "lowest", F.col("value")).otherwise(-F.col("value"))
-    return first_per_key(ends, ["subject", "topic", "year", "end"], [merit, *least_first(["name", "detail"])])
+def _without_names(questions: DataFrame, names: DataFrame, most_words: int) -> DataFrame:
+    """Add the `mentions` of known names in each question, and the `rest` of its words."""
+    worded = questions.select("question_id", "question", F.split(plain_words(F.col("question")), " ").alias("words"))
+    first, last = F.col("first"), F.col("last")
+    phrases = (
+        worded.withColumn("first", F.explode(F.sequence(F.lit(0), F.size("words") - 1)))
+        .withColumn("last", F.explode(F.sequence(first, F.least(first + most_words, F.size("words")) - 1)))
+        .withColumn("key", F.array_join(F.slice("words", first + 1, last - first + 1), " "))
+    )
+    matches = lookup(phrases, names, ["key"], "inner").groupBy("question_id")
+    found = matches.agg(F.collect_list(F.struct(first, last, "subject", "key")).alias("found"))
+
+    def is_longest(name: Column) -> Column:
+        def encloses(other: Column) -> Column:
+            is_longer = other["last"] - other["first"] > name["last"] - name["first"]
+            return is_longer & (other["first"] <= name["first"]) & (name["last"] <= other["last"])
+
+        return ~F.exists("found", encloses)
+
+    def unless_named(word: Column, at: Column) -> Column:
+        def covers(name: Column) -> Column:
+            titles = ((name["subject"] == subject) & word.rlike(f"^({title})$") for subject, title in _TITLES.items())
+            return at.between(name["first"], name["last"]) | ((at == name["first"] - 1) & reduce(or_, titles))
+
+        return F.when(F.exists("mentions", covers), "").otherwise(word)
+
+    mentions = F.coalesce(F.filter("found", is_longest), F.array())
+    mentioning = worded.join(found, "question_id", "left").withColumn("mentions", mentions)
+    return mentioning.withColumn("rest", F.array_join(F.transform("words", unless_named), " ")).drop("words", "found")
+
+
+def _requests(read: DataFrame) -> DataFrame:
+    """A row for each combination of names, period and figure that a question asks for; one if it is not understood."""
+
+    def named(subject: Column | str) -> Column:
+        return F.array_distinct(F.filter("mentions", lambda name: name["subject"] == subject)["key"])
+
+    adds_up_names = F.col("together") & (F.greatest(*(F.size(named(subject)) for subject in SUBJECTS)) > 1)
+    ranks_named = F.size(named(F.col("ranked"))) > 0
+    understood = F.col("coherent") & (F.col("unknown_words") == "") & ~adds_up_names & ~ranks_named
+    figures = F.when(F.col("wants_all"), F.lit(list(FIGURES))).otherwise(F.array("figure"))
+    choices = {**{subject: named(subject) for subject in SUBJECTS}, "period": F.col("periods"), "figure": figures}
+    requests = read.withColumn("understood", understood)
+    for name, options in choices.items():
+        requests = requests.withColumn(name, F.explode_outer(F.when(F.col("understood"), options)))
+    return requests.select("question_id", "question", "understood", "unknown_words", "places", *_REQUEST)
+
+
+def _results(requests: DataFrame, totals: DataFrame, most_places: int | None) -> DataFrame:
+    """The `value` of each request; for a ranking, of each leading `contender` with its `position`."""
+    # A cell answers for its own names, and stands in a ranking of each of them with the others held.
+    uses = totals.withColumn("ranked", F.explode(F.lit([None, *SUBJECTS])))
+    is_ranked = {subject: F.col("ranked").eqNullSafe(subject) for subject in SUBJECTS}
+    contender = F.coalesce(*(F.when(is_ranked[subject], F.col(subject)) for subject in SUBJECTS))
+    held = {subject: F.when(~is_ranked[subject], F.col(subject)) for subject in SUBJECTS}
+    cells = uses.withColumns({"contender": contender, **held}).where("ranked IS NULL OR contender != ''")
+
+    in_period = (F.size("period") == 0) | F.array_contains("period", F.col("year"))
+    wanted = requests.withColumn("measure", figure_detail("measure"))
+    matched = lookup(cells, wanted, ["measure", "ranked", *SUBJECTS], "inner", nulls_match=True, condition=in_period)
+
+    statistic, count, total = figure_detail("statistic"), F.sum("count"), F.sum("sum")
+    value = (
+        F.when(statistic == "events", F.sum("events"))
+        .when(statistic == "least", F.min("least"))
+        .when(statistic == "mean", mean_from(total, count))
+        .otherwise(stddev_from(total, F.sum("squares"), count))
+    )
+    values = matched.groupBy(*_REQUEST, "contender").agg(round_half_up(value, 3).alias("value")).dropna(subset="value")
+    merit = F.when(F.col("descending"), -F.col("value")).otherwise(F.col("value"))
+    place = F.row_number().over(Window.partitionBy(*_REQUEST).orderBy(merit, "contender"))
+    # With a literal limit, each task sends only its own leaders into the shuffle.
+    return values.withColumn("position", place).where(F.col("position") <= (most_places or 0))
+
+
+@work_scope()
+def self_service_questions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store silver and gold, then answer each of the analysts' questions from them or say why it has no answer."""
+    namespace, data = Namespace.scratch(spark), DataFolder(spark, data_dir)
+    raw = RawInputs.from_folder(data)
+    refresh_silver(namespace, raw)
+    refresh_gold(namespace, raw)
+    return namespace.store("answers", answer_questions(data.read("analyst_questions"), facts_of(namespace, raw)))

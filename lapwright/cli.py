@@ -9,9 +9,10 @@ from argparse import ArgumentParser
 from argparse import Namespace as Arguments
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from lapwright.analysis.questions import answer_questions, facts_of
+from lapwright.analysis.facts import facts_of
+from lapwright.analysis.questions import answer_questions
 from lapwright.jobs import all_jobs
 from lapwright.operators.rows import small_frame
 from lapwright.plans.bronze import IngestionFailed, TableLoad, check_setup, refresh_bronze
@@ -19,7 +20,8 @@ from lapwright.plans.gold import ROW_COUNTS, refresh_gold
 from lapwright.plans.landing import SEASONS
 from lapwright.plans.refresh import refresh_all
 from lapwright.plans.silver import TableFlow, refresh_silver
-from lapwright.schemas import BIGINT, STRING, columns
+from lapwright.plans.stored import report
+from lapwright.schemas import ANALYST_QUESTIONS
 from lapwright.session import build_session
 from lapwright.sources.api import ApiSource, RecordedApi
 from lapwright.sources.folder import DataFolder
@@ -53,7 +55,7 @@ def _setup(spark: SparkSession, args: Arguments) -> int:
 def _bronze(spark: SparkSession, args: Arguments) -> None:
     """Fetch from the API and replace the six bronze tables."""
     source = _source(spark, args)
-    loads = refresh_bronze(_namespace(spark, args), source, args.seasons, resume=args.resume, waves=args.waves)
+    loads = refresh_bronze(_namespace(spark, args), source, args.seasons, resume=args.resume)
     _print_table(TableLoad._fields, loads)
 
 
@@ -70,7 +72,7 @@ def _gold(spark: SparkSession, args: Arguments) -> None:
 def _refresh(spark: SparkSession, args: Arguments) -> None:
     """Run bronze, silver and gold in turn."""
     source = _source(spark, args)
-    counts = refresh_all(_namespace(spark, args), source, args.seasons, resume=args.resume, waves=args.waves)
+    counts = refresh_all(_namespace(spark, args), source, args.seasons, resume=args.resume)
     _print_table(ROW_COUNTS.names, counts.items())
 
 
@@ -80,15 +82,23 @@ def _preview(spark: SparkSession, args: Arguments) -> None:
 
 
 def _ask(spark: SparkSession, args: Arguments) -> None:
-    """Answer questions in plain words from the stored gold tables."""
-    questions = small_frame(spark, enumerate(args.questions, 1), columns(question_id=BIGINT, question=STRING))
+    """Answer questions in plain words from the stored tables."""
+    questions = small_frame(spark, enumerate(args.questions, 1), ANALYST_QUESTIONS)
     answers = answer_questions(questions, facts_of(_namespace(spark, args)))
-    answers.orderBy("question_id", "year", "name", "topic").show(args.rows, truncate=False)
+    answers.orderBy("question_id", "seasons", "position", "figure").show(args.rows, truncate=False)
 
 
 def _run(spark: SparkSession, args: Arguments) -> None:
     """Run a job on a data folder, and show its result or write it as Parquet."""
-    result = all_jobs()[args.job](spark, args.data_dir)
+    _deliver(all_jobs()[args.job](spark, args.data_dir), args)
+
+
+def _report(spark: SparkSession, args: Arguments) -> None:
+    """Run a report or analysis on the tables of a refreshed namespace."""
+    _deliver(report(_namespace(spark, args), args.job, args.season), args)
+
+
+def _deliver(result: DataFrame, args: Arguments) -> None:
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -96,7 +106,7 @@ def _run(spark: SparkSession, args: Arguments) -> None:
 
 
 def _jobs() -> int:
-    """List the jobs that `run` takes."""
+    """List the jobs that `run` and `report` take."""
     _print_table(["job", "result"], [(name, inspect.getdoc(job).splitlines()[0]) for name, job in all_jobs().items()])
     return 0
 
@@ -129,11 +139,14 @@ def _parser() -> ArgumentParser:
     origin.add_argument("--base-url", nargs="+", help="the live service of each series")
     origin.add_argument("--recorded", metavar="DATA_DIR", help="a data folder whose api_responses are replayed")
     fetching.add_argument("--seasons", nargs="+", type=int, default=SEASONS)
-    fetching.add_argument("--connections", type=int, default=8, help="requests in flight at once")
+    fetching.add_argument("--connections", type=int, default=8, help="requests in flight to each service")
 
     restarting = ArgumentParser(add_help=False)
     restarting.add_argument("--resume", action="store_true", help="keep the answers that the last run landed")
-    restarting.add_argument("--waves", type=int, default=1, help="commit the per-race requests in so many parts")
+
+    job = ArgumentParser(add_help=False)
+    job.add_argument("job", choices=all_jobs(), metavar="JOB")
+    job.add_argument("--output", help="a new folder for the result")
 
     parser = ArgumentParser(prog="lapwright", description=__doc__)
     commands = parser.add_subparsers(required=True)
@@ -152,9 +165,7 @@ def _parser() -> ArgumentParser:
     command(_refresh, target, fetching, restarting)
     command(_preview, target, rows=5).add_argument("table")
     command(_ask, target, rows=50).add_argument("questions", nargs="+")
-    run = command(_run, rows=20)
-    run.add_argument("job", choices=all_jobs(), metavar="JOB")
-    run.add_argument("--data-dir", required=True)
-    run.add_argument("--output", help="a new folder for the result")
+    command(_run, job, rows=20).add_argument("--data-dir", required=True)
+    command(_report, job, target, rows=20).add_argument("--season", type=int, help="for the jobs that take one")
     command(_jobs)
     return parser

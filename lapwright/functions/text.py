@@ -25,3 +25,9 @@ def composed(text: Column) -> Column:
 def folded_name(name: Column) -> Column:
     """A name without differences of case, ASCII white space or Unicode form. Accents stay."""
     return F.trim(F.regexp_replace(F.lower(composed(name)), r"\s+", " "))
+
+
+def plain_words(text: Column) -> Column:
+    """The words and numbers of a text in lower case and composed form, joined by blanks. Null gives empty text."""
+    words = F.regexp_replace(F.lower(composed(text)), r"[^\p{L}\p{M}\p{N}]+", " ")
+    return F.coalesce(F.trim(words), F.lit(""))

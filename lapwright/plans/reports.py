@@ -1,4 +1,4 @@
-"""Short reports for checking a refresh by eye. Each is the same on every run."""
+"""Short reports for checking a refresh by eye."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from lapwright.operators.rows import first_per_key, least_first, union_all
 from lapwright.operators.running import position, with_running
 from lapwright.plans.gold import DRIVER_LABELS, circuit_stats_of, constructor_performance_of, driver_stats_of
 from lapwright.plans.silver import clean_laps, clean_sessions
-from lapwright.schemas import FOLDER_TABLES, RAW_LAPS, SESSION
+from lapwright.schemas import RAW_LAPS, SESSION, TIMING_TABLES
 from lapwright.sources.folder import DataFolder
 from lapwright.timing import SECTORS, is_race, timed
 
@@ -48,6 +48,11 @@ def top_drivers(driver_stats: DataFrame, season: int, count: int = 10) -> DataFr
     return best.select(F.row_number().over(Window.partitionBy("year").orderBy(*order)).alias("position"), "*")
 
 
+def some_circuits(circuit_stats: DataFrame, season: int, count: int = 10) -> DataFrame:
+    """A few of a season's rows of `gold_circuit_stats`."""
+    return first_rows(circuit_stats.where(F.col("year") == season), count)
+
+
 def teams_by_stop_time(constructors: DataFrame, season: int) -> DataFrame:
     """A season's rows of `gold_constructor_performance`, numbered by mean stop time."""
     order = [F.asc_nulls_first("avg_pit_duration_sec"), F.asc_nulls_last("team_name")]
@@ -75,7 +80,7 @@ def season_top_drivers(spark: SparkSession, data_dir: str, season: int = REPORT_
 
 def season_circuits(spark: SparkSession, data_dir: str, season: int = REPORT_SEASON) -> DataFrame:
     """Ten rows of a season's circuit statistics."""
-    return first_rows(circuit_stats_of(DataFolder(spark, data_dir)).where(F.col("year") == season), 10)
+    return some_circuits(circuit_stats_of(DataFolder(spark, data_dir)), season)
 
 
 def season_constructors(spark: SparkSession, data_dir: str, season: int = REPORT_SEASON) -> DataFrame:
@@ -110,16 +115,16 @@ def session_preview(spark: SparkSession, data_dir: str, rows: int = 5) -> DataFr
 
 
 def lap_preview(spark: SparkSession, data_dir: str, rows: int = 10) -> DataFrame:
-    """A few silver laps. They are picked before the lookups, which never drop a lap."""
+    """Any few silver laps. The scan stops once it has them, and the lookups never drop one."""
     data = DataFolder(spark, data_dir)
-    picked = first_rows(timed(data.laps).select(*RAW_LAPS.names), rows)
+    picked = spark.createDataFrame(timed(data.laps).select(*RAW_LAPS.names).limit(rows).toArrow(), RAW_LAPS)
     return first_rows(clean_laps(picked, data.drivers, data.sessions, data.meetings).select(*_LAP_PREVIEW), rows)
 
 
 def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of rows in each table of a data folder."""
+    """The number of rows in each timing table of a data folder."""
     data = DataFolder(spark, data_dir)
     return union_all(
         data.read(name).select(F.lit(name).alias("table_name"), F.count("*").alias("row_count"))
-        for name in FOLDER_TABLES
+        for name in TIMING_TABLES
     )

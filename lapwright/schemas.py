@@ -92,7 +92,9 @@ API_RESPONSES = columns(
     body=STRING,
 )
 
-FOLDER_TABLES = {
+ANALYST_QUESTIONS = columns(question_id=BIGINT, question=STRING)
+
+TIMING_TABLES = {
     "raw_meetings": BRONZE_MEETINGS,
     "raw_sessions": RAW_SESSIONS,
     "raw_drivers": BRONZE_DRIVERS,
@@ -102,3 +104,4 @@ FOLDER_TABLES = {
     "podium_labels": PODIUM_LABELS,
     "api_responses": API_RESPONSES,
 }
+FOLDER_TABLES = {**TIMING_TABLES, "analyst_questions": ANALYST_QUESTIONS}

@@ -11,25 +11,37 @@ from pyspark.sql.types import DataType, StructType
 
 from lapwright.functions.times import iso_instant
 from lapwright.schemas import FOLDER_TABLES, STRING, TIMESTAMP
+from lapwright.sources.namespace import Namespace
 
 
 @dataclass(frozen=True)
 class DataFolder:
-    """Tables stored as `<path>/<name>.parquet`, each a single file or a folder of files."""
+    """Tables stored as `<path>/<name>.parquet`, each a single file or a folder of files.
+
+    A refreshed namespace may stand in for the path. Its bronze tables are then the raw ones, its landed answers are
+    the responses, and a table that it lacks is empty.
+    """
 
     spark: SparkSession
-    path: str
+    path: str | Namespace
 
     def read(self, name: str) -> DataFrame:
-        """The declared columns of a table. No file is opened to find them."""
+        """The declared columns of a table. In a folder, no file is opened to find them."""
+        if isinstance(self.path, Namespace):
+            return conform(self.read_all_columns(name), FOLDER_TABLES[name])
         return self.spark.read.schema(FOLDER_TABLES[name]).parquet(f"{self.path}/{name}.parquet")
 
     def read_all_columns(self, name: str) -> DataFrame:
         """A table with every column that its files have, known or not."""
+        if isinstance(self.path, Namespace):
+            stored = "api_landing" if name == "api_responses" else name.replace("raw_", "bronze_")
+            return self.path.table_or_empty(stored, FOLDER_TABLES[name])
         return self.spark.read.parquet(f"{self.path}/{name}.parquet")
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The declared columns of a table, as a stream of its files."""
+        if isinstance(self.path, Namespace):
+            raise ValueError("Streams need a folder that files arrive in, but a refresh replaces its tables")
         reader = self.spark.readStream.schema(FOLDER_TABLES[name])
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)

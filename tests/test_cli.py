@@ -6,6 +6,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from lapwright.cli import main
+from lapwright.schemas import FOLDER_TABLES
+from lapwright.sources.folder import DataFolder
+from lapwright.sources.namespace import Namespace
 from tests.builders import attempts, write_folder
 from tests.compare import assert_same_table, defined
 
@@ -30,7 +33,7 @@ def test_the_layers_run_one_by_one_as_separate_sessions_would(run, small_dir, tm
     expected = defined("full_refresh", small_dir).to_pylist()
     assert counts == {row["table_name"]: str(row["row_count"]) for row in expected if "gold_" in row["table_name"]}
     assert "avg_lap_time_sec" in step("preview", "gold_driver_stats")
-    assert "|pace" in step("ask", "Who was the fastest?")
+    assert "|average lap time" in step("ask", "Who was the fastest?")
 
 
 def test_a_failed_refresh_is_reported_in_the_exit_status(run, tmp_path):
@@ -42,3 +45,18 @@ def test_a_listed_job_can_be_written_to_a_folder(run, small_dir, tmp_path):
     assert "ideal_laps" in run("jobs")
     run("run", "ideal_laps", "--data-dir", small_dir, "--output", str(tmp_path / "result"))
     assert_same_table(pq.read_table(tmp_path / "result"), defined("ideal_laps", small_dir))
+
+
+def test_reports_and_analyses_run_on_the_tables_just_refreshed(spark, run, small_dir, tmp_path):
+    target = ["--namespace", "reported", "--location", str(tmp_path / "tables")]
+    run("refresh", *target, "--recorded", small_dir)
+    stored, as_folder = DataFolder(spark, Namespace(spark, "reported")), tmp_path / "folder"
+    for name in FOLDER_TABLES:
+        stored.read(name).write.parquet(str(as_folder / f"{name}.parquet"))
+    for job, *options in [("season_top_drivers", "--season", "2024"), ("race_classification",), ("ideal_laps",)]:
+        run("report", job, *target, *options, "--output", str(tmp_path / job))
+        result = pq.read_table(tmp_path / job)
+        assert result.num_rows
+        assert_same_table(result, defined(job, str(as_folder)))
+    with pytest.raises(ValueError, match="all seasons"):
+        run("report", "ideal_laps", *target, "--season", "2024")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lapwright.jobs import all_jobs
 from lapwright.operators.joins import lookup
-from lapwright.operators.running import position, with_look_back, with_running
+from lapwright.operators.running import position, with_look_back, with_running, with_running_in_cells
 from lapwright.plans.gold import driver_stats_of
 from lapwright.sources.folder import DataFolder
 from lapwright.timing import current_laps, roster
@@ -115,3 +115,25 @@ def test_laps_that_are_used_twice_are_read_and_deduplicated_once(spark, small_di
     assert re.search(r"ReusedExchange .*\nOutput.*received_at", plan_of(anomalies))
     # Here the two uses filter differently and cannot share a shuffle, so both read one stored copy.
     assert "raw_laps" not in plan_of(all_jobs()["representative_laps"](spark, small_dir))
+
+
+def test_ranking_in_cells_spreads_a_hot_group_over_many_tasks(hot_rows):
+    ranked = with_running_in_cells(hot_rows, ["key"], F.shiftright("id", 10), ["id"], place=position())
+    assert largest_share(ranked) < 0.15
+
+
+@pytest.mark.parametrize("name", ["lap_positions", "stint_degradation", "lap_arrival_delay", "undercut_attempts"])
+def test_ordered_lap_jobs_make_no_copy_and_no_sample_of_the_laps(spark, small_dir, name):
+    result = all_jobs()[name](spark, small_dir)
+    assert all("/raw_" in path for path in result.inputFiles())
+    assert "rangepartitioning" not in plan_of(result)
+
+
+def test_a_preview_does_not_scan_the_laps(spark, small_dir):
+    assert not any("raw_laps" in path for path in all_jobs()["lap_preview"](spark, small_dir).inputFiles())
+
+
+def test_a_lookup_lets_filters_on_its_keys_reach_the_other_scan(spark, small_dir):
+    data = DataFolder(spark, small_dir)
+    one_race = lookup(data.laps, data.sessions.where("session_key = 9000"), ["session_key"], "inner")
+    assert plan_of(one_race).count("EqualTo(session_key,9000)") == 2

@@ -4,67 +4,101 @@ from __future__ import annotations
 
 import pytest
 
-from lapwright.analysis.questions import answer_questions, facts_of
-from lapwright.operators.rows import small_frame
-from lapwright.plans.gold import refresh_gold
-from lapwright.plans.inputs import RawInputs
-from lapwright.plans.silver import refresh_silver
-from lapwright.schemas import BIGINT, STRING, columns
-from lapwright.sources.folder import DataFolder
-from lapwright.sources.namespace import Namespace
+from lapwright.analysis.questions import self_service_questions
 from tests.builders import entry, lap, race, write_folder
-from tests.compare import tuples
 
-EXPECTED = {
-    "What was the best lap of Zoë ALDER in 2024?": [("Zoë ALDER", 2024, "best lap", 88)],
-    "zoe\u0308 alder's fastest lap": [("Zoë ALDER", 2023, "best lap", 95), ("Zoë ALDER", 2024, "best lap", 88)],
-    "The pace of Bo BEX and Zoë Alder in 2024": [("Bo BEX", 2024, "pace", 91.5), ("Zoë ALDER", 2024, "pace", 90)],
-    "How many pit stops did Rain & Daughters make in 2024?": [("Rain & Daughters", 2024, "pit stops", 2)],
-    "What was the pace of Rain & Daughters in 2023?": [(None, None, None, None)],
-    "Laps of Team 2000 in 2024": [("Team 2000", 2024, "laps", 2)],
-    "Did it rain at Alpha in 2023?": [("Alpha", 2023, "rain", 1)],
-    "Who was the fastest in 2024?": [("Zoë ALDER", 2024, "pace", 90)],
-    "Which driver was slowest in 2024?": [("Bo BEX", 2024, "pace", 91.5)],
-    "Who was the most consistent driver of 2024?": [("Bo BEX", 2024, "consistency", 0.707)],
-    "Which team had the fastest pit stop in 2024?": [("Rain & Daughters", 2024, "best pit stop", 19)],
-    "Which crew had the fastest pit stops in 2024?": [("Team 2000", 2024, "pit stop time", 21)],
-    "Which circuit was the hottest?": [("Alpha", 2023, "air temperature", 12), ("Alpha", 2024, "air temperature", 30)],
-    "What was the best lap of Nobody KNOWN?": [(None, None, None, None)],
-    "?": [(None, None, None, None)],
-    None: [(None, None, None, None)],
+ZOE, BO, CY, RAIN, TEAM = "Zoë ALDER", "Bo BEX", "Cy COLE", "Rain & Daughters", "Team 2000"
+
+# Each answer has the seasons, the names and the value. Rankings are in order of position.
+ANSWERED = {
+    "What was the best lap of Zoë ALDER in 2024?": [("2024", ZOE, 80)],
+    "zoë  alder's fastest lap": [("all", ZOE, 80)],
+    "Best lap of Zoë ALDER in 2023 and 2024": [("2023", ZOE, 95), ("2024", ZOE, 80)],
+    "What was the best lap of driver Bo BEX at Beta Park?": [("all", BO, "Beta Park", 79)],
+    "Who had the fastest lap at Alpha in 2024?": [("2024", ZOE, "Alpha", 88)],
+    "Who were the top 3 fastest drivers in 2024?": [("2024", ZOE, 86.667), ("2024", BO, 87.333), ("2024", CY, 99)],
+    "The pace of Bo BEX and Cy Cole at Alpha": [("all", BO, "Alpha", 91.5), ("all", CY, "Alpha", 99)],
+    "How many races did Zoë ALDER enter from 2022 through 2024?": [("2022, 2023, 2024", ZOE, 3)],
+    "Race count between 2023 and 2025": [("2023, 2024, 2025", 3)],
+    "Quick question: mean lap time of Zoë ALDER in 2024 and 2023 combined, please": [("2023, 2024", ZOE, 88.75)],
+    "How many pit stops did Rain & Daughters make in 2024?": [("2024", RAIN, 2)],
+    "Laps of Team 2000 in 2024": [("2024", TEAM, 4)],
+    "Average second sector time of Cy COLE while driving for team Team 2000": [("all", CY, TEAM, 33)],
+    "Who had the most pit-out laps?": [("all", CY, 1)],
+    "Did it rain at Alpha in 2023?": [("2023", "Alpha", 1)],
+    "Which driver was slowest in 2024?": [("2024", CY, 99)],
+    "Who had the highest best lap time for Team 2000?": [("all", CY, TEAM, 99)],
+    "Who was the most consistent driver at Alpha?": [("all", BO, "Alpha", 0.707)],
+    "Which team had the least consistent pit stops?": [("all", RAIN, 7.778)],
+    "Which team had the fastest pit stop in 2024?": [("2024", RAIN, 19)],
+    "Which crew had the fastest pit stops in 2024?": [("2024", TEAM, 21)],
+    "Which circuit was the hottest?": [("all", "Beta Park", 25)],
+    "Top two tracks by lowest average air temperature": [("all", "Alpha", 21), ("all", "Beta Park", 25)],
+}
+NO_DATA = [
+    "What was the pace of Team 2000 in 2023?",
+    "Best lap of Cy COLE at Beta Park",
+    "Who was the fastest in 1999?",
+    "Average humidity of Bo BEX",
+]
+# The words that are not understood; none where each is known but they make no question.
+REFUSED = {
+    "Which driver had the most podiums in 2024?": "podiums",
+    "What was the best lap of driver Nobody KNOWN in 2024?": "nobody known",
+    "Who won the most races in 2024?": "won",
+    "Best lap of Bo BEX with a full tank": "full tank",
+    "Best lap of Bo BEX before 2024": "before",
+    "Best lap from 2024": "from",
+    "Average number of pit stops": "average",
+    "Who had the fastest number of races?": None,
+    "Who had the average lap time?": None,
+    "What was the highest best lap time?": None,
+    "Laps of Bo BEX and Cy COLE combined": None,
+    "?": None,
+    None: None,
 }
 
 
 @pytest.fixture(scope="module")
 def answers(spark, tmp_path_factory):
-    drivers = [entry(session, 1, "Zoë ALDER", "Rain & Daughters") for session in (1, 2)]
-    stops = [(1, 19), (1, 30), (2, 21)]
+    seats = [(1, 1, ZOE, RAIN), (2, 1, ZOE, RAIN), (3, 1, "Zoë Alder ", RAIN), (2, 3, CY, TEAM)]
+    times = [(1, 1, 1, 95), (2, 1, 1, 88), (2, 1, 2, 92), (2, 2, 1, 91), (2, 2, 2, 92), (3, 1, 1, 80), (3, 2, 1, 79)]
+    stops, weather = [(1, 19), (1, 30), (2, 21)], [(1, 12, 1), (2, 30, 0), (3, 25, 0)]
+    texts = [*ANSWERED, *NO_DATA, *REFUSED, "Tell me about Rain & Daughters"]
     folder = write_folder(
         tmp_path_factory.mktemp("season"),
-        raw_sessions=[race(1, year=2023), race(2)],
-        raw_drivers=[*drivers, entry(2, 2, "Bo BEX", "Team 2000")],
-        raw_laps=[lap(1, 1, 1, 95), lap(2, 1, 1, 88), lap(2, 1, 2, 92), lap(2, 2, 1, 91), lap(2, 2, 2, 92)],
+        raw_sessions=[race(1, year=2023), race(2), race(3, circuit_short_name="Beta Park")],
+        raw_drivers=[entry(*seat) for seat in [*seats, (2, 2, BO, TEAM), (3, 2, BO, TEAM)]],
+        raw_laps=[*(lap(*time) for time in times), lap(2, 3, 1, 99, duration_sector_2=33, is_pit_out_lap=True)],
         raw_pit_stops=[{"session_key": 2, "driver_number": car, "pit_duration": seconds} for car, seconds in stops],
-        raw_weather=[
-            {"session_key": 1, "air_temperature": 12, "rainfall": 1},
-            {"session_key": 2, "air_temperature": 30},
-        ],
+        raw_weather=[{"session_key": key, "air_temperature": air, "rainfall": rain} for key, air, rain in weather],
+        analyst_questions=[{"question_id": number, "question": text} for number, text in enumerate(texts)],
     )
-    namespace, raw = Namespace.scratch(spark), RawInputs.from_folder(DataFolder(spark, folder))
-    refresh_silver(namespace, raw)
-    refresh_gold(namespace, raw)
-    texts = [*EXPECTED, "Tell me about Rain & Daughters"]
-    questions = small_frame(spark, enumerate(texts), columns(question_id=BIGINT, question=STRING))
-    answered, found = answer_questions(questions, facts_of(namespace)), {}
-    for question, *answer in tuples(answered, "question", "name", "year", "topic", "value"):
-        found.setdefault(question, []).append(tuple(answer))
+    found = {}
+    for row in self_service_questions(spark, folder).orderBy("seasons", "position", "driver_name").collect():
+        found.setdefault(row.question, []).append(row)
     return found
 
 
-@pytest.mark.parametrize("question", EXPECTED)
+@pytest.mark.parametrize("question", ANSWERED)
 def test_answer(answers, question):
-    assert answers[question] == EXPECTED[question]
+    rows = answers[question]
+    found = [(row.seasons, *filter(None, [row.driver_name, row.team_name, row.circuit]), row.value) for row in rows]
+    assert found == ANSWERED[question]
+    assert {row.status for row in rows} == {"answered"}
+
+
+@pytest.mark.parametrize("question", NO_DATA)
+def test_a_question_without_data_says_so(answers, question):
+    assert [(row.status, row.value) for row in answers[question]] == [("no_data", None)]
+
+
+@pytest.mark.parametrize("question", REFUSED)
+def test_what_is_not_understood_is_refused_openly(answers, question):
+    (row,) = answers[question]
+    assert (row.status, row.unknown_words, row.value) == ("not_understood", REFUSED[question], None)
 
 
 def test_a_name_alone_gives_all_its_figures_whatever_words_it_holds(answers):
-    assert {topic for _, _, topic, _ in answers["Tell me about Rain & Daughters"]} >= {"pace", "laps", "pit stops"}
+    figures = {row.figure for row in answers["Tell me about Rain & Daughters"] if row.status == "answered"}
+    assert figures >= {"average lap time", "laps", "pit stops"}
