@@ -6,10 +6,22 @@ from dataclasses import dataclass, field
 
 import pytest
 
-from lapwright.plans.bronze import IngestionFailed, bronze_laps, bronze_refresh, refresh_bronze, resume_fetching
+from lapwright.plans.bronze import (
+    IngestionFailed,
+    bronze_laps,
+    bronze_nested_fields,
+    bronze_refresh,
+    refresh_bronze,
+    resume_fetching,
+)
 from lapwright.plans.landing import LANDING_TABLE, collect_answers
 from lapwright.plans.refresh import TABLES, full_refresh, refresh_all
+from lapwright.plans.stored import refresh_and_report
+from lapwright.quality.answers import payload_schema_drift, payload_schema_inference
+from lapwright.quality.reconciliation import reconcile
 from lapwright.sources.api import RecordedApi
+from lapwright.sources.folder import DataFolder
+from lapwright.sources.namespace import Namespace
 from tests.builders import attempts, table, write_folder
 from tests.compare import assert_same_table, defined, tuples
 from tests.faults import Stopped, stopping_at
@@ -36,6 +48,7 @@ CALLS = [
 @dataclass(frozen=True)
 class WatchedApi(RecordedApi):
     asked: list = field(default_factory=list)
+    chunk_requests = 5
 
     def fetch(self, requests, endpoints):
         self.asked.extend(tuples(requests, "endpoint", "params"))
@@ -50,7 +63,7 @@ def api(spark):
 
 def test_a_refresh_loads_the_seasons_and_their_races(namespace, api):
     source = api()
-    loads = refresh_bronze(namespace, source, [2024], waves=2)
+    loads = refresh_bronze(namespace, source, [2024])
     details = [(name, f"session_key={key}") for name in ("drivers", "laps", "pit", "weather") for key in (1, 2)]
     assert sorted(source.asked) == sorted([("meetings", "year=2024"), ("sessions", "year=2024"), *details])
     assert [load.outcome for load in loads] == ["written"] * 4 + ["skipped"] * 2
@@ -72,8 +85,8 @@ def test_unknown_fields_become_columns_and_reach_silver(namespace, api):
         "a.b c": [True, None],
         "body": [None, None],
         "gust": [1.0, 1.5],
-        "splits": [None, "[1,2]"],
-        "tyre": ['{"age":2}', None],
+        "splits": [None, [1, 2]],
+        "tyre": [{"age": 2}, None],
         "year": [1, None],
     }
     assert {*unknown, "source_year"} <= set(namespace.table("silver_laps").columns)
@@ -124,7 +137,7 @@ def test_an_answer_that_landed_twice_is_resumed_once(namespace, api):
     assert source.asked == []
 
 
-@pytest.mark.parametrize("job", [bronze_laps, bronze_refresh, full_refresh])
+@pytest.mark.parametrize("job", [bronze_laps, bronze_nested_fields, bronze_refresh, full_refresh])
 def test_jobs_report_a_failed_run(spark, tmp_path, job):
     not_ready = ("laps", "session_key=2", 200, '{"detail": "later"}')
     folder = write_folder(tmp_path, api_responses=attempts(*CALLS, not_ready))
@@ -141,3 +154,74 @@ def test_a_stopped_run_is_repaired_by_the_next(namespace, api, stopped_in):
         refresh_all(namespace, api())
     assert refresh_all(namespace, api(), resume=True) == counts
     assert contents() == whole
+
+
+def test_nested_fields_are_typed_at_any_depth_and_stay_so_in_silver(namespace, api):
+    first = {"lap_duration": 90, "car": {"gears": [{"n": 1}], "tag": 7, "Tag": "x"}, "mixed": [1], "void": {}}
+    second = {"lap_duration": 91, "car": {"gears": [{"n": 1.5, "up": True}, None], "tag": "a"}, "mixed": "no"}
+    refresh_all(namespace, api(("laps", "session_key=1", 200, [first]), ("laps", "session_key=2", 200, [second])))
+    laps = namespace.table("silver_laps").orderBy("lap_duration").select("car", "mixed", "void")
+    assert laps.dtypes[0] == ("car", "struct<Tag:string,gears:array<struct<n:double,up:boolean>>,tag_:string>")
+    assert laps.collect() == [(("x", [(1.0, None)], "7"), "[1]", "{}"), ((None, [(1.5, True), None], "a"), "no", None)]
+
+
+@pytest.mark.parametrize("odd", [[], [{"lap_number": 4, "segments": 5, "tyre": "worn"}]])
+def test_list_elements_that_are_not_whole_keep_their_place(spark, tmp_path, odd):
+    records = [
+        {"lap_number": 1, "segments": [1, "2", 3.5, None, 4.0], "tyre": {"compound": " Soft", "age": 3}},
+        {"lap_number": 2, "segments": [], "tyre": {}},
+        {"lap_number": 3},
+    ]
+    calls = attempts(*CALLS, ("laps", "session_key=1", 200, records), ("laps", "session_key=2", 200, odd))
+    found = bronze_nested_fields(spark, write_folder(tmp_path, api_responses=calls))
+    expected = [(1, [1, 2, None, None, 4], " Soft"), (2, [], None), (3, None, None), (4, None, None)]
+    assert tuples(found, "lap_number", "segments", "tyre_compound") == expected[: 3 + len(odd)]
+
+
+def test_a_repeated_key_counts_once_with_its_last_value(spark, tmp_path):
+    calls = attempts(
+        ("sessions", "year=2024", 200, SESSIONS),
+        ("laps", "session_key=1", 200, '[{"a":"x","a":2},{"a":3}]'),
+        ("laps", "session_key=2", 200, '[{"b":1e100,"c":{"k":1,"k":2}}]'),
+    )
+    folder = write_folder(tmp_path, api_responses=calls)
+    fields = payload_schema_inference(spark, folder).where("endpoint = 'laps'").drop("endpoint")
+    assert tuples(fields) == [("a", "long", 2, 1), ("b", "double", 1, 2), ("c", "object", 1, 2)]
+    drift = tuples(payload_schema_drift(spark, folder), "field_name", "drift")
+    assert drift == [("a", "dropped"), ("b", "added"), ("c", "added")]
+
+    namespace = Namespace.scratch(spark)
+    loads = refresh_bronze(namespace, RecordedApi(DataFolder(spark, folder).responses))
+    assert ("bronze_laps", 2, 0, 3, 3, "written") in loads
+    stored = tuples(namespace.table("bronze_laps"), "a", "b", "c.k")
+    assert stored == [(2, None, None), (3, None, None), (None, 1e100, 2)]
+
+
+def test_reports_on_a_refresh_take_the_lap_version_that_arrived_last(spark, tmp_path):
+    def laps(*times):
+        start = {"session_key": 1, "lap_number": 1, "started_at": "2024-08-14T12:00:00"}
+        return [{**start, "driver_number": car, "lap_duration": time} for car, time in times]
+
+    later = [("laps", "session_key=1", 200, laps((7, 90), (8, 91))), ("laps", "session_key=2", 200, laps((7, 94)))]
+    found = refresh_and_report(spark, write_folder(tmp_path, api_responses=attempts(*CALLS, *later)))
+    assert tuples(found, "report", "year", "position", "driver_number", "gap_ms", "avg_lap_time_sec") == [
+        ("race_classification", None, 1, 8, 0, None),
+        ("race_classification", None, 2, 7, 3000, None),
+        ("season_top_drivers", 2024, 1, None, None, 91.667),
+    ]
+
+
+def test_a_failed_refresh_has_nothing_to_report(spark, tmp_path):
+    calls = attempts(*CALLS, ("pit", "session_key=1", 500, "down"))
+    assert refresh_and_report(spark, write_folder(tmp_path, api_responses=calls)).isEmpty()
+
+
+def test_reconciling_lists_the_rows_that_differ_and_changes_nothing(spark, namespace, api):
+    refresh_bronze(namespace, api())
+    review, corrected = Namespace.scratch(spark), [{"session_key": 2, "driver_number": 7, "lap_duration": 92}] * 2
+    changes = reconcile(review, DataFolder(spark, namespace), api(("laps", "session_key=2", 200, corrected)))
+    of_laps = changes.where("table_name = 'raw_laps'").drop("table_name")
+    assert tuples(of_laps) == [(1, 1, 1, 1, 0, 0, "same"), (2, 1, 2, 0, 2, 1, "changed")]
+    assert tuples(review.table("added_to_raw_laps"), "lap_duration", "copies") == [(92, 2)]
+    assert tuples(review.table("lost_from_raw_laps"), "lap_duration", "copies") == [(91, 1)]
+    assert tuples(namespace.table("bronze_laps"), "lap_duration") == [(90.5,), (91,)]
