@@ -22,7 +22,7 @@ from lapwright.plans.refresh import refresh_all
 from lapwright.plans.silver import TableFlow, refresh_silver
 from lapwright.plans.stored import report
 from lapwright.schemas import ANALYST_QUESTIONS
-from lapwright.session import build_session
+from lapwright.session import build_session, work_scope
 from lapwright.sources.api import ApiSource, RecordedApi
 from lapwright.sources.folder import DataFolder
 from lapwright.sources.live import LiveApi
@@ -37,7 +37,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("lapwright").setLevel(logging.INFO)
     try:
-        return args.command(spark or build_session(), args) or 0
+        with work_scope():
+            return args.command(spark or build_session(), args) or 0
     except IngestionFailed as failure:
         _print_table(TableLoad._fields, failure.loads)
         print(failure, file=sys.stderr)

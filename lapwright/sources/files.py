@@ -1,4 +1,4 @@
-"""Marker files on whichever file system a path names."""
+"""Files and markers on whichever file system a path names."""
 
 from __future__ import annotations
 
@@ -19,6 +19,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The length of a file in bytes."""
+    file_system, location = resolve(spark, path)
+    return file_system.getFileStatus(location).getLen()
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file. Having no content, it cannot be seen half written."""
     file_system, location = resolve(spark, path)
