@@ -4,22 +4,29 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from typing import Any, Iterator
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapwright.session import materialize_measured
-from lapwright.sources.folder import DataFolder, spread
+from lapwright.sources import files
+from lapwright.sources.folder import DataFolder
 
 BROADCAST_BYTES = 32 << 20
 
+_ONE_SPLIT_BYTES = 64 << 20
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The `documents` table of a data folder, in enough partitions to occupy the cluster."""
-    return spread(DataFolder(spark, data_dir).read_all_columns("documents"), ["doc_id"])
+    """The `documents` table of a data folder. A few small files are dealt out over the cores; others are left alone."""
+    docs, cores = DataFolder(spark, data_dir).read_all_columns("documents"), spark.sparkContext.defaultParallelism
+    names = docs.inputFiles()
+    if len(names) <= cores // 2 and sum(files.size(spark, unquote(name)) for name in names) <= _ONE_SPLIT_BYTES:
+        return docs.repartition(cores, "doc_id")
+    return docs
 
 
 def text_or_empty() -> Column:
