@@ -52,13 +52,14 @@ def token_pieces(docs: DataFrame, tokenizer: ByteLevelTokenizer, end_id: int, ma
             row = owners(offsets_of(full_pieces + 1))
             piece = expand(np.zeros_like(rest), full_pieces + 1)
             lengths = np.where(piece == 0, rest[row] + 1, max_length)
+            ended = np.insert(ids, offsets[1:], end_id)
             yield pa.record_batch(
                 {
                     "doc_id": rows["doc_id"].take(row),
                     "piece": piece.astype(np.int32),
                     "start": rest[row] + 1 + piece * max_length - lengths,
                     "length": lengths,
-                    "ids": Texts(np.insert(ids, offsets[1:], end_id).view(np.uint8), 4 * offsets_of(lengths)).to_arrow(),
+                    "ids": Texts(ended.view(np.uint8), 4 * offsets_of(lengths)).to_arrow(),
                 }
             )
 
@@ -98,7 +99,7 @@ def pack_pieces(pieces: DataFrame, max_length: int = 1024, evolution: Evolution
 
 
 def packed_sequences(packed: DataFrame) -> DataFrame:
-    """One row per `sequence_id` of packed token pieces: its `ids` end to end, and its pieces' `doc_ids` and `offsets`."""
+    """One row per `sequence_id` of packed token pieces, with their `ids` end to end, `doc_ids` and `offsets`."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
     return packed.groupBy("sequence_id").agg(
         F.aggregate(pieces["ids"], F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),

@@ -89,7 +89,7 @@ def test_a_piece_that_cannot_be_packed_is_an_error(spark, length):
 
 
 def test_sequences_hold_the_tokens_of_every_row(spark):
-    rows = [(1, prose(1, 40)), (1, prose(1, 40)), (None, "no id"), (2, None), (3, "a " * 30 + "a"), (4, "b " * 31 + "b")]
+    rows = [(1, prose(1, 40)), (1, prose(1, 40)), (None, "no id"), (2, None), (3, " a" * 31), (4, " b" * 32)]
     pieces = token_pieces(frame(spark, rows), ByteLevelTokenizer(vocabulary_file(TOKENIZER_FILE)), 7, max_length=32)
     packed = pack_pieces(pieces.withColumns(dict.fromkeys(["offset", "item", "whole"], F.lit("clash"))), 32)
     assert_gapless(packed, 32)
