@@ -14,7 +14,7 @@ from lapwright.plans.totals import lap_totals, merge_totals
 from lapwright.schemas import CAR, SESSION
 from lapwright.sources.folder import DataFolder
 from lapwright.sources.namespace import Namespace
-from lapwright.timing import in_races, lap_millis, timed, with_roster
+from lapwright.timing import cars_with_roster, in_races, lap_millis, timed
 
 # Rank error of the percentile sketch is at most one part in this many.
 _PERCENTILE_ACCURACY = 2_000
@@ -84,7 +84,7 @@ def pace_with_subtotals(laps: DataFrame, sessions: DataFrame, drivers: DataFrame
     `rolled_up` adds 4, 2 and 1 for a total over seasons, circuits and teams. The eightfold
     expansion is applied to one row per race and team, not to the laps.
     """
-    cars = with_roster(lap_totals(timed(laps), CAR), drivers, "team_name")
+    cars = cars_with_roster(lap_totals(timed(laps), CAR), drivers, "team_name")
     entries = in_races(merge_totals(cars, [*SESSION, "team_name"]), sessions, "year", "circuit")
     dimensions = ["year", "circuit", "team_name"]
     measures = {

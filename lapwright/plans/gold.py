@@ -21,7 +21,7 @@ from lapwright.schemas import BIGINT, CAR, SESSION, STRING, columns
 from lapwright.session import materialize, run_together, work_scope
 from lapwright.sources.folder import DataFolder
 from lapwright.sources.namespace import Namespace
-from lapwright.timing import SECTORS, is_race, is_raining, timed, with_roster
+from lapwright.timing import SECTORS, cars_with_roster, is_race, is_raining, timed, with_roster
 
 DRIVER_LABELS = ["driver_name", "driver_code", "team_name"]
 DRIVER_SEASON = [*DRIVER_LABELS, "year"]
@@ -49,7 +49,7 @@ def totals_of_silver(silver_laps: DataFrame) -> DataFrame:
 
 
 def with_race_labels(car_totals: DataFrame, silver_sessions: DataFrame) -> DataFrame:
-    """The same less the driver labels, from the totals of raw laps, which are summed before they are joined."""
+    """The totals of raw laps that belong to races, with the race labels. Laps are summed before they are joined."""
     race_labels = session_labels(silver_sessions).where(is_race()).select(*SESSION, *RACE_LABELS)
     return weighted_lookup(car_totals, race_labels, SESSION, "inner", SUMS)
 
@@ -107,7 +107,7 @@ def pit_stats(pit_stops: DataFrame, drivers: DataFrame, silver_sessions: DataFra
     cars = pit_stops.groupBy(*CAR).agg(F.min(duration).alias("best"), *named(sums))
     seasons = silver_sessions.select(*SESSION, "year")
     return (
-        weighted_lookup(with_roster(cars, drivers, "team_name"), seasons, SESSION, "left", sums)
+        weighted_lookup(cars_with_roster(cars, drivers, "team_name"), seasons, SESSION, "left", sums)
         .groupBy(*TEAM_SEASON)
         .agg(
             F.sum("stops").alias("total_pit_stops"),
@@ -156,8 +156,10 @@ def refresh_gold(namespace: Namespace, raw: RawInputs | None = None) -> dict[str
     return {"race_laps": race_lap_count, **{write.table: write.rows for write in written}}
 
 
-def _race_totals(data: DataFolder) -> DataFrame:
-    return with_race_labels(lap_totals(timed(data.laps), CAR), clean_sessions(data.sessions, data.meetings))
+def _race_totals(data: DataFolder, *roster_labels: str) -> DataFrame:
+    cars = lap_totals(timed(data.laps), CAR)
+    labelled = cars_with_roster(cars, data.drivers, *roster_labels) if roster_labels else cars
+    return with_race_labels(labelled, clean_sessions(data.sessions, data.meetings))
 
 
 def _pit_stats(data: DataFolder) -> DataFrame:
@@ -166,7 +168,7 @@ def _pit_stats(data: DataFolder) -> DataFrame:
 
 def driver_stats_of(data: DataFolder) -> DataFrame:
     """The driver statistics of a data folder, unstored."""
-    return driver_stats(with_roster(_race_totals(data), data.drivers, *DRIVER_LABELS))
+    return driver_stats(_race_totals(data, *DRIVER_LABELS))
 
 
 def circuit_stats_of(data: DataFolder) -> DataFrame:
@@ -176,7 +178,7 @@ def circuit_stats_of(data: DataFolder) -> DataFrame:
 
 def constructor_performance_of(data: DataFolder) -> DataFrame:
     """The team statistics of a data folder, unstored."""
-    return constructor_performance(with_roster(_race_totals(data), data.drivers, "team_name"), _pit_stats(data))
+    return constructor_performance(_race_totals(data, "team_name"), _pit_stats(data))
 
 
 def gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -227,4 +229,4 @@ def team_pit_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def team_lap_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Race pace per team and season, including teams that never stopped."""
     data = DataFolder(spark, data_dir)
-    return team_pace(with_roster(_race_totals(data), data.drivers, "team_name"))
+    return team_pace(_race_totals(data, "team_name"))

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructType
+from pyspark.sql.types import AtomicType, DataType, StructType
 
 from lapwright.functions.times import iso_instant
 from lapwright.schemas import FOLDER_TABLES, STRING, TIMESTAMP
@@ -97,10 +97,10 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """
 
     def column(name: str, kind: DataType) -> Column:
-        if name not in rows.columns:
-            return F.lit(None).cast(kind)
-        if kind == TIMESTAMP and rows.schema[name].dataType == STRING:
+        stored = rows.schema[name].dataType if name in rows.columns else None
+        if kind == TIMESTAMP and stored == STRING:
             return iso_instant(F.col(name))
-        return F.col(name).try_cast(kind)
+        fits = stored == kind or (isinstance(stored, AtomicType) and kind != TIMESTAMP)
+        return F.col(name).try_cast(kind) if fits else F.lit(None).cast(kind)
 
     return rows.select(*(column(field.name, field.dataType).alias(field.name) for field in schema))

@@ -126,6 +126,11 @@ def with_roster(rows: DataFrame, drivers: DataFrame, *labels: str) -> DataFrame:
     return lookup(rows, roster(drivers).select(*CAR, *labels), CAR)
 
 
+def cars_with_roster(cars: DataFrame, drivers: DataFrame, *labels: str) -> DataFrame:
+    """The same for one row per car. Nothing can be skewed, so rows that were just grouped by car need not move."""
+    return cars.join(roster(drivers).select(*CAR, *labels), CAR, "left")
+
+
 def car_medians(laps: DataFrame) -> DataFrame:
     """Each car's median time in a session, in milliseconds, as `car_median`.
 
