@@ -44,7 +44,6 @@ from lapwright.llm.arrays import (
 )
 from lapwright.llm.corpus import (
     batch_function,
-    broadcast_if_small,
     document_id,
     free_name,
     ids_and_texts,
@@ -155,8 +154,7 @@ def without_repeats(docs: DataFrame, search: Search, kept: str) -> DataFrame:
     with work_scope() as keep:
         spans = _repeated_spans(docs, search).groupBy("doc_id", "variant")
         by_document = spans.agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
-        cuts, measured = store(by_document, spans=F.sum(F.size("spans")))
-        keep(cuts)
+        cuts = keep(store(by_document)[0])
 
     def cut(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for rows, texts in text_chunks(map(pa.RecordBatch.from_struct_array, columns)):
@@ -164,9 +162,8 @@ def without_repeats(docs: DataFrame, search: Search, kept: str) -> DataFrame:
 
     name = free_name(docs)
     found, text = F.col(name), text_or_empty()
-    size = 96 * measured["rows"] + 32 * (measured["spans"] or 0)
     same_text = (document_id() == found["doc_id"]) & (F.xxhash64(text) == found["variant"])
-    joined = docs.join(broadcast_if_small(cuts.select(F.struct("*").alias(name)), size), same_text, "left")
+    joined = docs.join(cuts.select(F.struct("*").alias(name)), same_text, "left")
     fields = f"n_{search.unit.name} long, n_removed long, removed_spans array<struct<start: long, end: long>>"
     arguments = F.struct(text.alias("text"), found["spans"].alias("spans"))
     return with_fields(joined, batch_function(cut, f"{fields}, {kept} binary")(arguments)).drop(name)
@@ -266,9 +263,8 @@ def _segments(passages: DataFrame, routes: DataFrame, search: Search) -> DataFra
             routing = {name: ranges.field(name).filter(whole) for name in ("group", "salted")}
             yield pa.record_batch(_passages_at(rows, symbols, starts[whole], ends[whole]) | routing)
 
-    routes, measured = store(routes, ranges=F.sum(F.size("routes")))
-    size = 96 * measured["rows"] + 48 * (measured["ranges"] or 0)
-    wanted = passages.join(broadcast_if_small(routes, size), ["doc_id", "origin"])
+    # Storing the routes frees the anchors' shuffle files before the texts are shuffled.
+    wanted = passages.join(store(routes)[0], ["doc_id", "origin"])
     return wanted.mapInArrow(excerpt, f"{_PASSAGE}, group long, salted boolean")
 
 
