@@ -4,8 +4,9 @@
 2. Each bucket is a star around its least document, so it yields one edge per member and never all pairs. Edges are
    confirmed on the full sets, and the confirmed ones are joined into components.
 3. A star misses a link if two members are like each other but not like its centre. Only a bucket whose other
-   members still lie in several components can hide one. There, every member outside the largest component becomes
-   the centre of a further star. These are searched in tiles of bounded size, and only the links found become rows.
+   members still lie in several components can hide one. Members that share too little with all other components
+   taken together are ruled out. Of the rest, each one outside the largest component becomes the centre of a further
+   star. These are searched in tiles of bounded size, and only the links found become rows.
 
 So any two documents that share a bucket and are similar enough end in one component.
 """
@@ -69,7 +70,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
         sets, _ = store(first_per_key(sets, ["doc_id", "digest"], [F.col("n_shingles")]).drop("digest"))
 
         components = connected_components(copies.union(_confirmed_stars(members, sets, similarity)))
-        unsettled, measured = store(_unsettled_members(members, components))
+        unsettled, measured = store(_able_to_link(_unsettled_members(members, components), sets, similarity))
         labelled = _labelled(sketches.select("doc_id", "n_shingles"), components, "doc_id")
         if measured["rows"]:
             mergers = connected_components(_further_links(unsettled, sets, similarity))
@@ -146,6 +147,19 @@ def _unsettled_members(members: DataFrame, components: DataFrame) -> DataFrame:
     return unsettled.select("hub", "doc_id", "component").distinct()
 
 
+def _able_to_link(unsettled: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """The documents that have enough shingles which occur in any other component of their hub.
+
+    This settles in linear time a crowd that only shares a passage, however large a bucket that puts it in.
+    """
+    member, entry = ["hub", "doc_id", "component"], ["hub", "shingle"]
+    docs = lookup(store(unsettled)[0], sets, ["doc_id"], "inner")
+    entries = docs.select(*member, "n_shingles", F.explode("shingles").alias("shingle"))
+    spread = entries.groupBy(*entry).agg((F.min("component") < F.max("component")).alias("shared")).where("shared")
+    counts = lookup(entries, spread, entry, "inner").groupBy(*member, "n_shingles").count()
+    return counts.where(100 * F.col("count") >= similarity.percent * F.col("n_shingles")).select(*member)
+
+
 def _further_links(unsettled: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """Links between the components of each hub.
 
@@ -162,7 +176,7 @@ def _further_links(unsettled: DataFrame, sets: DataFrame, similarity: Similarity
     strays, main, block = F.col("stray_blocks"), F.col("main_blocks"), F.col("block")
     is_stray, lot = F.col("component") != F.col("largest"), F.xxhash64("doc_id")
     tiled = (
-        lookup(docs, store(layouts)[0], ["hub"], "inner")
+        lookup(docs, store(layouts.where("stray_blocks > 0"))[0], ["hub"], "inner")
         .withColumn("block", F.when(is_stray, F.pmod(lot, strays)).otherwise(strays + F.pmod(lot, main)))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.when(is_stray, strays + main).otherwise(strays) - 1)))
         .withColumns({"low": F.least(block, "other"), "high": F.greatest(block, "other")})

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from lapwright.llm import corpus
+from lapwright.llm import corpus, near_dedup
 from lapwright.llm.arrays import Texts
 from lapwright.llm.minhash import band_buckets, probe_orders, shingle_sets, signatures
 from lapwright.llm.near_dedup import Similarity, drop_near_duplicates, near_duplicate_groups
@@ -57,6 +57,13 @@ def test_a_third_of_the_rows_may_be_near_copies_on_either_side_of_the_threshold(
     assert found == brute_force.near_duplicate_groups(rows, 5)
 
 
+def test_a_crowd_that_only_shares_a_passage_is_never_tiled(spark, monkeypatch):
+    monkeypatch.delattr(near_dedup, "_further_links")
+    rows = [(seed, f"{prose(1, 100)} {prose(seed, 40)}") for seed in range(2, 400)]
+    groups = near_duplicate_groups(frame(spark, [*rows, (400, edited(rows[-1][1], 0, 1))]))
+    assert tuples(groups.where("NOT kept"), "doc_id", "component_id") == [(400, 399)]
+
+
 def test_repeated_and_missing_ids(spark):
     one, other = "a " + prose(1, 30), "b " + prose(2, 30)
     rows = [(1, one), (1, one), (2, one), (2, other), (3, other), (4, None), (4, None), (5, ""), (None, one)]
