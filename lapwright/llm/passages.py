@@ -59,6 +59,7 @@ CROWD = 256
 
 # A group belongs to so many symbols of one document, and a segment has about so many windows at most.
 _PLACE_BITS, _SEGMENT_BITS = 10, 12
+_STRETCH_SYMBOLS = 1 << 19
 _PASSAGE = "doc_id long, variant long, origin long, text binary"
 
 
@@ -117,6 +118,9 @@ class WordSymbols:
         return first_bytes[starts], np.minimum(first_bytes[ends], text_ends)
 
 
+Symbols = ByteSymbols | WordSymbols
+
+
 @dataclass(frozen=True)
 class Block:
     """Segments of documents in corpus order, laid end to end and cut by `offsets`.
@@ -139,7 +143,7 @@ class Search:
     start at an earlier place, and which together hold every such window.
     """
 
-    unit: type[ByteSymbols] | type[WordSymbols]
+    unit: type[Symbols]
     window: int
     find: Callable[[Block, int], tuple[np.ndarray, np.ndarray]]
     crowd: int = CROWD
@@ -188,31 +192,41 @@ def _anchors(passages: DataFrame, search: Search, stride: int) -> DataFrame:
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in text_chunks(batches):
-            symbols = search.unit(texts)
-            if symbols.offsets[-1] < search.window:
-                continue
-            anchor = _anchor_positions(symbols, stride)[: symbols.offsets[-1] - search.window + 1]
-            limits = np.maximum(symbols.offsets[1:] - search.window + 1, symbols.offsets[:-1])
-            opens, borders = changes(anchor), np.concatenate([symbols.offsets, limits])
-            opens[borders[borders < len(opens)]] = True
-            runs = run_offsets(opens)
-            row = np.searchsorted(symbols.offsets, runs[:-1], "right") - 1
-            whole = runs[:-1] < limits[row]
-            row, first = row[whole], runs[:-1][whole]
-            yield pa.record_batch(
-                {
-                    "key": symbols.hashes(anchor[first], search.window - stride + 1).view(np.int64),
-                    "doc_id": rows["doc_id"].take(row),
-                    "origin": rows["origin"].take(row),
-                    "start": first - symbols.offsets[row],
-                    "windows": np.diff(runs)[whole],
-                }
-            )
+            for skipped, symbols in _stretches(search.unit(texts), search.window):
+                row, starts, windows, keys = _anchor_runs(symbols, search.window, stride)
+                passage = {name: rows[name].take(row) for name in ("doc_id", "origin")}
+                yield pa.record_batch({"key": keys, **passage, "start": starts + skipped[row], "windows": windows})
 
     return passages.drop("variant").mapInArrow(sample, "key long, doc_id long, origin long, start long, windows long")
 
 
-def _anchor_positions(symbols: ByteSymbols | WordSymbols, stride: int) -> np.ndarray:
+def _stretches(symbols: Symbols, window: int) -> Iterator[tuple[np.ndarray, Symbols]]:
+    """Views that hold each window once and are bounded even for a huge text, with each text's symbols before them."""
+    texts, size = symbols.texts, symbols.offsets[-1]
+    for start in range(0, size - window + 1, _STRETCH_SYMBOLS):
+        end, view = min(start + _STRETCH_SYMBOLS + window - 1, size), symbols
+        if end - start < size:
+            (first, _), (_, last) = symbols.byte_ranges(np.array([start, end - 1]), np.array([start + 1, end]))
+            view = type(symbols)(Texts(texts.data[first:last], np.clip(texts.offsets, first, last) - first))
+        yield np.maximum(start - symbols.offsets, 0), view
+
+
+def _anchor_runs(symbols: Symbols, window: int, stride: int) -> tuple[np.ndarray, ...]:
+    """For each run of windows with one anchor: its text, its start there, its length and the anchor's hash."""
+    offsets = symbols.offsets
+    anchor = _anchor_positions(symbols, stride)[: offsets[-1] - window + 1]
+    limits = np.maximum(offsets[1:] - window + 1, offsets[:-1])
+    opens, borders = changes(anchor), np.concatenate([offsets, limits])
+    opens[borders[borders < len(opens)]] = True
+    runs = run_offsets(opens)
+    row = np.searchsorted(offsets, runs[:-1], "right") - 1
+    whole = runs[:-1] < limits[row]
+    row, first = row[whole], runs[:-1][whole]
+    keys = symbols.hashes(anchor[first], window - stride + 1).view(np.int64)
+    return row, first - offsets[row], np.diff(runs)[whole], keys
+
+
+def _anchor_positions(symbols: Symbols, stride: int) -> np.ndarray:
     """Where each window's anchor starts: at the least of its first `2 * stride` priorities, modulo `stride`."""
     positions = np.arange(symbols.offsets[-1])
     if stride == 1:
@@ -308,7 +322,7 @@ def _whole_groups(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield held
 
 
-def _block(rows: pa.RecordBatch, symbols: ByteSymbols | WordSymbols, window: int) -> Block:
+def _block(rows: pa.RecordBatch, symbols: Symbols, window: int) -> Block:
     lengths = np.diff(symbols.offsets)
     document = np.cumsum(changes(rows["doc_id"].to_numpy(), rows["variant"].to_numpy()))
     places = expand((document << 32) + rows["origin"].to_numpy(), lengths)
@@ -316,7 +330,7 @@ def _block(rows: pa.RecordBatch, symbols: ByteSymbols | WordSymbols, window: int
 
 
 def _passages_at(
-    rows: pa.RecordBatch, symbols: ByteSymbols | WordSymbols, starts: np.ndarray, ends: np.ndarray, with_text=True
+    rows: pa.RecordBatch, symbols: Symbols, starts: np.ndarray, ends: np.ndarray, with_text: bool = True
 ) -> dict:
     """The passage columns for some ranges of the symbols of `rows`."""
     row = np.searchsorted(symbols.offsets, starts, "right") - 1
@@ -327,7 +341,7 @@ def _passages_at(
     return {"doc_id": rows["doc_id"].take(row), "variant": rows["variant"].take(row), "origin": origin, "text": text}
 
 
-def _cut_out(symbols: ByteSymbols | WordSymbols, spans: pa.Array, kept: str) -> pa.StructArray:
+def _cut_out(symbols: Symbols, spans: pa.Array, kept: str) -> pa.StructArray:
     spans, offsets = flattened(spans)
     # A gap between the texts keeps the spans of neighbours from being joined.
     apart = symbols.offsets + np.arange(len(offsets))

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from lapwright.llm.arrays import expand, offsets_of, run_offsets
 from lapwright.llm.passages import CROWD, Block, ByteSymbols, Search, window_spans, without_repeats
 
+_NEVER_IN_UTF8 = 0xFF
 _ROWS_PER_COMPARISON = 4096
 
 
@@ -33,10 +34,12 @@ def remove_repeated_bytes(docs: DataFrame, min_length: int = 100, crowd: int = C
 
 def repeated_strings(block: Block, length: int) -> tuple[np.ndarray, np.ndarray]:
     """The spans of a block's strings of `length` bytes that also start at an earlier place."""
-    is_window = np.zeros(len(block.symbols), bool)
-    is_window[block.windows] = True
-    order = suffix_array(block.symbols, length)
-    order = order[is_window[order]]
+    window_at = np.full(len(block.symbols), -1)
+    window_at[block.windows] = block.windows
+    # A run of one byte is induced step by step, so the runs of neighbouring segments must not join.
+    separated = np.insert(block.symbols, block.offsets[1:], _NEVER_IN_UTF8)
+    order = np.insert(window_at, block.offsets[1:], -1)[suffix_array(separated, length)]
+    order = order[order >= 0]
 
     equal_runs = run_offsets(common_prefixes(block.symbols, order, length) < length)
     places = block.places[order]

@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from lapwright.llm import corpus, repetition, suffix_dedup
+from lapwright.llm import corpus, passages, repetition, suffix_dedup
 from lapwright.llm.arrays import expand, offsets_of
 from lapwright.llm.passages import Block, Search, WordSymbols, without_repeats
 from lapwright.llm.repetition import QualityRules, judge_quality
@@ -81,8 +81,8 @@ def test_factors_are_greedy_and_a_repeat_across_their_end_is_found():
         (remove_repeated_words, brute_force.words, 3),
     ],
 )
-def test_salting_crowded_anchors_and_shuffling_texts_change_nothing(spark, monkeypatch, remove, symbols, window):
-    monkeypatch.setattr(corpus, "BROADCAST_BYTES", 0)
+def test_salting_crowded_anchors_and_reading_texts_in_parts_change_nothing(spark, monkeypatch, remove, symbols, window):
+    monkeypatch.setattr(passages, "_STRETCH_SYMBOLS", 777)
     rows = sorted(unruly_rows(seed=window))
     flags = brute_force.removal_flags([symbols(text) for _, text in rows], window)
     found = remove(frame(spark, rows), window, crowd=8)
@@ -100,6 +100,11 @@ def test_no_block_holds_a_large_share_of_a_passage_that_every_document_has(spark
     assert tuples(cleaned.groupBy("n_removed").agg(F.min("doc_id"), F.count("*"))) == [(0, 0, 1), (30, 1, 5999)]
 
 
+def test_a_huge_text_of_one_byte_keeps_only_its_first(spark):
+    found = remove_repeated_bytes(frame(spark, [(1, "a" * 1_200_000)], 1))
+    assert tuples(found, "removed_spans", "kept_bytes") == [([(1, 1_200_000)], b"a")]
+
+
 def test_repeated_rows_are_one_document_and_rows_without_an_id_take_no_part(spark):
     rows = [(None, "a b c d"), (1, "a b c d"), (1, "a b c d"), (2, "x\ta  b\nc d\ny z "), (3, None), (4, "a b c d")]
     docs = frame(spark, [*rows, (5, "p q r s one"), (5, "p q r s two")])
