@@ -5,6 +5,7 @@ A span is a struct with `start` and `end` in code points, counted from 0, the en
 
 from __future__ import annotations
 
+from codecs import BOM_UTF32_BE
 from collections.abc import Callable
 from operator import add
 
@@ -43,14 +44,21 @@ def total(values: Column) -> Column:
 
 
 def characters(text: Column) -> Column:
-    """The code points of a text. Unlike a string, the array can be sliced anywhere in constant time."""
+    """The code points of a short text, as an array."""
     return F.split(text, "")
 
 
+def fixed_width(text: Column) -> Column:
+    """A text with four bytes to a code point. Unlike a string, it can be cut without reading it from the start."""
+    return F.encode(text, "UTF-32")
+
+
 def excerpt(chars: Column, start: Column, end: Column) -> Column:
-    """The text of `characters` from `start` to `end`, either of which may lie outside."""
+    """The part of a `fixed_width` text from `start` to `end`, either of which may lie outside."""
     first = F.greatest(start, F.lit(0))
-    return F.array_join(F.slice(chars, first + 1, F.greatest(end - first, F.lit(0))), "")
+    part = F.substr(chars, 4 * first + 1, 4 * F.greatest(end - first, F.lit(0)))
+    # The decoder swallows a leading byte order mark, which must not be one that belongs to the text.
+    return F.decode(F.concat(F.lit(BOM_UTF32_BE), part), "UTF-32")
 
 
 def matches(text: Column, pattern: str) -> Column:
@@ -103,12 +111,12 @@ def redacted(text: Column, spans: Column) -> Column:
             marked = F.concat(excerpt(chars, done, span["start"]), F.lit("["), F.upper(span["kind"]), F.lit("]"))
             return F.when(span["start"] >= done, marked)
 
-        rest = excerpt(chars, F.array_max(reach), F.size(chars))
+        rest = excerpt(chars, F.array_max(reach), F.length(text))
         return F.concat(F.array_join(F.transform(ordered, up_to), ""), rest)
 
     def unless_clean(ordered: Column) -> Column:
         reaches = running(ordered["end"], F.greatest)
-        rewritten = let(reaches, lambda reach: let(characters(text), lambda chars: rewrite(ordered, reach, chars)))
+        rewritten = let(reaches, lambda reach: let(fixed_width(text), lambda chars: rewrite(ordered, reach, chars)))
         return F.when(F.size(ordered) > 0, rewritten).otherwise(text)
 
     return let(sorted_by(spans, lambda span: [span["start"], -span["end"]]), unless_clean)

@@ -13,7 +13,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapwright.llm.corpus import text_or_empty
-from lapwright.llm.expressions import characters, excerpt, let, matches, redacted, total, unless_empty, without_nested
+from lapwright.llm.expressions import (
+    characters,
+    excerpt,
+    fixed_width,
+    let,
+    matches,
+    redacted,
+    total,
+    unless_empty,
+    without_nested,
+)
 
 CONTEXT_WEIGHT = 0.3
 
@@ -155,7 +165,7 @@ def pii_spans(
         return span.withField("score", F.round(F.least(span["score"] + shift, F.lit(1.0)), 2))
 
     def judge(spans: Column) -> Column:
-        scored = let(characters(text), lambda chars: F.transform(spans, lambda span: weighed(span, chars)))
+        scored = let(fixed_width(text), lambda chars: F.transform(spans, lambda span: weighed(span, chars)))
         return without_nested(F.filter(scored, lambda span: span["base"] | (span["score"] >= min_score)))
 
     searches = [search(needs, list(group)) for needs, group in groupby(recognizers, lambda each: each.needs)]

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections.abc import Callable
 from functools import reduce
 from operator import add
 from string import ascii_lowercase, ascii_uppercase, digits
@@ -83,20 +84,30 @@ def _class_test(token: Column, alphabet: Column) -> Column:
     return let(F.filter(F.lit(["[0-9]", "[A-Z]", "[a-z]", "[+/_-]"]), lambda members: F.rlike(alphabet, members)), test)
 
 
-def _neighbour_products(values: Column) -> Column:
-    pairs = F.size(values) - 1
-    return F.zip_with(F.slice(values, 1, pairs), F.slice(values, 2, pairs), lambda left, right: left * right)
+def _neighbour_test(token: Column, alphabet: Column, term: Callable[[Column], Column]) -> Column:
+    """The two-sided p-value of a sum over neighbouring symbols, of a `term` of their standardised ranks' product."""
+    size = F.length(alphabet)
 
+    def score(octets: Column) -> Column:
+        def rank(at: Column) -> Column:
+            place = F.position(F.substr(octets, at, F.lit(1)).cast("string"), alphabet)
+            return (place - (size + 1) / 2) / F.sqrt((size * size - 1) / 12)
 
-def _runs_test(values: Column) -> Column:
+        pairs = F.length(octets) - 1
+        places = F.sequence(F.lit(1), pairs)
+        return F.aggregate(places, F.lit(0.0), lambda sum_, at: sum_ + term(rank(at) * rank(at + 1))) / F.sqrt(pairs)
+
+    return 2 * _normal_tail(F.abs(let(token.cast("binary"), score)))
+
+
+def _runs_test(token: Column, alphabet: Column) -> Column:
     """Does the token change between the lower and upper half of its alphabet at every other step?"""
-    stays_less_changes = total(F.transform(_neighbour_products(values), lambda product: F.signum(product)))
-    return 2 * _normal_tail(F.abs(stays_less_changes) / F.sqrt(F.size(values) - 1))
+    return _neighbour_test(token, alphabet, F.signum)
 
 
-def _serial_test(values: Column) -> Column:
+def _serial_test(token: Column, alphabet: Column) -> Column:
     """Is each symbol uncorrelated with the one before?"""
-    return 2 * _normal_tail(F.abs(total(_neighbour_products(values))) / F.sqrt(F.size(values) - 1))
+    return _neighbour_test(token, alphabet, lambda product: product)
 
 
 def _combined(p_values: list[Column]) -> Column:
@@ -117,13 +128,8 @@ def randomness(token: Column) -> Column:
         return F.when(fits, F.struct(F.lit(name).alias("name"), F.lit(alphabet).alias("alphabet")))
 
     def battery(encoding: Column) -> Column:
-        alphabet, size = encoding["alphabet"], F.length(encoding["alphabet"])
-        standardised = F.transform(
-            characters(token),
-            lambda symbol: (F.position(symbol, alphabet) - (size + 1) / 2) / F.sqrt((size * size - 1) / 12),
-        )
-        uniformity = [_symbol_test(token, alphabet), _class_test(token, alphabet)]
-        p_value = let(standardised, lambda values: _combined([*uniformity, _runs_test(values), _serial_test(values)]))
+        tests = _symbol_test, _class_test, _runs_test, _serial_test
+        p_value = _combined([test(token, encoding["alphabet"]) for test in tests])
         return F.when(encoding.isNotNull(), F.struct(encoding["name"].alias("encoding"), p_value.alias("p_value")))
 
     return let(F.coalesce(*(fitting(*encoding) for encoding in ENCODINGS)), battery)
