@@ -22,7 +22,9 @@ def undercuts(laps: DataFrame, pit_stops: DataFrame, sessions: DataFrame, within
     """
     car, number = F.col("driver_number"), F.col("lap_number")
     dated = in_sized_races(laps, sessions).where(all_present([*LAP, "started_at"]))
-    timed_starts = dated.groupBy(*LAP, "cell_ms").agg(F.min("started_at").alias("start"))
+    # As one value, both columns reach all three uses through the same shuffle.
+    earliest = F.min(F.struct(F.col("started_at").alias("start"), "cell_ms"))
+    timed_starts = dated.groupBy(*LAP).agg(earliest.alias("earliest")).select(*LAP, "earliest.*")
     cell = F.floor(F.unix_millis("start") / F.col("cell_ms"))
     on_track = with_running_in_cells(timed_starts, FIELD_LAP, cell, ["start", car], rival_number=previous(car))
     starts, stops = timed_starts.drop("cell_ms"), stop_laps(pit_stops)
