@@ -11,7 +11,7 @@ from __future__ import annotations
 import re
 from base64 import b64decode
 from collections.abc import Iterator, Mapping
-from functools import lru_cache
+from functools import cache, lru_cache, partial
 from math import inf
 
 import numpy as np
@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lapwright.llm.arrays import Texts, flattened, list_array, portions, text_portions
+from lapwright.llm.arrays import Texts, flattened, list_array, portions, struct_array, text_portions
 from lapwright.llm.corpus import batch_function, text_or_empty, with_fields
 from lapwright.llm.pretokens import PORTION_BYTES, BatchEncoder
 
@@ -43,8 +43,8 @@ class PrefixTable:
     def __init__(self, ranks: Ranks):
         self._ranks, self._longest = ranks, max(map(len, ranks))
         self._beginnings = {token[:length] for token in ranks for length in range(1, len(token) + 1)}
-        self._endings = lru_cache(None)(self._tokens_that_end)
-        self._valid = lru_cache(1 << 18)(self._may_follow)
+        self._endings = cache(partial(_tokens_that_end, ranks))
+        self._valid = lru_cache(1 << 18)(partial(_may_follow, ranks))
         self._data, self._last = b"", [b""]
 
     def append(self, more: bytes) -> None:
@@ -89,19 +89,21 @@ class PrefixTable:
         self.append(piece[common:])
         return self.ids()
 
-    def _tokens_that_end(self, tail: bytes) -> tuple[bytes, ...]:
-        return tuple(tail[start:] for start in range(len(tail)) if tail[start:] in self._ranks)
 
-    def _may_follow(self, left: bytes, right: bytes) -> bool:
-        """Whether merging the bytes of both by rank gives just these tokens. `left` is empty at the beginning."""
-        both, rank = left + right, self._ranks.get
-        cuts = list(range(len(both) + 1))
-        while len(cuts) > 2 and len(left) in cuts:
-            merges = [rank(both[start:end], inf) for start, end in zip(cuts, cuts[2:])]
-            if (best := min(merges)) == inf:
-                break
-            del cuts[merges.index(best) + 1]
-        return set(cuts) == {0, len(left), len(both)}
+def _tokens_that_end(ranks: Ranks, tail: bytes) -> tuple[bytes, ...]:
+    return tuple(tail[start:] for start in range(len(tail)) if tail[start:] in ranks)
+
+
+def _may_follow(ranks: Ranks, left: bytes, right: bytes) -> bool:
+    """Whether merging the bytes of both by rank gives just these tokens. `left` is empty at the beginning."""
+    both = left + right
+    cuts = list(range(len(both) + 1))
+    while len(cuts) > 2 and len(left) in cuts:
+        merges = [ranks.get(both[start:end], inf) for start, end in zip(cuts, cuts[2:])]
+        if (best := min(merges)) == inf:
+            break
+        del cuts[merges.index(best) + 1]
+    return set(cuts) == {0, len(left), len(both)}
 
 
 def encode_texts(docs: DataFrame, ranks: Ranks) -> DataFrame:
@@ -109,31 +111,46 @@ def encode_texts(docs: DataFrame, ranks: Ranks) -> DataFrame:
 
     Every row is encoded on its own, so repeated rows and null ids stay. A null or empty text has no ids.
     """
-
-    def encode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = BatchEncoder(PrefixTable(ranks).encode)
-        for texts in columns:
-            for rows in text_portions(texts, PORTION_BYTES):
-                ids, offsets = encoder(Texts.of(texts[rows]))
-                yield list_array(offsets, ids)
-
-    return docs.withColumn("token_ids", batch_function(encode, "array<int>")(text_or_empty()))
+    return docs.withColumn("token_ids", batch_function(partial(_encoded, ranks), "array<int>")(text_or_empty()))
 
 
 def decode_ids(encoded: DataFrame, ranks: Ranks) -> DataFrame:
     """Add `decoded`, the bytes that `token_ids` stand for. Null gives no bytes, and an unknown id fails the job."""
+    return encoded.withColumn("decoded", batch_function(partial(_decoded, ranks), "binary")("token_ids"))
+
+
+def round_trip(docs: DataFrame, ranks: Ranks) -> DataFrame:
+    """`encode_texts` and then `decode_ids`, in one Python worker for each task instead of two."""
 
-    def decode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def both(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokens = _tokens_by_id(ranks)
-        for lists in columns:
-            for rows in portions(np.diff(flattened(lists)[1]) + 1):
-                ids, offsets = flattened(lists[rows])
-                if (parts := tokens.take(ids)).null_count:
-                    raise ValueError("Some ids are not in the vocabulary")
-                joined = Texts.of(parts)
-                yield Texts(joined.data, joined.offsets[offsets]).to_arrow()
+        for ids in _encoded(ranks, columns):
+            yield struct_array(token_ids=ids, decoded=_joined(tokens, ids))
+
+    return with_fields(docs, batch_function(both, "token_ids array<int>, decoded binary")(text_or_empty()))
+
+
+def _encoded(ranks: Ranks, columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    encoder = BatchEncoder(PrefixTable(ranks).encode)
+    for texts in columns:
+        for rows in text_portions(texts, PORTION_BYTES):
+            ids, offsets = encoder(Texts.of(texts[rows]))
+            yield list_array(offsets, ids)
+
+
+def _decoded(ranks: Ranks, columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    tokens = _tokens_by_id(ranks)
+    for lists in columns:
+        for rows in portions(np.diff(flattened(lists)[1]) + 1):
+            yield _joined(tokens, lists[rows])
+
 
-    return encoded.withColumn("decoded", batch_function(decode, "binary")("token_ids"))
+def _joined(tokens: pa.BinaryArray, lists: pa.Array) -> pa.BinaryArray:
+    ids, offsets = flattened(lists)
+    if (parts := tokens.take(ids)).null_count:
+        raise ValueError("Some ids are not in the vocabulary")
+    joined = Texts.of(parts)
+    return Texts(joined.data, joined.offsets[offsets]).to_arrow()
 
 
 def apply_edits(encoded: DataFrame, ranks: Ranks, start: Column, end: Column, replacement: Column) -> DataFrame:
@@ -149,7 +166,8 @@ def apply_edits(encoded: DataFrame, ranks: Ranks, start: Column, end: Column, re
         def edited(head: str, new: str, tail: str, ids: list[int]) -> dict:
             left, right = _LAST_SAFE_CUT.match(head).end(), _FIRST_SAFE_CUT.search(tail).start()
             offsets = np.append(0, np.cumsum(sizes[ids]))
-            first, last = np.searchsorted(offsets, [len(head[:left].encode()), offsets[-1] - len(tail[right:].encode())])
+            bytes_before, bytes_after = len(head[:left].encode()), len(tail[right:].encode())
+            first, last = np.searchsorted(offsets, [bytes_before, offsets[-1] - bytes_after])
             middle, _ = encoder(Texts.of(pa.array([head[left:] + new + tail[:right]])))
             return {"text": head + new + tail, "token_ids": ids[:first] + middle.tolist() + ids[last:]}
 

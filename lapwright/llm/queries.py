@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapwright.llm.bpe import decode_ids, encode_texts, parse_ranks
+from lapwright.llm.bpe import parse_ranks, round_trip
 from lapwright.llm.corpus import read_documents
 from lapwright.llm.expressions import sorted_by
 from lapwright.llm.fingerprints import as_hex, fingerprints_with_next, likeness, replace_endings
@@ -106,7 +106,7 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of tokens, with digests of their ids and of the bytes that those decode to."""
     ranks = parse_ranks(vocabulary_file(RANKS_FILE, tokenizer_dir))
-    return decode_ids(encode_texts(read_documents(spark, data_dir), ranks), ranks).select(
+    return round_trip(read_documents(spark, data_dir), ranks).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.btrim(F.to_json("token_ids"), F.lit("[]")), 256).alias("ids_sha256"),
