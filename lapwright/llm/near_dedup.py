@@ -168,10 +168,13 @@ def _further_links(unsettled: DataFrame, sets: DataFrame, similarity: Similarity
     """
     docs = lookup(unsettled, sets, ["doc_id"], "inner")
     weights = docs.groupBy("hub", "component").agg(F.sum("n_shingles").alias("weight"))
+    stray_weight, bound = F.sum("weight") - F.max("weight"), similarity.tile_shingles
+    # Few strays are cheap to copy, so the largest component is then cut finer and spread over more tasks.
+    main_block_weight = F.least(F.greatest(stray_weight, F.lit(bound / 64)), F.lit(bound))
     layouts = weights.groupBy("hub").agg(
         F.max(F.struct("weight", "component"))["component"].alias("largest"),
-        F.ceil((F.sum("weight") - F.max("weight")) / similarity.tile_shingles).alias("stray_blocks"),
-        F.ceil(F.max("weight") / similarity.tile_shingles).alias("main_blocks"),
+        F.ceil(stray_weight / bound).alias("stray_blocks"),
+        F.ceil(F.max("weight") / main_block_weight).alias("main_blocks"),
     )
     strays, main, block = F.col("stray_blocks"), F.col("main_blocks"), F.col("block")
     is_stray, lot = F.col("component") != F.col("largest"), F.xxhash64("doc_id")
