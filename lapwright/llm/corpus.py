@@ -79,7 +79,9 @@ def store(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict[str,
     try:
         return materialize_measured(rows, rows=F.count("*"), **measures)
     finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
+        # Of calls that overlap, only the one that turned the setting on may turn it back.
+        if before != "true":
+            settings.set(_SHUFFLE_CLEANUP, before)
 
 
 def broadcast_if_small(rows: DataFrame, measured_bytes: int) -> DataFrame:
