@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 from pathlib import Path
 from typing import NamedTuple
 from urllib.parse import urlparse
@@ -13,7 +14,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from lapwright.plans.silver import clean_sessions
-from lapwright.session import shared_folder
+from lapwright.session import run_together, shared_folder
 from lapwright.sources.folder import DataFolder
 from lapwright.sources.namespace import Namespace
 from lapwright.streaming.laps import start_current_laps, start_lap_records, start_silver_laps
@@ -140,7 +141,8 @@ def test_a_batch_rewrites_no_more_rows_with_ten_times_the_history(spark, tmp_pat
         feed_laps(stream.start, namespace, inbox, cars[-20:], 2, lookups)
         return sum(pq.read_metadata(path).num_rows for path in set(folder.rglob("*.parquet")) - before)
 
-    assert 0 < rows_rewritten(300) == rows_rewritten(3000)
+    short, long = run_together(spark, [partial(rows_rewritten, history) for history in (300, 3000)])
+    assert 0 < short == long
 
 
 def test_a_mass_race_is_not_rewritten_for_its_neighbour(spark, namespace, tmp_path):
