@@ -167,12 +167,17 @@ def without_repeats(docs: DataFrame, search: Search, kept: str) -> DataFrame:
     name = free_name(docs)
     found, text = F.col(name), text_or_empty()
     same_text = (document_id() == found["doc_id"]) & (F.xxhash64(text) == found["variant"])
-    joined = docs.join(cuts.select(F.struct("*").alias(name)), same_text, "left")
+    joined = docs.join(_as_hash_side(cuts.select(F.struct("*").alias(name))), same_text, "left")
     fields = f"n_{search.unit.name} long, n_removed long, removed_spans array<struct<start: long, end: long>>"
     arguments = F.struct(text.alias("text"), found["spans"].alias("spans"))
     return with_fields(joined, batch_function(cut, f"{fields}, {kept} binary")(arguments)).drop(name)
 
 
+def _as_hash_side(per_document: DataFrame) -> DataFrame:
+    """These lists grow with the corpus and are far larger than their files. Hashing them spares the texts a sort."""
+    return per_document.hint("shuffle_hash")
+
+
 def _repeated_spans(docs: DataFrame, search: Search) -> DataFrame:
     """Spans, which may overlap, of all windows that also start earlier. `variant` tells the texts of one id apart."""
     passages = ids_and_texts(docs).where(F.isnotnull("doc_id"))
@@ -278,7 +283,7 @@ def _segments(passages: DataFrame, routes: DataFrame, search: Search) -> DataFra
             yield pa.record_batch(_passages_at(rows, symbols, starts[whole], ends[whole]) | routing)
 
     # Storing the routes frees the anchors' shuffle files before the texts are shuffled.
-    wanted = passages.join(store(routes)[0], ["doc_id", "origin"])
+    wanted = passages.join(_as_hash_side(store(routes)[0]), ["doc_id", "origin"])
     return wanted.mapInArrow(excerpt, f"{_PASSAGE}, group long, salted boolean")
 
 
