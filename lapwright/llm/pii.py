@@ -27,6 +27,28 @@ from lapwright.llm.expressions import (
 
 CONTEXT_WEIGHT = 0.3
 
+# The countries of ISO 13616, by the length of their international bank account numbers.
+IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
+
 
 def _digits(value: Column) -> Column:
     return F.regexp_replace(value, "[^0-9]", "")
@@ -97,6 +119,15 @@ def _alone(pattern: str) -> str:
     return rf"(?<![A-Za-z0-9])(?:{pattern})(?![A-Za-z0-9])"
 
 
+def _iban_pattern() -> str:
+    """The country fixes the length, so a currency or number that follows is not taken for one more group."""
+    shapes = (
+        f"(?:{codes.replace(' ', '|')})[0-9]{{2}}(?: ?[A-Z0-9]){{{length - 4}}}"
+        for length, codes in IBAN_COUNTRIES.items()
+    )
+    return f"(?=[A-Z]{{2}}[0-9])(?:{'|'.join(shapes)})"
+
+
 _CARD_WORDS = "cards?|credit|debit|visa|mastercard|amex|karte|kreditkarte|carte|tarjeta"
 _PHONE_WORDS = "phone|telephone|tel|call|mobile|fax|telefon|téléphone|teléfono"
 _BANK_WORDS = "iban|bank|account|transfer|konto|compte|cuenta"
@@ -123,13 +154,7 @@ RECOGNIZERS = (
     ),
     Recognizer("card", r"[0-9](?:[ -]?[0-9])++", 0.7, _CARD_WORDS, confirm=_is_card, base=True),
     Recognizer("phone", r"\+[0-9][ ().0-9-]+[0-9]", 0.6, _PHONE_WORDS, confirm=_is_phone, base=True),
-    Recognizer(
-        "iban",
-        _alone("[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?"),
-        0.8,
-        _BANK_WORDS,
-        confirm=passes_mod_97,
-    ),
+    Recognizer("iban", _alone(_iban_pattern()), 0.8, _BANK_WORDS, confirm=passes_mod_97),
     # Card numbers that are shorter than `card` asks, or that stand next to other numbers.
     Recognizer(
         "pan",
@@ -150,7 +175,7 @@ def pii_spans(
 ) -> Column:
     """The personal data in a text, by start, as structs of `kind`, `start`, `end`, `score` and `base`.
 
-    Spans of base kinds are all reported, and may overlap. Others need `min_score` after the words within
+    Spans of base kinds are all reported, and may overlap. Others need `min_score` after the whole words within
     `context_chars` on either side were weighed, and are left out if another span holds them.
     """
 
@@ -159,9 +184,7 @@ def pii_spans(
         return F.when(text.rlike(needs), confirmed).otherwise(F.array())
 
     def weighed(span: Column, chars: Column) -> Column:
-        before = excerpt(chars, span["start"] - context_chars, span["start"])
-        after = excerpt(chars, span["end"], span["end"] + context_chars)
-        shift = let(F.concat_ws(" ", before, after), lambda words: _context_shift(span["kind"], words, recognizers))
+        shift = let(_nearby(span, chars, context_chars), lambda words: _context_shift(span["kind"], words, recognizers))
         return span.withField("score", F.round(F.least(span["score"] + shift, F.lit(1.0)), 2))
 
     def judge(spans: Column) -> Column:
@@ -185,6 +208,13 @@ def _confirmed(text: Column, recognizer: Recognizer) -> Column:
     )
 
 
+def _nearby(span: Column, chars: Column, reach: int) -> Column:
+    """The text within `reach` of a span. One more character on either side shows which words are cut, and those go."""
+    before = F.lpad(excerpt(chars, span["start"] - reach - 1, span["start"]), reach + 1, " ")
+    after = F.rpad(excerpt(chars, span["end"], span["end"] + reach + 1), reach + 1, " ")
+    return F.regexp_replace(F.concat_ws(" ", before, after), r"(?U)^\w++|\b\w++\z", "")
+
+
 def _context_shift(kind: Column, context: Column, recognizers: Sequence[Recognizer]) -> Column:
     def mentions(words: str) -> Column:
         return context.rlike(rf"(?iU)\b(?:{words})\b").cast("int")
