@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType
 
 from lapwright.llm.corpus import read_documents, store
 from lapwright.llm.near_dedup import drop_near_duplicates
@@ -76,7 +77,8 @@ def _boxed(docs: DataFrame) -> DataFrame:
 
 
 def _recounted(docs: DataFrame) -> DataFrame:
-    """Bring `n_chars`, if the documents have it, in line with their edited texts."""
+    """Bring `n_chars`, if the documents have it, in line with their edited texts. It is an int, or else a bigint."""
     if "n_chars" not in docs.columns:
         return docs
-    return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    is_int = docs.schema["n_chars"].dataType == IntegerType()
+    return docs.withColumn("n_chars", F.length("text").cast("int" if is_int else "long"))
