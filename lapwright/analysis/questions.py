@@ -21,7 +21,7 @@ from lapwright.operators.joins import lookup
 from lapwright.plans.gold import refresh_gold
 from lapwright.plans.inputs import RawInputs
 from lapwright.plans.silver import refresh_silver
-from lapwright.session import materialize_measured, work_scope
+from lapwright.session import materialize, materialize_measured, work_scope
 from lapwright.sources.folder import DataFolder
 from lapwright.sources.namespace import Namespace
 
@@ -29,6 +29,14 @@ from lapwright.sources.namespace import Namespace
 _TITLES = {"driver": "driver", "team": "team|constructor", "circuit": "circuit|track"}
 # What decides an answer. Equal requests are worked out once, however often and in whatever words they are made.
 _REQUEST = [*SUBJECTS, "ranked", "figure", "period", "descending"]
+# Requests that agree in these have the same field of contenders. One that asks for no ranking has a field of one.
+_FIELD = ["measure", "ranked", *SUBJECTS]
+_SUMS = ["events", "count", "sum", "squares"]
+
+# How the pairs of a request and a contender are dealt out. No answer depends on these sizes.
+_TILE_REQUESTS = 64
+_TILE_CONTENDERS = 2048
+_PAIRS_PER_TASK = 1_000_000
 
 
 def answer_questions(questions: DataFrame, facts: Facts) -> DataFrame:
@@ -40,7 +48,8 @@ def answer_questions(questions: DataFrame, facts: Facts) -> DataFrame:
     names, measured = materialize_measured(facts.names, most_words=F.max(F.size(F.split("key", " "))))
     read = interpret(_without_names(questions, names, measured["most_words"] or 1))
     requests, measured = materialize_measured(_requests(read), most_places=F.max("places"))
-    results = _results(requests.where("understood").select(*_REQUEST).distinct(), facts.totals, measured["most_places"])
+    distinct = requests.where("understood").groupBy(*_REQUEST).agg(F.max("places").alias("places"))
+    results = _results(distinct, facts.totals, measured["most_places"] or 0)
 
     in_reach = F.col("understood") & (F.col("position") <= F.col("places"))
     answers = lookup(requests, results, _REQUEST, nulls_match=True, condition=in_reach)
@@ -114,8 +123,47 @@ def _requests(read: DataFrame) -> DataFrame:
     return requests.select("question_id", "question", "understood", "unknown_words", "places", *_REQUEST)
 
 
-def _results(requests: DataFrame, totals: DataFrame, most_places: int | None) -> DataFrame:
-    """The `value` of each request; for a ranking, of each leading `contender` with its `position`."""
+def _results(requests: DataFrame, totals: DataFrame, most_places: int) -> DataFrame:
+    """The `value` of each request; for a ranking, of each `contender` within its `places`, with its `position`.
+
+    Whoever places in a whole field also places in their own tile, so only the leaders of a tile leave its task.
+    """
+    wanted = materialize(_numbered(requests))
+    pairs = _tiled_pairs(wanted, materialize(_contenders(wanted, totals)))
+    # Behind a generator, the seasons are added up once and not for every use of a total.
+    summed = pairs.select("*", F.inline(F.array(_period_totals())))
+
+    statistic, count, total = F.col("statistic"), F.col("count"), F.col("sum")
+    value = (
+        F.when(statistic == "events", F.col("events"))
+        .when(statistic == "least", F.col("least"))
+        .when(statistic == "mean", mean_from(total, count))
+        .otherwise(stddev_from(total, F.col("squares"), count))
+    )
+    merit = F.when(F.col("descending"), -F.col("value")).otherwise(F.col("value"))
+    values = summed.withColumn("value", round_half_up(value, 3)).dropna(subset="value").withColumn("merit", merit)
+
+    def leaders(rows: DataFrame, *group: str) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy(*group).orderBy("merit", "contender"))
+        # With a literal limit, Spark skips the rest of a group instead of numbering it.
+        return rows.withColumn("position", place).where(F.col("position") <= most_places).where("position <= places")
+
+    placed = leaders(leaders(values, "request", "batch", "tile"), "request")
+    found = placed.select("request", "contender", "value", "position")
+    return found.join(wanted.select("request", *_REQUEST), "request").drop("request")
+
+
+def _numbered(requests: DataFrame) -> DataFrame:
+    """Give each request a `request` number, and a `batch` number that it shares with a few others of its field."""
+    detailed = requests.withColumns({name: figure_detail(name) for name in ("measure", "statistic")})
+    turn = F.row_number().over(Window.partitionBy(*_FIELD).orderBy("figure", "period", "descending")) - 1
+    numbered = detailed.withColumn("batch", F.floor(turn / _TILE_REQUESTS))
+    numbered = numbered.withColumn("request", F.monotonically_increasing_id())
+    return numbered.withColumn("batch", F.min("request").over(Window.partitionBy(*_FIELD, "batch")))
+
+
+def _contenders(requests: DataFrame, totals: DataFrame) -> DataFrame:
+    """A row for each `contender` of each field that is asked about, with the totals of its `seasons`."""
     # A cell answers for its own names, and stands in a ranking of each of them with the others held.
     uses = totals.withColumn("ranked", F.explode(F.lit([None, *SUBJECTS])))
     is_ranked = {subject: F.col("ranked").eqNullSafe(subject) for subject in SUBJECTS}
@@ -123,22 +171,46 @@ def _results(requests: DataFrame, totals: DataFrame, most_places: int | None) ->
     held = {subject: F.when(~is_ranked[subject], F.col(subject)) for subject in SUBJECTS}
     cells = uses.withColumns({"contender": contender, **held}).where("ranked IS NULL OR contender != ''")
 
-    in_period = (F.size("period") == 0) | F.array_contains("period", F.col("year"))
-    wanted = requests.withColumn("measure", figure_detail("measure"))
-    matched = lookup(cells, wanted, ["measure", "ranked", *SUBJECTS], "inner", nulls_match=True, condition=in_period)
+    asked = lookup(cells, requests.select(*_FIELD).distinct(), _FIELD, "left_semi", nulls_match=True)
+    seasons = F.sort_array(F.collect_list(F.struct("year", *_SUMS, "least")))
+    return asked.groupBy(*_FIELD, "contender").agg(seasons.alias("seasons"))
 
-    statistic, count, total = figure_detail("statistic"), F.sum("count"), F.sum("sum")
-    value = (
-        F.when(statistic == "events", F.sum("events"))
-        .when(statistic == "least", F.min("least"))
-        .when(statistic == "mean", mean_from(total, count))
-        .otherwise(stddev_from(total, F.sum("squares"), count))
-    )
-    values = matched.groupBy(*_REQUEST, "contender").agg(round_half_up(value, 3).alias("value")).dropna(subset="value")
-    merit = F.when(F.col("descending"), -F.col("value")).otherwise(F.col("value"))
-    place = F.row_number().over(Window.partitionBy(*_REQUEST).orderBy(merit, "contender"))
-    # With a literal limit, each task sends only its own leaders into the shuffle.
-    return values.withColumn("position", place).where(F.col("position") <= (most_places or 0))
+
+def _tiled_pairs(requests: DataFrame, contenders: DataFrame) -> DataFrame:
+    """Each request with every contender of its field that has a season in its period, dealt by `batch` and `tile`.
+
+    The pairs far outnumber the rows that they are made from, and Spark would size its tasks by those rows. So the
+    pairs are counted beforehand, and more of them make more tasks instead of larger ones.
+    """
+    sizes = contenders.groupBy(*_FIELD).agg(F.count("*").alias("contenders"))
+    batches = requests.groupBy(*_FIELD, "batch").agg(F.count("*").alias("requests"))
+    sized = lookup(batches, sizes, _FIELD, "inner", nulls_match=True)
+    sized, measured = materialize_measured(sized, pairs=F.sum(F.col("requests") * F.col("contenders")))
+    tasks = requests.sparkSession.sparkContext.defaultParallelism + (measured["pairs"] or 0) // _PAIRS_PER_TASK
+
+    tiling = sized.select(*_FIELD, "batch", F.ceil(F.col("contenders") / _TILE_CONTENDERS).alias("tiles"))
+    entered = lookup(contenders, tiling, _FIELD, "inner", nulls_match=True)
+    entered = entered.select("batch", F.pmod(F.xxhash64("contender"), "tiles").alias("tile"), "contender", "seasons")
+    asking = requests.join(tiling.select("batch", "tiles"), "batch")
+    asking = asking.withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+
+    tile = ["batch", "tile"]
+    pairs = entered.repartition(tasks, *tile).join(asking.repartition(tasks, *tile), tile)
+    return pairs.where((F.size("period") == 0) | F.arrays_overlap("period", "seasons.year"))
+
+
+def _period_totals() -> Column:
+    """The totals of those `seasons` that lie in `period`. A total that none of them has is null."""
+
+    def in_period(season: Column) -> Column:
+        return (F.size("period") == 0) | F.array_contains("period", season["year"])
+
+    def add(so_far: Column, season: Column) -> Column:
+        sums = (F.coalesce(so_far[name] + season[name], so_far[name], season[name]).alias(name) for name in _SUMS)
+        return F.struct(*sums, F.least(so_far["least"], season["least"]).alias("least"))
+
+    nothing = F.struct(*(F.lit(None).cast("double").alias(name) for name in [*_SUMS, "least"]))
+    return F.aggregate(F.filter("seasons", in_period), nothing, add)
 
 
 @work_scope()

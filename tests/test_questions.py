@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+import re
+from itertools import combinations, product
+
 import pytest
+from pyspark.sql import functions as F
 
-from lapwright.analysis.questions import self_service_questions
-from tests.builders import entry, lap, race, write_folder
+from lapwright.analysis.facts import Facts
+from lapwright.analysis.questions import answer_questions, self_service_questions
+from tests.builders import entry, lap, race, table, write_folder
+from tests.test_plans import plan_of
 
 ZOE, BO, CY, RAIN, TEAM = "Zoë ALDER", "Bo BEX", "Cy COLE", "Rain & Daughters", "Team 2000"
 
@@ -102,3 +108,53 @@ def test_what_is_not_understood_is_refused_openly(answers, question):
 def test_a_name_alone_gives_all_its_figures_whatever_words_it_holds(answers):
     figures = {row.figure for row in answers["Tell me about Rain & Daughters"] if row.status == "answered"}
     assert figures >= {"average lap time", "laps", "pit stops"}
+
+
+def lap_facts(spark, laps) -> Facts:
+    """Facts from each driver's number of laps by season."""
+    rows = [(driver, year, count) for driver, seasons in laps.items() for year, count in seasons.items()]
+    counts = spark.createDataFrame(rows, "driver string, year long, events long")
+    anywhere = dict.fromkeys(["team", "circuit"], F.lit(None).cast("string"))
+    untimed = dict.fromkeys(["count", "sum", "squares", "least"], F.lit(None).cast("double"))
+    totals = counts.withColumns({"measure": F.lit("lap"), "events": counts.events * 1.0, **anywhere, **untimed})
+    return Facts(totals, counts.selectExpr("'driver' AS subject", "driver AS key", "driver AS spelling").distinct())
+
+
+def ask(spark, facts, texts):
+    """The drivers and values of each answer in order of position, and the plan as it ran."""
+    rows = [{"question_id": number, "question": text} for number, text in enumerate(texts)]
+    result, found = answer_questions(table(spark, "analyst_questions", rows), facts), {}
+    for row in sorted(result.collect(), key=lambda row: row.position or 0):
+        found.setdefault(row.question, []).append((row.driver_name, row.value))
+    return found, plan_of(result)
+
+
+def test_many_rankings_of_a_large_field_are_exact_and_shuffle_only_their_leaders(spark, monkeypatch):
+    monkeypatch.setattr("lapwright.analysis.questions._PAIRS_PER_TASK", 50_000, raising=False)
+    years = range(2015, 2025)
+    laps = {f"car{car}": {year: car * year % 13 for year in years[car % 5 :: 5]} for car in range(5000)}
+    expected = {}
+    for (first, last), (end, sign) in product(combinations(years, 2), [("fewest", 1), ("most", -1)]):
+        raced = {name: [n for year, n in seasons.items() if first <= year <= last] for name, seasons in laps.items()}
+        order = sorted((sign * sum(counts), name) for name, counts in raced.items() if counts)
+        places = 3000 if (first, last, end) == (2015, 2024, "most") else 3
+        question = f"Which {places} drivers had the {end} laps from {first} through {last}?"
+        expected[question] = [(name, sign * merit) for merit, name in order[:places]]
+
+    found, plan = ask(spark, lap_facts(spark, laps), expected)
+    assert found == expected
+    pairs = len(expected) * len(laps)
+    assert max(map(float, re.findall(r"ShuffleQueryStage.*rowCount=([\d.E+]+)", plan))) < pairs / 10
+    assert max(map(int, re.findall(r"(\d+)\), REPARTITION_BY_NUM", plan))) > pairs / 50_000
+
+
+def test_seasons_add_up_without_their_unknown_totals_and_each_question_keeps_its_places(spark):
+    laps = {"ada": {2023: 4, 2024: None, None: 5}, "bo": {2023: None, 2024: 6}, "cy": {2024: None}}
+    expected = {
+        "Who had the most laps?": [("ada", 9)],
+        "Which 3 drivers had the most laps?": [("ada", 9), ("bo", 6)],
+        "Which 3 drivers had the most laps from 2023 through 2024?": [("bo", 6), ("ada", 4)],
+        "Who had the fewest laps in 2024?": [("bo", 6)],
+        "Laps of Ada in 2024": [("ada", None)],
+    }
+    assert ask(spark, lap_facts(spark, laps), expected)[0] == expected
