@@ -94,9 +94,10 @@ def upsert_laps(namespace: Namespace, responses: DataFrame) -> DataFrame:
     table = _lap_table(namespace)
     answers = judged(responses.where(F.col("endpoint") == "laps"))
     arrival = ["fetched_at", "response_id", "record_index"]
-    records, parts = table.prepare(records_of(answers, BRONZE_LAPS, *arrival))
-    namespace.replace("quarantined_fetched_laps", records.where(~all_present(LAP)))
-    fetched = first_per_key(records.where(all_present(LAP)), LAP, [F.desc(name) for name in arrival])
+    parsed = records_of(answers, BRONZE_LAPS, *arrival)
+    records, parts = table.prepare(parsed.withColumn("keyed", all_present(LAP)), split_by="keyed")
+    namespace.replace("quarantined_fetched_laps", records.where("NOT keyed").drop("keyed"))
+    fetched = first_per_key(records.where("keyed"), LAP, [F.desc(name) for name in arrival])
 
     def merged(stored: DataFrame) -> DataFrame:
         old, new = F.col("old"), F.col("new")

@@ -6,8 +6,9 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from contextvars import ContextVar, copy_context
+from threading import Lock
 from typing import Any, TypeVar
 from weakref import WeakKeyDictionary
 
@@ -31,6 +32,16 @@ SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+# Spark keeps a file open for each of a few partitions instead of sorting by them. With planned writes off, it makes
+# that choice in one step, so a write in another thread stays right if these settings change while it runs.
+_UNSORTED_WRITES = {
+    "spark.sql.optimizer.plannedWrite.enabled": "false",
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
+}
+# For each session, how many writes are using those settings, and what they were before.
+_unsorted_users: WeakKeyDictionary[SparkSession, tuple[int, dict[str, str]]] = WeakKeyDictionary()
+_unsorted_lock = Lock()
+
 # The folders that `materialize` has made in this process. No other folder is ever released.
 _work_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 _open_scope: ContextVar[list[DataFrame] | None] = ContextVar("open_scope", default=None)
@@ -57,15 +68,38 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+@contextmanager
+def _unsorted_writes(spark: SparkSession) -> Iterator[None]:
+    """Hold `_UNSORTED_WRITES` until the last of any overlapping blocks ends."""
+    with _unsorted_lock:
+        users, before = _unsorted_users.get(spark) or (0, {name: spark.conf.get(name) for name in _UNSORTED_WRITES})
+        _unsorted_users[spark] = users + 1, before
+        for name, value in _UNSORTED_WRITES.items():
+            spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        with _unsorted_lock:
+            users, _ = _unsorted_users.pop(spark)
+            if users > 1:
+                _unsorted_users[spark] = users - 1, before
+            else:
+                for name, value in reversed(before.items()):
+                    spark.conf.set(name, value)
+
+
+def materialize(rows: DataFrame, split_by: str | None = None) -> DataFrame:
     """Compute `rows` once into the shared folder, where the result outlives any executor.
 
     Parquet serves better than a checkpoint: readers can prune its columns, and the planner sees its
     true size instead of estimates that multiply with every pass of a loop.
+
+    `split_by` names a column with two or three values. Each gets a folder, so a filter on it reads no other rows.
     """
     spark = rows.sparkSession
     path = f"{shared_folder(spark)}/lapwright-work-{spark.sparkContext.applicationId}/{uuid.uuid4().hex}"
-    rows.write.parquet(path)
+    with _unsorted_writes(spark) if split_by else nullcontext():
+        rows.write.parquet(path, partitionBy=split_by)
     stored = spark.read.schema(rows.schema).parquet(path)
     _work_folders[stored] = path
     if (scope := _open_scope.get()) is not None:
@@ -73,10 +107,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return stored
 
 
-def materialize_measured(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+def materialize_measured(
+    rows: DataFrame, split_by: str | None = None, /, **measures: Column
+) -> tuple[DataFrame, dict[str, Any]]:
     """Materialize `rows`, and take some aggregates over them in the same pass."""
     seen = Observation()
-    stored = materialize(rows.observe(seen, *(measure.alias(name) for name, measure in measures.items())))
+    stored = materialize(rows.observe(seen, *(measure.alias(name) for name, measure in measures.items())), split_by)
     return stored, seen.get
 
 

@@ -77,9 +77,9 @@ class MergeTable:
         """The names of the parts that rows fall in."""
         return [row[0] for row in rows.select(self._part).distinct().collect()]
 
-    def prepare(self, changes: DataFrame) -> tuple[DataFrame, list[str]]:
+    def prepare(self, changes: DataFrame, split_by: str | None = None) -> tuple[DataFrame, list[str]]:
         """Materialize changes that are costly to compute, and find their parts in the same pass."""
-        stored, measured = materialize_measured(changes, parts=F.collect_set(self._part))
+        stored, measured = materialize_measured(changes, split_by, parts=F.collect_set(self._part))
         return stored, measured["parts"]
 
     def last_change_id(self) -> int | None:

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from functools import partial
+from unittest.mock import patch
 
 import pytest
 
 from lapwright.plans.incremental import reload_weather, store_laps, store_weather, update_driver_stats, upsert_laps
 from lapwright.plans.silver import clean_sessions
+from lapwright.schemas import BRONZE_LAPS, LAP
 from lapwright.sources.folder import DataFolder
 from tests.builders import at, attempts, entry, lap, race, table
 from tests.compare import assert_same_table, defined, tuples
@@ -66,6 +69,35 @@ def test_an_upsert_replaces_whole_laps_and_survives_a_stop(spark, namespace):
     assert tuples(namespace.table("quarantined_fetched_laps"), "lap_duration") == [(96,)]
 
 
+def lap_answers(spark, *laps):
+    """One made-up answer with a record for each `(session, car, number, seconds)`."""
+    records = [dict(zip([*LAP, "lap_duration"], fields)) for fields in laps]
+    return table(spark, "api_responses", attempts(("laps", "session_key=1", 200, records)))
+
+
+def test_the_quarantine_of_fetched_laps_reads_no_lap_with_a_key(spark, namespace):
+    scanned = {}
+
+    def count_scanned(name, rows):
+        rows.collect()
+        scan = rows._jdf.queryExecution().executedPlan().collectLeaves().head()
+        scanned[name] = scan.metrics().apply("numOutputRows").value()
+
+    with patch.object(namespace, "replace", count_scanned):
+        upsert_laps(namespace, lap_answers(spark, (1, 1, None, 90), *((1, 1, number, 90) for number in range(50))))
+    assert scanned == {"quarantined_fetched_laps": 1}
+
+
+@pytest.mark.parametrize("keyless", [[], [(None, 1, 1, 80), (1, None, 1, None), (1, None, 1, None)]])
+@pytest.mark.parametrize("keyed", [[], [(1, 1, 1, None)]])
+def test_an_upsert_keeps_every_copy_of_a_keyless_lap_and_one_of_any_other(spark, namespace, keyed, keyless):
+    answers = lap_answers(spark, *keyed, *keyless)
+    assert tuples(upsert_laps(namespace, answers.union(answers)), *LAP, "lap_duration") == keyed
+    quarantined = namespace.table("quarantined_fetched_laps")
+    assert quarantined.columns == ["fetched_at", "response_id", "record_index", *BRONZE_LAPS.names]
+    assert Counter(tuples(quarantined, *LAP, "lap_duration")) == Counter(keyless * 2)
+
+
 def test_a_reload_replaces_only_sessions_that_came_back_with_readings(spark, namespace):
     stored = [{"session_key": key, "humidity": 1} for key in (1, 1, 2, 3, None)]
     store_weather(namespace, table(spark, "raw_weather", stored))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from lapwright.operators.rows import small_frame
 from lapwright.schemas import BIGINT, RAW_LAPS, STRING, columns
-from lapwright.session import materialize, release, shared_folder, work_scope
+from lapwright.session import materialize, release, run_together, shared_folder, work_scope
 from lapwright.sources.folder import conform
 from lapwright.sources.namespace import Namespace, Written
 from lapwright.sources.updates import BatchTable, MergeTable
@@ -130,6 +131,18 @@ def test_only_work_files_are_released_and_only_those_not_kept(spark, namespace):
     assert (on_disk(result), on_disk(table)) == (False, True)
 
 
+def test_split_work_files_hold_every_row_and_leave_the_settings_as_they_were(spark):
+    names = ["spark.sql.maxConcurrentOutputFileWriters", "spark.sql.optimizer.plannedWrite.enabled"]
+    before = [spark.conf.get(name) for name in names]
+    rows = spark.range(30).withColumn("odd", F.when(F.col("id") > 0, F.col("id") % 2 == 1))
+    with work_scope():
+        for stored in run_together(spark, [partial(materialize, rows, split_by="odd")] * 4):
+            assert tuples(stored) == tuples(rows)
+    with pytest.raises(AnalysisException):
+        materialize(rows, split_by="absent")
+    assert [spark.conf.get(name) for name in names] == before
+
+
 @pytest.mark.parametrize("moment", ["before", "midway", "after"])
 def test_a_stopped_merge_is_applied_exactly_once(spark, namespace, moment):
     table = counts_table(namespace, 5)
