@@ -74,7 +74,9 @@ def _lap_table(namespace: Namespace) -> MergeTable:
 
 def store_laps(namespace: Namespace, laps: DataFrame) -> None:
     """Fill a new `merged_laps` table with each lap's current version. Keyless rows are set aside."""
-    current = current_laps(laps).withColumn("merge_action", F.lit("unchanged"))
+    # The other columns only break ties between versions that would be stored alike.
+    versions = laps.select(*BRONZE_LAPS.names, "received_at")
+    current = current_laps(versions, BRONZE_LAPS).withColumn("merge_action", F.lit("unchanged"))
     run_together(
         namespace.spark,
         [

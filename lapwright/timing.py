@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lapwright.functions.numbers import nearest_whole, thousandths
 from lapwright.functions.times import iso_instant
@@ -69,9 +70,9 @@ def timed(laps: DataFrame) -> DataFrame:
     return laps.withColumn("lap_time_seconds", lap_time()).where(F.col("lap_time_seconds") > 0)
 
 
-def current_laps(laps: DataFrame) -> DataFrame:
-    """The last received version of every lap with a full key. Ties go to the least row."""
-    content = [name for name in RAW_LAPS.names if name not in (*LAP, "received_at")]
+def current_laps(laps: DataFrame, schema: StructType = RAW_LAPS) -> DataFrame:
+    """The last received version of every lap with a full key. Ties go to the least row in the columns of `schema`."""
+    content = [name for name in schema.names if name not in (*LAP, "received_at")]
     # Spark sorts fastest on the first key, and a mass race would tie on its session throughout.
     keys = ["driver_number", "session_key", "lap_number"]
     return first_per_key(laps.where(all_present(LAP)), keys, [F.desc("received_at"), *least_first(content)])

@@ -69,6 +69,18 @@ def test_an_upsert_replaces_whole_laps_and_survives_a_stop(spark, namespace):
     assert tuples(namespace.table("quarantined_fetched_laps"), "lap_duration") == [(96,)]
 
 
+def test_storing_laps_sorts_no_unstored_column_but_quarantines_whole_rows(spark, namespace):
+    tied = [lap(1, 1, 1, seconds, trap_speed=speed) for seconds, speed in [(None, 1), (91, 2), (90, 3), (90, None)]]
+    keyless = [lap(1, None, 1, 92, started_at=at(5), trap_speed=300)] * 2
+    with patch.object(namespace, "replace_partitions", wraps=namespace.replace_partitions) as write:
+        store_laps(namespace, table(spark, "raw_laps", [*tied, lap(1, 1, 1, 80, received_at=at(-1)), *keyless]))
+    _, written = write.call_args.args
+    plan = written._jdf.queryExecution().optimizedPlan().toString()
+    assert "trap_speed" not in plan and "started_at" not in plan
+    assert tuples(namespace.table("merged_laps"), "lap_duration") == [(90,)]
+    assert tuples(namespace.table("quarantined_stored_laps")) == tuples(table(spark, "raw_laps", keyless))
+
+
 def lap_answers(spark, *laps):
     """One made-up answer with a record for each `(session, car, number, seconds)`."""
     records = [dict(zip([*LAP, "lap_duration"], fields)) for fields in laps]
