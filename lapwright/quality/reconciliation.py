refresh_reconciliation: write the differing rows once

Symptom: Each table's comparison was stored and then read three times: for the added rows, the lost rows and the sums.
Evidence: At ten times sf0.1, those 18 scans read 12.9 million of the job's 16.7 million rows, and 3.9 million rows were written twice.
Fix: Store the comparison in kept, added and lost folders, without a sort, and sum all tables in one pass. New review tables take their folders as they are; existing ones are overwritten as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 984 -> 650 s, shuffle 2.23 -> 2.19 GB, spill 0.00 -> 0.00 GB, read 3.13 -> 1.83 GB, longest task 20 -> 12 s, peak JVM execution memory of a task 504 -> 504 MB; at 6 GB of input CPU 3519 -> 2739 s, shuffle 13.39 -> 13.28 GB, spill 0.00 -> 0.00 GB, read 19.86 -> 11.28 GB, longest task 31 -> 24 s, peak JVM execution memory of a task 672 -> 672 MB; with hot keys, at 1 GB of input CPU 898 -> 832 s, shuffle 2.09 -> 2.07 GB, spill 0.00 -> 0.00 GB, read 2.82 -> 1.56 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 437 -> 437 MB.

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapwright.operators.rows import union_all
+from lapwright.operators.rows import named, union_all
 from lapwright.plans.bronze import BRONZE_TABLES, bronze_rows, report_failures
 from lapwright.plans.landing import collect_answers
 from lapwright.session import materialize, run_together, work_scope
@@ -23,12 +23,19 @@ def row_balance(stored: DataFrame, fetched: DataFrame) -> DataFrame:
     return sides.groupBy(*stored.columns).agg(*counts)
 
 
-def changes_by(balance: DataFrame, key: str) -> DataFrame:
-    """A `row_balance` summed for each value of `key`. A corrected row is both added and lost."""
+def row_changes(balance: DataFrame) -> DataFrame:
+    """A `row_balance` as each row's `copies` by `change`: those `kept`, `added_to` and `lost_from` the table."""
+    stored, fetched = F.col("stored"), F.col("fetched")
+    copies = named({"kept": F.least(stored, fetched), "added_to": fetched - stored, "lost_from": stored - fetched})
+    return balance.unpivot(balance.drop("stored", "fetched").columns, copies, "change", "copies").where("copies > 0")
+
+
+def changes_by(balance: DataFrame, key: str, *within: str) -> DataFrame:
+    """A `row_balance` summed by the columns `within` and `key`. A corrected row is both added and lost."""
     stored, fetched, kept = F.sum("stored"), F.sum("fetched"), F.sum(F.least("stored", "fetched"))
     unchanged = (stored == kept) & (fetched == kept)
     outcome = F.when(stored == 0, "new").when(fetched == 0, "gone").when(unchanged, "same").otherwise("changed")
-    return balance.groupBy(F.col(key).alias("entity_key")).agg(
+    return balance.groupBy(*within, F.col(key).alias("entity_key")).agg(
         stored.alias("stored_rows"),
         fetched.alias("fetched_rows"),
         kept.alias("kept_rows"),
@@ -48,19 +55,33 @@ def reconcile(review: Namespace, stored: DataFolder, source: ApiSource) -> DataF
     answers = collect_answers(review, source)
     report_failures(review, answers)
 
-    def compare(endpoint: str) -> DataFrame:
+    def compare(endpoint: str) -> tuple[str, DataFrame]:
         bronze_name, declared = BRONZE_TABLES[endpoint]
         name = bronze_name.replace("bronze_", "raw_")
         sides = (side.select(*declared.names) for side in (stored.read(name), bronze_rows(answers, endpoint)))
-        balance = materialize(row_balance(*sides))
-        for prefix, surplus in ("added_to", "fetched - stored"), ("lost_from", "stored - fetched"):
-            differing = balance.selectExpr(*declared.names, f"{surplus} AS copies").where("copies > 0")
-            review.replace(f"{prefix}_{name}", differing)
-        key = "meeting_key" if endpoint == "meetings" else "session_key"
-        return changes_by(balance, key).select(F.lit(name).alias("table_name"), "*")
+        return name, materialize(row_changes(row_balance(*sides)), split_by="change")
+
+    def counts(name: str, rows: DataFrame) -> DataFrame:
+        return rows.select(
+            F.lit(name).alias("table_name"),
+            F.col("meeting_key" if name == "raw_meetings" else "session_key").alias("key"),
+            F.when(F.col("change") == "added_to", 0).otherwise(F.col("copies")).alias("stored"),
+            F.when(F.col("change") == "lost_from", 0).otherwise(F.col("copies")).alias("fetched"),
+        )
 
     changes = run_together(review.spark, [partial(compare, endpoint) for endpoint in BRONZE_TABLES])
-    return review.store("reconciliation", union_all(changes))
+    balance = union_all(counts(name, rows) for name, rows in changes)
+    # The sums come first, since the review tables take their files from `changes`.
+    result = review.store("reconciliation", changes_by(balance, "key", "table_name"))
+    run_together(
+        review.spark,
+        [
+            partial(review.adopt, f"{change}_{name}", rows, "change", change)
+            for name, rows in changes
+            for change in ("added_to", "lost_from")
+        ],
+    )
+    return result
 
 
 def refresh_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -116,6 +116,12 @@ def materialize_measured(
     return stored, seen.get
 
 
+def hand_over(stored: DataFrame, split_by: str, value: str, target: str) -> bool:
+    """Keep one folder of a split result of `materialize` by moving it to a new path. False if that cannot be done."""
+    path = _work_folders.get(stored)
+    return path is not None and files.move(stored.sparkSession, f"{path}/{split_by}={value}", target)
+
+
 def release(*stored: DataFrame) -> None:
     """Remove the files behind results of `materialize` that nothing will read again. Other frames are left alone."""
     for rows in stored:

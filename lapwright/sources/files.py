@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -31,6 +32,18 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
+def move(spark: SparkSession, source: str, target: str) -> bool:
+    """Rename a folder. False if it is not there, or if the target is taken or on another file system."""
+    (file_system, old), (other, new) = resolve(spark, source), resolve(spark, target)
+    if not file_system.getUri().equals(other.getUri()) or not file_system.exists(old) or file_system.exists(new):
+        return False
+    try:
+        return file_system.rename(old, new)
+    except Py4JJavaError:
+        # Mount points and encryption zones within one file system refuse a rename too.
+        return False
+
+
 def suffix_of(spark: SparkSession, folder: str, prefix: str) -> str | None:
     """The rest of the name of a file in `folder` that starts with `prefix`, if there is one."""
     literal = re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", f"{folder}/{prefix}")

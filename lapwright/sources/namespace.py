@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from lapwright.functions.text import quoted
 from lapwright.operators.rows import small_frame
-from lapwright.session import shared_folder
+from lapwright.session import hand_over, shared_folder
 from lapwright.sources import files
 
 log = getLogger(__name__)
@@ -104,6 +104,20 @@ class Namespace:
         self.replace(table, rows, partition_by)
         return self.table(table)
 
+    def adopt(self, table: str, stored: DataFrame, split_by: str, value: str) -> None:
+        """Replace a table by the rows that `materialize` split off under `value`, which `stored` then gives up.
+
+        A new Parquet table takes their files as they are if they can be moved. Otherwise the rows are copied.
+        """
+        catalog, name, path = self.spark.catalog, self.qualified(table), self.path(table)
+        rows = stored.where(F.col(split_by) == value).drop(split_by)
+        is_new_parquet = self.table_format == "parquet" and not catalog.tableExists(name)
+        if is_new_parquet and hand_over(stored, split_by, value, path):
+            files.touch(self.spark, f"{path}/_SUCCESS")
+            catalog.createTable(name, path, self.table_format, rows.schema)
+        else:
+            self.replace(table, rows)
+
     def declare(self, table: str, schema: StructType, partition: str, partition_type: str) -> None:
         """Make sure that a table exists with these columns and a partition column."""
         if files.suffix_of(self.spark, self.path(table), "part-") is not None:

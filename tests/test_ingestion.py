@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from unittest.mock import patch
 
 import pytest
 
@@ -225,3 +226,27 @@ def test_reconciling_lists_the_rows_that_differ_and_changes_nothing(spark, names
     assert tuples(review.table("added_to_raw_laps"), "lap_duration", "copies") == [(92, 2)]
     assert tuples(review.table("lost_from_raw_laps"), "lap_duration", "copies") == [(91, 1)]
     assert tuples(namespace.table("bronze_laps"), "lap_duration") == [(90.5,), (91,)]
+
+
+def test_reconciling_does_not_write_the_differing_rows_a_second_time(spark, namespace, tmp_path, api):
+    stored = DataFolder(spark, write_folder(tmp_path, raw_laps=[{"session_key": 1, "lap_duration": 80}]))
+    with patch.object(namespace, "replace", wraps=namespace.replace) as write:
+        reconcile(namespace, stored, api())
+    assert not {"added_to_raw_laps", "lost_from_raw_laps"} & {call.args[0] for call in write.call_args_list}
+    reopened = Namespace(spark, f"{namespace.name}_again", namespace.location)
+    assert tuples(reopened.table("added_to_raw_laps"), "lap_duration", "copies") == [(90.5, 1), (91, 1)]
+    assert tuples(reopened.table("lost_from_raw_laps")) == [(1, None, None, None, None, None, 80, None, 1)]
+    assert reopened.table("lost_from_raw_weather").isEmpty()
+
+
+@pytest.mark.parametrize("table_format", ["parquet", "orc"])
+def test_reconciling_counts_copies_and_null_keys_and_replaces_an_earlier_review(spark, tmp_path, api, table_format):
+    review = Namespace(spark, f"review_as_{table_format}", str(tmp_path / "review"), table_format)
+    first, keyless = {"session_key": 1, "driver_number": 7, "lap_duration": 90.5}, {"lap_duration": 80}
+    stored = DataFolder(spark, write_folder(tmp_path, raw_laps=[first, first, first, keyless, {}]))
+    for copies, added in [(3, [(80, 2)]), (2, [(80, 1)]), (1, [])]:
+        changes = reconcile(review, stored, api(("laps", "session_key=2", 200, [keyless] * copies)))
+        of_laps = changes.where("table_name = 'raw_laps'").drop("table_name")
+        assert tuples(of_laps) == [(1, 3, 1, 1, 0, 2, "changed"), (None, 2, copies, 1, copies - 1, 1, "changed")]
+        assert tuples(review.table("added_to_raw_laps"), "lap_duration", "copies") == added
+        assert tuples(review.table("lost_from_raw_laps"), "lap_duration", "copies") == [(90.5, 2), (None, 1)]

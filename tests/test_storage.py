@@ -143,6 +143,16 @@ def test_split_work_files_hold_every_row_and_leave_the_settings_as_they_were(spa
     assert [spark.conf.get(name) for name in names] == before
 
 
+def test_rows_that_cannot_be_moved_into_a_table_are_copied(spark, namespace):
+    rows = small_frame(spark, [(1, "a"), (2, "b")], columns(key=BIGINT, side=STRING))
+    parted = namespace.store("parted", rows, ["side"])
+    namespace.adopt("adopted", parted, "side", "a")
+    assert (tuples(namespace.table("adopted")), tuples(parted)) == ([(1,)], tuples(rows))
+    with work_scope():
+        reopened(namespace).adopt("adopted", materialize(rows, split_by="side"), "side", "b")
+    assert tuples(reopened(namespace).table("adopted")) == [(2,)]
+
+
 @pytest.mark.parametrize("moment", ["before", "midway", "after"])
 def test_a_stopped_merge_is_applied_exactly_once(spark, namespace, moment):
     table = counts_table(namespace, 5)
