stream_lap_corrections: find a batch's parts while quarantining

Symptom: Each micro-batch was read three times: for keyless laps, for the parts it touches, and for the merge.
Evidence: At ten times sf0.1, listing the parts took its own scan of 3,019,452 rows and a shuffle.
Fix: Note the part names during the pass that writes the quarantine.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 782 -> 729 s, shuffle 3.07 -> 3.07 GB, spill 0.00 -> 0.00 GB, read 4.20 -> 2.56 GB, longest task 18 -> 10 s, peak JVM execution memory of a task 403 -> 369 MB; at 6 GB of input CPU 3329 -> 2876 s, shuffle 18.94 -> 18.93 GB, spill 0.00 -> 0.00 GB, read 25.19 -> 15.26 GB, longest task 25 -> 12 s, peak JVM execution memory of a task 604 -> 537 MB; with hot keys, at 1 GB of input CPU 783 -> 680 s, shuffle 2.62 -> 2.62 GB, spill 0.00 -> 0.00 GB, read 3.93 -> 2.42 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -5,11 +5,12 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lapwright.operators.joins import lookup
+from lapwright.operators.rows import all_present
 from lapwright.session import materialize_measured
 from lapwright.sources import files
 from lapwright.sources.namespace import Namespace
@@ -73,9 +74,19 @@ class MergeTable:
         ranges = {part.split("_")[1] for part in parts}
         return self._namespace.table(self._name).where(F.split("part", "_")[1].isin(*ranges)).drop("part")
 
-    def parts_of(self, rows: DataFrame) -> list[str]:
-        """The names of the parts that rows fall in."""
-        return [row[0] for row in rows.select(self._part).distinct().collect()]
+    def parts_of(
+        self, rows: DataFrame, keys: Sequence[str] = (), set_aside: Callable[[DataFrame], None] | None = None
+    ) -> list[str]:
+        """The names of the parts that rows fall in.
+
+        Rows with a null in `keys` fall in none. `set_aside` must write them, and the parts are found in the same pass.
+        """
+        # If no key can be null, Spark would do that write without reading any row.
+        if not any(rows.schema[key].nullable for key in keys):
+            return [row[0] for row in rows.select(self._part).distinct().collect()]
+        seen, placed = Observation(), rows.withColumn("part", F.when(all_present(keys), self._part))
+        set_aside(placed.observe(seen, F.collect_set("part").alias("parts")).where("part IS NULL").drop("part"))
+        return seen.get["parts"]
 
     def prepare(self, changes: DataFrame, split_by: str | None = None) -> tuple[DataFrame, list[str]]:
         """Materialize changes that are costly to compute, and find their parts in the same pass."""

@@ -60,9 +60,9 @@ def start_current_laps(namespace: Namespace, laps: DataFrame, every: str | None
     quarantine = BatchTable(namespace, "quarantined_laps", RAW_LAPS)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        quarantine.append(batch.where(~all_present(LAP)), batch_id)
+        parts = current.parts_of(batch, LAP, set_aside=partial(quarantine.append, batch_id=batch_id))
         keyed = batch.where(all_present(LAP))
-        current.merge(current.parts_of(keyed), lambda stored: current_laps(stored.unionByName(keyed)), batch_id)
+        current.merge(parts, lambda stored: current_laps(stored.unionByName(keyed)), batch_id)
 
     return start(namespace, "live_current_laps", laps.select(*RAW_LAPS.names), apply, every)
 

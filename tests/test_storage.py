@@ -96,6 +96,13 @@ def test_a_merge_rewrites_only_the_parts_it_touches(spark, namespace):
     assert tuples(table.read()) == [*((key, 1) for key in range(60)), (None, 2)]
 
 
+@pytest.mark.parametrize(("key", "keyless"), [("id", []), ("nullif(id, 20)", [(None,)])])
+def test_parts_are_found_whether_or_not_a_key_can_be_null(spark, namespace, key, keyless):
+    rows, aside = spark.range(15, 25).selectExpr(f"{key} AS key"), []
+    parts = counts_table(namespace).parts_of(rows, ["key"], lambda others: aside.extend(tuples(others)))
+    assert (sorted(parts), aside) == (["range_1", "range_2"], keyless)
+
+
 def test_a_table_that_is_replaced_whole_cannot_be_merged_into(spark, namespace):
     namespace.replace("counts", small_frame(spark, [(1, 2)], COUNTS))
     with pytest.raises(ValueError, match="not partitioned"):

@@ -108,6 +108,28 @@ def test_unusable_rows_are_quarantined(spark, namespace, tmp_path):
     assert tuples(namespace.table("quarantined_laps"), "lap_duration") == [(91,)]
 
 
+def correct_laps(namespace, inbox: Path, laps):
+    deliver(inbox, "raw_laps", arrow_table("raw_laps", laps))
+    query = start_current_laps(namespace, DataFolder(namespace.spark, str(inbox)).stream("raw_laps"))
+    query.awaitTermination()
+    return query
+
+
+def test_a_batch_of_corrections_is_read_only_twice(namespace, tmp_path):
+    for second in range(2):
+        laps = [lap(1, 1, number, 90, received_at=at(second)) for number in (1, 2, None)]
+        assert correct_laps(namespace, tmp_path, laps).lastProgress.numInputRows == 2 * len(laps)
+
+
+def test_corrections_cope_with_empty_keyless_and_repeated_batches(namespace, tmp_path):
+    keyless = [lap(None, 1, 1, 80), lap(1, None, 1, 81), lap(1, None, 1, 81)]
+    newest = lap(1, 1, 1, None, received_at=at(9))
+    for laps in [], keyless, [newest, newest], [lap(1, 1, 1, 90), lap(900, 1, 1, 91)]:
+        correct_laps(namespace, tmp_path, laps)
+    assert tuples(namespace.table("live_current_laps"), "session_key", "lap_duration") == [(1, None), (900, 91)]
+    assert tuples(namespace.table("quarantined_laps"), "lap_duration") == [(80,), (81,), (81,)]
+
+
 def test_a_running_board_follows_each_batch(spark, namespace, tmp_path):
     deliver(tmp_path, "raw_laps", arrow_table("raw_laps", []))
     query = start_leaderboard(namespace, DataFolder(spark, str(tmp_path)).stream("raw_laps"), every="100 milliseconds")
