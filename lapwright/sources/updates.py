stream_lap_corrections: write new parts without staging

Symptom: A batch that only opened new parts, such as a backfill, was staged, read back and written again with no stored lap at risk.
Evidence: At ten times sf0.1, copying the 2,937,251 staged rows into the table was the costliest stage.
Fix: Write such a batch directly; replaying it after a stop gives the same laps. A batch that touches stored parts is still staged.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 782 -> 729 s, shuffle 3.07 -> 3.07 GB, spill 0.00 -> 0.00 GB, read 4.20 -> 2.56 GB, longest task 18 -> 10 s, peak JVM execution memory of a task 403 -> 369 MB; at 6 GB of input CPU 3329 -> 2876 s, shuffle 18.94 -> 18.93 GB, spill 0.00 -> 0.00 GB, read 25.19 -> 15.26 GB, longest task 25 -> 12 s, peak JVM execution memory of a task 604 -> 537 MB; with hot keys, at 1 GB of input CPU 783 -> 680 s, shuffle 2.62 -> 2.62 GB, spill 0.00 -> 0.00 GB, read 3.93 -> 2.42 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -112,19 +112,31 @@ class MergeTable:
             self._namespace.empty_partition(self._name, "part", part)
 
     def merge(
-        self, parts: Sequence[str], updated: Callable[[DataFrame], DataFrame], change_id: int | None = None
+        self,
+        parts: Sequence[str],
+        updated: Callable[[DataFrame], DataFrame],
+        change_id: int | None = None,
+        *,
+        repeatable: bool = False,
     ) -> None:
         """Replace some parts by `updated(their stored rows)`, unless a `change_id` as high was merged before.
 
         The result is staged before any stored file is touched. If the job stops while it is being
         moved in, the next use of the table finishes that, so no row is lost or applied twice.
         A part cannot be emptied: one for which `updated` has no row stays as it was.
+
+        A change is `repeatable` if it does no harm when applied twice. If such a change only opens new parts, no stored
+        row is at risk, so it is written without staging or noting its `change_id`. After a stop, do the same again.
         """
         last = self._publish_staged()
         if not parts or (None not in (change_id, last.change_id) and change_id <= last.change_id):
             return
+        stored = self.read(parts)
+        if repeatable and not stored.inputFiles():
+            self.overwrite(updated(stored))
+            return
         staging = self._staging(last.number + 1)
-        self._clustered(updated(self.read(parts))).write.parquet(staging, mode="overwrite")
+        self._clustered(updated(stored)).write.parquet(staging, mode="overwrite")
         files.touch(self._spark, f"{staging}/_change/id-{last.number + 1}_{'' if change_id is None else change_id}")
         self._publish_staged()
 

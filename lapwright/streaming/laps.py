@@ -62,7 +62,7 @@ def start_current_laps(namespace: Namespace, laps: DataFrame, every: str | None
     def apply(batch: DataFrame, batch_id: int) -> None:
         parts = current.parts_of(batch, LAP, set_aside=partial(quarantine.append, batch_id=batch_id))
         keyed = batch.where(all_present(LAP))
-        current.merge(parts, lambda stored: current_laps(stored.unionByName(keyed)), batch_id)
+        current.merge(parts, lambda stored: current_laps(stored.unionByName(keyed)), batch_id, repeatable=True)
 
     return start(namespace, "live_current_laps", laps.select(*RAW_LAPS.names), apply, every)
 

@@ -130,6 +130,28 @@ def test_corrections_cope_with_empty_keyless_and_repeated_batches(namespace, tmp
     assert tuples(namespace.table("quarantined_laps"), "lap_duration") == [(80,), (81,), (81,)]
 
 
+def test_corrections_are_staged_only_when_stored_laps_are_rewritten(namespace, tmp_path):
+    def rows_staged(*laps) -> int:
+        correct_laps(namespace, tmp_path, laps)
+        journal = Path(urlparse(namespace.path("_merges")).path)
+        return sum(pq.read_metadata(path).num_rows for path in journal.rglob("*.parquet"))
+
+    assert rows_staged(lap(1, 1, 1, 90)) == 0
+    assert rows_staged(lap(900, 1, 1, 91)) == 0
+    assert rows_staged(lap(1, 1, 2, 92), lap(1800, 1, 1, 93)) == 3
+    assert tuples(namespace.table("live_current_laps"), "lap_duration") == [(90,), (91,), (92,), (93,)]
+
+
+@pytest.mark.parametrize("moment", ["before", "midway", "after"])
+def test_a_stop_while_opening_new_parts_loses_and_doubles_no_lap(namespace, tmp_path, moment):
+    laps = [lap(1, 1, 1, 90), lap(1, 1, 1, 90), lap(1, 1, 2, 91), lap(900, 1, 1, 92), lap(1, None, 1, 93)]
+    with stopping_at("live_current_laps", moment), pytest.raises(StreamingQueryException, match="stopped"):
+        correct_laps(namespace, tmp_path, laps)
+    correct_laps(namespace, tmp_path, [])
+    assert tuples(namespace.table("live_current_laps"), "lap_duration") == [(90,), (91,), (92,)]
+    assert tuples(namespace.table("quarantined_laps"), "lap_duration") == [(93,)]
+
+
 def test_a_running_board_follows_each_batch(spark, namespace, tmp_path):
     deliver(tmp_path, "raw_laps", arrow_table("raw_laps", []))
     query = start_leaderboard(namespace, DataFolder(spark, str(tmp_path)).stream("raw_laps"), every="100 milliseconds")
